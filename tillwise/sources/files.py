@@ -1,0 +1,91 @@
+"""Small files and listings on whichever file system Spark is configured for."""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from tillwise.errors import MissingInputError, UnreadableInputError
+
+# Spark's error conditions for files that exist but cannot be decoded.
+_READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder`; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It has no content to get torn, so it can mark a commit."""
+    _write(spark, path, b"")
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document. Dates and decimals become text."""
+    _write(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    require_path(spark, path)
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except ValueError as error:
+        raise UnreadableInputError(f"Cannot read {path}: {error}") from error
+    finally:
+        stream.close()
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise `MissingInputError` unless `path` exists."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Input not found: {path}")
+
+
+@contextmanager
+def reading(path: str) -> Iterator[None]:
+    """Report Spark's failures to decode files as an `UnreadableInputError` about `path`."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        for line in str(error).splitlines():
+            if any(condition in line for condition in _READ_FAILURES):
+                raise UnreadableInputError(f"Cannot read {path}: {line.strip(': ')}") from error
+        raise
+
+
+def _write(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects; PySpark has no public wrapper for them."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
