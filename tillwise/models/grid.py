@@ -1,0 +1,71 @@
+"""A summary of any number of points in a bounded number of grid cells.
+
+Every point counts: a cell holds the number of its points, their mean and their variance. Cells
+are narrow near the middle of the cloud and widen in proportion to the distance from it, so a long
+tail takes few cells, and each is small compared with the distances measured from it.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.plans.materialize import checkpoint
+
+_START_WIDTH = 0.2
+_MIN_WIDTH, _MAX_WIDTH = 1e-15, 50.0
+
+
+class Grid(NamedTuple):
+    """The occupied cells, stored and collected: group columns, `weight`, means and `variance`."""
+
+    stored: DataFrame
+    collected: pa.Table
+
+    def matrix(self, names: Sequence[str]) -> np.ndarray:
+        """The named columns, with one row per cell."""
+        return np.column_stack([self.collected[name].to_numpy() for name in names])
+
+
+def summarise(
+    points: DataFrame,
+    coordinates: Sequence[str],
+    offsets: Sequence[Column],
+    cell_range: tuple[int, int],
+    group_by: Sequence[str] = (),
+) -> Grid:
+    """Summarise `points`, adjusting the cells' width until their number is in `cell_range`.
+
+    Args:
+        points: The rows to summarise.
+        coordinates: Their double columns.
+        offsets: Per coordinate, the distance from the cloud's middle in units of its spread.
+        cell_range: The fewest and the most cells. There are fewer only if no cell mixes points.
+        group_by: Columns with few values; each group gets cells of its own.
+    """
+    fewest, most = cell_range
+    width, was_too_fine = _START_WIDTH, False
+    while True:
+        indices = {f"_{i}": F.floor(F.asinh(offset) / width) for i, offset in enumerate(offsets)}
+        cells = points.withColumns(indices).groupBy(*group_by, *indices)
+        stored = checkpoint(
+            cells.agg(
+                F.count("*").alias("weight"),
+                *[F.avg(name).alias(name) for name in coordinates],
+                sum(map(F.var_pop, coordinates)).alias("variance"),
+            )
+        )
+        collected = stored.limit(most + 1).toArrow()
+        is_exact = not collected["variance"].to_numpy().any()
+        if len(collected) > most:
+            if width > _MAX_WIDTH:
+                raise ValueError(f"Too many groups to summarise in {most} cells.")
+            width, was_too_fine = width * 1.5, True
+        elif len(collected) >= fewest or is_exact or was_too_fine or width < _MIN_WIDTH:
+            order = [(name, "ascending") for name in (*group_by, *indices)]
+            return Grid(stored, collected.sort_by(order))
+        else:
+            width /= 8

@@ -1,0 +1,36 @@
+"""Starting centres for k-means, chosen from the weighted cells of a grid summary."""
+
+import math
+
+import numpy as np
+
+_MAX_ITERATIONS = 100
+
+
+def seed_centres(
+    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Up to `count` centres: spread out by greedy k-means++, then settled on the cells."""
+    centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
+    cost = weights * _squared_distances(cells, centres)[0]
+    while len(centres) < count and cost.any():
+        offers = random.choice(len(cells), size=2 + int(math.log(count)), p=cost / cost.sum())
+        costs = np.minimum(cost, weights * _squared_distances(cells, cells[offers]))
+        best = costs.sum(axis=1).argmin()
+        centres, cost = np.vstack([centres, cells[offers[best]]]), costs[best]
+
+    for _ in range(_MAX_ITERATIONS):
+        owner = _squared_distances(cells, centres).argmin(axis=0)
+        sizes = np.bincount(owner, weights, len(centres))
+        if not sizes.all():
+            break
+        means = np.column_stack([np.bincount(owner, weights * axis) / sizes for axis in cells.T])
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return centres
+
+
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre, one column per cell."""
+    return sum(np.subtract.outer(here, there) ** 2 for here, there in zip(centres.T, cells.T))

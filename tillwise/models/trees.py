@@ -1,0 +1,109 @@
+"""What a forest task does with its share of the trees: grow them, or let them vote.
+
+A tree sees cells, not customers. A cell is one combination of feature bins, with the number of
+training rows of each class that fall in it. Nodes are numbered level by level, and the two
+children of a node are neighbours.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Votes are whole multiples of 1 / VOTE_UNIT, so that their sum is the same in any order.
+VOTE_UNIT = 2**32
+
+_LEAF = -1
+
+
+def grow_trees(cells: pa.Table, shape: tuple[int, ...], numbers: range, seed: int) -> list[dict]:
+    """Grow each numbered tree on its own bootstrap sample of all training rows."""
+    cells = cells.sort_by("cell")
+    bins = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), shape))
+    counts = np.column_stack([cells["zeros"].to_numpy(), cells["ones"].to_numpy()])
+    trees = []
+    for number in numbers:
+        random = np.random.default_rng([seed, number])
+        # Drawing n of n rows with replacement is one multinomial draw over cells and classes.
+        drawn = random.multinomial(counts.sum(), counts.ravel() / counts.sum()).reshape(-1, 2)
+        sizes = drawn.sum(axis=1)
+        tree = _grow(bins[sizes > 0], sizes[sizes > 0], drawn[sizes > 0, 1], random)
+        trees.append({"tree": number, **tree})
+    return trees
+
+
+def sum_votes(cells: pa.Table, shape: tuple[int, ...], trees: pa.Table) -> np.ndarray:
+    """Per cell, the share of class 1 in the leaf that it reaches, summed over the trees."""
+    bins = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), shape))
+    votes = np.zeros(len(bins), np.int64)
+    for tree in zip(*trees.select(["feature", "threshold", "left", "vote"]).columns):
+        feature, threshold, left, vote = (part.values.to_numpy() for part in tree)
+        node = np.zeros(len(bins), np.int64)
+        while len(moving := np.flatnonzero(feature[node] != _LEAF)):
+            at = node[moving]
+            node[moving] = left[at] + (bins[moving, feature[at]] > threshold[at])
+        votes += vote[node]
+    return votes
+
+
+def _grow(bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, random: np.random.Generator) -> dict:
+    """Split a whole level of nodes at a time, until each leaf has one class or one cell."""
+    levels, importance = [], np.zeros(bins.shape[1])
+    node, next_number = np.zeros(len(bins), np.int64), 1
+    while len(node):
+        node_size, node_ones = np.bincount(node, sizes), np.bincount(node, ones)
+        splits = (node_ones > 0) & (node_ones < node_size) & (np.bincount(node) > 1)
+        order = np.cumsum(splits) - 1
+        stays = splits[node]
+        bins, sizes, ones, node = bins[stays], sizes[stays], ones[stays], order[node[stays]]
+
+        feature, threshold = np.full(len(splits), _LEAF), np.zeros(len(splits), np.int64)
+        if len(node):
+            chosen, limit, gain = _best_splits(bins, sizes, ones, node, random)
+            feature[splits], threshold[splits] = chosen, limit
+            importance += np.bincount(chosen, gain, len(importance))
+            node = 2 * node + (bins[np.arange(len(node)), chosen[node]] > limit[node])
+        vote = np.rint(node_ones / node_size * VOTE_UNIT).astype(np.int64)
+        levels.append((feature, threshold, next_number + 2 * order, vote))
+        next_number += 2 * splits.sum()
+    parts = map(np.concatenate, zip(*levels))
+    return dict(zip(("feature", "threshold", "left", "vote"), parts), importance=importance)
+
+
+def _best_splits(
+    bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, node: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the feature and last left bin that lower Gini impurity most, and by how much.
+
+    Each node tries the square root of the number of features, drawn from those that vary in it.
+    """
+    nodes, features, width = node.max() + 1, bins.shape[1], bins.max() + 1
+    tries, each_node = math.isqrt(features), np.arange(nodes)
+    example = np.empty((nodes, features), bins.dtype)
+    example[node] = bins
+    varies = np.column_stack([np.bincount(node, differs) > 0 for differs in (bins != example[node]).T])
+    tried = np.argsort(random.random((nodes, features)) - varies, axis=1)[:, :tries]
+
+    slot = (node[:, None] * tries + np.arange(tries)) * width + np.take_along_axis(bins, tried[node], 1)
+
+    def up_to_each_bin(counts: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(slot.ravel(), counts.repeat(tries), nodes * tries * width)
+        return histogram.reshape(nodes, tries, width).cumsum(axis=2)
+
+    left_size, left_ones = up_to_each_bin(sizes), up_to_each_bin(ones)
+    size, all_ones = left_size[:, :, -1:], left_ones[:, :, -1:]
+    balance = left_size * (size - left_size) * size
+    excess = left_ones * size - all_ones * left_size
+    gain = np.divide(2 * excess**2, balance, np.full(balance.shape, -1.0), where=balance > 0)
+
+    attempt, limit = np.divmod(gain.reshape(nodes, -1).argmax(axis=1), width)
+    # Bins that are empty in this node are shared evenly between its two sides.
+    reached = left_size[each_node, attempt]
+    empty_bins = (reached == reached[each_node, limit, None]).sum(axis=1) - 1
+    return tried[each_node, attempt], limit + (empty_bins + 1) // 2, gain[each_node, attempt, limit]
+
+
+# These functions travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
