@@ -1,0 +1,48 @@
+"""Streams of Parquet files: as they land, or replayed from an archived table for a backfill."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillwise.plans.materialize import work_folder
+from tillwise.sources import files
+from tillwise.sources.tables import read_table
+from tillwise.streaming.job import StreamJob
+
+REPLAY_BATCHES = 3
+
+_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that land in `folder`, under a declared schema."""
+    files.require_path(spark, folder)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def replay(job: StreamJob, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run an archived table through `job` in about `batches` batches, and return its result.
+
+    The table is streamed where it lies, unless it has too few files to be cut between them.
+    """
+    spark = job.spark
+    table = read_table(spark, path, schema)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = work_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / batches)
+        table.select(schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
+    stream = watch_folder(spark, path, schema, math.ceil(file_count / batches))
+    return job.catch_up(stream, _state_partitions(spark, files.total_bytes(spark, path)))
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Adaptive execution cannot merge state partitions, so a small replay asks for fewer."""
+    useful = max(spark.sparkContext.defaultParallelism // 2, input_bytes // _BYTES_PER_STATE_PARTITION)
+    return max(1, min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
