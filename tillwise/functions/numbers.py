@@ -30,8 +30,8 @@ def mean_money(amount: Column | str) -> Column:
     The sum is taken in ten-thousandths, which a double holds exactly. The division is then the
     only step that loses digits, so means that are equal on paper come out equal.
     """
-    unit = 10**MONEY.scale
-    return ratio(F.sum(amount) * unit, F.count(amount) * unit)
+    total, count, unit = F.sum(amount), F.count(amount), F.lit(10**MONEY.scale)
+    return F.coalesce(ratio(F.try_multiply(total, unit), count * unit), ratio(total, count))
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -42,9 +42,11 @@ def evaluate(predictions: DataFrame) -> Report:
     }
 
 
-def rescore(store: ResultStore, transactions: DataFrame) -> DataFrame:
+def rescore(
+    store: ResultStore, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the customers of newer `transactions` with the saved forest, and save the result."""
     forest = Forest.load(store.spark, store.path(MODEL_FOLDER))
-    features = churn.feature_table(transactions, rfm_table(transactions))
+    features = churn.feature_table(transactions, rfm_table(transactions), settings.churn_days)
     stored = checkpoint(features.select("customer_id", *churn.FEATURES, "churned"))
     return store.publish("rescored_predictions", churn_model.score(forest, stored))

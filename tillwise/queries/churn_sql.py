@@ -38,7 +38,8 @@ CHURN_FEATURE_AUC = sql.statement(
                        'unique_products']) AS feature)""",
     """stacked AS (
         UNPIVOT (
-            SELECT * REPLACE (((monetary * 2000000)::HUGEINT + lines) // (2 * lines) AS avg_line_value)
+            SELECT * REPLACE ((replace(monetary::VARCHAR, '.', '')::HUGEINT * 200 + lines)
+                              // (2 * lines) AS avg_line_value)
             FROM features WHERE churned IS NOT NULL)
         ON r_score, f_score, m_score, line_count, avg_line_value, unique_products
         INTO NAME feature VALUE amount)""",

@@ -54,16 +54,14 @@ def stream_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's measures and frozen segment, from the extract on through the feed."""
     job = CustomerSegments(spark, _new_folder(spark), common.FROZEN_SEGMENTS)
-    job.seed(common.transactions(spark, data_dir))
-    return _replay_feed(job, data_dir)
+    return _replay_feed(job.seed(common.transactions(spark, data_dir)), data_dir)
 
 
 @query
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every 90 days of a customer's silence, closed when they buy again."""
     job = ChurnAlerts(spark, _new_folder(spark))
-    job.seed(common.transactions(spark, data_dir))
-    return _replay_feed(job, data_dir)
+    return _replay_feed(job.seed(common.transactions(spark, data_dir)), data_dir)
 
 
 @query

@@ -38,10 +38,11 @@ class ChurnAlerts(StreamJob):
         self.churn_days = churn_days
         self._slots = self._table("alerts", _SLOTS, _SLOT)
 
-    def seed(self, transactions: DataFrame) -> None:
+    def seed(self, transactions: DataFrame) -> "ChurnAlerts":
         """Start from past transactions, unless the job has started already."""
         if self._slots.next_batch() == 0:
             self._review(transactions, 0)
+        return self
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return valid_lines(stream).select("customer_id", "invoice_ts")

@@ -70,7 +70,7 @@ class CustomerSegments(_CustomerMeasures):
         self.model = model
         self._history = f"{folder}/past_purchases"
 
-    def seed(self, transactions: DataFrame) -> None:
+    def seed(self, transactions: DataFrame) -> "CustomerSegments":
         """Save past transactions, one row per customer and invoice, unless that has been done.
 
         They are a second source of the stream, so its first batch loads them into the state.
@@ -81,6 +81,7 @@ class CustomerSegments(_CustomerMeasures):
             )
             purchases.to(_PURCHASES).write.mode("overwrite").parquet(self._history)
             files.touch(self.spark, f"{self._history}/_seeded")
+        return self
 
     def changes(self, stream: DataFrame) -> DataFrame:
         files.require_path(self.spark, f"{self._history}/_seeded")
