@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -24,7 +26,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 
 
-def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_same_rows(found: Rows, expected: Rows):
     """Compare two bags of rows, allowing doubles to differ in their last digits."""
     found, expected = _in_order(found), _in_order(expected)
     for left, right in zip(found, expected):
@@ -42,7 +44,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path):
         assert_same_rows(frame, expected.fetchall())
 
 
-def _in_order(rows) -> list[tuple]:
+def _in_order(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.6e}" if isinstance(value, float) else str(value) for value in row]
 

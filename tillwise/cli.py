@@ -104,7 +104,7 @@ def _merge(store: ResultStore, settings: Settings, options: Options) -> Report:
     scores, retention = IncrementalRfm(ledger), IncrementalCohorts(ledger)
     scores.catch_up()
     retention.catch_up()
-    return {"transactions": ledger.transactions.read().count(), "customers": scores.read().count()}
+    return {"transactions": ledger.transactions().count(), "customers": scores.read().count()}
 
 
 def _stream(store: ResultStore, settings: Settings, options: Options) -> None:

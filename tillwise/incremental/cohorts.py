@@ -37,7 +37,7 @@ class IncrementalCohorts:
 
     def catch_up(self) -> None:
         """Apply the ledger's batches that have not been applied."""
-        for batch in range(self._retention.next_batch(), self._ledger.transactions.next_batch()):
+        for batch in range(self._retention.next_batch(), self._ledger.next_batch()):
             self._activity.upsert(self._changed_customers(batch), batch)
             changed = self._activity.read_batch(batch)
             moves = _cells(changed, "months", 1).union(_cells(changed, "months_before", -1))
@@ -51,24 +51,25 @@ class IncrementalCohorts:
 
     def restatement(self, batch: int = 0) -> DataFrame:
         """The retention table beside `active_before`, each cell's count just after `batch`."""
-        then = self._retention.read_batch(batch).select(*_CELL, F.col("active").alias("active_before"))
+        then = self._retention.read_batch(batch).selectExpr(*_CELL, "active AS active_before")
         both = then.join(self.read().select(*_CELL, "active"), _CELL, "full").fillna(0)
         return cohorts.retention(both)
 
     def _changed_customers(self, batch: int) -> DataFrame:
         """The customers to whom a batch adds a month. The calendar bounds each set of months."""
-        dated = self._ledger.transactions.read_batch(batch).where(F.col("invoice_ts").isNotNull())
-        seen = dated.groupBy("customer_id").agg(F.collect_set(month_start("invoice_ts")).alias("seen"))
-        earlier = self._activity.before(batch).lookup(seen.select("customer_id"))
+        dated = self._ledger.added_in(batch).dropna(subset=["customer_id", "invoice_ts"])
+        visits = dated.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
+        seen = visits.groupBy("customer_id").agg(F.collect_list("month").alias("seen"))
+        earlier = self._activity.before(batch).lookup(visits.select("customer_id"))
         before = F.coalesce("months", F.array().cast(_MONTHS))
-        merged = seen.join(earlier, "customer_id", "left").select(
-            "customer_id", F.array_union(before, "seen").alias("months"), before.alias("months_before")
+        merged = seen.join(earlier, "customer_id", "left").withColumns(
+            {"months": F.array_union(before, "seen"), "months_before": before}
         )
         return merged.where(F.size("months") > F.size("months_before"))
 
 
 def _cells(customers: DataFrame, months: str, sign: int) -> DataFrame:
-    """One row with `active` = `sign` for each cell that a customer's array of months puts them in."""
+    """A row with `active` = `sign` for each cell that a customer's array of months puts them in."""
     visits = customers.select(F.array_min(months).alias("cohort"), F.explode(months).alias("month"))
     return visits.select(
         month_label("cohort").alias("cohort_month"),

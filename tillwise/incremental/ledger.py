@@ -14,54 +14,71 @@ from tillwise.schemas import POSTED_TRANSACTIONS
 from tillwise.settings import DEFAULTS
 from tillwise.sources.batch_table import BatchTable
 
+_LINES = schemas.schema(POSTED_TRANSACTIONS, is_held=schemas.BOOLEAN)
 _COUNTRY_COUNTS = schemas.schema(country=schemas.TEXT, valid_lines=schemas.LONG)
 
 
 class Ledger:
     """Transactions in numbered batches, with the lines of rare countries held back.
 
-    Held lines enter `transactions` in the batch that makes their country common enough. So each
-    batch of that table lists exactly what became a transaction, and other tables can follow it.
-    It is written last: a batch that stops before then has no effect.
+    A batch has two partitions: the lines that became transactions with it, and all that are still
+    held after it. Other tables can thus follow the ledger by reading each batch once. Both are
+    saved in the batch's last write, so a batch that stops before its end has no effect.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, min_country_lines: int = DEFAULTS.min_country_lines
     ):
         self.spark, self.folder, self.min_country_lines = spark, folder, min_country_lines
-        self.transactions = BatchTable(spark, f"{folder}/transactions", POSTED_TRANSACTIONS)
-        self.held = BatchTable(spark, f"{folder}/held_lines", POSTED_TRANSACTIONS)
+        self._lines = BatchTable(spark, f"{folder}/transactions", _LINES, partition_by=["is_held"])
         self._countries = BatchTable(spark, f"{folder}/country_counts", _COUNTRY_COUNTS)
 
+    def next_batch(self) -> int:
+        """The number of finished batches."""
+        return self._lines.next_batch()
+
+    def transactions(self) -> DataFrame:
+        """The whole transactions table."""
+        return _partition(self._lines.read(), is_held=False)
+
+    def added_in(self, batch: int) -> DataFrame:
+        """The lines that became transactions with one batch, whenever they had arrived."""
+        return _partition(self._lines.read_batch(batch), is_held=False)
+
+    def held_after(self, batch: int) -> DataFrame:
+        """The valid lines whose country was still rare after one batch."""
+        return _partition(self._lines.read_batch(batch), is_held=True)
+
     def start(self, extract: DataFrame) -> None:
         """Clean the extract as batch 0, unless that has been done. Its lines have no `line_id`."""
-        if self.transactions.next_batch() == 0:
+        if self.next_batch() == 0:
             self.admit(valid_lines(extract).withColumn("line_id", F.lit(None)), 0)
 
     def merge(self, posted: DataFrame) -> None:
         """Add posted lines as the next batch. A `line_id` seen before, in any batch, is ignored."""
-        batch = self.transactions.next_batch()
+        batch = self.next_batch()
         if batch == 0:
-            raise MissingInputError(f"No transactions in {self.folder}. Start from an extract first.")
+            raise MissingInputError(f"No ledger in {self.folder}. Start one from an extract first.")
         # Ids rise over time, so their range lets Parquet skip nearly all earlier files.
         lowest, highest = posted.agg(F.min("line_id"), F.max("line_id")).first()
-        saved = self.transactions.read().unionByName(self.held.before(batch).read())
-        known = saved.where(F.col("line_id").between(lowest, highest)).select("line_id")
+        in_range = F.col("line_id").between(lowest, highest)
+        known = self._lines.read().where(in_range).select("line_id")
         arrivals = valid_lines(posted).select(POSTED_TRANSACTIONS.names).distinct()
         self.admit(checkpoint(arrivals.join(known, "line_id", "left_anti")), batch)
 
     def admit(self, lines: DataFrame, batch: int) -> None:
         """Write `batch` from stored lines that are valid and new. Repeating it does no harm."""
-        lines = lines.to(POSTED_TRANSACTIONS)
-        arrivals = lines.select("country", F.lit(1).alias("valid_lines"))
-        counts = self._countries.before(batch).read().unionByName(arrivals).groupBy("country")
-        self._countries.overwrite(counts.agg(F.sum("valid_lines").alias("valid_lines")), batch)
+        waiting = lines.to(POSTED_TRANSACTIONS)
+        counts = waiting.select("country", F.lit(1).alias("valid_lines"))
+        if batch > 0:
+            waiting = waiting.unionByName(self.held_after(batch - 1))
+            counts = counts.unionByName(self._countries.read_batch(batch - 1))
+        totals = counts.groupBy("country").agg(F.sum("valid_lines").alias("valid_lines"))
+        self._countries.overwrite(totals, batch)
 
         countries = self._countries.read_batch(batch).withColumn("count", F.col("valid_lines"))
-        waiting = lines.unionByName(self.held.before(batch).read())
         flagged = flag_rare_countries(waiting, countries, self.min_country_lines)
-        self.held.overwrite(flagged.where(F.col("is_rare")), batch)
-        self.transactions.append(flagged.where(~F.col("is_rare")), batch)
+        self._lines.append(flagged.withColumnRenamed("is_rare", "is_held"), batch)
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
@@ -70,3 +87,7 @@ def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
     for (month,) in sorted(feed.select(month_start(posted)).distinct().collect()):
         start = F.lit(month).cast(schemas.TIMESTAMP)
         yield feed.where((posted >= start) & (posted < start + F.expr("INTERVAL 1 MONTH")))
+
+
+def _partition(lines: DataFrame, is_held: bool) -> DataFrame:
+    return lines.where(F.col("is_held") == is_held).drop("is_held")

@@ -32,7 +32,7 @@ class IncrementalRfm:
 
     def catch_up(self) -> None:
         """Apply the ledger's batches that have not been applied, then save the RFM table."""
-        end = self._ledger.transactions.next_batch()
+        end = self._ledger.next_batch()
         for batch in range(self._totals.next_batch(), end):
             self._upsert(batch)
         if self._scores.next_batch() < end:
@@ -40,7 +40,7 @@ class IncrementalRfm:
             self._scores.overwrite(rfm.score_customers(measures), end - 1)
 
     def read(self) -> DataFrame:
-        """The saved RFM table. `is_new` marks customers who were not in the ledger's first batch."""
+        """The saved RFM table. `is_new` marks customers absent from the ledger's first batch."""
         return self._scores.read()
 
     def _upsert(self, batch: int) -> None:
@@ -61,7 +61,7 @@ class IncrementalRfm:
 
     def _new_purchases(self, batch: int) -> DataFrame:
         """What a batch adds per customer and invoice. Only an unseen invoice adds to frequency."""
-        lines = self._ledger.transactions.read_batch(batch)
+        lines = self._ledger.added_in(batch)
         purchases = lines.groupBy(_PURCHASE).agg(
             F.max("invoice_ts").alias("last_ts"), F.sum("line_total").alias("monetary")
         )

@@ -8,6 +8,7 @@ from tillwise.models import churn as churn_model
 from tillwise.models.forest import Forest
 from tillwise.operators import churn
 from tillwise.operators.rfm import rfm_table
+from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import checkpoint
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sources.results import IMPORTANCE, PREDICTIONS, RFM, TRANSACTIONS, ResultStore
@@ -20,26 +21,28 @@ def run(store: ResultStore, settings: Settings = DEFAULTS) -> Report:
     transactions, rfm = store.read(TRANSACTIONS), store.read(RFM)
     features = churn.feature_table(transactions, rfm, settings.churn_days)
     training = churn_model.train(features, settings)
-    predictions = checkpoint(training.predictions())
-
-    training.forest.save(store.path(MODEL_FOLDER))
-    importances = training.forest.importances().coalesce(1).sortWithinPartitions("importance_rank")
-    store.write(IMPORTANCE, importances, settings=settings)
+    forest, predictions = training.forest, checkpoint(training.predictions())
+    last_date = transactions.agg(F.to_date(F.max("invoice_ts")).alias("last_date"))
+    report, quality, *_ = together(
+        store.spark,
+        lambda: one_row(last_date) | one_row(churn.summarise(rfm, settings.churn_days)),
+        lambda: evaluate(predictions),
+        lambda: forest.save(store.path(MODEL_FOLDER)),
+        lambda: store.write(IMPORTANCE, forest.importances().coalesce(1), settings=settings),
+    )
+    # The predictions come last, so that the stage never counts as finished without its model.
     store.write(PREDICTIONS, predictions.select(PREDICTIONS.schema.names), settings=settings)
-    report = {
-        **one_row(transactions.agg(F.to_date(F.max("invoice_ts")).alias("last_date"))),
-        **one_row(churn.summarise(rfm, settings.churn_days)),
-        **evaluate(predictions),
-    }
-    return store.write_report("churn", report)
+    return store.write_report("churn", report | quality)
 
 
 def evaluate(predictions: DataFrame) -> Report:
     """The ROC-AUC and classification report of the test customers among stored predictions."""
-    return {
-        **one_row(churn_model.held_out_auc(predictions)),
-        "classification_report": few_rows(churn_model.held_out_report(predictions)),
-    }
+    areas, classes = together(
+        predictions.sparkSession,
+        lambda: one_row(churn_model.held_out_auc(predictions)),
+        lambda: few_rows(churn_model.held_out_report(predictions)),
+    )
+    return {**areas, "classification_report": classes}
 
 
 def rescore(

@@ -64,8 +64,9 @@ def _segment_panels(store: ResultStore) -> list[DataFrame]:
 def _churn_panels(store: ResultStore) -> list[DataFrame]:
     predictions, importances = store.read(results.PREDICTIONS), store.read(results.IMPORTANCE)
     risks = campaigns.top_churn_risks(predictions)
+    rate = predictions.agg(F.avg("churned").alias("rate"))
     return [
-        _panel("churn", predictions.agg(F.avg("churned").alias("rate")), F.lit("churn_rate"), "rate"),
+        _panel("churn", rate, F.lit("churn_rate"), "rate"),
         _panel("importance", importances, "feature", "importance"),
         _panel("risk", risks, "risk_rank", "churn_probability", "customer_id"),
     ]

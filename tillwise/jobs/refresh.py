@@ -47,7 +47,7 @@ def run(
 
 
 def inventory(store: ResultStore, reports: dict[str, Report]) -> DataFrame:
-    """Each result table after the `run` that gave `reports`: whether it was reused, and its size."""
+    """The size of each result table, and whether the `run` that gave `reports` reused it."""
     rows = [
         (table.name, table.stage, table.stage not in reports, store.read(table).count())
         for table in ALL_TABLES

@@ -3,22 +3,31 @@
 from tillwise.jobs.reports import Report, few_rows
 from tillwise.models.segmentation import SegmentModel
 from tillwise.operators import segments
+from tillwise.plans.concurrency import together
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sources.results import RFM, SEGMENTS, ResultStore
 
 MODEL_FILE = "models/segments.json"
 
 
-def run(store: ResultStore, settings: Settings = DEFAULTS, frozen: SegmentModel | None = None) -> Report:
+def run(
+    store: ResultStore, settings: Settings = DEFAULTS, frozen: SegmentModel | None = None
+) -> Report:
     """Fit a segment model, or take the `frozen` one, and save it with every customer's segment."""
     customers = store.read(RFM)
     model = frozen or SegmentModel.fit(customers, settings)
     model.save(store.spark, store.path(MODEL_FILE))
     origin = {"frozen": frozen} if frozen else {"settings": settings}
-    saved = store.write(SEGMENTS, model.assign(customers).select(SEGMENTS.schema.names), **origin)
+    assigned = model.assign(customers).select(SEGMENTS.schema.names)
+    overall, summary, _ = together(
+        store.spark,
+        lambda: model.separation(customers).where("scope = 'all'").first(),
+        lambda: few_rows(segments.summarise(assigned)),
+        lambda: store.write(SEGMENTS, assigned, **origin),
+    )
     report = {
-        "silhouette": model.separation(customers).where("scope = 'all'").first().silhouette,
+        "silhouette": overall.silhouette,
         "cluster_names": dict(enumerate(model.names)),
-        "segments": few_rows(segments.summarise(saved)),
+        "segments": summary,
     }
     return store.write_report("segmentation", report)

@@ -72,7 +72,7 @@ def train_forecast(
 
 
 def forecast_active(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For customers who have not churned: the chance of a silent period ahead, and what it puts at risk."""
+    """For customers who have not churned: the chance that they will, and the spend at risk."""
     measures = rfm.measure_customers(transactions)
     forest = train_forecast(transactions, measures, settings).forest
     present = churn.feature_table(transactions, rfm.score_customers(measures), settings.churn_days)

@@ -56,8 +56,9 @@ class Binning:
         """
         values = rows.unpivot([], [F.col(n).cast("double").alias(n) for n in features], "name", "x")
         step = F.floor(F.signum("x") * F.log1p(F.abs("x")) * 128)
+        steps = values.groupBy("name", step).agg(F.max("x"), F.count("*"))
         histograms = defaultdict(list)
-        for name, _, top, count in sorted(values.groupBy("name", step).agg(F.max("x"), F.count("*")).collect()):
+        for name, _, top, count in sorted(steps.collect()):
             histograms[name].append((top, count))
         for bins in range(MAX_BINS, 1, -1):
             binning = cls({name: _quantile_edges(histograms[name], bins) for name in features})
@@ -105,7 +106,8 @@ class Forest:
         complete = rows.dropna(subset=[*features, label])
         binning = Binning.fit(complete, features)
         cells = complete.groupBy(binning.cell().alias("cell")).agg(
-            F.count_if(F.col(label) == 0).alias("zeros"), F.count_if(F.col(label) == 1).alias("ones")
+            F.count_if(F.col(label) == 0).alias("zeros"),
+            F.count_if(F.col(label) == 1).alias("ones"),
         )
         shape, groves, layout = binning.shape, _grove_count(rows, size), to_arrow_schema(_TREES)
 
@@ -143,7 +145,8 @@ class Forest:
 
         complete = placed.dropna(subset=list(self.binning.edges))
         cells = _copy_to_groves(complete.select("cell").distinct(), groves)
-        trees = self.trees.withColumn("grove", F.col("tree") % groves).repartitionById(groves, "grove")
+        dealt = self.trees.withColumn("grove", F.col("tree") % groves)
+        trees = dealt.repartitionById(groves, "grove")
         ballots = cells.groupBy("grove").cogroup(trees.groupBy("grove"))
         tally = (
             ballots.applyInArrow(vote, "cell long, votes long")
@@ -154,8 +157,8 @@ class Forest:
 
     def importances(self) -> DataFrame:
         """Each feature's share of the decrease in impurity, averaged over the trees that split."""
-        gains = [row.importance for row in sorted(self.trees.select("tree", "importance").collect())]
-        shares = [np.divide(gain, sum(gain)) for gain in gains if sum(gain) > 0]
+        gains = sorted(self.trees.select("tree", "importance").collect())
+        shares = [np.divide(gain, sum(gain)) for _, gain in gains if sum(gain) > 0]
         means = np.mean(shares, axis=0) if shares else np.zeros(len(self.binning.edges))
         ranked = sorted(zip(self.binning.edges, means), key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, rank) for rank, pair in enumerate(ranked, start=1)]

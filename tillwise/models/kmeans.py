@@ -79,7 +79,7 @@ def fit(
 
     best: dict[int, Clustering] = {}
     for k, trial in zip(counts, _measure(points, scaler, candidates)):
-        best[k] = min(best.get(k, trial), trial, key=lambda found: (0 in found.sizes, found.inertia))
+        best[k] = min(best.get(k, trial), trial, key=lambda one: (0 in one.sizes, one.inertia))
     return dict(zip(best, _settle(points, scaler, best.values(), _FIT_TOLERANCE)))
 
 
@@ -95,7 +95,7 @@ def refit(
 
 
 def assign_each(customers: DataFrame, scaler: Scaler, candidates: Sequence[Centres]) -> DataFrame:
-    """One row per customer and `candidate`, with its `centres`, their `distances` and the `cluster`."""
+    """A row per customer and `candidate`: its `centres`, their `distances`, and the `cluster`."""
     # The centres arrive as data, not as constants, so successive passes reuse the compiled code.
     listed = F.from_json(F.lit(json.dumps(candidates)), "array<array<array<double>>>")
     axes, clusters = range(len(DIMENSIONS)), range(max(map(len, candidates), default=0))
@@ -133,7 +133,7 @@ def _measure(
 def _settle(
     customers: DataFrame, scaler: Scaler, clusterings: Iterable[Clustering], tolerance: float
 ) -> list[Clustering]:
-    """Lloyd's iteration, for each clustering up to and including its first move within `tolerance`."""
+    """Lloyd's iteration: each clustering stops after its first move within `tolerance`."""
 
     def squared_move(clustering: Clustering) -> float:
         return np.square(np.subtract(clustering.means, clustering.centres) / scaler.scales).sum()

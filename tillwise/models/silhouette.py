@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
 from tillwise.models import grid
+from tillwise.plans.materialize import checkpoint
 
 _MAX_CELLS = 250_000
 _DISTANCES_AT_ONCE = 250_000
@@ -34,7 +35,7 @@ def silhouettes(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
     The silhouette is null where a clustering has only one cluster.
     """
-    summary = _summarise_clusters(points, coordinates)
+    summary = _summarise_clusters(checkpoint(points.select(*_CLUSTER, *coordinates)), coordinates)
     names = [*_CLUSTER, "weight", "variance", *coordinates]
     context = points.sparkSession.sparkContext
     all_cells = context.broadcast(summary.matrix(names))
@@ -70,7 +71,7 @@ def _summarise_clusters(points: DataFrame, coordinates: Sequence[str]) -> grid.G
 
 
 def _cell_silhouettes(cells: np.ndarray, all_cells: np.ndarray) -> np.ndarray:
-    """Rate `cells`. Both arrays have the columns clustering, cluster, weight, variance, position."""
+    """Rate `cells`. The columns of both are clustering, cluster, weight, variance and position."""
     values = np.full(len(cells), np.nan)
     for clustering in np.unique(cells[:, 0]):
         others = all_cells[all_cells[:, 0] == clustering]

@@ -10,6 +10,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
 from pyspark import cloudpickle
 
 # Votes are whole multiples of 1 / VOTE_UNIT, so that their sum is the same in any order.
@@ -48,7 +49,7 @@ def sum_votes(cells: pa.Table, shape: tuple[int, ...], trees: pa.Table) -> np.nd
     return votes
 
 
-def _grow(bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, random: np.random.Generator) -> dict:
+def _grow(bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, random: Generator) -> dict:
     """Split a whole level of nodes at a time, until each leaf has one class or one cell."""
     levels, importance = [], np.zeros(bins.shape[1])
     node, next_number = np.zeros(len(bins), np.int64), 1
@@ -73,7 +74,7 @@ def _grow(bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, random: np.rand
 
 
 def _best_splits(
-    bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, node: np.ndarray, random: np.random.Generator
+    bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, node: np.ndarray, random: Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node: the feature and last left bin that lower Gini impurity most, and by how much.
 
@@ -83,10 +84,12 @@ def _best_splits(
     tries, each_node = math.isqrt(features), np.arange(nodes)
     example = np.empty((nodes, features), bins.dtype)
     example[node] = bins
-    varies = np.column_stack([np.bincount(node, differs) > 0 for differs in (bins != example[node]).T])
+    differs = bins != example[node]
+    varies = np.column_stack([np.bincount(node, column) > 0 for column in differs.T])
     tried = np.argsort(random.random((nodes, features)) - varies, axis=1)[:, :tries]
 
-    slot = (node[:, None] * tries + np.arange(tries)) * width + np.take_along_axis(bins, tried[node], 1)
+    tried_bins = np.take_along_axis(bins, tried[node], axis=1)
+    slot = (node[:, None] * tries + np.arange(tries)) * width + tried_bins
 
     def up_to_each_bin(counts: np.ndarray) -> np.ndarray:
         histogram = np.bincount(slot.ravel(), counts.repeat(tries), nodes * tries * width)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, since_epoch
 from tillwise.functions.numbers import ratio, round_half_even
+from tillwise.operators.rfm import QUINTILES
 from tillwise.operators.segments import AT_RISK
 from tillwise.plans.ranking import rank_rows, top_rows
 from tillwise.schemas import MEASURES
@@ -18,7 +19,8 @@ def going_cold(
 ) -> DataFrame:
     """Top-quintile spenders who missed their usual reorder but have not churned, best first."""
     recency = F.col("recency")
-    cooling = rfm.where((F.col("m_score") == 5) & (recency > reorder_days) & (recency <= churn_days))
+    is_overdue = (recency > reorder_days) & (recency <= churn_days)
+    cooling = rfm.where(is_overdue & (F.col("m_score") == QUINTILES))
     return rank_rows(cooling.select(MEASURES.names), _by_spend()).select(
         *MEASURES.names,
         (churn_days + 1 - recency).alias("days_to_churn"),

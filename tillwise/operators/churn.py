@@ -3,13 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import mean_money, sum_or_zero, uniform_draw
 from tillwise.operators.evaluation import roc_auc
-from tillwise.plans.ranking import rank_rows
+from tillwise.plans.ranking import Group, rows_at
 from tillwise.settings import DEFAULTS
 
 FEATURES = ("r_score", "f_score", "m_score", "line_count", "avg_line_value", "unique_products")
@@ -63,21 +64,20 @@ def with_split(
     """
     label, draw = F.col("churned"), uniform_draw("customer_id", seed)
     tickets = customers.where(label.isNotNull()).select(label, draw.alias("draw"), "customer_id")
-    places = share_test_places(dict(tickets.groupBy(label).count().collect()), test_share)
 
-    is_last_place = F.lit(False)
-    for churned, count in places.items():
-        is_last_place |= (label == churned) & (F.col("position") == count)
-    last_places = rank_rows(tickets, ["draw", "customer_id"], ["churned"]).where(is_last_place)
+    def last_test_places(sizes: Mapping[Group, int]) -> dict[Group, list[int]]:
+        places = share_test_places(sizes, test_share)
+        return {group: [count - 1] if count else [] for group, count in places.items()}
 
+    last_winners = rows_at(tickets, ["draw", "customer_id"], ["churned"], last_test_places)
     is_test = F.lit(False)
-    for last in last_places.collect():
+    for last in chain.from_iterable(last_winners.values()):
         is_tie_won = (draw == last.draw) & (F.col("customer_id") <= last.customer_id)
         is_test |= (label == last.churned) & ((draw < last.draw) | is_tie_won)
     return customers.withColumn("split", F.when(is_test, TEST).when(label.isNotNull(), TRAIN))
 
 
-def share_test_places(class_sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
+def share_test_places(class_sizes: Mapping[Group, int], test_share: float) -> dict[Group, int]:
     """Round the test share up to whole customers, and divide them by largest remainder."""
     total = sum(class_sizes.values())
     wanted = math.ceil(Fraction(str(test_share)) * total)

@@ -40,7 +40,7 @@ def active_counts(transactions: DataFrame) -> DataFrame:
 
 
 def retention(counts: DataFrame) -> DataFrame:
-    """Add `cohort_size` and `retention_pct` to `active_counts`. A cell without buyers has no rate."""
+    """Add `cohort_size` and `retention_pct`, which is null without buyers, to `active_counts`."""
     sized = counts.withColumn("cohort_size", _cohort_size("cohort_month"))
     percent = round_half_even(ratio("active", "cohort_size") * 100, 1)
     return sized.withColumn("retention_pct", F.when(F.col("active") > 0, percent))
@@ -74,7 +74,8 @@ def retention_trend(transactions: DataFrame) -> DataFrame:
 
     The latest month is left out: it is unfinished, and would look like a drop.
     """
-    cells = _filled_cells(transactions).withColumn("last", F.max("month").over(Window.partitionBy()))
+    last_month = F.max("month").over(Window.partitionBy())
+    cells = _filled_cells(transactions).withColumn("last", last_month)
     finished = cells.where((cells.month > cells.cohort) & (cells.month < cells.last)).select(
         *_cell_keys(), "active", "cohort_size"
     )

@@ -39,7 +39,9 @@ def classification_report(rows: DataFrame, label: str, prediction: str) -> DataF
     zero, one = F.col("zero"), F.col("one")
     total = zero.support + one.support
     macro = [(zero[name] + one[name]) / 2 for name in _METRICS]
-    weighted = [share(zero[name] * zero.support + one[name] * one.support, total) for name in _METRICS]
+    weighted = [
+        share(zero[name] * zero.support + one[name] * one.support, total) for name in _METRICS
+    ]
     accuracy = [F.lit(None), F.lit(None), share(F.col("hits"), total)]
     summaries = {"accuracy": accuracy, "macro avg": macro, "weighted avg": weighted}
     lines = [line(name, metrics, total) for name, metrics in summaries.items()]

@@ -5,6 +5,7 @@ as counting how many of four cut values they exceed, where cut j is the value at
 floor((n - 1) j / 5) from 0. So only the cuts need a sort, and scoring is a projection.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import timestamp_literal, whole_days_between
 from tillwise.functions.numbers import as_double, mean_money, ratio
-from tillwise.plans.materialize import checkpoint
-from tillwise.plans.ranking import rank_rows
-from tillwise.schemas import RFM
+from tillwise.plans.materialize import checkpoint, small_frame
+from tillwise.plans.ranking import rank_rows, rows_at
+from tillwise.schemas import RFM, schema
 
 DIMENSIONS = ("recency", "frequency", "monetary")
 QUINTILES = 5
 
 _INNER_EDGES = range(1, QUINTILES)
+_STACK_ORDER = (*DIMENSIONS, "customer_id")
+_CUT_COLUMNS = {f"{column}_{edge}": column for column in _STACK_ORDER for edge in _INNER_EDGES}
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
@@ -72,22 +75,22 @@ def score_customers(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFr
         group_by: Columns with few values, such as a month, within which customers are compared.
     """
     cuts = _cuts(measures, group_by)
-    names = [name for name in cuts.columns if name not in group_by]
     if group_by:
-        customers = measures.join(F.broadcast(cuts), list(group_by))
-        cut = {name: F.col(name) for name in names}
+        types = {name: measures.schema[column].dataType for name, column in _CUT_COLUMNS.items()}
+        layout = schema(measures.select(*group_by).schema, **types)
+        rows = [(*group, *map(found.get, _CUT_COLUMNS)) for group, found in cuts.items()]
+        table = F.broadcast(small_frame(measures.sparkSession, rows, layout))
+        customers = measures.join(table, list(group_by))
     else:
-        customers = measures
-        cut = {name: F.lit(value) for name, value in zip(names, cuts.first(), strict=True)}
+        found = cuts.get((), {})
+        customers = measures.withColumns({name: F.lit(found.get(name)) for name in _CUT_COLUMNS})
 
-    def exceeds(dimension: str, edge: int) -> Column:
-        value, limit = F.col(dimension), cut[f"{dimension}_{edge}"]
-        if dimension != "frequency":
-            return value > limit
-        return (value > limit) | ((value == limit) & (F.col("customer_id") > cut[f"tie_{edge}"]))
-
-    passed = {name: [exceeds(name, edge) for edge in _INNER_EDGES] for name in DIMENSIONS}
-    return _with_scores(customers, passed).drop(*names)
+    passed = {name: [f"{name} > {name}_{edge}" for edge in _INNER_EDGES] for name in DIMENSIONS}
+    passed["frequency"] = [
+        f"if(frequency = frequency_{edge}, customer_id > customer_id_{edge}, {is_higher})"
+        for edge, is_higher in zip(_INNER_EDGES, passed["frequency"])
+    ]
+    return _with_scores(customers, passed).drop(*_CUT_COLUMNS)
 
 
 def score_customers_approximately(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -101,17 +104,17 @@ def score_customers_approximately(measures: DataFrame, accuracy: int = 10_000) -
     ).first()
     # A sketch takes one number, so the id joins the frequency as a fraction within ±0.45. On a
     # log scale around the middle id, close ids stay apart even if others are far away.
-    distance = as_double(F.col("customer_id").cast("decimal(20,0)") - F.lit(sizes.middle_id))
-    values = {name: as_double(name) for name in DIMENSIONS}
-    values["frequency"] += F.signum(distance) * F.log1p(F.abs(distance)) / 100
+    distance = f"double(customer_id - {sizes.middle_id or 0}BD)"
+    values = {name: f"double({name})" for name in DIMENSIONS}
+    values["frequency"] += f" + signum({distance}) * log1p(abs({distance})) / 100"
 
     def sketch(name: str) -> Column:
         size = max(sizes[name], 1)
-        shares = [((size - 1) * edge // QUINTILES + 0.5) / size for edge in _INNER_EDGES]
-        return F.percentile_approx(values[name], shares, accuracy).alias(name)
+        shares = [(position + 0.5) / size for position in _cut_positions(size)]
+        return F.percentile_approx(F.expr(values[name]), shares, accuracy).alias(name)
 
     cuts = measures.agg(*map(sketch, DIMENSIONS)).first()
-    passed = {name: [values[name] > cut for cut in cuts[name] or []] for name in DIMENSIONS}
+    passed = {name: [f"{values[name]} > {cut!r}D" for cut in cuts[name] or []] for name in values}
     return _with_scores(measures, passed)
 
 
@@ -120,7 +123,9 @@ def quintile_edges(measures: DataFrame) -> DataFrame:
     # Positions are counted in fifths here, which keeps them whole.
     fifths = (F.col("population") - 1) * F.col("edge")
     weight = QUINTILES - F.abs((F.col("position") - 1) * QUINTILES - fifths)
-    neighbours = _with_edges(_ranked_values(measures), range(QUINTILES + 1)).where(weight > 0)
+    ranked = rank_rows(_stacked(measures), _STACK_ORDER, ["measure"])
+    edges = F.explode(F.sequence(F.lit(0), F.lit(QUINTILES)))
+    neighbours = ranked.withColumn("edge", edges).where(weight > 0)
     value = as_double(F.sum(F.coalesce(*DIMENSIONS) * weight) / QUINTILES)
     return neighbours.groupBy("measure", "edge").agg(value.alias("value"))
 
@@ -146,51 +151,48 @@ def mean_measures() -> list[Column]:
     ]
 
 
-def _ranked_values(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Rank all three measures in one sort: a row per customer and measure, the other two null."""
+def _stacked(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """A row per customer and known `measure`, the other two null, so one sort ranks all three."""
     measure = F.col("measure")
-    stacked = measures.withColumn("measure", F.explode(F.lit(list(DIMENSIONS)))).select(
+    rows = measures.withColumn("measure", F.explode(F.lit(list(DIMENSIONS)))).select(
         *group_by,
         measure,
         *[F.when(measure == name, F.col(name)).alias(name) for name in DIMENSIONS],
         "customer_id",
     )
-    values = stacked.dropna("all", subset=DIMENSIONS)
-    return rank_rows(values, [*DIMENSIONS, "customer_id"], [*group_by, "measure"])
-
-
-def _with_edges(ranked: DataFrame, edges: range) -> DataFrame:
-    return ranked.withColumn("edge", F.explode(F.lit(list(edges))))
+    return rows.dropna("all", subset=DIMENSIONS)
 
 
-def _cuts(measures: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """One row per group: `<measure>_<edge>`, and `tie_<edge>`, the id at each frequency cut."""
-    is_cut = F.expr(f"position - 1 = (population - 1) * edge div {QUINTILES}")
-    rows = _with_edges(_ranked_values(measures, group_by), _INNER_EDGES).where(is_cut)
+def _cut_positions(size: int) -> list[int]:
+    return [(size - 1) * edge // QUINTILES for edge in _INNER_EDGES]
 
-    def pick(column: str, measure: str, edge: int) -> Column:
-        return F.expr(f"max({column}) FILTER (WHERE measure = '{measure}' AND edge = {edge})")
 
-    return rows.groupBy(*group_by).agg(
-        *[
-            pick(name, name, edge).alias(f"{name}_{edge}")
-            for name in DIMENSIONS
-            for edge in _INNER_EDGES
-        ],
-        *[pick("customer_id", "frequency", edge).alias(f"tie_{edge}") for edge in _INNER_EDGES],
+def _cuts(measures: DataFrame, group_by: Sequence[str]) -> dict[tuple, dict]:
+    """Per group, the values of the `_CUT_COLUMNS`. The ids are those at the frequency cuts."""
+    found = rows_at(
+        _stacked(measures, group_by),
+        _STACK_ORDER,
+        [*group_by, "measure"],
+        lambda sizes: {group: _cut_positions(size) for group, size in sizes.items()},
     )
+    cuts = defaultdict(dict)
+    for (*group, measure), rows in found.items():
+        for column in (measure, "customer_id") if measure == "frequency" else (measure,):
+            for edge, row in zip(_INNER_EDGES, rows):
+                cuts[tuple(group)][f"{column}_{edge}"] = row[column]
+    return cuts
 
 
-def _with_scores(customers: DataFrame, passed: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Turn the cuts that a customer has passed on each measure into scores and a code."""
+def _with_scores(customers: DataFrame, passed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the scores and the code, given for each measure the SQL tests for passing its cuts."""
 
-    def quintile(name: str) -> Column:
-        return sum((cut.cast("int") for cut in passed[name]), F.when(F.col(name).isNotNull(), 1))
+    def quintile(name: str) -> str:
+        return " + ".join([f"nvl2({name}, 1, NULL)", *[f"int({test})" for test in passed[name]]])
 
     scores = {
-        "r_score": QUINTILES + 1 - quintile("recency"),
-        "f_score": quintile("frequency"),
-        "m_score": quintile("monetary"),
+        "r_score": F.expr(f"{QUINTILES + 1} - ({quintile('recency')})"),
+        "f_score": F.expr(quintile("frequency")),
+        "m_score": F.expr(quintile("monetary")),
     }
-    code = F.concat(*[F.col(name).cast("string") for name in scores])
+    code = F.expr("string(100 * r_score + 10 * f_score + m_score)")
     return customers.withColumns(scores).withColumn("rfm_code", code)

@@ -67,7 +67,8 @@ def scatter_sample(segments: DataFrame, size: int = 500, seed: int = DEFAULTS.se
 
     `weight` is the number of customers that a point stands for.
     """
-    members = segments.dropna(subset="segment").withColumn("draw", uniform_draw("customer_id", seed))
+    draw = uniform_draw("customer_id", seed)
+    members = segments.dropna(subset="segment").withColumn("draw", draw)
     sized = members.join(F.broadcast(members.groupBy("segment").count()), "segment")
     # The sample is the lowest draws. Only a few more than `size` need sorting: with this margin,
     # the chance of keeping too few is below 1e-20.

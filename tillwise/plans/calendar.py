@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_months(series: DataFrame, figures: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+def fill_months(
+    series: DataFrame, figures: Sequence[str], group_by: Sequence[str] = ()
+) -> DataFrame:
     """Give every group a row for each `month` from its first to the last of the whole series.
 
     The `figures` of an added row are 0 and its other columns repeat the row before it. `series`

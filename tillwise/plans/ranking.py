@@ -1,17 +1,25 @@
-"""Exact positions and running totals over tables of any size.
+"""Exact positions, running totals and order statistics over tables of any size.
 
 A window without partitions sorts everything in one task. Here the rows are sorted into ranges
 instead, each range is counted, and a row's position is its place in its range plus the size of
 the ranges before it.
+
+Throughout, `order_by` must leave no ties, which also lets a common value span several ranges.
+`group_by` names non-null columns with few values, such as a class or a month. Each group is
+ranked by itself, over as many ranges as its size calls for. The part of a group that lies in one
+range is a piece; there are at most (ranges + groups) pieces, however many rows there are.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwise.plans.materialize import checkpoint
 
+Group = tuple
+
 
 def rank_rows(
     rows: DataFrame,
@@ -21,23 +29,13 @@ def rank_rows(
 ) -> DataFrame:
     """Add each row's `position` from 1 and the `population` of its group.
 
-    Args:
-        rows: Read twice, since Spark samples them to choose the ranges.
-        order_by: Sort keys that leave no ties. This also lets a common value span several ranges.
-        group_by: Non-null columns with few values, such as a class or a month. Each group is
-            ranked by itself, and is spread over as many ranges as its size calls for.
-        accumulate: Columns to add up. Each gives `running_<name>`, the sum up to and including
-            the row, and `total_<name>`, the sum over its group.
+    Each column in `accumulate` gives `running_<name>`, its sum up to and including the row, and
+    `total_<name>`, its sum over the group.
     """
-    keys = [*group_by, *order_by]
-    stamps = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = checkpoint(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(stamps))
-
-    # A range ends where the next begins, so there are at most (ranges + groups) offsets.
+    ranged = _sort_into_ranges(rows, [*group_by, *order_by])
     piece = ["_range", *group_by]
-    offsets = F.broadcast(_range_offsets(ranged, group_by, accumulate))
     so_far = Window.partitionBy(*piece).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, piece).select(
+    return ranged.join(F.broadcast(_offsets(ranged, group_by, accumulate)), piece).select(
         *rows.columns,
         (F.col("_serial") + F.col("_shift")).alias("position"),
         "population",
@@ -49,33 +47,67 @@ def rank_rows(
     )
 
 
+def rows_at(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str],
+    choose: Callable[[Mapping[Group, int]], Mapping[Group, Sequence[int]]],
+) -> dict[Group, list[Row]]:
+    """Fetch a few rows of each group by position.
+
+    `choose` gets the size of every group, and returns the positions, from 0, to fetch from each.
+    """
+    ranged = _sort_into_ranges(rows, [*group_by, *order_by])
+    sizes, stretches = Counter(), []
+    for piece in sorted(_pieces(ranged, group_by).collect()):
+        group = tuple(piece[name] for name in group_by)
+        stretch = range(sizes[group], sizes[group] + piece["_rows"])
+        stretches.append((group, stretch, piece["_first"]))
+        sizes[group] = stretch.stop
+
+    chosen = choose(sizes)
+    serials = {
+        (group, position): first_serial + stretch.index(position)
+        for group, stretch, first_serial in stretches
+        for position in chosen[group]
+        if position in stretch
+    }
+    found = ranged.where(F.col("_serial").isin(*serials.values())).collect()
+    by_serial = {row["_serial"]: row for row in found}
+    return {group: [by_serial[serials[group, at]] for at in chosen[group]] for group in sizes}
+
+
 def top_rows(rows: DataFrame, count: int, order_by: Sequence[Column | str], rank: str) -> DataFrame:
     """The first `count` rows, numbered from 1 in a leading column named `rank`."""
     best = rows.orderBy(*order_by).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order_by)).alias(rank), "*")
 
 
-def _range_offsets(
-    ranged: DataFrame, group_by: Sequence[str], accumulate: Sequence[str]
-) -> DataFrame:
-    """For each piece of a group in a range: what comes before it, and the group's totals."""
-    pieces = ranged.groupBy("_range", *group_by).agg(
+def _sort_into_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort and stamp the rows. They are stored, since Spark samples new ranges on each run."""
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    stamps = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(in_order.withColumns(stamps))
+
+
+def _pieces(ranged: DataFrame, group_by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    return ranged.groupBy("_range", *group_by).agg(
         F.count("*").alias("_rows"),
         F.min("_serial").alias("_first"),
-        *[F.sum(name).alias(name) for name in accumulate],
+        *[F.sum(name).alias(name) for name in summed],
     )
+
+
+def _offsets(ranged: DataFrame, group_by: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """For each piece: what comes before it in its group, and the group's totals."""
     in_order = Window.partitionBy(*group_by).orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    return pieces.select(
+    return _pieces(ranged, group_by, summed).select(
         "_range",
         *group_by,
-        (before("_rows") + 1 - F.col("_first")).alias("_shift"),
+        (F.zeroifnull(F.sum("_rows").over(earlier)) + 1 - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(whole).alias("population"),
-        *[before(name).alias(f"_before_{name}") for name in accumulate],
-        *[F.sum(name).over(whole).alias(f"total_{name}") for name in accumulate],
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in summed],
+        *[F.sum(name).over(whole).alias(f"total_{name}") for name in summed],
     )

@@ -61,7 +61,8 @@ CHURN_LABEL_BACKTEST = sql.statement(
         SELECT class::INTEGER::VARCHAR AS label,
                (SELECT count(*) FROM outcomes WHERE is_back != class) AS support,
                (SELECT count(*) FROM outcomes WHERE (recency > 90) = class) AS guessed,
-               (SELECT count(*) FROM outcomes WHERE is_back != class AND (recency > 90) = class) AS hits
+               (SELECT count(*) FROM outcomes
+                WHERE is_back != class AND (recency > 90) = class) AS hits
         FROM (VALUES (false), (true)) AS classes(class))""",
     """classes AS (
         SELECT *, coalesce(hits / nullif(guessed, 0), 0) AS p,

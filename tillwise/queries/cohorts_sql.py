@@ -8,14 +8,15 @@ _FILLED = f"""{sql.CLEAN}, {sql.cells()}, {sql.MONTHS}, filled AS (
            coalesce(cells.revenue, 0) AS revenue
     FROM (SELECT * FROM cells WHERE period = 0) AS starts
     JOIN months ON month >= starts.cohort
-    LEFT JOIN cells
-        ON cells.cohort = starts.cohort AND cells.period = date_diff('month', starts.cohort, month))"""
+    LEFT JOIN cells ON cells.cohort = starts.cohort
+                   AND cells.period = date_diff('month', starts.cohort, month))"""
 
 COHORT_ASSIGNMENT = sql.statement(
     sql.CLEAN,
     """
     SELECT invoice_id, product_id, customer_id, invoice_ts, line_total::DOUBLE AS line_total,
-           strftime(invoice_ts, '%Y-%m') AS invoice_month, strftime(first_ts, '%Y-%m') AS cohort_month,
+           strftime(invoice_ts, '%Y-%m') AS invoice_month,
+           strftime(first_ts, '%Y-%m') AS cohort_month,
            (12 * (year(invoice_ts) - year(first_ts))
             + month(invoice_ts) - month(first_ts))::INTEGER AS period
     FROM (SELECT *, min(invoice_ts) OVER (PARTITION BY customer_id) AS first_ts FROM clean)""",

@@ -14,7 +14,7 @@ def transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after merging the feed, equal to cleaning everything afresh."""
     ledger = _started_ledger(spark, data_dir)
     _merge_feed(ledger, data_dir)
-    return ledger.transactions.read()
+    return ledger.transactions()
 
 
 @query

@@ -16,7 +16,8 @@ COHORT_JOB = sql.statement(
     """
     SELECT cohort_month, period, active, cohorts.cohort_size, retention_pct
     FROM (
-        SELECT cohort_month, cohort_size, unnest((SELECT list(DISTINCT period) FROM cells)) AS period
+        SELECT cohort_month, cohort_size,
+               unnest((SELECT list(DISTINCT period) FROM cells)) AS period
         FROM cells WHERE cells.period = 0) AS cohorts
     LEFT JOIN cells USING (cohort_month, period)""",
 )

@@ -5,9 +5,11 @@ from tillwise.queries import common_sql as sql
 OVERVIEW_KPIS = sql.statement(
     sql.CLEAN,
     """invoices AS (
-        SELECT sum(line_total) AS value FROM clean WHERE invoice_id IS NOT NULL GROUP BY invoice_id)""",
+        SELECT sum(line_total) AS value FROM clean
+        WHERE invoice_id IS NOT NULL GROUP BY invoice_id)""",
     """
-    SELECT count(DISTINCT customer_id) AS customers, coalesce(sum(line_total), 0)::DOUBLE AS revenue,
+    SELECT count(DISTINCT customer_id) AS customers,
+           coalesce(sum(line_total), 0)::DOUBLE AS revenue,
            count(DISTINCT invoice_id) AS invoices,
            (SELECT avg(value)::DOUBLE FROM invoices) AS avg_order_value,
            min(invoice_ts)::DATE AS first_date, max(invoice_ts)::DATE AS last_date
@@ -34,7 +36,8 @@ COUNTRY_MONTH_KPIS = sql.statement(
     sql.CLEAN,
     "dated AS (SELECT *, date_trunc('month', invoice_ts)::DATE AS month FROM clean)",
     """levels AS (
-        SELECT 'country_month' AS level, * FROM dated WHERE country IS NOT NULL AND month IS NOT NULL
+        SELECT 'country_month' AS level, * FROM dated
+        WHERE country IS NOT NULL AND month IS NOT NULL
         UNION ALL SELECT 'country', * REPLACE (NULL AS month) FROM dated WHERE country IS NOT NULL
         UNION ALL SELECT 'month', * REPLACE (NULL AS country) FROM dated WHERE month IS NOT NULL
         UNION ALL SELECT 'all', * REPLACE (NULL AS country, NULL AS month) FROM dated)""",

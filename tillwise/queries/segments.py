@@ -50,7 +50,8 @@ def frozen_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def segment_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each frozen cluster, and the name that its present ranks would earn it."""
-    return segments.name_clusters(segments.profile_clusters(common.frozen_segments(spark, data_dir)))
+    profile = segments.profile_clusters(common.frozen_segments(spark, data_dir))
+    return segments.name_clusters(profile)
 
 
 @query
@@ -90,8 +91,8 @@ def segment_refit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     frozen = FROZEN_SEGMENTS
     later = placeable(rfm.measure_customers(common.transactions_with_feed(spark, data_dir)))
     refitted = frozen.moved_to(kmeans.refit(later, frozen.scaler, frozen.centres).centres)
-    both = later.withColumns({"segment_frozen": frozen.segment(), "segment_refit": refitted.segment()})
-    return segments.drift(common.frozen_segments(spark, data_dir), both)
+    both = {"segment_frozen": frozen.segment(), "segment_refit": refitted.segment()}
+    return segments.drift(common.frozen_segments(spark, data_dir), later.withColumns(both))
 
 
 @query

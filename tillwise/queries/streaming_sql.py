@@ -58,7 +58,8 @@ STREAM_CUSTOMER_SEGMENTS = sql.statement(
 
 STREAM_CHURN_ALERTS = sql.statement(
     _PURCHASES,
-    "times AS (SELECT DISTINCT customer_id, invoice_ts FROM purchases WHERE invoice_ts IS NOT NULL)",
+    """times AS (
+        SELECT DISTINCT customer_id, invoice_ts FROM purchases WHERE invoice_ts IS NOT NULL)""",
     """
     SELECT customer_id, invoice_ts AS last_purchase_ts, invoice_ts + INTERVAL 90 DAY AS churned_ts,
            lead(invoice_ts) OVER (PARTITION BY customer_id ORDER BY invoice_ts) AS returned_ts

@@ -39,6 +39,7 @@ class BatchTable:
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     horizon: int | None = None
 
     def before(self, batch: int) -> "BatchTable":
@@ -90,7 +91,8 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         attempt = len(files.list_names(self.spark, f"{self.path}/batch={batch}"))
-        rows.to(self.schema).write.parquet(self._folder(_Commit(batch, attempt, kind)))
+        folder = self._folder(_Commit(batch, attempt, kind))
+        rows.to(self.schema).write.parquet(folder, partitionBy=list(self.partition_by))
         files.touch(self.spark, f"{self.path}/_commits/{batch}.{attempt}.{kind}")
 
     def _folder(self, commit: _Commit) -> str:
@@ -112,7 +114,7 @@ class BatchTable:
         if not commits:
             return small_frame(self.spark, [], stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).drop("attempt")
+        return reader.parquet(*map(self._folder, commits)).select(stored.names)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         if not self.keys:

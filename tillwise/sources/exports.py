@@ -85,7 +85,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         "bad_date": unreadable("invoice_ts"),
         "bad_number": unreadable("quantity") | unreadable("unit_price") | unreadable("customer_id"),
     }
-    return split.select(*EXPORT_LINES.names, status.alias("status"), *cells).withColumns(typed | flags)
+    texts = split.select(*EXPORT_LINES.names, status.alias("status"), *cells)
+    return texts.withColumns(typed | flags)
 
 
 def parsed_lines(records: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ class StreamJob(ABC):
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.save)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         with _configured(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the result."""

@@ -58,4 +58,4 @@ class FeedCleaner(StreamJob):
         self.ledger.admit(checkpoint(changes), batch)
 
     def read(self) -> DataFrame:
-        return self.ledger.transactions.read()
+        return self.ledger.transactions()

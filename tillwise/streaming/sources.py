@@ -26,7 +26,9 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(job: StreamJob, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    job: StreamJob, path: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """Run an archived table through `job` in about `batches` batches, and return its result.
 
     The table is streamed where it lies, unless it has too few files to be cut between them.
@@ -44,5 +46,6 @@ def replay(job: StreamJob, path: str, schema: StructType, batches: int = REPLAY_
 
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
     """Adaptive execution cannot merge state partitions, so a small replay asks for fewer."""
-    useful = max(spark.sparkContext.defaultParallelism // 2, input_bytes // _BYTES_PER_STATE_PARTITION)
-    return max(1, min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    needed = input_bytes // _BYTES_PER_STATE_PARTITION
+    useful = max(needed, spark.sparkContext.defaultParallelism // 2, 1)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
