@@ -1,0 +1,154 @@
+"""The queries that fit a model, judged by brute force and on held-out customers."""
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.compare import assert_same_rows, connect
+from tillwise.operators.churn import FEATURES
+from tillwise.operators.rfm import DIMENSIONS
+from tillwise.queries import churn_sql, common_sql, incremental_sql, jobs_sql, segments_sql
+from tillwise.queries.catalog import all_queries
+from tillwise.queries.common import FROZEN_SEGMENTS
+
+MEASURES = list(DIMENSIONS)
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_root):
+    results = {}
+
+    def run_once(name):
+        if name not in results:
+            frame = all_queries()[name](spark, str(data_root / "sf0.01"))
+            results[name] = frame.toArrow().to_pandas()
+        return results[name]
+
+    return run_once
+
+
+@pytest.fixture(scope="module")
+def sql(data_root):
+    with connect(data_root / "sf0.01") as connection:
+        yield lambda statement: connection.sql(statement).df()
+
+
+@pytest.fixture(scope="module")
+def predictions(run, sql):
+    features = sql(churn_sql.CHURN_FEATURES)[["customer_id", *FEATURES]]
+    return run("churn_job").merge(features).merge(run("churn_split").drop(columns="churned"))
+
+
+def _points(customers):
+    return customers.dropna(subset="recency")[MEASURES].to_numpy(float)
+
+
+def _nearest(points, centres, scales):
+    return brute_force.distances(points / scales, np.divide(centres, scales)).argmin(axis=1)
+
+
+def _gain_over_recency(customers, label):
+    area = brute_force.auc(label, customers.churn_probability)
+    return area - brute_force.auc(label, -customers.r_score)
+
+
+def test_fitted_segments_are_as_tight_as_an_independent_fit(run):
+    customers = run("segmentation_job").dropna(subset="recency")
+    points, labels = _points(customers), customers.cluster.to_numpy(int)
+    scaled = points / points.std(axis=0)
+    means = np.array([scaled[labels == cluster].mean(axis=0) for cluster in range(4)])
+    assert (_nearest(scaled, means, 1) == labels).mean() >= 0.99
+    assert brute_force.inertia(scaled, means) <= 1.03 * brute_force.best_inertia(scaled, 4)
+    assert len(customers.groupby(["cluster", "segment"])) == customers.segment.nunique() == 4
+
+
+def test_a_frozen_model_counts_earlier_and_later_customers(run, sql):
+    model = run("segment_model_freeze").sort_values("cluster")
+    centres, scales = (model.filter(like=part).to_numpy() for part in ("centre_", "scale_"))
+    fitted = _points(sql(jobs_sql.RFM_JOB))
+    later = _points(sql(incremental_sql.RFM_INCREMENTAL_UPSERT))
+    assert np.allclose(scales, fitted.std(axis=0))
+    for counts, points in [(model.customers_fitted, fitted), (model.customers_later, later)]:
+        assert counts.tolist() == np.bincount(_nearest(points, centres, scales[0])).tolist()
+
+
+def test_refitted_centres_and_drift_equal_brute_force(run, sql):
+    scales, start = np.array(FROZEN_SEGMENTS.scaler.scales), np.array(FROZEN_SEGMENTS.centres)
+    before = sql(segments_sql.FROZEN_SEGMENT_ASSIGNMENT)
+    centres, iterations = brute_force.lloyd(_points(before) / scales, start / scales, 1e-4)
+    sizes = np.bincount(_nearest(_points(before), centres * scales, scales))
+    expected = [(i, *centres[i] * scales, sizes[i], iterations) for i in range(4)]
+    assert_same_rows(run("segment_centre_refit").itertuples(index=False), expected)
+
+    later = sql(incremental_sql.RFM_INCREMENTAL_UPSERT).dropna(subset="recency")
+    centres, _ = brute_force.lloyd(_points(later) / scales, start / scales, 1e-4)
+    names = np.array(FROZEN_SEGMENTS.names)
+    moves = later.assign(
+        before=later.customer_id.map(before.set_index("customer_id").segment).fillna("New"),
+        frozen=names[_nearest(_points(later), start, scales)],
+        refit=names[_nearest(_points(later), centres * scales, scales)],
+    ).value_counts(["before", "frozen", "refit"])
+    expected = [(*move, count) for move, count in moves.items()]
+    assert_same_rows(run("segment_refit_drift").itertuples(index=False), expected)
+
+
+def test_the_churn_reports_all_describe_the_same_forest(run, predictions):
+    test = predictions[predictions.split == "test"]
+    areas = run("churn_roc_auc").iloc[0]
+    assert areas.roc_auc == pytest.approx(brute_force.auc(test.churned, test.churn_probability))
+    assert areas.baseline_auc == pytest.approx(brute_force.auc(test.churned, -test.r_score))
+    assert _gain_over_recency(test, test.churned) >= -0.03
+
+    accuracy = run("churn_classification_report").set_index("label").f1["accuracy"]
+    assert accuracy == pytest.approx((test.churned == test.churn_prediction).mean())
+    by_risk = predictions.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    riskiest = run("top_churn_risks").sort_values("risk_rank")
+    assert riskiest.customer_id.tolist() == by_risk.customer_id.head(20).tolist()
+    assert run("churn_feature_importance").set_index("importance_rank").feature[1] == "r_score"
+
+
+def test_rescoring_keeps_the_probability_of_unchanged_features(run, predictions):
+    rescored = run("churn_rescore_saved_model").dropna()
+    decimals = {"avg_line_value": 8}
+    same = rescored.round(decimals).merge(predictions.round(decimals), on=list(FEATURES))
+    assert len(same) > 100 and (same.churn_probability_x == same.churn_probability_y).all()
+    assert _gain_over_recency(rescored, rescored.churned) >= -0.05
+
+
+def test_the_forecast_holds_up_on_held_out_customers(run):
+    test = run("churn_forecast_backtest").query("split == 'test'")
+    assert _gain_over_recency(test, test.churned) >= -0.06
+
+
+def test_the_forecast_beats_recency_on_what_the_feed_later_shows(run, sql):
+    buyers = sql(
+        common_sql.statement(
+            common_sql.CLEAN,
+            f"""SELECT customer_id FROM invoice_feed WHERE {common_sql.IS_VALID}
+                AND invoice_ts - (SELECT max(invoice_ts) FROM clean)
+                    BETWEEN INTERVAL 1 MICROSECOND AND INTERVAL 90 DAY""",
+        )
+    )
+    active = sql(jobs_sql.RFM_JOB).query("recency <= 90")[["customer_id", "r_score"]]
+    forecast = run("churn_forecast_active").merge(active, how="outer")
+    assert np.allclose(forecast.spend_at_risk, forecast.monetary * forecast.churn_probability)
+    assert _gain_over_recency(forecast, ~forecast.customer_id.isin(buyers.customer_id)) >= 0
+
+
+def test_a_full_refresh_scores_every_customer_of_the_exports(run, sql):
+    customers, lines = run("full_refresh_job"), sql(jobs_sql.PREPROCESS_JOB)
+    assert sorted(customers.customer_id) == sorted(set(lines.customer_id))
+    assert customers.monetary.sum() == pytest.approx(lines.line_total.sum())
+    for name in ("rfm_code", "churned", "segment", "churn_probability"):
+        assert (customers[name].isna() == customers.recency.isna()).all()
+
+
+def test_the_dashboard_shows_what_the_stages_saved(run):
+    figures = run("dashboard_job").set_index(["panel", "item"]).value
+    spend = run("segmentation_job").groupby("segment").monetary
+    assert figures.index.is_unique
+    assert figures["segment_customers"].to_dict() == spend.size().to_dict()
+    assert figures["segment_spend"].to_dict() == pytest.approx(spend.mean().to_dict())
+    assert figures["churn", "churn_rate"] == pytest.approx(run("churn_job").churned.mean())
+    importances = run("churn_feature_importance").set_index("feature").importance
+    assert figures["importance"].to_dict() == importances.to_dict()

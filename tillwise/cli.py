@@ -107,14 +107,16 @@ def _merge(store: ResultStore, settings: Settings, options: Options) -> Report:
     return {"transactions": ledger.transactions().count(), "customers": scores.read().count()}
 
 
-def _stream(store: ResultStore, settings: Settings, options: Options) -> None:
+def _stream(store: ResultStore, settings: Settings, options: Options) -> Report:
     """Keep a table current from the files that land in a folder."""
     if options.name == "exports":
         stream = watch_export_lines(store.spark, options.input, options.files_per_batch)
     else:
         schema = schemas.EVENTS if options.name == "events" else schemas.INVOICE_FEED
         stream = watch_folder(store.spark, options.input, schema, options.files_per_batch)
-    _stream_job(store, settings, options.name).start(stream, options.every).awaitTermination()
+    job = _stream_job(store, settings, options.name)
+    job.start(stream, options.every).awaitTermination()
+    return {"rows": job.read().count()}
 
 
 def _query(store: ResultStore, settings: Settings, options: Options) -> None:

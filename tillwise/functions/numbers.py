@@ -24,6 +24,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_double(part), as_double(whole))
 
 
+def clamped_mean(value: Column | str) -> Column:
+    """The mean of doubles, kept within their range; `avg` can miss even a constant by a digit."""
+    return F.least(F.max(value), F.greatest(F.min(value), F.avg(value)))
+
+
 def mean_money(amount: Column | str) -> Column:
     """The mean of a money column, as a double.
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import clamped_mean
 from tillwise.plans.materialize import checkpoint
 
 _START_WIDTH = 0.2
@@ -54,7 +55,7 @@ def summarise(
         stored = checkpoint(
             cells.agg(
                 F.count("*").alias("weight"),
-                *[F.avg(name).alias(name) for name in coordinates],
+                *[clamped_mean(name).alias(name) for name in coordinates],
                 sum(map(F.var_pop, coordinates)).alias("variance"),
             )
         )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import as_double
+from tillwise.functions.numbers import as_double, clamped_mean
 from tillwise.operators.rfm import DIMENSIONS
 
 Point = tuple[float, ...]
@@ -25,11 +25,8 @@ class Scaler:
     def fit(cls, customers: DataFrame) -> "Scaler":
         """Take the means and population deviations. A constant measure gets the scale 1."""
         values = [as_double(name) for name in DIMENSIONS]
-        deviations, means = customers.agg(
-            F.array(*map(F.stddev_pop, values)),
-            # The mean of equal doubles can miss their value in the last digit.
-            F.array(*[F.least(F.max(v), F.greatest(F.min(v), F.avg(v))) for v in values]),
-        ).first()
+        moments = F.array(*map(F.stddev_pop, values)), F.array(*map(clamped_mean, values))
+        deviations, means = customers.agg(*moments).first()
         return cls(tuple(d or 1.0 for d in deviations), tuple(mean or 0.0 for mean in means))
 
     def transform(self, customers: DataFrame) -> DataFrame:

@@ -16,20 +16,23 @@ from tillwise.sources.tables import conform
 
 log = logging.getLogger(__name__)
 
-FORMATS = ("parquet", "csv")
-
-# With these options every value survives a trip through CSV, and null stays apart from "".
-_CSV_OPTIONS = {
+# With these options every value survives a trip through CSV.
+_CSV = {
     "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# A blank cell is always read as null. With the default `nullValue`, a quoted "" would be too.
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": dict(_CSV, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0"),
+}
+
+FORMATS = tuple(_WRITE_OPTIONS)
 
 
 @dataclass(frozen=True)
@@ -79,14 +82,15 @@ class ResultStore:
         `origin` is whatever decided the rows besides the table's inputs, such as settings.
         """
         rows = conform(rows, table.schema, f"the {table.name} table")
+        file_format = table.fixed_format or self.file_format
         manifest = {
             "version": uuid.uuid4().hex,
             "origin": _describe(origin),
             "inputs": self._input_versions(table),
-            "format": table.fixed_format or self.file_format,
+            "format": file_format,
             "schema": rows.schema.jsonValue(),
         }
-        writer = rows.write.format(manifest["format"]).options(**_options(manifest))
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
         writer.mode("overwrite").save(self.path(table.name))
         files.write_json(self.spark, self._manifest_path(table), manifest)
         return self._scan(table, manifest)
@@ -121,7 +125,8 @@ class ResultStore:
         return report
 
     def _scan(self, table: ResultTable, manifest: Mapping[str, Any]) -> DataFrame:
-        reader = self.spark.read.format(manifest["format"]).options(**_options(manifest))
+        file_format = manifest["format"]
+        reader = self.spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
         return reader.schema(StructType.fromJson(manifest["schema"])).load(self.path(table.name))
 
     def _manifest_path(self, table: ResultTable) -> str:
@@ -138,9 +143,5 @@ class ResultStore:
         return {upstream.name: self._manifest(upstream).get("version") for upstream in table.inputs}
 
 
-def _options(manifest: Mapping[str, Any]) -> Mapping[str, Any]:
-    return _CSV_OPTIONS if manifest["format"] == "csv" else {}
-
-
 def _describe(origin: Mapping[str, Any]) -> dict[str, str]:
     return {name: repr(value) for name, value in origin.items()}
