@@ -12,7 +12,9 @@ from tillwise.schemas import LONG, PRICE, TIMESTAMP
 
 # A field is wholly quoted, with inner quotes doubled, or has neither comma nor quote. The
 # quantifiers are possessive, so that matching needs no stack and no backtracking on long text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT, _PLAIN_TEXT = r'(?:[^"]++|"")*+', r'[^,"]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_TEXT_BEFORE_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 # The accepted forms of numbers and dates. Rounding to four places needs five at most.
 _WHOLE_NUMBER = r"\A *+(-?[0-9]++)(?:\.[0-9]++)? *+\z"
@@ -22,21 +24,16 @@ _YEAR_FIRST = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-5][0-9]:[0-5][0-9
 _MONTH_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}) ([0-9]{{1,2}}:[0-5][0-9])\z"
 
 
-def split_record(line: Column, width: int) -> Column:
-    """The fields of a comma-separated line, still quoted; null unless exactly `width` are found."""
-    has_quotes = line.contains('"')
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~has_quotes & (commas == width - 1), F.split(line, ",")).when(
-        has_quotes & well_quoted, quoted_fields
-    )
+def split_record(line: Column) -> Column:
+    """The fields of a comma-separated line, less their outer quotes; null if a quote is astray."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA), 1)
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a well-formed field; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text in a field of `split_record`; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -3,12 +3,16 @@
 A record never spans lines, so a file can be split among tasks anywhere.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillwise.errors import MissingInputError, UnreadableInputError
-from tillwise.functions.fields import split_record, unquote
-from tillwise.schemas import EXPORT_LINES, INVOICE_LINES
+from tillwise.functions.fields import split_record, unescape
+from tillwise.schemas import EXPORT_LINES, INVOICE_LINES, TEXT
 from tillwise.sources import files
 from tillwise.sources.tables import SOURCE_NAMES, parse_text
 
@@ -63,7 +67,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 def parse_records(lines: DataFrame) -> DataFrame:
     """Judge and parse every export line.
 
-    Adds the typed columns of an invoice line, and:
+    Adds the typed columns of an invoice line, which mean something only for parsed lines, and:
 
     * `status`: skipped (a header or an empty line), malformed or parsed;
     * `bad_date`, `bad_number`: whether a cell of that kind had content that could not be read.
@@ -71,22 +75,23 @@ def parse_records(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     is_record = F.coalesce((line != "") & ~line.startswith(_HEADER_START), F.lit(False))
     # Catalyst would copy the split into every later filter, but it cannot look into a generator.
-    fields = F.explode(F.array(F.when(is_record, split_record(line, len(SOURCE_NAMES)))))
-    split = lines.select(*EXPORT_LINES.names, fields.alias("fields"))
-
-    status = F.when(split.fields.isNotNull(), PARSED).when(is_record, MALFORMED).otherwise(SKIPPED)
-    cells = [unquote(split.fields[i]).alias(name) for i, name in enumerate(SOURCE_NAMES.values())]
-    typed = {field.name: parse_text(F.col(field.name), field.dataType) for field in INVOICE_LINES}
-
-    def unreadable(name: str) -> Column:
-        return F.col(name).isNotNull() & typed[name].isNull()
-
-    flags = {
-        "bad_date": unreadable("invoice_ts"),
-        "bad_number": unreadable("quantity") | unreadable("unit_price") | unreadable("customer_id"),
-    }
-    texts = split.select(*EXPORT_LINES.names, status.alias("status"), *cells)
-    return texts.withColumns(typed | flags)
+    split = lines.withColumn("fields", F.explode(F.array(F.when(is_record, split_record(line)))))
+    is_parsed = F.array_size("fields").eqNullSafe(len(SOURCE_NAMES))
+
+    cells = {name: F.get("fields", place) for place, name in enumerate(SOURCE_NAMES.values())}
+    typed = {name: _parse_cell(cell, INVOICE_LINES[name].dataType) for name, cell in cells.items()}
+
+    def any_unreadable(*names: str) -> Column:
+        failures = [(cells[name] != "") & typed[name].isNull() for name in names]
+        return is_parsed & reduce(or_, failures)
+
+    return split.select(
+        *EXPORT_LINES.names,
+        F.when(is_parsed, PARSED).when(is_record, MALFORMED).otherwise(SKIPPED).alias("status"),
+        *[value.alias(name) for name, value in typed.items()],
+        any_unreadable("invoice_ts").alias("bad_date"),
+        any_unreadable("quantity", "unit_price", "customer_id").alias("bad_number"),
+    )
 
 
 def parsed_lines(records: DataFrame) -> DataFrame:
@@ -114,6 +119,10 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
+def _parse_cell(cell: Column, data_type: DataType) -> Column:
+    return unescape(cell) if data_type == TEXT else parse_text(cell, data_type)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     """Name each line after its file, or after the export that `unpack_archive` took it from."""
     export = F.regexp_extract("_metadata.file_path", r"/export=(x[0-9A-F]*)/[^/]+\z", 1)
