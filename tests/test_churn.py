@@ -89,6 +89,12 @@ def test_auc_counts_every_pair_and_half_of_each_tie(spark, like_a_cluster):
     assert_same_rows(found, [(labels.sum(), 600 - labels.sum(), area, 1 - area)])
 
 
+def test_gains_compare_scores_with_outcomes_by_group(spark, like_a_cluster):
+    rows = _scored(spark, [*SCORED[:6], (1, None)]).withColumn("key", -F.col("label"))
+    expected = [(1, 2, 2, 0.8, 1.0, 2 / 3), (2, 2, 1, 0.6, 0.5, 1.0), (3, 2, 0, 0.3, 0.0, 1.0)]
+    assert_same_rows(evaluation.gains_table(rows, "label", "score", "key", groups=3), expected)
+
+
 def test_top_risks_are_ordered_before_they_are_rounded(spark):
     risk = F.get(F.lit([0.9001, 0.9004, None, 0.0625, 0.0625]), F.col("customer_id").cast("int"))
     predictions = measures(spark, [(1, 1, 1)] * 5).withColumn("churn_probability", risk)

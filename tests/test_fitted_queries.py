@@ -119,6 +119,11 @@ def test_the_forecast_holds_up_on_held_out_customers(run):
     test = run("churn_forecast_backtest").query("split == 'test'")
     assert _gain_over_recency(test, test.churned) >= -0.06
 
+    gains = run("churn_forecast_gains").sort_values("risk_group")
+    by_risk = test.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    tenths = by_risk.groupby(np.ceil(10 * np.arange(1, len(test) + 1) / len(test)))
+    assert gains.observed_rate.tolist() == pytest.approx(tenths.churned.mean().tolist())
+
 
 def test_the_forecast_beats_recency_on_what_the_feed_later_shows(run, sql):
     buyers = sql(

@@ -108,7 +108,7 @@ def test_a_forest_with_nothing_to_split_predicts_one_class(examples, training, e
 
 def test_bins_are_even_and_their_cells_are_bounded(examples, monkeypatch):
     binning = Binning.fit(examples, ["strong"])
-    sizes = [row["count"] for row in examples.groupBy(binning.cell()).count().collect()]
+    sizes = dict(binning.with_cell(examples).groupBy("cell").count().collect()).values()
     assert len(sizes) == 32 and max(sizes) < 1.5 * min(sizes)
 
     monkeypatch.setattr(forest_module, "MAX_CELLS", 5000)

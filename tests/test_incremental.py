@@ -7,7 +7,8 @@ from tests.compare import assert_same_rows
 from tests.stops import stopping_before_commit
 from tillwise.errors import MissingInputError
 from tillwise.incremental.cohorts import IncrementalCohorts
-from tillwise.incremental.ledger import Ledger, monthly_batches
+from tillwise.incremental.feed import monthly_batches
+from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
 from tillwise.operators import cleaning, cohorts, rfm
 

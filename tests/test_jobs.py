@@ -93,9 +93,8 @@ def test_a_failed_refresh_names_its_stage(run, tmp_path, capsys):
 
 
 def test_a_resumed_refresh_rebuilds_only_what_is_unfinished(spark, exports, refreshed, tmp_path):
-    folder = _copy(refreshed, tmp_path, ["segments", "predictions"])
-    half = shutil.ignore_patterns("*manifest*")
-    shutil.copytree(refreshed / "segments", folder / "segments", ignore=half)
+    folder = _copy(refreshed, tmp_path, ["predictions"])
+    (folder / "segments" / "_manifest.json").unlink()
     finished = {file: file.stat().st_mtime_ns for file in (folder / "rfm").iterdir()}
     store = ResultStore(spark, str(folder))
 
@@ -144,9 +143,15 @@ def test_saved_models_are_applied_without_a_new_fit(spark, run, refreshed, tmp_p
     assert_same_rows(later, earlier)
 
 
-def test_settings_reach_the_stages_and_are_checked(run, exports, tmp_path, capsys):
-    assert run("preprocess", "--input", exports, "--output", tmp_path, "--min-country-lines=1") == 0
+def test_new_transactions_outdate_the_rfm_table(run, exports, refreshed, tmp_path, capsys):
+    folder = _copy(refreshed, tmp_path)
+    assert run("preprocess", "--input", exports, "--output", folder, "--min-country-lines=1") == 0
     assert "final_rows: 14" in capsys.readouterr().out
+    assert run("churn", "--output", folder) == 1
+    assert "Run the rfm stage first" in capsys.readouterr().err
+
+
+def test_settings_are_checked(run, tmp_path, capsys):
     assert run("churn", "--output", tmp_path, "--test-share=1.5") == 1
     assert "test_share" in capsys.readouterr().err
 

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tests.builders import measures
 from tests.compare import assert_same_rows
 from tillwise import schemas
-from tillwise.errors import MissingColumnsError, MissingResultError, UnreadableInputError
+from tillwise.errors import (
+    MissingColumnsError,
+    MissingResultError,
+    OccupiedFolderError,
+    UnreadableInputError,
+)
 from tillwise.operators.rfm import score_customers
 from tillwise.plans.materialize import small_frame
 from tillwise.sources import batch_table
@@ -48,6 +53,14 @@ def test_a_write_replaces_its_table_and_nothing_beside_it(spark, tmp_path, awkwa
         store.write(TRANSACTIONS, awkward.drop("line_total"))
 
 
+def test_a_folder_of_other_data_is_never_replaced(spark, tmp_path, awkward):
+    (tmp_path / "transactions").mkdir()
+    (tmp_path / "transactions" / "desk.csv").write_text("keep me")
+    with pytest.raises(OccupiedFolderError):
+        ResultStore(spark, str(tmp_path)).write(TRANSACTIONS, awkward)
+    assert (tmp_path / "transactions" / "desk.csv").exists()
+
+
 def test_a_half_written_result_is_missing_and_a_damaged_one_unreadable(spark, tmp_path, awkward):
     store = ResultStore(spark, str(tmp_path))
     awkward.write.parquet(store.path(TRANSACTIONS.name))

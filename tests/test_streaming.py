@@ -13,6 +13,7 @@ from tillwise.queries.common import FROZEN_SEGMENTS
 from tillwise.schemas import EVENTS, INVOICE_FEED
 from tillwise.sources.exports import watch_export_lines
 from tillwise.streaming.alerts import ChurnAlerts
+from tillwise.streaming.copies import thin_out
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.lines import ExportIngest, FeedCleaner
 from tillwise.streaming.sources import replay, watch_folder
@@ -47,6 +48,12 @@ def two_batches(spark, landing):
     return run
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 1, id, 0) AS key")
+    counts = dict(thin_out(rows).groupBy("key").count().collect())
+    assert counts == {0: 3, **dict.fromkeys(range(1, 9000, 3), 1)}
+
+
 def test_each_export_file_is_taken_once(spark, landing, folder):
     # Made-up records: a sale, a return and one that was cut off.
     text = f"{HEADER}\nI1,A,,2,,1.5,7,UK\nC1,A,,-2,,1.5,7,UK\nI2,A,cut\n"

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from tillwise import schemas
 from tillwise.errors import TillwiseError
 from tillwise.incremental.cohorts import IncrementalCohorts
-from tillwise.incremental.ledger import Ledger, monthly_batches
+from tillwise.incremental.feed import merge_feed
+from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
 from tillwise.jobs import churn, cohort, dashboard, preprocess, refresh, rfm, segmentation
 from tillwise.jobs.reports import Report, render
@@ -99,11 +100,9 @@ def _merge(store: ResultStore, settings: Settings, options: Options) -> Report:
     ledger = Ledger(store.spark, store.path("ledger"), settings.min_country_lines)
     if options.extract:
         ledger.start(read_table(store.spark, options.extract, schemas.INVOICE_LINES))
-    for batch in monthly_batches(read_table(store.spark, options.input, schemas.INVOICE_FEED)):
-        ledger.merge(batch)
-    scores, retention = IncrementalRfm(ledger), IncrementalCohorts(ledger)
-    scores.catch_up()
-    retention.catch_up()
+    feed = read_table(store.spark, options.input, schemas.INVOICE_FEED)
+    scores = IncrementalRfm(ledger)
+    merge_feed(feed, ledger, [scores, IncrementalCohorts(ledger)])
     return {"transactions": ledger.transactions().count(), "customers": scores.read().count()}
 
 

@@ -29,6 +29,14 @@ class MissingResultError(MissingInputError):
         self.stage = stage
 
 
+class OutdatedResultError(TillwiseError):
+    """A result table was computed from an earlier version of its input."""
+
+
+class OccupiedFolderError(TillwiseError):
+    """A table would replace files that this library did not write."""
+
+
 class StageError(TillwiseError):
     """A stage of the refresh failed."""
 

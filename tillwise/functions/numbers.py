@@ -29,16 +29,21 @@ def clamped_mean(value: Column | str) -> Column:
     return F.least(F.max(value), F.greatest(F.min(value), F.avg(value)))
 
 
-def mean_money(amount: Column | str) -> Column:
-    """The mean of a money column, as a double.
+def money_per(total: Column, count: Column) -> Column:
+    """An amount of money divided by a count, as a double; null if the count is 0.
 
-    The sum is taken in ten-thousandths, which a double holds exactly. The division is then the
+    The amount is taken in ten-thousandths, which a double holds exactly. The division is then the
     only step that loses digits, so means that are equal on paper come out equal.
     """
-    total, count, unit = F.sum(amount), F.count(amount), F.lit(10**MONEY.scale)
+    unit = F.lit(10**MONEY.scale)
     return F.coalesce(ratio(F.try_multiply(total, unit), count * unit), ratio(total, count))
 
 
+def mean_money(amount: Column | str) -> Column:
+    """The mean of a money column, as a double."""
+    return money_per(F.sum(amount), F.count(amount))
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, take the nearest whole number (the even one on a tie), and scale back."""
     factor = float(10**places)

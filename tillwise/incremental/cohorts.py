@@ -35,8 +35,8 @@ class IncrementalCohorts:
         self._activity = BatchTable(spark, f"{folder}/customer_months", _ACTIVITY, ["customer_id"])
         self._retention = BatchTable(spark, f"{folder}/retention", _RETENTION)
 
-    def catch_up(self) -> None:
-        """Apply the ledger's batches that have not been applied."""
+    def absorb(self) -> None:
+        """Update the counts from each of the ledger's batches that has not been applied."""
         for batch in range(self._retention.next_batch(), self._ledger.next_batch()):
             self._activity.upsert(self._changed_customers(batch), batch)
             changed = self._activity.read_batch(batch)
@@ -45,6 +45,10 @@ class IncrementalCohorts:
             counts = standing.union(moves).groupBy(_CELL).agg(F.sum("active").alias("active"))
             self._retention.overwrite(cohorts.retention(counts.where(F.col("active") > 0)), batch)
 
+    def catch_up(self) -> None:
+        """`absorb` the new batches, which leaves the retention table current."""
+        self.absorb()
+
     def read(self) -> DataFrame:
         """The saved retention table: one row per cell with buyers."""
         return self._retention.read()

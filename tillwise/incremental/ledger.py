@@ -1,13 +1,10 @@
 """A transactions table that grows batch by batch, as if everything had been cleaned afresh."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.errors import MissingInputError
-from tillwise.functions.dates import month_start
 from tillwise.operators.cleaning import flag_rare_countries, valid_lines
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import POSTED_TRANSACTIONS
@@ -81,13 +78,5 @@ class Ledger:
         self._lines.append(flagged.withColumnRenamed("is_rare", "is_held"), batch)
 
 
-def monthly_batches(feed: DataFrame) -> Iterator[DataFrame]:
-    """The feed cut into one batch per calendar month of `posted_ts`, oldest first."""
-    posted = F.col("posted_ts")
-    for (month,) in sorted(feed.select(month_start(posted)).distinct().collect()):
-        start = F.lit(month).cast(schemas.TIMESTAMP)
-        yield feed.where((posted >= start) & (posted < start + F.expr("INTERVAL 1 MONTH")))
-
-
 def _partition(lines: DataFrame, is_held: bool) -> DataFrame:
     return lines.where(F.col("is_held") == is_held).drop("is_held")

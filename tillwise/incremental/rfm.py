@@ -30,11 +30,15 @@ class IncrementalRfm:
         self._totals = BatchTable(spark, f"{folder}/customer_totals", _TOTALS, ["customer_id"])
         self._scores = BatchTable(spark, f"{folder}/rfm", _SCORES)
 
-    def catch_up(self) -> None:
-        """Apply the ledger's batches that have not been applied, then save the RFM table."""
-        end = self._ledger.next_batch()
-        for batch in range(self._totals.next_batch(), end):
+    def absorb(self) -> None:
+        """Upsert the totals from each of the ledger's batches that has not been applied."""
+        for batch in range(self._totals.next_batch(), self._ledger.next_batch()):
             self._upsert(batch)
+
+    def catch_up(self) -> None:
+        """`absorb` the new batches, then save the RFM table."""
+        self.absorb()
+        end = self._totals.next_batch()
         if self._scores.next_batch() < end:
             measures = rfm.with_recency(checkpoint(self._totals.read()))
             self._scores.overwrite(rfm.score_customers(measures), end - 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import OutdatedResultError
 from tillwise.jobs.reports import Report, few_rows, one_row
 from tillwise.models import churn as churn_model
 from tillwise.models.forest import Forest
@@ -19,6 +20,8 @@ MODEL_FOLDER = "models/churn"
 def run(store: ResultStore, settings: Settings = DEFAULTS) -> Report:
     """Train, evaluate and save the churn forest, and save its verdict on every customer."""
     transactions, rfm = store.read(TRANSACTIONS), store.read(RFM)
+    if not store.is_current(RFM):
+        raise OutdatedResultError("The transactions have changed. Run the rfm stage first.")
     features = churn.feature_table(transactions, rfm, settings.churn_days)
     training = churn_model.train(features, settings)
     forest, predictions = training.forest, checkpoint(training.predictions())

@@ -19,11 +19,12 @@ def few_rows(frame: DataFrame) -> list[Report]:
 
 
 def render(title: str, report: Report) -> str:
-    """Lay a report out as text."""
+    """Lay a report out as text, with the null cells of its tables left blank."""
     lines = [f"== {title} =="]
     for name, value in report.items():
         if isinstance(value, list) and value:
-            lines += [f"{name}:", pd.DataFrame(value, dtype=object).to_string(index=False)]
+            table = pd.DataFrame(value, dtype=object)
+            lines += [f"{name}:", table.where(table.notna(), "").to_string(index=False)]
         else:
             lines.append(f"{name}: {value}")
     return "\n".join(lines)

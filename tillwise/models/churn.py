@@ -57,6 +57,12 @@ def held_out_auc(predictions: DataFrame) -> DataFrame:
     return evaluation.roc_auc(_held_out(predictions), "churned", scores)
 
 
+def held_out_gains(predictions: DataFrame) -> DataFrame:
+    """Predicted and observed churn in each tenth of the test customers, riskiest first."""
+    test = _held_out(predictions)
+    return evaluation.gains_table(test, "churned", "churn_probability", "customer_id")
+
+
 def train_forecast(
     transactions: DataFrame, measures: DataFrame, settings: Settings = DEFAULTS
 ) -> Training:

@@ -13,16 +13,20 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise import schemas
 from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
+from tillwise.operators.evaluation import class_counts
 from tillwise.plans.materialize import checkpoint, small_frame
 from tillwise.settings import DEFAULTS
 from tillwise.sources import files
@@ -43,7 +47,7 @@ _TREES = schemas.schema(
 
 @dataclass(frozen=True)
 class Binning:
-    """For each feature, the ascending upper ends of all its bins but the last."""
+    """For each feature, the ascending lower ends of all its bins but the first."""
 
     edges: Mapping[str, Sequence[float]]
 
@@ -56,10 +60,10 @@ class Binning:
         """
         values = rows.unpivot([], [F.col(n).cast("double").alias(n) for n in features], "name", "x")
         step = F.floor(F.signum("x") * F.log1p(F.abs("x")) * 128)
-        steps = values.groupBy("name", step).agg(F.max("x"), F.count("*"))
+        steps = values.groupBy("name", step).agg(F.min("x"), F.count("*"))
         histograms = defaultdict(list)
-        for name, _, top, count in sorted(steps.collect()):
-            histograms[name].append((top, count))
+        for name, _, low, count in sorted(steps.collect()):
+            histograms[name].append((low, count))
         for bins in range(MAX_BINS, 1, -1):
             binning = cls({name: _quantile_edges(histograms[name], bins) for name in features})
             if math.prod(binning.shape) <= MAX_CELLS:
@@ -71,15 +75,18 @@ class Binning:
         """The number of bins of each feature."""
         return tuple(len(edges) + 1 for edges in self.edges.values())
 
-    def cell(self) -> Column:
-        """The number of a row's cell; null if a feature is null."""
-        number = "0L"
-        for name, edges in self.edges.items():
-            value = f"double(`{name}`)"
-            below = " ".join(f"WHEN {value} <= {edge!r}D THEN {i}" for i, edge in enumerate(edges))
-            position = f"CASE {below} WHEN {value} IS NOT NULL THEN {len(edges)} END"
-            number = f"({number}) * {len(edges) + 1} + {position}"
-        return F.expr(number)
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's `cell`; null if a feature is null."""
+        split = {name: [-math.inf, *edges, math.inf] for name, edges in self.edges.items() if edges}
+        bins = [f"_bin_{name}" for name in split]
+        number = F.lit(0).cast("long")
+        for name, column in zip(split, bins):
+            number = number * (len(self.edges[name]) + 1) + F.col(column).cast("long")
+        if split:
+            columns = {"inputCols": list(split), "outputCols": bins}
+            rows = Bucketizer(splitsArray=list(split.values()), **columns).transform(rows)
+        is_complete = reduce(and_, map(F.isnotnull, self.edges))
+        return rows.withColumn("cell", F.when(is_complete, number)).drop(*bins)
 
 
 @dataclass(frozen=True)
@@ -105,10 +112,7 @@ class Forest:
         """
         complete = rows.dropna(subset=[*features, label])
         binning = Binning.fit(complete, features)
-        cells = complete.groupBy(binning.cell().alias("cell")).agg(
-            F.count_if(F.col(label) == 0).alias("zeros"),
-            F.count_if(F.col(label) == 1).alias("ones"),
-        )
+        cells = binning.with_cell(complete).groupBy("cell").agg(*class_counts(label))
         shape, groves, layout = binning.shape, _grove_count(rows, size), to_arrow_schema(_TREES)
 
         def grow(grove: tuple, counted: pa.Table) -> pa.Table:
@@ -127,9 +131,10 @@ class Forest:
 
     def save(self, folder: str) -> None:
         """Write the trees and then, to mark them complete, the features with their bins."""
-        self.trees.write.mode("overwrite").parquet(f"{folder}/trees")
+        spark = self.trees.sparkSession
+        self.trees.write.mode("overwrite").parquet(files.claim(spark, f"{folder}/trees"))
         description = {"features": self.binning.edges, "size": self.size}
-        files.write_json(self.trees.sparkSession, f"{folder}/trees/_forest.json", description)
+        files.write_json(spark, f"{folder}/trees/_forest.json", description)
 
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of class 1 to stored rows; null where a feature is null.
@@ -137,7 +142,7 @@ class Forest:
         A forest that had no rows to learn from gives 0.
         """
         schemas.require_columns(rows, self.binning.edges, "the rows to score")
-        placed = rows.withColumn("cell", self.binning.cell())
+        placed = self.binning.with_cell(rows)
         shape, groves = self.binning.shape, _grove_count(rows, self.size)
 
         def vote(cells: pa.Table, trees: pa.Table) -> pa.Table:
@@ -166,13 +171,13 @@ class Forest:
 
 
 def _quantile_edges(histogram: Sequence[tuple[float, int]], bins: int) -> list[float]:
-    """Merge the steps of a histogram, given as (largest value, count), into `bins` at most."""
-    tops = [top for top, _ in histogram]
-    if len(tops) <= bins:
-        return tops[:-1]
+    """Merge the steps of a histogram, given as (lowest value, count), into `bins` at most."""
+    lows = [low for low, _ in histogram]
+    if len(lows) <= bins:
+        return lows[1:]
     reached = np.cumsum([count for _, count in histogram])
-    ends = np.unique(np.searchsorted(reached * bins, reached[-1] * np.arange(1, bins)))
-    return [tops[end] for end in ends if end < len(tops) - 1]
+    starts = 1 + np.unique(np.searchsorted(reached * bins, reached[-1] * np.arange(1, bins)))
+    return [lows[start] for start in starts if start < len(lows)]
 
 
 def _grove_count(rows: DataFrame, trees: int) -> int:

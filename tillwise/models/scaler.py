@@ -49,11 +49,10 @@ class Scaler:
         """
 
         def squared_distance(centre: Sequence[float | str]) -> str:
-            steps = [
-                f"((double({name}) - {_sql(position)}) / {_sql(scale)})"
+            return " + ".join(
+                f"power((double({name}) - {_sql(position)}) / {_sql(scale)}, 2)"
                 for name, position, scale in zip(DIMENSIONS, centre, self.scales)
-            ]
-            return " + ".join(f"{step} * {step}" for step in steps)
+            )
 
         return F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.functions.numbers import ratio
 from tillwise.models import kmeans
 from tillwise.models.scaler import Z_SCORES, Scaler, placeable
 from tillwise.models.silhouette import silhouettes
@@ -89,12 +90,9 @@ class SegmentModel:
         scope = F.coalesce(self._name_of(F.col("cluster")), F.lit("all")).alias("scope")
         # An empty row keeps the overall scope in the result when there are no customers.
         overall = customers.sparkSession.sql("SELECT 'all', 0L, NULL")
-        return (
-            rated.select(scope, "customers", "silhouette")
-            .union(overall)
-            .groupBy("scope")
-            .agg(F.sum("customers").alias("customers"), F.max("silhouette").alias("silhouette"))
-        )
+        scopes = rated.select(scope, "customers", "silhouette").union(overall).groupBy("scope")
+        size, total = F.sum("customers"), F.sum(F.col("customers") * F.col("silhouette"))
+        return scopes.agg(size.alias("customers"), ratio(total, size).alias("silhouette"))
 
     def _name_of(self, cluster: Column) -> Column:
         return F.get(F.lit(list(self.names)).cast("array<string>"), cluster)

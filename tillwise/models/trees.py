@@ -22,7 +22,7 @@ _LEAF = -1
 def grow_trees(cells: pa.Table, shape: tuple[int, ...], numbers: range, seed: int) -> list[dict]:
     """Grow each numbered tree on its own bootstrap sample of all training rows."""
     cells = cells.sort_by("cell")
-    bins = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), shape))
+    bins = _bins(cells, shape)
     counts = np.column_stack([cells["zeros"].to_numpy(), cells["ones"].to_numpy()])
     trees = []
     for number in numbers:
@@ -37,7 +37,7 @@ def grow_trees(cells: pa.Table, shape: tuple[int, ...], numbers: range, seed: in
 
 def sum_votes(cells: pa.Table, shape: tuple[int, ...], trees: pa.Table) -> np.ndarray:
     """Per cell, the share of class 1 in the leaf that it reaches, summed over the trees."""
-    bins = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), shape))
+    bins = _bins(cells, shape)
     votes = np.zeros(len(bins), np.int64)
     for tree in zip(*trees.select(["feature", "threshold", "left", "vote"]).columns):
         feature, threshold, left, vote = (part.values.to_numpy() for part in tree)
@@ -49,6 +49,11 @@ def sum_votes(cells: pa.Table, shape: tuple[int, ...], trees: pa.Table) -> np.nd
     return votes
 
 
+def _bins(cells: pa.Table, shape: tuple[int, ...]) -> np.ndarray:
+    """One row per cell, with its bin of each feature."""
+    return np.column_stack(np.unravel_index(cells["cell"].to_numpy(), shape)).astype(np.int8)
+
+
 def _grow(bins: np.ndarray, sizes: np.ndarray, ones: np.ndarray, random: Generator) -> dict:
     """Split a whole level of nodes at a time, until each leaf has one class or one cell."""
     levels, importance = [], np.zeros(bins.shape[1])
@@ -80,7 +85,7 @@ def _best_splits(
 
     Each node tries the square root of the number of features, drawn from those that vary in it.
     """
-    nodes, features, width = node.max() + 1, bins.shape[1], bins.max() + 1
+    nodes, features, width = node.max() + 1, bins.shape[1], int(bins.max()) + 1
     tries, each_node = math.isqrt(features), np.arange(nodes)
     example = np.empty((nodes, features), bins.dtype)
     example[node] = bins

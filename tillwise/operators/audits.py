@@ -1,10 +1,12 @@
-"""Where the cleaning rules overstate a customer's value: repeats stay, and returns are dropped."""
+"""The cost of the cleaning rules: repeats stay, while returns and misspelt countries go."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio, sum_or_zero
 from tillwise.operators.cleaning import count_countries, flag_rare_countries, line_total
+from tillwise.plans.joins import join_lookup
+from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import INVOICE_LINES
 from tillwise.settings import DEFAULTS
 
@@ -45,3 +47,23 @@ def returns_against_spend(
             "return_rate": ratio("returned_value", "gross_spend"),
         }
     )
+
+
+def country_spellings(
+    lines: DataFrame, min_country_lines: int = DEFAULTS.min_country_lines
+) -> DataFrame:
+    """Countries that differ from a more common one only in case, accents or surrounding spaces.
+
+    Cleaning compares countries exactly, so such a spelling is either reported as a country of its
+    own or, if `is_dropped`, loses its lines.
+    """
+    spellings = count_countries(lines).where(F.col("valid_lines") > 0).dropna(subset="country")
+    grouped = spellings.withColumn("name", F.collate(F.trim("country"), "UNICODE_CI_AI"))
+    commonest = F.min(F.struct(-F.col("valid_lines"), "country"))["country"]
+    usual = checkpoint(grouped.groupBy("name").agg(commonest.alias("usual_spelling")))
+    return (
+        join_lookup(grouped, usual, "name")
+        .where(F.col("country") != F.col("usual_spelling"))
+        .withColumn("is_dropped", F.col("valid_lines") < min_country_lines)
+        .select("country", "usual_spelling", "valid_lines", "is_dropped")
+    )

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import mean_money, sum_or_zero, uniform_draw
+from tillwise.functions.numbers import money_per, sum_or_zero, uniform_draw
 from tillwise.operators.evaluation import roc_auc
 from tillwise.plans.ranking import Group, rows_at
 from tillwise.settings import DEFAULTS
@@ -22,14 +22,11 @@ def with_label(customers: DataFrame, churn_days: int = DEFAULTS.churn_days) -> D
     return customers.withColumn("churned", (F.col("recency") > churn_days).cast("int"))
 
 
-def behaviour(transactions: DataFrame, mean_line: Column | None = None) -> DataFrame:
-    """Per customer: lines on invoices, the mean value of a line, and distinct products.
-
-    `mean_line` replaces the aggregate for the mean, which is a double by default.
-    """
+def behaviour(transactions: DataFrame) -> DataFrame:
+    """Per customer: `all_lines`, the lines on invoices (`line_count`) and distinct products."""
     return transactions.groupBy("customer_id").agg(
+        F.count("*").alias("all_lines"),
         F.count("invoice_id").alias("line_count"),
-        (mean_money("line_total") if mean_line is None else mean_line).alias("avg_line_value"),
         F.count_distinct("product_id").alias("unique_products"),
     )
 
@@ -37,8 +34,12 @@ def behaviour(transactions: DataFrame, mean_line: Column | None = None) -> DataF
 def feature_table(
     transactions: DataFrame, rfm: DataFrame, churn_days: int = DEFAULTS.churn_days
 ) -> DataFrame:
-    """The RFM table with each customer's `behaviour` and label."""
-    return with_label(rfm.join(behaviour(transactions), "customer_id", "left"), churn_days)
+    """The RFM table of `transactions` with each customer's behaviour and label."""
+    mean_line = money_per(F.col("monetary"), F.col("all_lines")).alias("avg_line_value")
+    table = rfm.join(behaviour(transactions), "customer_id", "left").select(
+        *rfm.columns, "line_count", mean_line, "unique_products"
+    )
+    return with_label(table, churn_days)
 
 
 def feature_separation(
@@ -46,8 +47,9 @@ def feature_separation(
 ) -> DataFrame:
     """The ROC-AUC of a low value of each feature by itself. A value near 1 betrays a leak."""
     # A decimal mean has six places, so means that differ only by noise count as tied.
-    decimal_mean = F.round(F.sum("line_total") / F.count("*"), 6)
-    table = rfm.join(behaviour(transactions, decimal_mean), "customer_id")
+    table = rfm.join(behaviour(transactions), "customer_id").withColumn(
+        "avg_line_value", F.round(F.col("monetary") / F.col("all_lines"), 6)
+    )
     areas = roc_auc(with_label(table, churn_days), "churned", {n: -F.col(n) for n in FEATURES})
     return areas.unpivot(["positives", "negatives"], list(FEATURES), "feature", "roc_auc").select(
         "feature", "positives", "negatives", "roc_auc"

@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio, sum_or_zero
-from tillwise.plans.ranking import rank_rows
+from tillwise.plans.ranking import rank_rows, tile
 
 _METRICS = ("precision", "recall", "f1")
 
 
+def class_counts(label: str) -> list[Column]:
+    """The aggregates `zeros` and `ones`: the number of rows of each class."""
+    return [F.count_if(F.col(label) == i).alias(name) for i, name in enumerate(["zeros", "ones"])]
+
+
 def classification_report(rows: DataFrame, label: str, prediction: str) -> DataFrame:
     """Precision, recall, F1 and support of each class, their two means, and accuracy (in `f1`).
 
@@ -58,9 +63,7 @@ def roc_auc(rows: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFr
     stacked = rows.where(F.col(label).isNotNull()).unpivot(
         label, [score.alias(name) for name, score in scores.items()], "name", "score"
     )
-    levels = stacked.groupBy("name", "score").agg(
-        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
-    )
+    levels = stacked.groupBy("name", "score").agg(*class_counts(label))
     ranked = rank_rows(levels, ["score"], ["name"], accumulate=["zeros"])
     ones = F.col("ones").cast("decimal(19,0)")
 
@@ -77,3 +80,24 @@ def roc_auc(rows: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFr
         total(F.col("zeros"), any_score).alias("negatives"),
         *map(area, scores),
     )
+
+
+def gains_table(rows: DataFrame, label: str, score: str, key: str, groups: int = 10) -> DataFrame:
+    """Cut the rows into equal groups by falling `score`, and compare it with what happened.
+
+    `predicted_rate` beside `observed_rate` shows whether the scores can be read as probabilities.
+    `captured_share` is the share of all positives reached by acting on this and earlier groups.
+    The unique `key` orders equal scores.
+    """
+    scored = rows.select(label, score, key).dropna()
+    ranked = rank_rows(scored, [F.desc(score), key])
+    table = ranked.groupBy(tile(groups).alias("risk_group")).agg(
+        F.count("*").alias("customers"),
+        F.sum(label).alias("positives"),
+        F.avg(score).alias("predicted_rate"),
+        F.avg(label).alias("observed_rate"),
+    )
+    # One row is left per group.
+    so_far = F.sum("positives").over(Window.orderBy("risk_group"))
+    total = F.sum("positives").over(Window.partitionBy())
+    return table.withColumn("captured_share", ratio(so_far, total))

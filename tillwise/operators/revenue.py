@@ -9,7 +9,7 @@ from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.numbers import as_double, mean_money, ratio, sum_or_zero
 from tillwise.plans.calendar import fill_months
 from tillwise.plans.materialize import checkpoint
-from tillwise.plans.ranking import rank_rows, top_rows
+from tillwise.plans.ranking import rank_rows, tile, top_rows
 
 
 def overview(transactions: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def concentration(transactions: DataFrame) -> DataFrame:
     """Revenue from each percent of customers, best first, and the share reached so far."""
     spend = transactions.groupBy("customer_id").agg(F.sum("line_total").alias("spend"))
     ranked = rank_rows(spend, [F.desc("spend"), "customer_id"])
-    percent = F.expr("int((100 * position + population - 1) div population)")
-    percents = ranked.groupBy(percent.alias("top_percent")).agg(
+    percents = ranked.groupBy(tile(100).alias("top_percent")).agg(
         F.count("*").alias("customers"),
         F.sum("spend").alias("revenue"),
         F.min("spend").alias("min_spend"),

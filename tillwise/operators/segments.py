@@ -67,15 +67,15 @@ def scatter_sample(segments: DataFrame, size: int = 500, seed: int = DEFAULTS.se
 
     `weight` is the number of customers that a point stands for.
     """
-    draw = uniform_draw("customer_id", seed)
-    members = segments.dropna(subset="segment").withColumn("draw", draw)
-    sized = members.join(F.broadcast(members.groupBy("segment").count()), "segment")
+    counts = [row for row in segments.groupBy("segment").count().collect() if row.segment]
+    sizes = F.create_map(*[F.lit(value) for row in counts for value in row])
+    members = F.try_element_at(sizes.cast("map<string, long>"), "segment")
     # The sample is the lowest draws. Only a few more than `size` need sorting: with this margin,
     # the chance of keeping too few is below 1e-20.
-    margin = 10 * math.sqrt(size) + 50
-    hopefuls = sized.where(F.col("draw") * F.col("count") <= size + margin)
-    point = F.row_number().over(Window.partitionBy("segment").orderBy("draw", "customer_id"))
-    weight = ratio("count", F.least("count", F.lit(size)))
+    draw, margin = uniform_draw("customer_id", seed), 10 * math.sqrt(size) + 50
+    hopefuls = segments.where(draw * members <= size + margin)
+    point = F.row_number().over(Window.partitionBy("segment").orderBy(draw, "customer_id"))
+    weight = ratio(members, F.least(members, F.lit(size)))
     return hopefuls.select(
         "segment", point.alias("point"), *MEASURES.names, weight.alias("weight")
     ).where(F.col("point") <= size)

@@ -12,8 +12,9 @@ _BYTES_PER_VALUE = 16
 def size_in_bytes(frame: DataFrame) -> int:
     """Measure the size of a frame of flat columns, counting every row and every string."""
     fixed = F.lit(_BYTES_PER_VALUE * len(frame.columns))
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    return frame.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+    texts = [name for name, kind in frame.dtypes if kind.startswith("string")]
+    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return frame.agg(F.sum(row_size)).first()[0] or 0
 
 
 def join_lookup(

@@ -1,7 +1,6 @@
 """Keeping intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.errors import ConfigurationError
+from tillwise.sources.files import temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/tillwise-{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, whose content lasts as long as the application."""
+    return f"{temporary_folder(spark, shared_folder(spark))}/{purpose}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

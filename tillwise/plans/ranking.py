@@ -47,6 +47,11 @@ def rank_rows(
     )
 
 
+def tile(count: int) -> Column:
+    """Which of `count` equal parts, from 1, a row of `rank_rows` falls in."""
+    return F.expr(f"int(({count} * position + population - 1) div population)")
+
+
 def rows_at(
     rows: DataFrame,
     order_by: Sequence[Column | str],

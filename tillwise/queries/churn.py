@@ -70,13 +70,17 @@ def churn_rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def churn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained and tested on features from before the silent days, so that none leaks."""
-    lines = common.transactions(spark, data_dir)
-    training = churn_model.train_forecast(lines, rfm.measure_customers(lines))
-    predictions = checkpoint(training.predictions())
+    predictions = checkpoint(_forecast_training(spark, data_dir).predictions())
     common.new_store(spark).write_report("forecast", churn_stage.evaluate(predictions))
     return predictions.select("customer_id", "r_score", "churned", "split", "churn_probability")
 
 
+@query
+def churn_forecast_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast against outcome by tenth of risk, and how many leavers a campaign would reach."""
+    return churn_model.held_out_gains(_forecast_training(spark, data_dir).predictions())
+
+
 @query
 def churn_forecast_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each active customer stays silent for 90 days, and the spend at stake."""
@@ -131,6 +135,11 @@ def _training(spark: SparkSession, data_dir: str) -> churn_model.Training:
     return churn_model.train(_features(spark, data_dir))
 
 
+def _forecast_training(spark: SparkSession, data_dir: str) -> churn_model.Training:
+    lines = common.transactions(spark, data_dir)
+    return churn_model.train_forecast(lines, rfm.measure_customers(lines))
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = common.invoice_feed(spark, data_dir)
     return churn_rule.with_outcome(common.measures(spark, data_dir), feed)

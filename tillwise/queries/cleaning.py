@@ -54,3 +54,9 @@ def repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's returns set against their spend."""
     return audits.returns_against_spend(common.invoice_lines(spark, data_dir))
+
+
+@query
+def country_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt countries, which split a country's figures or lose their lines to cleaning."""
+    return audits.country_spellings(common.invoice_lines(spark, data_dir))

@@ -70,3 +70,11 @@ CUSTOMER_RETURNS = sql.statement(
            returned_value / nullif(gross_spend, 0) AS return_rate
     FROM movements GROUP BY customer_id""",
 )
+
+COUNTRY_SPELLING_AUDIT = f"""
+    SELECT country,
+           first(country) OVER (PARTITION BY strip_accents(lower(trim(country, ' ')))
+                                ORDER BY count(*) DESC, country) AS usual_spelling,
+           count(*) AS valid_lines, count(*) < 10 AS is_dropped
+    FROM invoice_lines WHERE {sql.IS_VALID}
+    GROUP BY country QUALIFY country != usual_spelling"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.incremental.cohorts import IncrementalCohorts
-from tillwise.incremental.ledger import Ledger, monthly_batches
+from tillwise.incremental.feed import merge_feed
+from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
 from tillwise.plans.materialize import work_folder
 from tillwise.queries.common import invoice_feed, invoice_lines, query
@@ -13,7 +14,7 @@ from tillwise.queries.common import invoice_feed, invoice_lines, query
 def transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after merging the feed, equal to cleaning everything afresh."""
     ledger = _started_ledger(spark, data_dir)
-    _merge_feed(ledger, data_dir)
+    merge_feed(invoice_feed(spark, data_dir), ledger)
     return ledger.transactions()
 
 
@@ -23,8 +24,7 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = _started_ledger(spark, data_dir)
     table = IncrementalRfm(ledger)
     table.catch_up()
-    _merge_feed(ledger, data_dir)
-    table.catch_up()
+    merge_feed(invoice_feed(spark, data_dir), ledger, [table])
     return table.read()
 
 
@@ -34,8 +34,7 @@ def cohort_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = _started_ledger(spark, data_dir)
     table = IncrementalCohorts(ledger)
     table.catch_up()
-    _merge_feed(ledger, data_dir)
-    table.catch_up()
+    merge_feed(invoice_feed(spark, data_dir), ledger, [table])
     return table.restatement()
 
 
@@ -43,8 +42,3 @@ def _started_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     ledger = Ledger(spark, work_folder(spark, "ledger"))
     ledger.start(invoice_lines(spark, data_dir))
     return ledger
-
-
-def _merge_feed(ledger: Ledger, data_dir: str) -> None:
-    for batch in monthly_batches(invoice_feed(ledger.spark, data_dir)):
-        ledger.merge(batch)

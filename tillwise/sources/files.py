@@ -1,6 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tillwise.errors import MissingInputError, UnreadableInputError
+from tillwise.errors import MissingInputError, OccupiedFolderError, UnreadableInputError
 
 # Spark's error conditions for files that exist but cannot be decoded.
 _READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
@@ -58,6 +59,30 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark `folder` as a table of this library, which may be replaced, and return it.
+
+    Raises:
+        OccupiedFolderError: The folder exists without that mark, so it is someone else's data.
+    """
+    parent, _, name = folder.rpartition("/")
+    marker = f"{parent}/_claims/{name}"
+    if not exists(spark, marker):
+        if exists(spark, folder):
+            raise OccupiedFolderError(f"Will not replace {folder}: tillwise did not write it.")
+        touch(spark, marker)
+    return folder
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in `parent` that is removed when the Spark application ends."""
+    folder = f"{parent.rstrip('/')}/tillwise-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `MissingInputError` unless `path` exists."""
     if not exists(spark, path):

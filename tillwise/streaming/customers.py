@@ -14,8 +14,8 @@ from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import DOUBLE, LONG, MONEY, TEXT, TIMESTAMP, schema
 from tillwise.sources import files
 from tillwise.sources.tables import purchase_events
+from tillwise.streaming.copies import drop_copies, first_deliveries
 from tillwise.streaming.job import AggregateJob
-from tillwise.streaming.lines import first_deliveries
 from tillwise.streaming.sources import watch_folder
 
 _PURCHASES = schema(customer_id=LONG, invoice_id=TEXT, invoice_ts=TIMESTAMP, line_total=MONEY)
@@ -28,7 +28,8 @@ def running_totals(purchases: DataFrame, sightings: DataFrame) -> DataFrame:
     Invoices are told apart by state per customer and invoice, not by a set per customer, so that
     no state row grows.
     """
-    invoices = sightings.select("customer_id", "invoice_id").dropna().dropDuplicates()
+    keys = ["customer_id", "invoice_id"]
+    invoices = drop_copies(sightings.select(keys).dropna(), keys)
     return (
         purchases.select("customer_id", "invoice_ts", "line_total")
         .unionByName(invoices, allowMissingColumns=True)
@@ -79,7 +80,8 @@ class CustomerSegments(_CustomerMeasures):
             purchases = transactions.groupBy("customer_id", "invoice_id").agg(
                 F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
             )
-            purchases.to(_PURCHASES).write.mode("overwrite").parquet(self._history)
+            writer = purchases.to(_PURCHASES).write.mode("overwrite")
+            writer.parquet(files.claim(self.spark, self._history))
             files.touch(self.spark, f"{self._history}/_seeded")
         return self
 

@@ -8,16 +8,12 @@ from tillwise.operators.cleaning import valid_lines
 from tillwise.plans.materialize import checkpoint
 from tillwise.settings import DEFAULTS
 from tillwise.sources import exports
+from tillwise.streaming.copies import first_deliveries
 from tillwise.streaming.job import StreamJob
 
 _FILE_LINES = schemas.schema(schemas.schema(file_name=schemas.TEXT), schemas.TRANSACTIONS)
 
 
-def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of the feed's valid lines, each `line_id` once however late it repeats."""
-    return valid_lines(feed).select("line_id", *columns).dropDuplicates(["line_id"])
-
-
 class ExportIngest(StreamJob):
     """Parses landing export files. Valid lines go to one table, malformed records to another."""
 

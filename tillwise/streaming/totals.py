@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import days, month_start
 from tillwise.operators.cleaning import first_fault
 from tillwise.schemas import DATE, LONG, MONEY, TEXT, TIMESTAMP, schema
+from tillwise.streaming.copies import drop_copies, first_deliveries
 from tillwise.streaming.job import AggregateJob
-from tillwise.streaming.lines import first_deliveries
 
 _VERDICTS = ("no_customer", "bad_quantity", "bad_price", "valid_lines")
 _QUALITY_COUNTS = ("deliveries", "line_count", *_VERDICTS, "undated", "late")
@@ -22,16 +22,17 @@ class FeedQuality(AggregateJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         day = F.to_date("posted_ts").alias("posted_day")
-        lines = stream.select(
+        judged = stream.select(
             day,
             "line_id",
             F.coalesce(first_fault(), F.lit("valid_lines")).alias("verdict"),
             F.col("invoice_ts").isNull().alias("undated"),
             (F.col("posted_ts") - F.col("invoice_ts") > days(1)).alias("late"),
-        ).dropDuplicates(["line_id"])
+        )
         # Every delivery adds a row that has only its day, and a first delivery a full one too.
         return (
-            lines.unionByName(stream.select(day), allowMissingColumns=True)
+            drop_copies(judged, ["line_id"])
+            .unionByName(stream.select(day), allowMissingColumns=True)
             .groupBy("posted_day")
             .agg(
                 F.count_if(F.col("verdict").isNull()).alias("deliveries"),
