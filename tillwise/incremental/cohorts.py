@@ -61,7 +61,7 @@ class IncrementalCohorts:
 
     def _changed_customers(self, batch: int) -> DataFrame:
         """The customers to whom a batch adds a month. The calendar bounds each set of months."""
-        dated = self._ledger.added_in(batch).dropna(subset=["customer_id", "invoice_ts"])
+        dated = self._ledger.added_in(batch).where(F.col("invoice_ts").isNotNull())
         visits = dated.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
         seen = visits.groupBy("customer_id").agg(F.collect_list("month").alias("seen"))
         earlier = self._activity.before(batch).lookup(visits.select("customer_id"))

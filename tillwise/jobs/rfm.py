@@ -1,10 +1,8 @@
 """Stage 2: from the transactions table to the RFM table."""
 
-from datetime import timedelta
-
 from pyspark.sql import functions as F
 
-from tillwise.jobs.reports import Report, few_rows
+from tillwise.jobs.reports import Report, few_rows, one_row
 from tillwise.operators import rfm
 from tillwise.sources.results import RFM, TRANSACTIONS, ResultStore
 
@@ -15,10 +13,9 @@ def run(store: ResultStore) -> Report:
     """Measure and score every customer, and save the result."""
     measures = rfm.measure_customers(store.read(TRANSACTIONS))
     saved = store.write(RFM, rfm.score_customers(measures).select(RFM.schema.names))
-    latest, customers = measures.agg(F.max("last_ts"), F.count("*")).first()
+    snapshot = F.date_add(F.to_date(F.max("last_ts")), 1).cast("string").alias("snapshot_date")
     report = {
-        "snapshot_date": latest and latest.date() + timedelta(days=1),
-        "customers": customers,
+        **one_row(measures.agg(snapshot, F.count("*").alias("customers"))),
         "first_customers": few_rows(saved.orderBy("customer_id").limit(PREVIEW_ROWS)),
     }
     return store.write_report("rfm", report)

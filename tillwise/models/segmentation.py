@@ -105,11 +105,10 @@ def compare_cluster_counts(
 
     A k that would give every distinct point a cluster of its own is skipped.
     """
-    spark, points, counts = customers.sparkSession, placeable(customers), list(cluster_counts)
-    distinct_points = points.select(*DIMENSIONS).distinct().limit(max(counts) + 1).count()
-    counts = [k for k in counts if k < distinct_points]
+    spark, points = customers.sparkSession, placeable(customers)
     scaler = Scaler.fit(points)
-    fits = kmeans.fit(points, scaler, counts, settings.starts, settings.seed) if counts else {}
+    every_fit = kmeans.fit(points, scaler, cluster_counts, settings.starts, settings.seed)
+    fits = {k: fit for k, fit in every_fit.items() if fit.inertia > 0}
     clusters = small_frame(
         spark,
         [

@@ -1,5 +1,6 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,12 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Throughput over pause times, and cheap child processes: without its native library, Hadoop
+# starts one for every local file that it creates.
+_LINUX_JVM = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=10 "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +36,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": _LINUX_JVM if sys.platform == "linux" else "",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",

@@ -63,8 +63,8 @@ class ChurnAlerts(StreamJob):
         clock_before = timestamp_literal(latest_purchase(saved.history()))
         clock = F.greatest(clock_before, timestamp_literal(latest_purchase(arrivals)))
 
-        due = F.col("last_ts") + days(self.churn_days)
-        just_due = saved.history().where((due > clock_before) & (due <= clock))
+        last, silence = F.col("last_ts"), days(self.churn_days)
+        just_due = saved.history().where(last.between(clock_before - silence, clock - silence))
         customers = arrivals.select("customer_id").union(just_due.select("customer_id")).distinct()
         slots = (
             saved.lookup(customers)
@@ -74,8 +74,9 @@ class ChurnAlerts(StreamJob):
             .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
         )
         returned = F.lead("first_ts").over(Window.partitionBy("customer_id").orderBy("slot"))
-        verdict = {"returned_ts": returned, "is_alert": due <= F.coalesce(returned, clock)}
-        self._slots.upsert(slots.withColumns(verdict), batch)
+        is_alert = last + silence <= F.coalesce(returned, clock)
+        reviewed = slots.withColumns({"returned_ts": returned, "is_alert": is_alert})
+        self._slots.upsert(reviewed, batch)
 
     def _to_slots(self, purchases: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_date(F.to_date("invoice_ts")) / self.churn_days).alias("slot")

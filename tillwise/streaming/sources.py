@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.plans.materialize import work_folder
 from tillwise.sources import files
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import conform, read_table
 from tillwise.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -39,9 +39,10 @@ def replay(
         path = work_folder(spark, "replay")
         rows_per_file = math.ceil(table.count() / batches)
         table.select(schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    stream = watch_folder(spark, path, schema, math.ceil(file_count / batches))
-    return job.catch_up(stream, _state_partitions(spark, files.total_bytes(spark, path)))
+    stored = spark.read.parquet(path)
+    stream = watch_folder(spark, path, stored.schema, math.ceil(len(stored.inputFiles()) / batches))
+    partitions = _state_partitions(spark, files.total_bytes(spark, path))
+    return job.catch_up(conform(stream, schema), partitions)
 
 
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
