@@ -6,10 +6,10 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, connect
 from tillwise.operators.churn import FEATURES
-from tillwise.operators.rfm import DIMENSIONS
 from tillwise.queries import churn_sql, common_sql, incremental_sql, jobs_sql, segments_sql
 from tillwise.queries.catalog import all_queries
 from tillwise.queries.common import FROZEN_SEGMENTS
+from tillwise.schemas import DIMENSIONS
 
 MEASURES = list(DIMENSIONS)
 

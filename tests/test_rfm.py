@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, line, lines, long_tailed_points, measures, small_shop, transactions
 from tests.compare import assert_same_rows
-from tillwise.operators import campaigns, history, rfm
+from tillwise.operators import campaigns, history, quintiles, rfm
 from tillwise.operators.cleaning import clean_lines
+from tillwise.schemas import DIMENSIONS
 
 SCORES = ["r_score", "f_score", "m_score"]
 
@@ -44,7 +45,7 @@ def test_recency_counts_periods_of_24_hours_across_a_clock_change(spark):
 @pytest.mark.parametrize("count", [7, 23, 504])
 def test_scores_equal_binning_at_interpolated_quantiles(spark, like_a_cluster, count):
     points = long_tailed_points(count)
-    found = _by_customer(rfm.score_customers(measures(spark, points)))
+    found = _by_customer(quintiles.score_customers(measures(spark, points)))
     recency, frequency, spend = (pd.Series(values) for values in points.T)
     place = frequency.rank(method="first")
 
@@ -53,7 +54,9 @@ def test_scores_equal_binning_at_interpolated_quantiles(spark, like_a_cluster, c
     assert found.m_score.tolist() == (1 + pd.qcut(spend, 5, False)).tolist()
 
 
-@pytest.mark.parametrize("score", [rfm.score_customers, rfm.score_customers_approximately])
+@pytest.mark.parametrize(
+    "score", [quintiles.score_customers, quintiles.score_customers_approximately]
+)
 @pytest.mark.parametrize(
     ("points", "codes"),
     [
@@ -73,7 +76,7 @@ def test_approximate_scores_differ_only_next_to_a_boundary(spark):
     # Ids that a double cannot tell apart, and one far from the rest.
     wide_ids = F.expr(f"if(customer_id = 5, {1 - 2**63}, {9 * 10**18} + customer_id)")
     customers = measures(spark, long_tailed_points(count)).withColumn("customer_id", wide_ids)
-    found = _by_customer(rfm.score_customers_approximately(customers))
+    found = _by_customer(quintiles.score_customers_approximately(customers))
 
     def quintile(rank):
         return np.clip(np.ceil(5 * (rank - 1) / (count - 1)), 1, 5)
@@ -90,10 +93,10 @@ def test_edges_equal_interpolated_quantiles(spark, like_a_cluster):
     points = long_tailed_points(48)
     expected = [
         (name, edge, float(np.quantile(values, edge / 5)))
-        for name, values in zip(rfm.DIMENSIONS, points.T)
+        for name, values in zip(DIMENSIONS, points.T)
         for edge in range(6)
     ]
-    assert_same_rows(rfm.quintile_edges(measures(spark, points)), expected)
+    assert_same_rows(quintiles.quintile_edges(measures(spark, points)), expected)
 
 
 def test_history_skips_empty_months_and_counts_a_spanning_invoice_once(spark):

@@ -15,7 +15,7 @@ from tillwise.errors import (
     OccupiedFolderError,
     UnreadableInputError,
 )
-from tillwise.operators.rfm import score_customers
+from tillwise.operators.quintiles import score_customers
 from tillwise.plans.materialize import small_frame
 from tillwise.sources import batch_table
 from tillwise.sources.batch_table import BatchTable

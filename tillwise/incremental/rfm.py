@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.incremental.ledger import Ledger
-from tillwise.operators import rfm
+from tillwise.operators.quintiles import score_customers
+from tillwise.operators.rfm import with_recency
 from tillwise.plans.materialize import checkpoint
 from tillwise.sources.batch_table import BatchTable
 
@@ -40,8 +41,8 @@ class IncrementalRfm:
         self.absorb()
         end = self._totals.next_batch()
         if self._scores.next_batch() < end:
-            measures = rfm.with_recency(checkpoint(self._totals.read()))
-            self._scores.overwrite(rfm.score_customers(measures), end - 1)
+            measures = with_recency(checkpoint(self._totals.read()))
+            self._scores.overwrite(score_customers(measures), end - 1)
 
     def read(self) -> DataFrame:
         """The saved RFM table. `is_new` marks customers absent from the ledger's first batch."""

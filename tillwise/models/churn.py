@@ -14,6 +14,7 @@ from tillwise.functions.dates import days, timestamp_literal
 from tillwise.functions.numbers import as_double
 from tillwise.models.forest import Forest
 from tillwise.operators import churn, evaluation, rfm
+from tillwise.operators.quintiles import score_customers
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import MEASURES
 from tillwise.settings import DEFAULTS, Settings
@@ -68,7 +69,7 @@ def train_forecast(
 ) -> Training:
     """Learn who has churned by now from what was known one churn period ago.
 
-    `measures` are the present ones, from `measure_customers`; they only supply the label.
+    `measures` has the customers' present `last_ts` and `recency`, which only supply the label.
     """
     cutoff = timestamp_literal(rfm.latest_purchase(measures)) - days(settings.churn_days)
     past = transactions.where(F.col("invoice_ts") <= cutoff)
@@ -81,7 +82,7 @@ def forecast_active(transactions: DataFrame, settings: Settings = DEFAULTS) -> D
     """For customers who have not churned: the chance that they will, and the spend at risk."""
     measures = rfm.measure_customers(transactions)
     forest = train_forecast(transactions, measures, settings).forest
-    present = churn.feature_table(transactions, rfm.score_customers(measures), settings.churn_days)
+    present = churn.feature_table(transactions, score_customers(measures), settings.churn_days)
     at_risk = as_double("monetary") * F.col("churn_probability")
     return score(forest, checkpoint(present.where(F.col("churned") == 0))).select(
         *MEASURES.names, "churn_probability", at_risk.alias("spend_at_risk")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.models import grid
 from tillwise.models.scaler import Z_SCORES, Point, Scaler, placeable
 from tillwise.models.seeding import seed_centres
-from tillwise.operators.rfm import DIMENSIONS
+from tillwise.schemas import DIMENSIONS
 from tillwise.settings import DEFAULTS
 
 Centres = tuple[Point, ...]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_double, clamped_mean
-from tillwise.operators.rfm import DIMENSIONS
+from tillwise.schemas import DIMENSIONS
 
 Point = tuple[float, ...]
 

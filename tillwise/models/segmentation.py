@@ -11,7 +11,6 @@ from tillwise.functions.numbers import ratio
 from tillwise.models import kmeans
 from tillwise.models.scaler import Z_SCORES, Scaler, placeable
 from tillwise.models.silhouette import silhouettes
-from tillwise.operators.rfm import DIMENSIONS
 from tillwise.operators.segments import name_clusters
 from tillwise.plans.materialize import small_frame
 from tillwise.settings import DEFAULTS, Settings
@@ -131,4 +130,4 @@ def compare_cluster_counts(
 
 
 def _doubles(prefix: str) -> dict:
-    return {f"{prefix}_{name}": schemas.DOUBLE for name in DIMENSIONS}
+    return {f"{prefix}_{name}": schemas.DOUBLE for name in schemas.DIMENSIONS}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, since_epoch
 from tillwise.functions.numbers import ratio, round_half_even
-from tillwise.operators.rfm import QUINTILES
+from tillwise.operators.quintiles import QUINTILES
 from tillwise.operators.segments import AT_RISK
 from tillwise.plans.ranking import rank_rows, top_rows
 from tillwise.schemas import MEASURES

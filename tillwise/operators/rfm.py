@@ -1,29 +1,15 @@
-"""Recency, frequency and monetary value (RFM) of each customer, and their quintile scores.
+"""Recency, frequency and monetary value (RFM): three measures of how good a customer is."""
 
-A customer with rank r among n is in quintile max(1, ceil(5 (r - 1) / (n - 1))). That is the same
-as counting how many of four cut values they exceed, where cut j is the value at position
-floor((n - 1) j / 5) from 0. So only the cuts need a sort, and scoring is a projection.
-"""
-
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import timestamp_literal, whole_days_between
-from tillwise.functions.numbers import as_double, mean_money, ratio
-from tillwise.plans.materialize import checkpoint, small_frame
-from tillwise.plans.ranking import rank_rows, rows_at
-from tillwise.schemas import RFM, schema
-
-DIMENSIONS = ("recency", "frequency", "monetary")
-QUINTILES = 5
-
-_INNER_EDGES = range(1, QUINTILES)
-_STACK_ORDER = (*DIMENSIONS, "customer_id")
-_CUT_COLUMNS = {f"{column}_{edge}": column for column in _STACK_ORDER for edge in _INNER_EDGES}
+from tillwise.functions.numbers import mean_money, ratio
+from tillwise.operators.quintiles import score_customers
+from tillwise.plans.materialize import checkpoint
+from tillwise.schemas import RFM
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
@@ -59,77 +45,16 @@ def measure_customers(transactions: DataFrame) -> DataFrame:
     return with_recency(checkpoint(customer_totals(transactions)))
 
 
+def measure_recency(transactions: DataFrame) -> DataFrame:
+    """Compute and store only `last_ts` and `recency`, which need a much smaller shuffle."""
+    return with_recency(checkpoint(customer_totals(transactions).select("customer_id", "last_ts")))
+
+
 def rfm_table(transactions: DataFrame) -> DataFrame:
     """Each customer's three measures, three scores and `rfm_code`."""
     return score_customers(measure_customers(transactions)).select(RFM.names)
 
 
-def score_customers(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Add exact scores from 1 (worst) to 5 and the `rfm_code` that strings them together.
-
-    Equal recencies and equal spends score alike. Equal frequencies, which are very common, are
-    told apart by customer id so that the five groups stay even.
-
-    Args:
-        measures: Stored customers with the three measures.
-        group_by: Columns with few values, such as a month, within which customers are compared.
-    """
-    cuts = _cuts(measures, group_by)
-    if group_by:
-        types = {name: measures.schema[column].dataType for name, column in _CUT_COLUMNS.items()}
-        layout = schema(measures.select(*group_by).schema, **types)
-        rows = [(*group, *map(found.get, _CUT_COLUMNS)) for group, found in cuts.items()]
-        table = F.broadcast(small_frame(measures.sparkSession, rows, layout))
-        customers = measures.join(table, list(group_by))
-    else:
-        found = cuts.get((), {})
-        customers = measures.withColumns({name: F.lit(found.get(name)) for name in _CUT_COLUMNS})
-
-    passed = {name: [f"{name} > {name}_{edge}" for edge in _INNER_EDGES] for name in DIMENSIONS}
-    passed["frequency"] = [
-        f"if(frequency = frequency_{edge}, customer_id > customer_id_{edge}, {is_higher})"
-        for edge, is_higher in zip(_INNER_EDGES, passed["frequency"])
-    ]
-    return _with_scores(customers, passed).drop(*_CUT_COLUMNS)
-
-
-def score_customers_approximately(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Like `score_customers`, but with cuts from quantile sketches, so that nothing is sorted.
-
-    A cut is off by one customer in `accuracy` at most.
-    """
-    sizes = measures.agg(
-        *[F.count(name).alias(name) for name in DIMENSIONS],
-        F.percentile_approx("customer_id", 0.5, 100).alias("middle_id"),
-    ).first()
-    # A sketch takes one number, so the id joins the frequency as a fraction within ±0.45. On a
-    # log scale around the middle id, close ids stay apart even if others are far away.
-    distance = f"double(customer_id - {sizes.middle_id or 0}BD)"
-    values = {name: f"double({name})" for name in DIMENSIONS}
-    values["frequency"] += f" + signum({distance}) * log1p(abs({distance})) / 100"
-
-    def sketch(name: str) -> Column:
-        size = max(sizes[name], 1)
-        shares = [(position + 0.5) / size for position in _cut_positions(size)]
-        return F.percentile_approx(F.expr(values[name]), shares, accuracy).alias(name)
-
-    cuts = measures.agg(*map(sketch, DIMENSIONS)).first()
-    passed = {name: [f"{values[name]} > {cut!r}D" for cut in cuts[name] or []] for name in values}
-    return _with_scores(measures, passed)
-
-
-def quintile_edges(measures: DataFrame) -> DataFrame:
-    """The minimum, the four linearly interpolated quintile boundaries and the maximum."""
-    # Positions are counted in fifths here, which keeps them whole.
-    fifths = (F.col("population") - 1) * F.col("edge")
-    weight = QUINTILES - F.abs((F.col("position") - 1) * QUINTILES - fifths)
-    ranked = rank_rows(_stacked(measures), _STACK_ORDER, ["measure"])
-    edges = F.explode(F.sequence(F.lit(0), F.lit(QUINTILES)))
-    neighbours = ranked.withColumn("edge", edges).where(weight > 0)
-    value = as_double(F.sum(F.coalesce(*DIMENSIONS) * weight) / QUINTILES)
-    return neighbours.groupBy("measure", "edge").agg(value.alias("value"))
-
-
 def code_summary(rfm: DataFrame) -> DataFrame:
     """Size, mean measures and share of revenue of each RFM code that occurs."""
     codes = (
@@ -149,50 +74,3 @@ def mean_measures() -> list[Column]:
         F.avg("frequency").alias("avg_frequency"),
         mean_money("monetary").alias("avg_monetary"),
     ]
-
-
-def _stacked(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """A row per customer and known `measure`, the other two null, so one sort ranks all three."""
-    measure = F.col("measure")
-    rows = measures.withColumn("measure", F.explode(F.lit(list(DIMENSIONS)))).select(
-        *group_by,
-        measure,
-        *[F.when(measure == name, F.col(name)).alias(name) for name in DIMENSIONS],
-        "customer_id",
-    )
-    return rows.dropna("all", subset=DIMENSIONS)
-
-
-def _cut_positions(size: int) -> list[int]:
-    return [(size - 1) * edge // QUINTILES for edge in _INNER_EDGES]
-
-
-def _cuts(measures: DataFrame, group_by: Sequence[str]) -> dict[tuple, dict]:
-    """Per group, the values of the `_CUT_COLUMNS`. The ids are those at the frequency cuts."""
-    found = rows_at(
-        _stacked(measures, group_by),
-        _STACK_ORDER,
-        [*group_by, "measure"],
-        lambda sizes: {group: _cut_positions(size) for group, size in sizes.items()},
-    )
-    cuts = defaultdict(dict)
-    for (*group, measure), rows in found.items():
-        for column in (measure, "customer_id") if measure == "frequency" else (measure,):
-            for edge, row in zip(_INNER_EDGES, rows):
-                cuts[tuple(group)][f"{column}_{edge}"] = row[column]
-    return cuts
-
-
-def _with_scores(customers: DataFrame, passed: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add the scores and the code, given for each measure the SQL tests for passing its cuts."""
-
-    def quintile(name: str) -> str:
-        return " + ".join([f"nvl2({name}, 1, NULL)", *[f"int({test})" for test in passed[name]]])
-
-    scores = {
-        "r_score": F.expr(f"{QUINTILES + 1} - ({quintile('recency')})"),
-        "f_score": F.expr(quintile("frequency")),
-        "m_score": F.expr(quintile("monetary")),
-    }
-    code = F.expr("string(100 * r_score + 10 * f_score + m_score)")
-    return customers.withColumns(scores).withColumn("rfm_code", code)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio, round_half_even, uniform_draw
 from tillwise.operators.history import NEW_CUSTOMER
-from tillwise.operators.rfm import DIMENSIONS, mean_measures
-from tillwise.schemas import MEASURES
+from tillwise.operators.rfm import mean_measures
+from tillwise.schemas import DIMENSIONS, MEASURES
 from tillwise.settings import DEFAULTS
 
 CHAMPIONS, AT_RISK, LOST, PROMISING = "Champions", "At Risk", "Lost", "Promising"

@@ -23,7 +23,7 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall churn rate, with the customer count, cutoff and last date behind it."""
-    measures = common.measures(spark, data_dir)
+    measures = _recencies(spark, data_dir)
     last_date = F.to_date(timestamp_literal(rfm.latest_purchase(measures)))
     return churn.summarise(measures).withColumn("last_date", last_date)
 
@@ -31,7 +31,7 @@ def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split of the labelled customers that keeps the churn share."""
-    split = churn.with_split(churn.with_label(common.measures(spark, data_dir)))
+    split = churn.with_split(churn.with_label(_recencies(spark, data_dir)))
     return split.select("customer_id", "churned", "split").dropna(subset="churned")
 
 
@@ -126,6 +126,10 @@ def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.churn_trend(churn.with_label(measures))
 
 
+def _recencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.measure_recency(common.transactions(spark, data_dir))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = common.transactions(spark, data_dir)
     return churn.feature_table(lines, rfm.rfm_table(lines))
@@ -137,9 +141,9 @@ def _training(spark: SparkSession, data_dir: str) -> churn_model.Training:
 
 def _forecast_training(spark: SparkSession, data_dir: str) -> churn_model.Training:
     lines = common.transactions(spark, data_dir)
-    return churn_model.train_forecast(lines, rfm.measure_customers(lines))
+    return churn_model.train_forecast(lines, rfm.measure_recency(lines))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = common.invoice_feed(spark, data_dir)
-    return churn_rule.with_outcome(common.measures(spark, data_dir), feed)
+    return churn_rule.with_outcome(_recencies(spark, data_dir), feed)

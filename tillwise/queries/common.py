@@ -10,7 +10,7 @@ from tillwise.functions.numbers import as_double
 from tillwise.jobs.preprocess import Source
 from tillwise.models.scaler import Scaler
 from tillwise.models.segmentation import SegmentModel
-from tillwise.operators import campaigns, churn, cleaning, rfm
+from tillwise.operators import campaigns, churn, cleaning, quintiles, rfm
 from tillwise.operators.segments import AT_RISK, CHAMPIONS, LOST, PROMISING
 from tillwise.plans.materialize import work_folder
 from tillwise.sources.exports import unpack_archive
@@ -96,7 +96,7 @@ def frozen_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that is known about the extract's customers without fitting a model."""
     lines = transactions(spark, data_dir)
-    customers = churn.with_label(rfm.score_customers(rfm.measure_customers(lines)))
+    customers = churn.with_label(quintiles.score_customers(rfm.measure_customers(lines)))
     return campaigns.with_background(FROZEN_SEGMENTS.assign(customers), lines)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import campaigns, churn, history, rfm
+from tillwise.operators import campaigns, churn, history, quintiles, rfm
 from tillwise.operators.order_store import OrderStore, measure_order_store
 from tillwise.plans.materialize import checkpoint
 from tillwise.queries import common
@@ -21,7 +21,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from a normalised store of orders, line items, parts and customers."""
     tables = [spark.read.parquet(common.table_path(data_dir, name)) for name in OrderStore._fields]
-    return rfm.score_customers(measure_order_store(OrderStore(*tables))).select(RFM.names)
+    return quintiles.score_customers(measure_order_store(OrderStore(*tables))).select(RFM.names)
 
 
 @query
@@ -35,13 +35,14 @@ def rfm_scores_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores with approximate quintile boundaries, which need no sort."""
-    return rfm.score_customers_approximately(common.measures(spark, data_dir)).select(RFM.names)
+    measures = common.measures(spark, data_dir)
+    return quintiles.score_customers_approximately(measures).select(RFM.names)
 
 
 @query
 def rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quintile boundaries of the three measures, which say what a score means."""
-    return rfm.quintile_edges(common.measures(spark, data_dir))
+    return quintiles.quintile_edges(common.measures(spark, data_dir))
 
 
 @query
@@ -54,7 +55,7 @@ def rfm_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of each customer's measures, scores and churn label at every month's end."""
     measures = checkpoint(history.monthly_measures(common.transactions(spark, data_dir)))
-    scored = rfm.score_customers(measures, ["as_of_month"]).select("as_of_month", *RFM.names)
+    scored = quintiles.score_customers(measures, ["as_of_month"]).select("as_of_month", *RFM.names)
     return common.new_store(spark).publish("rfm_history", churn.with_label(scored))
 
 

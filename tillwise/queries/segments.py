@@ -10,7 +10,7 @@ from tillwise.models.segmentation import SegmentModel, compare_cluster_counts
 from tillwise.operators import campaigns, history, rfm, segments
 from tillwise.queries import common
 from tillwise.queries.common import FROZEN_SEGMENTS, query
-from tillwise.schemas import MEASURES
+from tillwise.schemas import DIMENSIONS, MEASURES
 
 CLUSTER_COUNTS = range(2, 9)
 
@@ -79,7 +79,7 @@ def segment_centre_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     refit = kmeans.refit(common.measures(spark, data_dir), frozen.scaler, frozen.centres)
     return frozen.moved_to(refit.centres).describe(spark).select(
         "cluster",
-        *[f"centre_{name}" for name in rfm.DIMENSIONS],
+        *[f"centre_{name}" for name in DIMENSIONS],
         F.get(F.lit(list(refit.sizes)), F.col("cluster")).cast("long").alias("customers"),
         F.lit(refit.iterations).alias("rounds"),
     )
