@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tillwise.sources import files
+from tillwise import files
 
 
 @contextmanager

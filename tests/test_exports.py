@@ -109,7 +109,7 @@ def test_a_folder_may_mix_line_ends_byte_order_marks_and_compression(spark, tmp_
 
 def test_an_unpacked_archive_reads_back_with_its_file_names(spark, tmp_path):
     rows = [(1, "a.csv", GOOD), (2, "A.csv", GOOD), (3, "", "x"), (4, "süd/=%2B *.csv", " y ")]
-    archive = small_frame(spark, rows, EXPORT_ARCHIVE)
+    archive = small_frame(spark, [*rows, (5, "long" * 63, GOOD)], EXPORT_ARCHIVE)
     exports.unpack_archive(archive, str(tmp_path / "files"))
     found = exports.read_export_lines(spark, str(tmp_path / "files"))
     assert_same_rows(found, archive.drop("record_id"))

@@ -57,7 +57,8 @@ def test_the_ledger_survives_repeats_and_stops(spark, ledger):
     restarted.merge(feed(spark, FIRST + SECOND))
 
     assert_same_rows(restarted.transactions(), _afresh(spark, FIRST + SECOND))
-    assert_same_rows(restarted.held_after(3).select("country"), [("Nowhere",)])
+    assert restarted.next_batch() == 3
+    assert_same_rows(restarted.held_after(2).select("country"), [("Nowhere",)])
 
 
 def test_rfm_follows_the_ledger_through_a_stop(spark, ledger):

@@ -101,6 +101,7 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_has_no_effect(spark,
 
 def test_upserts_keep_the_latest_row_and_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SHELF", 2)
     table, expected = BatchTable(spark, str(tmp_path), PAIRS, ["key"]), {}
     for batch, keys in enumerate(["ab", "bc", "", "ad", "d"]):
         changes = dict.fromkeys(keys, batch)

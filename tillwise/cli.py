@@ -3,7 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,7 +20,7 @@ from tillwise.jobs.reports import Report, render
 from tillwise.models.segmentation import SegmentModel
 from tillwise.queries.catalog import all_queries
 from tillwise.session import build_session
-from tillwise.settings import Settings
+from tillwise.settings import DEFAULTS, Settings
 from tillwise.sources.exports import watch_export_lines
 from tillwise.sources.results import FORMATS, TRANSACTIONS, ResultStore
 from tillwise.sources.tables import read_table
@@ -34,6 +34,7 @@ from tillwise.streaming.totals import FeedQuality, MonthlyRevenue, OrderValues
 Options = argparse.Namespace
 Command = Callable[[ResultStore, Settings, Options], Report | None]
 
+_SETTINGS = asdict(DEFAULTS)
 _STREAMS = ("exports", "clean", "quality", "revenue", "orders", "segments", "alerts", "events")
 
 
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, and return its exit code: 0, or 1 after printing why it failed."""
     options = _parser().parse_args(arguments)
     try:
-        settings = Settings(**{f.name: getattr(options, f.name) for f in fields(Settings)})
+        settings = Settings(**{key: getattr(options, key) for key in _SETTINGS if key in options})
         store = ResultStore(spark or build_session(), options.output, options.output_format)
         report = options.run(store, settings, options)
     except (TillwiseError, ValueError, PySparkException, Py4JJavaError) as error:
@@ -148,42 +149,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, reads: str | None = None) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Command, *settings: str, reads: str | None = None
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if reads:
             options.add_argument("--input", required=True, help=reads)
         options.add_argument("--output", required=True, help="the folder of result tables")
         options.add_argument("--output-format", choices=FORMATS, default="parquet")
-        tuning = options.add_argument_group("settings")
-        for field in fields(Settings):
-            flag = "--" + field.name.replace("_", "-")
-            tuning.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
+        for key in settings:
+            flag, value = "--" + key.replace("_", "-"), _SETTINGS[key]
+            options.add_argument(flag, type=type(value), default=value, help=f"default {value}")
         return options
 
     raw_lines = "a folder of CSV exports, or a Parquet extract"
-    cleaning = command("preprocess", _preprocess, raw_lines)
+    cleaning = command("preprocess", _preprocess, "min_country_lines", reads=raw_lines)
     cleaning.add_argument("--input-format", choices=FORMATS, default="csv")
     command("rfm", _rfm)
-    clustering = command("segmentation", _segmentation)
+    clustering = command("segmentation", _segmentation, "clusters", "starts", "seed")
     clustering.add_argument("--frozen-model", help="a saved model to apply in place of a new fit")
-    command("churn", _churn)
-    command("rescore", _rescore)
+    command("churn", _churn, "churn_days", "trees", "test_share", "seed")
+    command("rescore", _rescore, "churn_days")
     command("cohort", _cohort)
     command("dashboard", _dashboard)
 
-    everything = command("refresh", _refresh, raw_lines)
+    everything = command("refresh", _refresh, *_SETTINGS, reads=raw_lines)
     everything.add_argument("--input-format", choices=FORMATS, default="csv")
     everything.add_argument("--resume", action="store_true", help="keep finished stages")
 
-    merging = command("merge", _merge, "posted lines, in Parquet")
+    merging = command("merge", _merge, "min_country_lines", reads="posted lines, in Parquet")
     merging.add_argument("--extract", help="the Parquet extract that a new ledger starts from")
 
-    streaming = command("stream", _stream, "the folder to watch")
+    streaming = command(
+        "stream", _stream, "min_country_lines", "churn_days", reads="the folder to watch"
+    )
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("--every", help='keep running at an interval such as "1 minute"')
     streaming.add_argument("--files-per-batch", type=int)
 
-    querying = command("query", _query, "the folder with invoice_lines.parquet and other tables")
+    querying = command("query", _query, reads="the folder that holds invoice_lines.parquet")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser

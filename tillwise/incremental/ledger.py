@@ -61,7 +61,9 @@ class Ledger:
         in_range = F.col("line_id").between(lowest, highest)
         known = self._lines.read().where(in_range).select("line_id")
         arrivals = valid_lines(posted).select(POSTED_TRANSACTIONS.names).distinct()
-        self.admit(checkpoint(arrivals.join(known, "line_id", "left_anti")), batch)
+        unseen = checkpoint(arrivals.join(known, "line_id", "left_anti"))
+        if not unseen.isEmpty():
+            self.admit(unseen, batch)
 
     def admit(self, lines: DataFrame, batch: int) -> None:
         """Write `batch` from stored lines that are valid and new. Repeating it does no harm."""

@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.errors import MissingResultError
 from tillwise.functions.dates import month_label
 from tillwise.jobs.reports import Report, one_row
 from tillwise.operators import campaigns, cohorts, revenue, segments
 from tillwise.plans.materialize import checkpoint
-from tillwise.sources import files, results
+from tillwise.sources import results
 from tillwise.sources.results import ResultStore, ResultTable
 
 FIGURES = ResultTable(

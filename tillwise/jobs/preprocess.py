@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import files
 from tillwise.jobs.reports import Report, one_row
 from tillwise.operators import cleaning
 from tillwise.schemas import INVOICE_LINES
 from tillwise.settings import DEFAULTS, Settings
-from tillwise.sources import files
 from tillwise.sources.exports import read_exports
 from tillwise.sources.results import TRANSACTIONS, ResultStore
 from tillwise.sources.tables import read_table

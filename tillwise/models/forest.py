@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
 from tillwise.operators.evaluation import class_counts
 from tillwise.plans.materialize import checkpoint, small_frame
 from tillwise.settings import DEFAULTS
-from tillwise.sources import files
 
 MAX_BINS = 32
 # This bounds what a task holds and what is broadcast, whatever the number of rows.

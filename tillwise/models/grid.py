@@ -17,7 +17,7 @@ from tillwise.functions.numbers import clamped_mean
 from tillwise.plans.materialize import checkpoint
 
 _START_WIDTH = 0.2
-_MIN_WIDTH, _MAX_WIDTH = 1e-15, 50.0
+_MIN_WIDTH, _MAX_WIDTH = 1e-15, 100.0
 
 
 class Grid(NamedTuple):
@@ -50,7 +50,7 @@ def summarise(
     fewest, most = cell_range
     width, was_too_fine = _START_WIDTH, False
     while True:
-        indices = {f"_{i}": F.floor(F.asinh(offset) / width) for i, offset in enumerate(offsets)}
+        indices = {f"_{i}": F.rint(F.asinh(offset) / width) for i, offset in enumerate(offsets)}
         cells = points.withColumns(indices).groupBy(*group_by, *indices)
         stored = checkpoint(
             cells.agg(

@@ -3,22 +3,32 @@
 import math
 
 import numpy as np
+from numpy.random import Generator
 
+_DRAWS = 3
 _MAX_ITERATIONS = 100
 
 
-def seed_centres(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Up to `count` centres: spread out by greedy k-means++, then settled on the cells."""
+def seed_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
+    """Up to `k` centres. A draw costs no pass over the data, so the best of a few is taken."""
+    draws = [_settled(cells, weights, _spread(cells, weights, k, random)) for _ in range(_DRAWS)]
+    return min(draws, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=0))
+
+
+def _spread(cells: np.ndarray, weights: np.ndarray, k: int, random: Generator) -> np.ndarray:
+    """Greedy k-means++: each centre is the best of a few cells drawn far from the earlier ones."""
     centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
     cost = weights * _squared_distances(cells, centres)[0]
-    while len(centres) < count and cost.any():
-        offers = random.choice(len(cells), size=2 + int(math.log(count)), p=cost / cost.sum())
+    while len(centres) < k and cost.any():
+        offers = random.choice(len(cells), size=2 + int(math.log(k)), p=cost / cost.sum())
         costs = np.minimum(cost, weights * _squared_distances(cells, cells[offers]))
         best = costs.sum(axis=1).argmin()
         centres, cost = np.vstack([centres, cells[offers[best]]]), costs[best]
+    return centres
+
 
+def _settled(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to the weighted means of their cells until no cell changes sides."""
     for _ in range(_MAX_ITERATIONS):
         owner = _squared_distances(cells, centres).argmin(axis=0)
         sizes = np.bincount(owner, weights, len(centres))

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.functions.numbers import ratio
 from tillwise.models import kmeans
 from tillwise.models.scaler import Z_SCORES, Scaler, placeable
@@ -14,7 +14,6 @@ from tillwise.models.silhouette import silhouettes
 from tillwise.operators.segments import name_clusters
 from tillwise.plans.materialize import small_frame
 from tillwise.settings import DEFAULTS, Settings
-from tillwise.sources import files
 
 
 @dataclass(frozen=True)

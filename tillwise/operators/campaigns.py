@@ -13,9 +13,7 @@ from tillwise.settings import DEFAULTS
 
 
 def going_cold(
-    rfm: DataFrame,
-    reorder_days: int = DEFAULTS.reorder_days,
-    churn_days: int = DEFAULTS.churn_days,
+    rfm: DataFrame, reorder_days: int = 30, churn_days: int = DEFAULTS.churn_days
 ) -> DataFrame:
     """Top-quintile spenders who missed their usual reorder but have not churned, best first."""
     recency = F.col("recency")

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.errors import ConfigurationError
-from tillwise.sources.files import temporary_folder
+from tillwise.files import temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:

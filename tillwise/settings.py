@@ -9,7 +9,6 @@ class Settings:
 
     Attributes:
         min_country_lines: A country with fewer valid lines is taken for a typing error.
-        reorder_days: The usual time between two orders of a regular customer.
         churn_days: A customer whose recency exceeds this has churned.
         clusters: The number of customer segments.
         starts: How many k-means starts compete for the best fit.
@@ -19,7 +18,6 @@ class Settings:
     """
 
     min_country_lines: int = 10
-    reorder_days: int = 30
     churn_days: int = 90
     clusters: int = 4
     starts: int = 10

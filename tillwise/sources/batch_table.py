@@ -1,6 +1,7 @@
 """A Parquet table that is written one numbered batch at a time."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise import schemas
+from tillwise import files, schemas
+from tillwise.errors import MissingInputError
 from tillwise.plans.materialize import small_frame
-from tillwise.sources import files
 
 CHANGES_PER_SNAPSHOT = 16
+# Markers are filed in subfolders, so that a long-lived table lists only its recent ones.
+BATCHES_PER_SHELF = 256
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -40,7 +43,7 @@ class BatchTable:
     schema: StructType
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    horizon: int | None = None
+    horizon: float = math.inf
 
     def before(self, batch: int) -> "BatchTable":
         """The table as `batch` found it, whether or not that batch has been written since."""
@@ -48,7 +51,7 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch; 0 for a new table."""
-        return max(self._commits(), default=-1) + 1
+        return next((commit.batch + 1 for commit in self._commits()), 0)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -56,7 +59,10 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([self._commits()[batch]]).drop("batch")
+        commit = next(self.before(batch + 1)._commits(), None)
+        if commit is None or commit.batch != batch:
+            raise MissingInputError(f"{self.path} has no finished batch {batch}.")
+        return self._scan([commit]).drop("batch")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted` in all its columns, which must be keys.
@@ -93,21 +99,28 @@ class BatchTable:
         attempt = len(files.list_names(self.spark, f"{self.path}/batch={batch}"))
         folder = self._folder(_Commit(batch, attempt, kind))
         rows.to(self.schema).write.parquet(folder, partitionBy=list(self.partition_by))
-        files.touch(self.spark, f"{self.path}/_commits/{batch}.{attempt}.{kind}")
+        shelf = batch // BATCHES_PER_SHELF
+        files.touch(self.spark, f"{self.path}/_commits/{shelf}/{batch}.{attempt}.{kind}")
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/batch={commit.batch}/attempt={commit.attempt}"
 
-    def _commits(self) -> dict[int, _Commit]:
-        """The last finished attempt at each batch below the horizon, oldest batch first."""
-        names = [name.split(".") for name in files.list_names(self.spark, f"{self.path}/_commits")]
-        found = sorted(_Commit(int(batch), int(attempt), kind) for batch, attempt, kind in names)
-        return {one.batch: one for one in found if self.horizon is None or one.batch < self.horizon}
+    def _commits(self) -> Iterator[_Commit]:
+        """The last finished attempt at each batch below the horizon, newest batch first."""
+        root = f"{self.path}/_commits"
+        for shelf in sorted(map(int, files.list_names(self.spark, root)), reverse=True):
+            markers = [name.split(".") for name in files.list_names(self.spark, f"{root}/{shelf}")]
+            attempts = sorted(_Commit(int(batch), int(n), kind) for batch, n, kind in markers)
+            last_attempts = {one.batch: one for one in attempts if one.batch < self.horizon}
+            yield from reversed(last_attempts.values())
 
     def _since_snapshot(self) -> list[_Commit]:
-        commits = list(self._commits().values())
-        snapshots = [i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        commits = []
+        for commit in self._commits():
+            commits.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return commits
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = schemas.schema(self.schema, batch=schemas.LONG)

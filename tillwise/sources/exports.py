@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillwise import files
 from tillwise.errors import MissingInputError, UnreadableInputError
 from tillwise.functions.fields import split_record, unescape
 from tillwise.schemas import EXPORT_LINES, INVOICE_LINES, TEXT
-from tillwise.sources import files
 from tillwise.sources.tables import SOURCE_NAMES, parse_text
 
 SKIPPED, MALFORMED, PARSED = "skipped", "malformed", "parsed"
 
 _HEADER_START = "InvoiceNo,"
+_LEVEL_WIDTH = 240
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,12 +57,17 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     Each export becomes a folder of parts, so a huge one is written in parallel and nothing is
     shuffled. The folder carries the export's name in hexadecimal, which any file system can hold.
     """
-    lines = archive.withColumn("export", F.concat(F.lit("x"), F.hex("file_name")))
-    in_order = lines.sortWithinPartitions("export", "record_id").select("export", "raw_line")
-    if archive.isEmpty():
+    longest = archive.agg(F.max(F.octet_length("file_name"))).first()[0]
+    if longest is None:
         files.touch(archive.sparkSession, f"{folder}/empty.csv")
-    else:
-        in_order.write.partitionBy("export").text(folder)
+        return
+    # A long name is spread over nested folders, as each may have only 255 characters.
+    levels = {
+        f"export{level}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), start, _LEVEL_WIDTH))
+        for level, start in enumerate(range(1, 2 * longest + 2, _LEVEL_WIDTH))
+    }
+    in_order = archive.withColumns(levels).sortWithinPartitions(*levels, "record_id")
+    in_order.select(*levels, "raw_line").write.partitionBy(*levels).text(folder)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -125,11 +131,11 @@ def _parse_cell(cell: Column, data_type: DataType) -> Column:
 
 def _named_lines(text: DataFrame) -> DataFrame:
     """Name each line after its file, or after the export that `unpack_archive` took it from."""
-    export = F.regexp_extract("_metadata.file_path", r"/export=(x[0-9A-F]*)/[^/]+\z", 1)
-    unpacked_name = F.unhex(F.substr(export, F.lit(2))).cast("string")
+    levels = F.regexp_extract_all("_metadata.file_path", F.lit(r"/export\d+=x([0-9A-F]*)(?=/)"))
+    unpacked_name = F.unhex(F.array_join(levels, "")).cast("string")
     # Spark gives file names percent-encoded, with plus signs left as they are.
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.when(export != "", unpacked_name).otherwise(own_name).alias("file_name"),
+        F.when(F.size(levels) > 0, unpacked_name).otherwise(own_name).alias("file_name"),
         F.rtrim("value", F.lit("\r")).alias("raw_line"),
     )

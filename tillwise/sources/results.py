@@ -9,9 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.errors import MissingInputError, MissingResultError, UnreadableInputError
-from tillwise.sources import files
 from tillwise.sources.tables import conform
 
 log = logging.getLogger(__name__)

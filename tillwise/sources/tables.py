@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.functions.fields import parse_price, parse_timestamp, parse_whole_number
-from tillwise.sources import files
 
 # The column names that order systems use, with ours, in the order of an export's fields.
 SOURCE_NAMES = {

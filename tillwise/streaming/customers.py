@@ -7,12 +7,12 @@ whenever anyone buys, so it is derived on reading, and a batch rewrites only its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.models.segmentation import SegmentModel
 from tillwise.operators.cleaning import valid_lines
 from tillwise.operators.rfm import with_recency
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import DOUBLE, LONG, MONEY, TEXT, TIMESTAMP, schema
-from tillwise.sources import files
 from tillwise.sources.tables import purchase_events
 from tillwise.streaming.copies import drop_copies, first_deliveries
 from tillwise.streaming.job import AggregateJob

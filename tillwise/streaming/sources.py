@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise import files
 from tillwise.plans.materialize import work_folder
-from tillwise.sources import files
-from tillwise.sources.tables import conform, read_table
+from tillwise.sources.tables import read_table
 from tillwise.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -31,18 +31,17 @@ def replay(
 ) -> DataFrame:
     """Run an archived table through `job` in about `batches` batches, and return its result.
 
-    The table is streamed where it lies, unless it has too few files to be cut between them.
+    The table is streamed where it lies, unless it has too few files or other types than `schema`.
     """
     spark = job.spark
-    table = read_table(spark, path, schema)
-    if len(table.inputFiles()) < max(batches, 2):
+    table, stored = read_table(spark, path, schema), spark.read.parquet(path)
+    if len(stored.inputFiles()) < max(batches, 2) or stored.dtypes != table.dtypes:
         path = work_folder(spark, "replay")
         rows_per_file = math.ceil(table.count() / batches)
         table.select(schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    stored = spark.read.parquet(path)
-    stream = watch_folder(spark, path, stored.schema, math.ceil(len(stored.inputFiles()) / batches))
-    partitions = _state_partitions(spark, files.total_bytes(spark, path))
-    return job.catch_up(conform(stream, schema), partitions)
+        stored = spark.read.schema(schema).parquet(path)
+    stream = watch_folder(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))
+    return job.catch_up(stream, _state_partitions(spark, files.total_bytes(spark, path)))
 
 
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
