@@ -7,10 +7,11 @@ from tests.compare import assert_same_rows
 from tests.stops import stopping_before_commit
 from tillwise.errors import MissingInputError
 from tillwise.incremental.cohorts import IncrementalCohorts
-from tillwise.incremental.feed import monthly_batches
+from tillwise.incremental.feed import merge_feed, monthly_batches
 from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
 from tillwise.operators import cleaning, cohorts, rfm
+from tillwise.sources import batch_table
 
 MIN_LINES = 3
 EXTRACT = [
@@ -94,6 +95,17 @@ def test_late_and_readmitted_lines_move_customers_to_older_cohorts(spark, ledger
     assert_same_rows(emptied, [("2024-02", 0, 1, 0, 0, None), ("2024-03", 0, 1, 0, 0, None)])
 
 
+def test_tables_stay_right_when_their_changes_are_folded_into_snapshots(spark, ledger, monkeypatch):
+    monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 0)
+    scores, retention = IncrementalRfm(ledger), IncrementalCohorts(ledger)
+
+    merge_feed(feed(spark, FIRST + SECOND), ledger, [scores, retention])
+
+    afresh = _afresh(spark, FIRST + SECOND)
+    assert_same_rows(scores.read().drop("is_new"), rfm.rfm_table(afresh))
+    assert_same_rows(retention.read(), cohorts.retention(cohorts.active_counts(afresh)))
+
+
 def test_a_ledger_must_be_started_before_it_merges(spark, tmp_path):
     with pytest.raises(MissingInputError, match="extract"):
         Ledger(spark, str(tmp_path)).merge(feed(spark, FIRST))

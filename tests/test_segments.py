@@ -48,6 +48,12 @@ def test_names_are_handed_out_in_turn_with_ties_to_the_lowest_cluster(spark, mea
     assert sum(row.r_rank for row in named) == sum(range(len(means) + 1))
 
 
+def test_the_stale_rule_calls_the_longest_silent_cluster_lost(spark):
+    customers = measures(spark, PLANTED.values()).withColumnRenamed("customer_id", "cluster")
+    named = sorted(segments.name_clusters(segments.profile_clusters(customers), "stale").collect())
+    assert [row.segment for row in named] == [CHAMPIONS, AT_RISK, PROMISING, LOST]
+
+
 def test_planted_clusters_are_recovered_named_and_saved(spark, tmp_path):
     jitter = np.random.default_rng(0).uniform(0.99, 1.01, (100, 3))
     points = np.round(np.repeat(list(PLANTED.values()), 25, axis=0) * jitter)

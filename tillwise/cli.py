@@ -167,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     cleaning = command("preprocess", _preprocess, "min_country_lines", reads=raw_lines)
     cleaning.add_argument("--input-format", choices=FORMATS, default="csv")
     command("rfm", _rfm)
-    clustering = command("segmentation", _segmentation, "clusters", "starts", "seed")
+    clustering = command("segmentation", _segmentation, "clusters", "starts", "lost_rule", "seed")
     clustering.add_argument("--frozen-model", help="a saved model to apply in place of a new fit")
     command("churn", _churn, "churn_days", "trees", "test_share", "seed")
     command("rescore", _rescore, "churn_days")

@@ -12,7 +12,9 @@ from tillwise.sources.batch_table import BatchTable
 
 _CELL = ["cohort_month", "period"]
 _MONTHS = ArrayType(schemas.DATE)
-_ACTIVITY = schemas.schema(customer_id=schemas.LONG, months=_MONTHS, months_before=_MONTHS)
+_ACTIVITY = schemas.schema(
+    customer_id=schemas.LONG, months=_MONTHS, months_before=_MONTHS, changed_in=schemas.LONG
+)
 _RETENTION = schemas.schema(
     cohort_month=schemas.TEXT,
     period=schemas.INT,
@@ -39,7 +41,7 @@ class IncrementalCohorts:
         """Update the counts from each of the ledger's batches that has not been applied."""
         for batch in range(self._retention.next_batch(), self._ledger.next_batch()):
             self._activity.upsert(self._changed_customers(batch), batch)
-            changed = self._activity.read_batch(batch)
+            changed = self._activity.read_batch(batch).where(F.col("changed_in") == batch)
             moves = _cells(changed, "months", 1).union(_cells(changed, "months_before", -1))
             standing = self._retention.before(batch).read().select(moves.columns)
             counts = standing.union(moves).groupBy(_CELL).agg(F.sum("active").alias("active"))
@@ -69,7 +71,8 @@ class IncrementalCohorts:
         merged = seen.join(earlier, "customer_id", "left").withColumns(
             {"months": F.array_union(before, "seen"), "months_before": before}
         )
-        return merged.where(F.size("months") > F.size("months_before"))
+        has_grown = F.size("months") > F.size("months_before")
+        return merged.where(has_grown).withColumn("changed_in", F.lit(batch))
 
 
 def _cells(customers: DataFrame, months: str, sign: int) -> DataFrame:

@@ -5,6 +5,7 @@ nearly told the answer. It ranks customers, but its accuracy is not forecasting
 learns from features as they stood before the silent days.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,11 +32,13 @@ class Training(NamedTuple):
         return score(self.forest, self.customers)
 
 
-def train(features: DataFrame, settings: Settings = DEFAULTS) -> Training:
-    """Split a labelled feature table, and fit a forest to its train customers."""
+def train(
+    features: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] = churn.FEATURES
+) -> Training:
+    """Split a labelled feature table, and fit a forest to the `columns` of its train customers."""
     customers = churn.with_split(checkpoint(features), settings.test_share, settings.seed)
     examples = customers.where(F.col("split") == churn.TRAIN)
-    forest = Forest.fit(examples, churn.FEATURES, "churned", settings.trees, settings.seed)
+    forest = Forest.fit(examples, columns, "churned", settings.trees, settings.seed)
     return Training(forest, customers)
 
 

@@ -35,9 +35,9 @@ class SegmentModel:
             [(cluster, *mean) for cluster, (_, mean) in enumerate(clusters)],
             schemas.schema(cluster=schemas.INT, **_doubles("avg")),
         )
-        names = dict(name_clusters(profile).select("cluster", "segment").collect())
+        named = sorted(name_clusters(profile, settings.lost_rule).collect())
         centres = tuple(centre for centre, _ in clusters)
-        return cls(scaler, centres, tuple(names[cluster] for cluster in range(len(centres))))
+        return cls(scaler, centres, tuple(row.segment for row in named))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":

@@ -22,12 +22,15 @@ def profile_clusters(customers: DataFrame) -> DataFrame:
     return customers.groupBy("cluster").agg(*mean_measures()).dropna(subset="cluster")
 
 
-def name_clusters(profile: DataFrame) -> DataFrame:
+def name_clusters(profile: DataFrame, lost_rule: str = DEFAULTS.lost_rule) -> DataFrame:
     """Rank the clusters of a profile on each measure (1 is best) and derive their `segment`.
 
     Names are handed out in turn. Champions have the best ranks overall. At Risk rank best on
     spend relative to recency, and Lost rank worst on frequency and spend relative to recency.
     All others are Promising. Ties go to the lowest cluster number.
+
+    That rule can call a recent cluster Lost. With `lost_rule` stale, the name goes to the
+    remaining cluster that has been silent longest.
     """
     ranks = {
         "r_rank": _shared_rank(F.col("avg_recency")),
@@ -35,7 +38,8 @@ def name_clusters(profile: DataFrame) -> DataFrame:
         "m_rank": _shared_rank(-F.col("avg_monetary")),
     }
     r, f, m = map(F.col, ranks)
-    lowest_wins = {CHAMPIONS: r + f + m, AT_RISK: m - r, LOST: r - f - m}
+    lost_scores = {"ranks": r - f - m, "stale": -r}
+    lowest_wins = {CHAMPIONS: r + f + m, AT_RISK: m - r, LOST: lost_scores[lost_rule]}
 
     cluster, segment = F.col("cluster"), F.col("segment")
     named = profile.withColumns({**ranks, "segment": F.lit(PROMISING)})

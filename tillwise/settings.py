@@ -12,6 +12,7 @@ class Settings:
         churn_days: A customer whose recency exceeds this has churned.
         clusters: The number of customer segments.
         starts: How many k-means starts compete for the best fit.
+        lost_rule: Which cluster is named Lost; see `name_clusters`.
         trees: The size of the churn forest.
         test_share: The share of customers held out to evaluate the forest.
         seed: Fixes every pseudo-random choice.
@@ -21,6 +22,7 @@ class Settings:
     churn_days: int = 90
     clusters: int = 4
     starts: int = 10
+    lost_rule: str = "ranks"
     trees: int = 200
     test_share: float = 0.2
     seed: int = 42
@@ -29,6 +31,8 @@ class Settings:
         for name in ("churn_days", "clusters", "starts", "trees"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
+        if self.lost_rule not in ("ranks", "stale"):
+            raise ValueError("lost_rule must be ranks or stale")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
 

@@ -58,7 +58,7 @@ class BatchTable:
         return self._latest(self.history())
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
+        """The rows that one batch wrote, which are all rows if it is a snapshot."""
         commit = next(self.before(batch + 1)._commits(), None)
         if commit is None or commit.batch != batch:
             raise MissingInputError(f"{self.path} has no finished batch {batch}.")

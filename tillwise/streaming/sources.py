@@ -12,7 +12,7 @@ from tillwise.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
+_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
 def watch_folder(
