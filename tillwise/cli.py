@@ -92,7 +92,8 @@ def _dashboard(store: ResultStore, settings: Settings, options: Options) -> Repo
 def _refresh(store: ResultStore, settings: Settings, options: Options) -> None:
     """Run all five stages."""
     source = preprocess.Source(options.input, options.input_format)
-    for stage, report in refresh.run(store, source, settings, options.resume).items():
+    reports = refresh.run(store, source, settings, options.resume, options.overlap)
+    for stage, report in reports.items():
         print(render(stage, report))
 
 
@@ -177,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     everything = command("refresh", _refresh, *_SETTINGS, reads=raw_lines)
     everything.add_argument("--input-format", choices=FORMATS, default="csv")
     everything.add_argument("--resume", action="store_true", help="keep finished stages")
+    everything.add_argument("--overlap", action="store_true", help="run the last three at once")
 
     merging = command("merge", _merge, "min_country_lines", reads="posted lines, in Parquet")
     merging.add_argument("--extract", help="the Parquet extract that a new ledger starts from")

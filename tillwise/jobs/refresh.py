@@ -1,5 +1,7 @@
 """Rebuilding all result tables from raw lines, in one go or from where a run stopped."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillwise import schemas
@@ -7,43 +9,54 @@ from tillwise.errors import StageError
 from tillwise.jobs import churn, cohort, preprocess, rfm, segmentation
 from tillwise.jobs.preprocess import Source
 from tillwise.jobs.reports import Report
+from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import small_frame
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sources.results import ALL_TABLES, ResultStore
 
+_INDEPENDENT_STAGES = ("segmentation", "churn", "cohort")
 _INVENTORY = schemas.schema(
     result_name=schemas.TEXT, stage=schemas.TEXT, reused=schemas.BOOLEAN, row_count=schemas.LONG
 )
 
 
 def run(
-    store: ResultStore, source: Source, settings: Settings = DEFAULTS, resume: bool = False
+    store: ResultStore,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+    overlap: bool = False,
 ) -> dict[str, Report]:
     """Run the five stages in order, and return the reports of those that ran.
 
     With `resume`, a stage is skipped if its tables are finished, were made from the same source
-    and settings, and none of their inputs has been rebuilt since.
+    and settings, and none of their inputs has been rebuilt since. With `overlap`, the last three
+    stages, which do not depend on each other, run at the same time.
 
     Raises:
-        StageError: A stage failed. The tables of the stages before it are kept.
+        StageError: A stage failed. The tables of the stages that finished are kept.
     """
     stages = {
-        "preprocess": (preprocess.run, {"source": source, "settings": settings}),
-        "rfm": (rfm.run, {}),
-        "segmentation": (segmentation.run, {"settings": settings}),
-        "churn": (churn.run, {"settings": settings}),
-        "cohort": (cohort.run, {}),
+        "preprocess": partial(preprocess.run, store, source=source, settings=settings),
+        "rfm": partial(rfm.run, store),
+        "segmentation": partial(segmentation.run, store, settings=settings),
+        "churn": partial(churn.run, store, settings=settings),
+        "cohort": partial(cohort.run, store),
     }
-    reports = {}
-    for stage, (run_stage, arguments) in stages.items():
-        tables = [table for table in ALL_TABLES if table.stage == stage]
-        if resume and all(store.is_current(table, **arguments) for table in tables):
-            continue
+
+    def run_stage(name: str) -> Report | None:
+        tables = [table for table in ALL_TABLES if table.stage == name]
+        if resume and all(store.is_current(table, **stages[name].keywords) for table in tables):
+            return None
         try:
-            reports[stage] = run_stage(store, **arguments)
+            return stages[name]()
         except Exception as error:
-            raise StageError(stage, error) from error
-    return reports
+            raise StageError(name, error) from error
+
+    at_once = _INDEPENDENT_STAGES if overlap else ()
+    reports = [run_stage(name) for name in stages if name not in at_once]
+    reports += together(store.spark, *[partial(run_stage, name) for name in at_once])
+    return {name: report for name, report in zip(stages, reports) if report is not None}
 
 
 def inventory(store: ResultStore, reports: dict[str, Report]) -> DataFrame:

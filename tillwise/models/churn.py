@@ -16,6 +16,7 @@ from tillwise.functions.numbers import as_double
 from tillwise.models.forest import Forest
 from tillwise.operators import churn, evaluation, rfm
 from tillwise.operators.quintiles import score_customers
+from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import MEASURES
 from tillwise.settings import DEFAULTS, Settings
@@ -84,10 +85,18 @@ def train_forecast(
 def forecast_active(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For customers who have not churned: the chance that they will, and the spend at risk."""
     measures = rfm.measure_customers(transactions)
-    forest = train_forecast(transactions, measures, settings).forest
-    present = churn.feature_table(transactions, score_customers(measures), settings.churn_days)
+
+    def active_customers() -> DataFrame:
+        present = churn.feature_table(transactions, score_customers(measures), settings.churn_days)
+        return checkpoint(present.where(F.col("churned") == 0))
+
+    training, active = together(
+        transactions.sparkSession,
+        lambda: train_forecast(transactions, measures, settings),
+        active_customers,
+    )
     at_risk = as_double("monetary") * F.col("churn_probability")
-    return score(forest, checkpoint(present.where(F.col("churned") == 0))).select(
+    return score(training.forest, active).select(
         *MEASURES.names, "churn_probability", at_risk.alias("spend_at_risk")
     )
 

@@ -13,6 +13,6 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     Returns their results in order once all have ended, or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -54,7 +54,7 @@ def cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of all dashboard views, read from the results of a refresh on the extract."""
     store = common.new_store(spark)
-    refresh.run(store, common.extract_source(data_dir))
+    refresh.run(store, common.extract_source(data_dir), overlap=True)
     dashboard.run(store)
     return store.read(dashboard.FIGURES)
 
@@ -63,7 +63,7 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's measures, segment and churn risk after a refresh on the export files."""
     store = common.new_store(spark)
-    refresh.run(store, common.export_source(spark, data_dir))
+    refresh.run(store, common.export_source(spark, data_dir), overlap=True)
     risks = store.read(PREDICTIONS).select("customer_id", "churned", "churn_probability")
     customers = store.read(SEGMENTS).join(risks, "customer_id")
     return customers.select(*MEASURES.names, "rfm_code", "churned", "segment", "churn_probability")
