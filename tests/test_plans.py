@@ -66,7 +66,7 @@ def test_a_large_lookup_gives_the_plain_join_without_piling_up_a_key(
     spark, like_a_cluster, monkeypatch, how
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     key = "CASE id % 4 WHEN 0 THEN id % 97 WHEN 1 THEN NULL ELSE 6 END AS key"
     facts = spark.range(0, 2000, numPartitions=8).selectExpr("id", key)
     lookup = spark.range(0, 97, 2).selectExpr("id AS key", "id * 10 AS found")

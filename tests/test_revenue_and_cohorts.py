@@ -96,7 +96,7 @@ def test_lines_are_tagged_when_customers_are_too_many_to_broadcast(
     spark, like_a_cluster, monkeypatch
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     rows = [line(1, day(-1)), line(1, day(35)), line(1, None), line(2, None), line(3, day(0))]
     tagged = cohorts.tag_lines(transactions(spark, rows))
     expected = [

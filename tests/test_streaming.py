@@ -1,5 +1,6 @@
 """Each stream takes a first batch, dies in the second, and is started again."""
 
+import os
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -12,11 +13,12 @@ from tillwise.plans.materialize import small_frame
 from tillwise.queries.common import FROZEN_SEGMENTS
 from tillwise.schemas import EVENTS, INVOICE_FEED
 from tillwise.sources.exports import watch_export_lines
+from tillwise.sources.landing import watch_folder
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.copies import thin_out
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.lines import ExportIngest, FeedCleaner
-from tillwise.streaming.sources import replay, watch_folder
+from tillwise.streaming.replay import replay
 from tillwise.streaming.totals import FeedQuality, MonthlyRevenue, OrderValues
 
 
@@ -54,13 +56,14 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     assert counts == {0: 3, **dict.fromkeys(range(1, 9000, 3), 1)}
 
 
-def test_each_export_file_is_taken_once(spark, landing, folder):
+def test_each_export_file_is_taken_once_however_old(spark, landing, folder):
     # Made-up records: a sale, a return and one that was cut off.
     text = f"{HEADER}\nI1,A,,2,,1.5,7,UK\nC1,A,,-2,,1.5,7,UK\nI2,A,cut\n"
     job, stream = ExportIngest(spark, folder), watch_export_lines(spark, str(landing))
     (landing / "a.csv").write_text(text)
     job.catch_up(stream)
     (landing / "b.csv").write_text(text)
+    os.utime(landing / "b.csv", (10**9, 10**9))
     with stopping_before_commit("valid_lines"):
         job.catch_up(stream)
 

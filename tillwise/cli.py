@@ -22,13 +22,13 @@ from tillwise.queries.catalog import all_queries
 from tillwise.session import build_session
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sources.exports import watch_export_lines
+from tillwise.sources.landing import watch_folder
 from tillwise.sources.results import FORMATS, TRANSACTIONS, ResultStore
 from tillwise.sources.tables import read_table
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.lines import ExportIngest, FeedCleaner
-from tillwise.streaming.sources import watch_folder
 from tillwise.streaming.totals import FeedQuality, MonthlyRevenue, OrderValues
 
 Options = argparse.Namespace

@@ -53,7 +53,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
-    except ValueError as error:
+    except (ValueError, Py4JJavaError) as error:
         raise UnreadableInputError(f"Cannot read {path}: {error}") from error
     finally:
         stream.close()

@@ -41,7 +41,7 @@ def score_customers(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFr
     return _with_scores(_with_cuts(measures, group_by), passed).drop(*_CUT_COLUMNS)
 
 
-def score_customers_approximately(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def score_customers_approximately(measures: DataFrame, accuracy: int = 2500) -> DataFrame:
     """Like `score_customers`, but with cuts from quantile sketches, so that nothing is sorted.
 
     A cut is off by one customer in `accuracy` at most.

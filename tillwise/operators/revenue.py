@@ -75,7 +75,7 @@ def concentration(transactions: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(
-    transactions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+    transactions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2500
 ) -> DataFrame:
     """Mean and quantiles of order values, for each month and for `all` orders.
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.plans.materialize import checkpoint
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-HOT_KEYS = 1000
+MAX_HOT_KEYS = 10_000
 
 _BYTES_PER_VALUE = 16
 
@@ -26,9 +28,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join `facts` to a lookup with one row per key, never sending a hot key to one task.
 
-    The lookup is broadcast if its measured size allows. Otherwise only the lookup rows of the
-    `HOT_KEYS` most common keys are, so their facts are not shuffled at all. The other facts take
-    a shuffle join, in which no key can hold more than one row in `HOT_KEYS`.
+    The lookup is broadcast if its measured size allows. Otherwise only the rows of hot keys are,
+    and their facts are not shuffled at all. A key is hot if it has more than one fact in
+    `MAX_HOT_KEYS`, so there are fewer hot keys than that. The other facts take a shuffle join.
 
     Args:
         facts: The large side. It is scanned twice when the lookup is large.
@@ -41,8 +43,9 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), key, how)
 
     if key_counts is None:
-        key_counts = facts.groupBy(key).count()
-    commonest = key_counts.dropna(subset=key).orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in commonest])
+        key_counts = checkpoint(facts.groupBy(key).count())
+    total = key_counts.agg(F.sum("count")).first()[0] or 0
+    hot_keys = key_counts.where(F.col(key).isNotNull() & (F.col("count") > total // MAX_HOT_KEYS))
+    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot_keys.collect()])
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return hot.unionByName(facts.where(~is_hot).join(lookup, key, how))

@@ -13,7 +13,7 @@ from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.lines import ExportIngest, FeedCleaner
-from tillwise.streaming.sources import REPLAY_BATCHES, replay
+from tillwise.streaming.replay import REPLAY_BATCHES, replay
 from tillwise.streaming.totals import FeedQuality, MonthlyRevenue, OrderValues
 
 

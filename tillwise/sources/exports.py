@@ -14,6 +14,7 @@ from tillwise import files
 from tillwise.errors import MissingInputError, UnreadableInputError
 from tillwise.functions.fields import split_record, unescape
 from tillwise.schemas import EXPORT_LINES, INVOICE_LINES, TEXT
+from tillwise.sources.landing import landing_reader
 from tillwise.sources.tables import SOURCE_NAMES, parse_text
 
 SKIPPED, MALFORMED, PARSED = "skipped", "malformed", "parsed"
@@ -44,10 +45,7 @@ def watch_export_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of `read_export_lines` as a stream that takes each landing file once."""
-    files.require_path(spark, folder)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = landing_reader(spark, folder, files_per_batch)
     return _named_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 

@@ -13,10 +13,10 @@ from tillwise.operators.cleaning import valid_lines
 from tillwise.operators.rfm import with_recency
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import DOUBLE, LONG, MONEY, TEXT, TIMESTAMP, schema
+from tillwise.sources.landing import watch_folder
 from tillwise.sources.tables import purchase_events
 from tillwise.streaming.copies import drop_copies, first_deliveries
 from tillwise.streaming.job import AggregateJob
-from tillwise.streaming.sources import watch_folder
 
 _PURCHASES = schema(customer_id=LONG, invoice_id=TEXT, invoice_ts=TIMESTAMP, line_total=MONEY)
 _COUNTS = schema(customer_id=LONG, last_ts=TIMESTAMP, frequency=LONG)

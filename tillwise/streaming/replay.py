@@ -1,4 +1,4 @@
-"""Streams of Parquet files: as they land, or replayed from an archived table for a backfill."""
+"""Replaying an archived table through a streaming job, as a backfill or a rehearsal."""
 
 import math
 
@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillwise import files
 from tillwise.plans.materialize import work_folder
+from tillwise.sources.landing import watch_folder
 from tillwise.sources.tables import read_table
 from tillwise.streaming.job import StreamJob
 
@@ -15,17 +16,6 @@ REPLAY_BATCHES = 3
 _BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that land in `folder`, under a declared schema."""
-    files.require_path(spark, folder)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def replay(
     job: StreamJob, path: str, schema: StructType, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
