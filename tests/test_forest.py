@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tillwise.errors import MissingColumnsError
-from tillwise.models import forest as forest_module
-from tillwise.models.forest import Binning, Forest
+from tillwise.models.binning import Binning
+from tillwise.models.drift import feature_drift
+from tillwise.models.forest import Forest
 from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
 from tillwise.plans.materialize import small_frame
 from tillwise.schemas import DOUBLE, INT, schema
@@ -77,7 +78,7 @@ def test_held_out_results_are_those_of_an_mllib_forest(examples, forest):
 
 def test_the_forest_does_not_depend_on_layout_or_cluster_size(examples, forest, monkeypatch):
     expected = sorted(rows_of(forest.predict(examples)))
-    monkeypatch.setattr(forest_module, "_grove_count", lambda rows, trees: 3)
+    monkeypatch.setattr("tillwise.models.forest._grove_count", lambda rows, trees: 3)
     again = Forest.fit(examples.where("id < 1000").repartition(7), FEATURES, "label", size=40)
     assert sorted(rows_of(again.predict(examples))) == expected
 
@@ -111,5 +112,20 @@ def test_bins_are_even_and_their_cells_are_bounded(examples, monkeypatch):
     sizes = dict(binning.with_cell(examples).groupBy("cell").count().collect()).values()
     assert len(sizes) == 32 and max(sizes) < 1.5 * min(sizes)
 
-    monkeypatch.setattr(forest_module, "MAX_CELLS", 5000)
+    monkeypatch.setattr("tillwise.models.binning.MAX_CELLS", 5000)
     assert Binning.fit(examples, FEATURES).shape == (10, 10, 10, 5)
+
+
+def test_drift_equals_the_stability_index_computed_directly(examples):
+    before = examples.where("id < 1000").withColumn("noise", F.lit(1.0))
+    shift = {"strong": F.col("strong") + 2, "weak": F.when(F.col("id") % 9 > 0, F.col("weak"))}
+    after = examples.where("id >= 1000").withColumns(shift)
+    tables, expected = [frame.toPandas().dropna() for frame in (before, after)], []
+    for name, edges in Binning.fit(before, FEATURES).edges.items():
+        counts = [np.histogram(rows[name], [-np.inf, *edges, np.inf])[0] + 0.5 for rows in tables]
+        old, new = (count / count.sum() for count in counts)
+        index = ((new - old) * np.log(new / old)).sum()
+        expected.append((name, *[rows[name].mean() for rows in tables], index))
+
+    assert_same_rows(feature_drift(before, after, FEATURES), expected)
+    assert [row[0] for row in expected if row[3] > 0.25] == ["strong"]

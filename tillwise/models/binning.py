@@ -1,0 +1,72 @@
+"""Quantile bins of numeric features, and the cells that their combinations make."""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BINS = 32
+# This bounds what a forest's task holds and what it broadcasts, whatever the number of rows.
+MAX_CELLS = 2**22
+
+
+@dataclass(frozen=True)
+class Binning:
+    """For each feature, the ascending lower ends of all its bins but the first."""
+
+    edges: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
+        """Choose bins of about equal size, as many as `MAX_BINS` and `MAX_CELLS` allow.
+
+        They come from a histogram on a fine log scale. Its size is bound by the range of a
+        double, and unlike a quantile sketch it does not depend on the order of the rows.
+        """
+        values = rows.unpivot([], [F.col(n).cast("double").alias(n) for n in features], "name", "x")
+        step = F.floor(F.signum("x") * F.log1p(F.abs("x")) * 128)
+        steps = values.groupBy("name", step).agg(F.min("x"), F.count("*"))
+        histograms = defaultdict(list)
+        for name, _, low, count in sorted(steps.collect()):
+            histograms[name].append((low, count))
+        for bins in range(MAX_BINS, 1, -1):
+            binning = cls({name: _quantile_edges(histograms[name], bins) for name in features})
+            if math.prod(binning.shape) <= MAX_CELLS:
+                return binning
+        raise ValueError(f"{len(features)} features do not fit in {MAX_CELLS} cells.")
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The number of bins of each feature."""
+        return tuple(len(edges) + 1 for edges in self.edges.values())
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin, from 0, as `<feature>_bin`; null where the feature is null."""
+        split = {name: [-math.inf, *edges, math.inf] for name, edges in self.edges.items() if edges}
+        if split:
+            columns = {"inputCols": list(split), "outputCols": [f"{name}_bin" for name in split]}
+            rows = Bucketizer(splitsArray=list(split.values()), **columns).transform(rows)
+        unsplit = [name for name in self.edges if name not in split]
+        return rows.withColumns({f"{name}_bin": F.when(F.isnotnull(name), 0.0) for name in unsplit})
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's `cell`; null if a feature is null."""
+        number = F.lit(0)
+        for name, bins in zip(self.edges, self.shape):
+            number = number * bins + F.col(f"{name}_bin")
+        return self.with_bins(rows).select(*rows.columns, number.cast("long").alias("cell"))
+
+
+def _quantile_edges(histogram: Sequence[tuple[float, int]], bins: int) -> list[float]:
+    """Merge the steps of a histogram, given as (lowest value, count), into `bins` at most."""
+    lows = [low for low, _ in histogram]
+    if len(lows) <= bins:
+        return lows[1:]
+    reached = np.cumsum([count for _, count in histogram])
+    starts = 1 + np.unique(np.searchsorted(reached * bins, reached[-1] * np.arange(1, bins)))
+    return [lows[start] for start in starts if start < len(lows)]

@@ -9,31 +9,23 @@ for fully grown trees is slow on small data and does not fit in memory on large
 The trees stay a DataFrame. Scoring takes one vote per occupied cell and joins it to the rows.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise import files, schemas
+from tillwise.models.binning import Binning
 from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
 from tillwise.operators.evaluation import class_counts
 from tillwise.plans.materialize import checkpoint, small_frame
 from tillwise.settings import DEFAULTS
 
-MAX_BINS = 32
-# This bounds what a task holds and what is broadcast, whatever the number of rows.
-MAX_CELLS = 2**22
-
 _TREES = schemas.schema(
     tree=schemas.INT,
     feature=T.ArrayType(T.ByteType()),
@@ -44,50 +36,6 @@ _TREES = schemas.schema(
 )
 
 
-@dataclass(frozen=True)
-class Binning:
-    """For each feature, the ascending lower ends of all its bins but the first."""
-
-    edges: Mapping[str, Sequence[float]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
-        """Choose bins of about equal size, as many as `MAX_BINS` and `MAX_CELLS` allow.
-
-        They come from a histogram on a fine log scale. Its size is bound by the range of a
-        double, and unlike a quantile sketch it does not depend on the order of the rows.
-        """
-        values = rows.unpivot([], [F.col(n).cast("double").alias(n) for n in features], "name", "x")
-        step = F.floor(F.signum("x") * F.log1p(F.abs("x")) * 128)
-        steps = values.groupBy("name", step).agg(F.min("x"), F.count("*"))
-        histograms = defaultdict(list)
-        for name, _, low, count in sorted(steps.collect()):
-            histograms[name].append((low, count))
-        for bins in range(MAX_BINS, 1, -1):
-            binning = cls({name: _quantile_edges(histograms[name], bins) for name in features})
-            if math.prod(binning.shape) <= MAX_CELLS:
-                return binning
-        raise ValueError(f"{len(features)} features do not fit in {MAX_CELLS} cells.")
-
-    @property
-    def shape(self) -> tuple[int, ...]:
-        """The number of bins of each feature."""
-        return tuple(len(edges) + 1 for edges in self.edges.values())
-
-    def with_cell(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each row's `cell`; null if a feature is null."""
-        split = {name: [-math.inf, *edges, math.inf] for name, edges in self.edges.items() if edges}
-        bins = [f"_bin_{name}" for name in split]
-        number = F.lit(0).cast("long")
-        for name, column in zip(split, bins):
-            number = number * (len(self.edges[name]) + 1) + F.col(column).cast("long")
-        if split:
-            columns = {"inputCols": list(split), "outputCols": bins}
-            rows = Bucketizer(splitsArray=list(split.values()), **columns).transform(rows)
-        is_complete = reduce(and_, map(F.isnotnull, self.edges))
-        return rows.withColumn("cell", F.when(is_complete, number)).drop(*bins)
-
-
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest: its binning, which also lists the features, and one row per tree."""
@@ -157,6 +105,7 @@ class Forest:
             .groupBy("cell")
             .agg((F.sum("votes") / float(self.size * VOTE_UNIT)).alias(output))
         )
+        # The tally has one row per cell, so `binning.MAX_CELLS` bounds the broadcast.
         return placed.join(F.broadcast(tally), "cell", "left").drop("cell")
 
     def importances(self) -> DataFrame:
@@ -169,21 +118,12 @@ class Forest:
         return small_frame(self.trees.sparkSession, rows, schemas.IMPORTANCE)
 
 
-def _quantile_edges(histogram: Sequence[tuple[float, int]], bins: int) -> list[float]:
-    """Merge the steps of a histogram, given as (lowest value, count), into `bins` at most."""
-    lows = [low for low, _ in histogram]
-    if len(lows) <= bins:
-        return lows[1:]
-    reached = np.cumsum([count for _, count in histogram])
-    starts = 1 + np.unique(np.searchsorted(reached * bins, reached[-1] * np.arange(1, bins)))
-    return [lows[start] for start in starts if start < len(lows)]
-
-
 def _grove_count(rows: DataFrame, trees: int) -> int:
     """A grove is the share of the trees that one task works on."""
     return min(trees, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _copy_to_groves(cells: DataFrame, groves: int) -> DataFrame:
+    """Give each grove's task the cells, of which there are `binning.MAX_CELLS` at most."""
     grove = F.explode(F.sequence(F.lit(0), F.lit(groves - 1)))
     return cells.withColumn("grove", grove).repartitionById(groves, "grove")

@@ -13,17 +13,18 @@ from tillwise.settings import DEFAULTS
 def with_outcome(
     measures: DataFrame, later_lines: DataFrame, horizon_days: int = DEFAULTS.churn_days
 ) -> DataFrame:
-    """The customers with a recency, and `stayed_away`: 1 unless they bought within the horizon.
+    """The customers with a recency, and what they did in the days after the latest purchase.
 
-    The horizon starts at the latest purchase in `measures`.
+    Adds their `later_spend` within the horizon, and `stayed_away`: 1 if there was none, else 0.
     """
     start, bought = timestamp_literal(latest_purchase(measures)), F.col("invoice_ts")
     in_horizon = (bought > start) & (bought <= start + days(horizon_days))
-    buyers = valid_lines(later_lines).where(in_horizon).select("customer_id").distinct()
+    buyers = valid_lines(later_lines).where(in_horizon).groupBy("customer_id")
+    spend = buyers.agg(F.sum("line_total").alias("later_spend"), F.lit(0).alias("stayed_away"))
     return (
         measures.where(F.col("recency").isNotNull())
-        .join(buyers.withColumn("stayed_away", F.lit(0)), "customer_id", "left")
-        .fillna({"stayed_away": 1})
+        .join(spend, "customer_id", "left")
+        .fillna({"later_spend": 0, "stayed_away": 1})
     )
 
 

@@ -90,11 +90,15 @@ def rejected_lines(
     return flagged.withColumn("reason", reason).dropna(subset="reason").drop("is_rare")
 
 
-def combine_with_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """The extract and the lines posted since, each `line_id` once. Extract lines have none."""
+def posted_lines(feed: DataFrame) -> DataFrame:
+    """The lines of a feed, each `line_id` once."""
     # Redeliveries are exact copies, and grouping on all columns avoids a sort.
-    posted = feed.drop("posted_ts").distinct()
-    return posted.unionByName(lines, allowMissingColumns=True)
+    return feed.drop("posted_ts").distinct()
+
+
+def combine_with_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """The extract, whose lines have no `line_id`, and the lines posted since."""
+    return posted_lines(feed).unionByName(lines, allowMissingColumns=True)
 
 
 def quality_report(transactions: DataFrame, countries: DataFrame) -> DataFrame:

@@ -66,6 +66,18 @@ def summarise(segments: DataFrame) -> DataFrame:
     return summary.dropna(subset="segment").withColumn("size_rank", size_rank)
 
 
+def follow_up(outcomes: DataFrame) -> DataFrame:
+    """Per `segment` of the customers in `with_outcome`: how many came back, and what they spent."""
+    size, came_back = F.count("*"), F.count_if(F.col("stayed_away") == 0)
+    return outcomes.groupBy("segment").agg(
+        size.alias("customers"),
+        came_back.alias("came_back"),
+        ratio(came_back, size).alias("comeback_rate"),
+        F.sum("later_spend").alias("later_spend"),
+        ratio(F.sum("later_spend"), size).alias("spend_per_customer"),
+    )
+
+
 def scatter_sample(segments: DataFrame, size: int = 500, seed: int = DEFAULTS.seed) -> DataFrame:
     """A repeatable simple random sample of `size` customers from each segment, for plotting.
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import timestamp_literal
 from tillwise.jobs import churn as churn_stage
 from tillwise.models import churn as churn_model
+from tillwise.models.drift import feature_drift
 from tillwise.operators import campaigns, churn, churn_rule, evaluation, history, rfm
+from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import checkpoint
 from tillwise.queries import common
 from tillwise.queries.common import query
@@ -17,7 +19,7 @@ BREAKDOWNS = ("country", "cohort_month", "segment", "f_score", "m_score")
 @query
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model's table: RFM scores, behaviour and the 90-day label of each customer."""
-    return _features(spark, data_dir)
+    return _features(common.transactions(spark, data_dir))
 
 
 @query
@@ -67,6 +69,17 @@ def churn_rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_stage.rescore(store, common.transactions_with_feed(spark, data_dir))
 
 
+@query
+def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed has moved each churn feature, which tells when to retrain the forest."""
+    before, after = together(
+        spark,
+        lambda: checkpoint(_features(common.transactions(spark, data_dir))),
+        lambda: checkpoint(_features(common.transactions_with_feed(spark, data_dir))),
+    )
+    return feature_drift(before, after, churn.FEATURES)
+
+
 @query
 def churn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained and tested on features from before the silent days, so that none leaks."""
@@ -130,13 +143,12 @@ def _recencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.measure_recency(common.transactions(spark, data_dir))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = common.transactions(spark, data_dir)
-    return churn.feature_table(lines, rfm.rfm_table(lines))
+def _features(transactions: DataFrame) -> DataFrame:
+    return churn.feature_table(transactions, rfm.rfm_table(transactions))
 
 
 def _training(spark: SparkSession, data_dir: str) -> churn_model.Training:
-    return churn_model.train(_features(spark, data_dir))
+    return churn_model.train(_features(common.transactions(spark, data_dir)))
 
 
 def _forecast_training(spark: SparkSession, data_dir: str) -> churn_model.Training:

@@ -7,7 +7,7 @@ from tillwise.jobs.segmentation import MODEL_FILE
 from tillwise.models import kmeans
 from tillwise.models.scaler import Z_SCORES, Scaler, placeable
 from tillwise.models.segmentation import SegmentModel, compare_cluster_counts
-from tillwise.operators import campaigns, history, rfm, segments
+from tillwise.operators import campaigns, churn_rule, cleaning, history, rfm, segments
 from tillwise.queries import common
 from tillwise.queries.common import FROZEN_SEGMENTS, query
 from tillwise.schemas import DIMENSIONS, MEASURES
@@ -102,6 +102,14 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_migration(measures.withColumn("segment", FROZEN_SEGMENTS.segment()))
 
 
+@query
+def segment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment did in the next 90 days, the evidence for where a budget should go."""
+    customers = FROZEN_SEGMENTS.assign(common.measures(spark, data_dir))
+    later_lines = cleaning.posted_lines(common.invoice_feed(spark, data_dir))
+    return segments.follow_up(churn_rule.with_outcome(customers, later_lines))
+
+
 @query
 def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The At Risk segment by past spend, so that any win-back budget goes to the best first."""

@@ -88,3 +88,19 @@ WIN_BACK_LIST = sql.statement(
     FROM segments WHERE segment = 'At Risk'
     WINDOW by_spend AS (ORDER BY segments.monetary DESC, customer_id)""",
 )
+
+SEGMENT_OUTCOMES = sql.statement(
+    sql.MEASURES,
+    sql.SEGMENTS,
+    sql.VALID_POSTED,
+    """later AS (
+        SELECT customer_id, sum(line_total) AS spend FROM valid_posted
+        WHERE invoice_ts > (SELECT max(last_ts) FROM measures)
+          AND invoice_ts <= (SELECT max(last_ts) + INTERVAL 90 DAY FROM measures)
+        GROUP BY customer_id)""",
+    """
+    SELECT segment, count(*) AS customers, count(spend) AS came_back,
+           came_back / customers AS comeback_rate, coalesce(sum(spend), 0)::DOUBLE AS later_spend,
+           later_spend / customers AS spend_per_customer
+    FROM segments LEFT JOIN later USING (customer_id) WHERE segment IS NOT NULL GROUP BY segment""",
+)
