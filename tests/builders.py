@@ -2,8 +2,10 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tillwise import schemas
 from tillwise.operators.cleaning import clean_lines
@@ -89,3 +91,43 @@ def long_tailed_points(count: int, seed: int = 0) -> np.ndarray:
     points = np.column_stack([1 + random.integers(0, 365, count) // frequency, frequency, spend])
     points[0] = (1, 400, 500_000)
     return points
+
+
+def write_busy_shop(spark, folder: Path, customers: int = 1800) -> None:
+    """Write a year's extract, the same as export files, and a feed of the next hundred days.
+
+    Each customer buys at their own pace until they leave. Customer 0 is a reseller. Some lines
+    repeat or lack a value, and customers -1 and -2 have no dated or no invoiced line.
+    """
+    random, sales = np.random.default_rng(11), []
+    for customer in range(customers):
+        moment, pace = random.uniform(0, 440), random.lognormal(3.8, 0.9)
+        leaves = min(moment + random.exponential(300), 465)
+        if customer == 0:
+            moment, pace, leaves = 0, 0.5, 465
+        while moment < leaves:
+            for product in random.integers(1, 60, random.integers(1, 6)):
+                item = (random.integers(1, 9), product, "UK", f"P{product}")
+                sales.append((moment, line(customer, day(moment), f"I{moment}", *item)))
+            moment += random.exponential(pace)
+
+    odd = [line(None), line(1, quantity=-3), line(2, price=None), line(3, country="Typo")]
+    odd += [line(-1, None), line(-2, invoice=None, product=None), line(4, None), line(5, day(-200))]
+    extract = [sale for moment, sale in sales if moment < 365] + odd
+    later = [sale for moment, sale in sales if moment >= 365] + odd
+    deliveries = [(i, day(465), *sale) for i, sale in enumerate(later)]
+    records = [",".join(map(_as_field, sale)) for sale in extract] + [HEADER, None, "cut,off"]
+    archive = [(i, f"desk{i % 3}.csv", text) for i, text in enumerate(records)]
+    tables = {
+        "invoice_lines": lines(spark, extract + extract[::40]),
+        "invoice_feed": feed(spark, deliveries + deliveries[::20]),
+        "invoice_exports": small_frame(spark, archive, schemas.EXPORT_ARCHIVE),
+    }
+    for name, table in tables.items():
+        pq.write_table(table.toArrow(), folder / f"{name}.parquet")
+
+
+def _as_field(value) -> str:
+    if isinstance(value, datetime):
+        return value.isoformat(" ", "seconds")
+    return "" if value is None else str(value)

@@ -1,12 +1,22 @@
-"""The queries that fit a model, judged by brute force and on held-out customers."""
+"""The queries that fit, sketch or sample, judged by brute force and on held-out customers."""
+
+from functools import cache
 
 import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.builders import write_busy_shop
 from tests.compare import assert_same_rows, connect
 from tillwise.operators.churn import FEATURES
-from tillwise.queries import churn_sql, common_sql, incremental_sql, jobs_sql, segments_sql
+from tillwise.queries import (
+    churn_sql,
+    cleaning_sql,
+    common_sql,
+    incremental_sql,
+    jobs_sql,
+    segments_sql,
+)
 from tillwise.queries.catalog import all_queries
 from tillwise.queries.common import FROZEN_SEGMENTS
 from tillwise.schemas import DIMENSIONS
@@ -15,21 +25,26 @@ MEASURES = list(DIMENSIONS)
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_root):
-    results = {}
+def shop(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("busy_shop")
+    write_busy_shop(spark, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def sample_shop(data_root):
+    """How well a forest carries over to later months depends on the shop; it must on this one."""
+    return str(data_root / "sf0.01")
 
-    def run_once(name):
-        if name not in results:
-            frame = all_queries()[name](spark, str(data_root / "sf0.01"))
-            results[name] = frame.toArrow().to_pandas()
-        return results[name]
 
-    return run_once
+@pytest.fixture(scope="module")
+def run(spark, shop):
+    return cache(lambda name: _result(spark, name, shop))
 
 
 @pytest.fixture(scope="module")
-def sql(data_root):
-    with connect(data_root / "sf0.01") as connection:
+def sql(shop):
+    with connect(shop) as connection:
         yield lambda statement: connection.sql(statement).df()
 
 
@@ -39,6 +54,10 @@ def predictions(run, sql):
     return run("churn_job").merge(features).merge(run("churn_split").drop(columns="churned"))
 
 
+def _result(spark, name, folder):
+    return all_queries()[name](spark, folder).toArrow().to_pandas()
+
+
 def _points(customers):
     return customers.dropna(subset="recency")[MEASURES].to_numpy(float)
 
@@ -62,6 +81,54 @@ def test_fitted_segments_are_as_tight_as_an_independent_fit(run):
     assert len(customers.groupby(["cluster", "segment"])) == customers.segment.nunique() == 4
 
 
+def test_silhouettes_equal_those_over_all_pairs(run, sql):
+    customers = sql(segments_sql.FROZEN_SEGMENT_ASSIGNMENT).dropna()
+    scaled = _points(customers) / FROZEN_SEGMENTS.scaler.scales
+    values = customers.assign(value=brute_force.silhouette(scaled, customers.cluster.to_numpy(int)))
+    expected = {**values.groupby("segment").value.mean(), "all": values.value.mean()}
+    found = run("segment_silhouette").set_index("scope").silhouette
+    assert found.to_dict() == pytest.approx(expected, abs=0.005)
+
+
+def test_every_swept_clustering_is_as_tight_as_an_independent_fit(run, sql):
+    points = sql(segments_sql.SCALED_RFM).filter(like="z_").to_numpy()
+    sweep = run("segment_k_sweep").groupby("k")
+    assert sweep.size().to_dict() == {k: k for k in range(2, 9)}
+    for k, clusters in sweep:
+        inertia = brute_force.inertia(points, clusters.filter(like="z_").to_numpy())
+        assert np.allclose(clusters.inertia, inertia)
+        assert inertia <= 1.03 * brute_force.best_inertia(points, k)
+
+
+def test_sampled_points_are_real_customers_and_weigh_as_much_as_their_segment(run, sql):
+    sample, customers = run("segment_scatter_sample"), sql(segments_sql.FROZEN_SEGMENT_ASSIGNMENT)
+    sizes = customers.groupby("segment").size()
+    assert sample.customer_id.is_unique and len(sample.merge(customers)) == len(sample)
+    assert sample.groupby("segment").size().equals(sizes.clip(upper=500))
+    assert np.allclose(sample.groupby("segment").weight.sum(), sizes)
+
+
+def test_approximate_scores_are_the_exact_ones_but_for_a_few(run, sql):
+    both = run("approx_rfm_scores").merge(sql(jobs_sql.RFM_JOB), "outer", "customer_id").fillna(0)
+    for name in ("r_score", "f_score", "m_score"):
+        errors = (both[f"{name}_x"] - both[f"{name}_y"]).abs()
+        assert errors.max() <= 1 and errors.mean() < 0.01
+
+
+def test_sketched_customers_and_order_values_are_close_to_the_true_ones(run, sql):
+    lines = sql(cleaning_sql.CLEAN_TRANSACTIONS)
+    for today, *estimates in run("approx_active_customers").itertuples(index=False):
+        age = (np.datetime64(today) - lines.invoice_ts.dt.normalize()).dt.days
+        buyers = [lines.customer_id[age.between(0, span - 1)].nunique() for span in (1, 30, 90)]
+        assert estimates == pytest.approx(buyers, rel=0.05)
+
+    orders = lines.groupby("invoice_id").line_total.sum()
+    overall = run("approx_order_value_quantiles").set_index("scope").loc["all"]
+    for share in (0.5, 0.9, 0.99):
+        low, high = orders.quantile([share - 0.001, share + 0.001])
+        assert low <= overall[f"p{share * 100:.0f}"] <= high
+
+
 def test_a_frozen_model_counts_earlier_and_later_customers(run, sql):
     model = run("segment_model_freeze").sort_values("cluster")
     centres, scales = (model.filter(like=part).to_numpy() for part in ("centre_", "scale_"))
@@ -112,9 +179,21 @@ def test_rescoring_keeps_the_probability_of_unchanged_features(run, predictions)
     decimals = {"avg_line_value": 8}
     same = rescored.round(decimals).merge(predictions.round(decimals), on=list(FEATURES))
     assert len(same) > 100 and (same.churn_probability_x == same.churn_probability_y).all()
+
+
+def test_a_saved_forest_still_ranks_the_sample_shop_well(spark, sample_shop):
+    rescored = _result(spark, "churn_rescore_saved_model", sample_shop).dropna()
     assert _gain_over_recency(rescored, rescored.churned) >= -0.05
 
 
+def test_drift_compares_the_features_before_and_after_the_feed(run, predictions):
+    drift = run("churn_feature_drift").set_index("feature").loc[list(FEATURES)]
+    rescored = run("churn_rescore_saved_model").dropna()
+    assert drift.mean_before.tolist() == pytest.approx(predictions[list(FEATURES)].mean().tolist())
+    assert drift.mean_after.tolist() == pytest.approx(rescored[list(FEATURES)].mean().tolist())
+    assert drift.stability_index.between(0, 0.1).all()
+
+
 def test_the_forecast_holds_up_on_held_out_customers(run):
     test = run("churn_forecast_backtest").query("split == 'test'")
     assert _gain_over_recency(test, test.churned) >= -0.06
@@ -125,17 +204,15 @@ def test_the_forecast_holds_up_on_held_out_customers(run):
     assert gains.observed_rate.tolist() == pytest.approx(tenths.churned.mean().tolist())
 
 
-def test_the_forecast_beats_recency_on_what_the_feed_later_shows(run, sql):
-    buyers = sql(
-        common_sql.statement(
-            common_sql.CLEAN,
-            f"""SELECT customer_id FROM invoice_feed WHERE {common_sql.IS_VALID}
-                AND invoice_ts - (SELECT max(invoice_ts) FROM clean)
-                    BETWEEN INTERVAL 1 MICROSECOND AND INTERVAL 90 DAY""",
-        )
-    )
-    active = sql(jobs_sql.RFM_JOB).query("recency <= 90")[["customer_id", "r_score"]]
-    forecast = run("churn_forecast_active").merge(active, how="outer")
+def test_the_forecast_beats_recency_on_what_the_sample_feed_later_shows(spark, sample_shop):
+    later_buyers = f"""SELECT customer_id FROM invoice_feed WHERE {common_sql.IS_VALID}
+        AND invoice_ts - (SELECT max(invoice_ts) FROM clean)
+            BETWEEN INTERVAL 1 MICROSECOND AND INTERVAL 90 DAY"""
+    with connect(sample_shop) as connection:
+        buyers = connection.sql(common_sql.statement(common_sql.CLEAN, later_buyers)).df()
+        active = connection.sql(jobs_sql.RFM_JOB).df().query("recency <= 90")
+    forecast = _result(spark, "churn_forecast_active", sample_shop)
+    forecast = forecast.merge(active[["customer_id", "r_score"]], how="outer")
     assert np.allclose(forecast.spend_at_risk, forecast.monetary * forecast.churn_probability)
     assert _gain_over_recency(forecast, ~forecast.customer_id.isin(buyers.customer_id)) >= 0
 

@@ -32,7 +32,9 @@ def measure_order_store(
     order, and orders per customer, before each join; those joins are then one to one.
     """
     orders = store.orders.selectExpr(
-        "o_orderkey AS invoice_id", "o_custkey AS customer_id", "o_orderdate AS invoice_ts"
+        "o_orderkey AS invoice_id",
+        "o_custkey AS customer_id",
+        "CAST(o_orderdate AS TIMESTAMP_NTZ) AS invoice_ts",
     )
     totals = (
         orders.join(_order_totals(store), "invoice_id")

@@ -37,5 +37,5 @@ def replay(
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
     """Adaptive execution cannot merge state partitions, so a small replay asks for fewer."""
     needed = input_bytes // _BYTES_PER_STATE_PARTITION
-    useful = max(needed, spark.sparkContext.defaultParallelism // 2, 1)
+    useful = max(needed, spark.sparkContext.defaultParallelism // 2, 2)
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
