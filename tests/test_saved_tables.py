@@ -43,12 +43,15 @@ def test_results_read_back_exactly(spark, tmp_path, awkward, file_format):
         assert_same_rows(found, rows)
 
 
-def test_a_write_replaces_its_table_and_nothing_beside_it(spark, tmp_path, awkward):
+def test_a_write_replaces_its_table_and_deletes_nothing(spark, tmp_path, awkward):
     (tmp_path / "notes.txt").write_text("keep me")
     store = ResultStore(spark, str(tmp_path))
     store.write(TRANSACTIONS, awkward)
     store.write(TRANSACTIONS, awkward.where("invoice_id = ''"))
     assert store.read(TRANSACTIONS).count() == 1 and (tmp_path / "notes.txt").exists()
+    assert spark.read.parquet(str(tmp_path / "transactions")).count() == 1
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert_same_rows(spark.read.parquet(str(earlier)), awkward)
     with pytest.raises(MissingColumnsError, match="line_total"):
         store.write(TRANSACTIONS, awkward.drop("line_total"))
 

@@ -34,7 +34,7 @@ class OutdatedResultError(TillwiseError):
 
 
 class OccupiedFolderError(TillwiseError):
-    """A table would replace files that this library did not write."""
+    """A table's folder is taken by files that cannot, or must not, be set aside."""
 
 
 class StageError(TillwiseError):

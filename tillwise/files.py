@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -59,18 +60,26 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def claim(spark: SparkSession, folder: str) -> str:
-    """Mark `folder` as a table of this library, which may be replaced, and return it.
+def make_room(spark: SparkSession, folder: str) -> str:
+    """Get `folder` ready for a new table, and return it.
+
+    An earlier table is kept, in `_replaced` beside it; when to let it go is the owner's decision.
 
     Raises:
-        OccupiedFolderError: The folder exists without that mark, so it is someone else's data.
+        OccupiedFolderError: The folder holds something that this library did not write.
     """
     parent, _, name = folder.rpartition("/")
-    marker = f"{parent}/_claims/{name}"
-    if not exists(spark, marker):
-        if exists(spark, folder):
-            raise OccupiedFolderError(f"Will not replace {folder}: tillwise did not write it.")
-        touch(spark, marker)
+    claim = f"{parent}/_claims/{name}"
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        touch(spark, claim)
+    elif not exists(spark, claim):
+        raise OccupiedFolderError(f"Will not replace {folder}: tillwise did not write it.")
+    else:
+        moment = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+        _, kept = _locate(spark, f"{parent}/_replaced/{name}-{moment}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OccupiedFolderError(f"Could not set the earlier table in {folder} aside.")
     return folder
 
 

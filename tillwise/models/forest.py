@@ -79,7 +79,7 @@ class Forest:
     def save(self, folder: str) -> None:
         """Write the trees and then, to mark them complete, the features with their bins."""
         spark = self.trees.sparkSession
-        self.trees.write.mode("overwrite").parquet(files.claim(spark, f"{folder}/trees"))
+        self.trees.write.parquet(files.make_room(spark, f"{folder}/trees"))
         description = {"features": self.binning.edges, "size": self.size}
         files.write_json(spark, f"{folder}/trees/_forest.json", description)
 

@@ -38,6 +38,7 @@ def silhouettes(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     summary = _summarise_clusters(checkpoint(points.select(*_CLUSTER, *coordinates)), coordinates)
     names = [*_CLUSTER, "weight", "variance", *coordinates]
     context = points.sparkSession.sparkContext
+    # The summary has been checked against `_MAX_CELLS`.
     all_cells = context.broadcast(summary.matrix(names))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +62,7 @@ def _summarise_clusters(points: DataFrame, coordinates: Sequence[str]) -> grid.G
     No place is, on average, nearer to the cluster's points than half that distance, so the cells
     are small compared with every mean distance that they help to compute.
     """
+    # Both broadcast tables have one row per cluster.
     means = points.groupBy(_CLUSTER).agg(*[F.avg(n).alias(f"mean_{n}") for n in coordinates])
     centred = points.join(F.broadcast(means), _CLUSTER)
     steps = [F.col(name) - F.col(f"mean_{name}") for name in coordinates]

@@ -90,7 +90,7 @@ class ResultStore:
             "schema": rows.schema.jsonValue(),
         }
         writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.mode("overwrite").save(files.claim(self.spark, self.path(table.name)))
+        writer.save(files.make_room(self.spark, self.path(table.name)))
         files.write_json(self.spark, self._manifest_path(table), manifest)
         return self._scan(table, manifest)
 

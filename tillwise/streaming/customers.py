@@ -80,8 +80,7 @@ class CustomerSegments(_CustomerMeasures):
             purchases = transactions.groupBy("customer_id", "invoice_id").agg(
                 F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
             )
-            writer = purchases.to(_PURCHASES).write.mode("overwrite")
-            writer.parquet(files.claim(self.spark, self._history))
+            purchases.to(_PURCHASES).write.parquet(files.make_room(self.spark, self._history))
             files.touch(self.spark, f"{self._history}/_seeded")
         return self
 
