@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import as_double, ratio
 from tillwise.models.binning import Binning
 
 
@@ -15,27 +16,39 @@ def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str])
     custom, less than 0.1 is no change and more than 0.25 calls for retraining. Rows with a null
     feature are left out.
     """
-    earlier, later = (rows.select(*features).dropna() for rows in (before, after))
-    rows = earlier.withColumn("is_later", F.lit(False)).union(later.select("*", F.lit(True)))
-    cells = [
-        F.struct(F.col(name).cast("double").alias("value"), F.col(f"{name}_bin").alias("bin"))
+    binning = Binning.fit(before.dropna(subset=features), features)
+    earlier, later = _histograms(before, binning, "before"), _histograms(after, binning, "after")
+    bins = earlier.join(later, ["feature", "bin"], "full").fillna(0)
+    old, new = _share("rows_before"), _share("rows_after")
+    return (
+        bins.withColumn("term", (new - old) * F.log(new / old))
+        .groupBy("feature")
+        .agg(
+            ratio(F.sum("sum_before"), F.sum("rows_before")).alias("mean_before"),
+            ratio(F.sum("sum_after"), F.sum("rows_after")).alias("mean_after"),
+            F.sum("term").alias("stability_index"),
+        )
+    )
+
+
+def _histograms(rows: DataFrame, binning: Binning, side: str) -> DataFrame:
+    """Per feature and bin, the number of complete rows and the sum of their values."""
+    features = list(binning.edges)
+    entries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(f"{name}_bin").alias("bin"),
+            as_double(name).alias("value"),
+        )
         for name in features
     ]
-    values = Binning.fit(earlier, features).with_bins(rows).unpivot(
-        "is_later", [cell.alias(name) for cell, name in zip(cells, features)], "feature", "cell"
-    )
-    sides = {"before": ~F.col("is_later"), "after": F.col("is_later")}
-    bins = values.groupBy("feature", "cell.bin").agg(
-        *[F.count_if(test).alias(side) for side, test in sides.items()],
-        *[F.sum(F.when(test, F.col("cell.value"))).alias(f"sum_{s}") for s, test in sides.items()],
+    values = binning.with_bins(rows.dropna(subset=features)).select(F.inline(F.array(*entries)))
+    return values.groupBy("feature", "bin").agg(
+        F.count("*").alias(f"rows_{side}"), F.sum("value").alias(f"sum_{side}")
     )
 
-    def share(side: str) -> Column:
-        # Half a row is added to every bin, so that an empty one has a logarithm.
-        padded = F.col(side) + 0.5
-        return padded / F.sum(padded).over(Window.partitionBy("feature"))
 
-    term = (share("after") - share("before")) * F.log(share("after") / share("before"))
-    means = [F.try_divide(F.sum(f"sum_{s}"), F.sum(s)).alias(f"mean_{s}") for s in sides]
-    terms = bins.withColumn("term", term)
-    return terms.groupBy("feature").agg(*means, F.sum("term").alias("stability_index"))
+def _share(count: str) -> Column:
+    """A bin's share of its feature. Half a row is added, so that an empty bin has a logarithm."""
+    padded = F.col(count) + 0.5
+    return padded / F.sum(padded).over(Window.partitionBy("feature"))

@@ -1,4 +1,8 @@
-"""Keeping intermediate results on shared storage, where they outlive any executor."""
+"""Keeping intermediate results on shared storage, where they outlive any executor.
+
+A frame is called stored if reading it again is cheap and gives the same rows: it is a scan of files
+or of a checkpoint, with at most projections and filters on top.
+"""
 
 import tempfile
 from collections.abc import Iterable, Sequence
