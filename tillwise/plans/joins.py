@@ -12,10 +12,13 @@ _BYTES_PER_VALUE = 16
 
 
 def size_in_bytes(frame: DataFrame) -> int:
-    """Measure the size of a frame of flat columns, counting every row and every string."""
-    fixed = F.lit(_BYTES_PER_VALUE * len(frame.columns))
-    texts = [name for name, kind in frame.dtypes if kind.startswith("string")]
-    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    """Measure every row of a frame whose columns are plain values or arrays of numbers."""
+    row_size = F.lit(_BYTES_PER_VALUE * len(frame.columns)).cast("long")
+    for name, kind in frame.dtypes:
+        if kind.startswith("string"):
+            row_size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            row_size += F.zeroifnull(F.array_size(name)).cast("long") * _BYTES_PER_VALUE
     return frame.agg(F.sum(row_size)).first()[0] or 0
 
 
@@ -26,7 +29,7 @@ def join_lookup(
     how: str = "inner",
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` to a lookup with one row per key, never sending a hot key to one task.
+    """Join `facts` to a lookup with few rows per key, never sending a hot key to one task.
 
     The lookup is broadcast if its measured size allows. Otherwise only the rows of hot keys are,
     and their facts are not shuffled at all. A key is hot if it has more than one fact in
