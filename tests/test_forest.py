@@ -1,22 +1,20 @@
-"""The forest: its trees against brute force, and its results against MLlib's."""
+"""The forest on held-out rows, and the drift of its features."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.builders import long_tailed_points, measures
 from tests.compare import assert_same_rows, rows_of
-from tillwise.errors import MissingColumnsError
-from tillwise.models.binning import Binning
-from tillwise.models.drift import feature_drift
+from tillwise.errors import MissingColumnsError, MissingResultError
+from tillwise.models.drift import bin_edges, feature_drift
 from tillwise.models.forest import Forest
-from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
+from tillwise.operators.quintiles import score_customers
 from tillwise.plans.materialize import small_frame
-from tillwise.schemas import DOUBLE, INT, schema
+from tillwise.schemas import DIMENSIONS, DOUBLE, INT, schema
+from tillwise.settings import Settings
 
 FEATURES = ["strong", "weak", "noise", "step"]
 
@@ -33,57 +31,39 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def forest(examples):
-    return Forest.fit(examples.where("id < 1000"), FEATURES, "label", size=40)
+    return _fit(examples.where("id < 1000"))
 
 
-def _cells(zeros, ones):
-    return pa.table({"cell": np.arange(len(zeros)), "zeros": zeros, "ones": ones})
+def _fit(rows, trees=40):
+    return Forest.fit(rows, FEATURES, "label", "id", Settings(trees=trees, max_training_rows=800))
 
 
-def test_the_first_split_has_the_lowest_gini_impurity():
-    def impurity(zeros, ones):
-        return 2 * zeros.sum() * ones.sum() / (zeros.sum() + ones.sum())
-
-    for seed in range(20):
-        zeros, ones = np.random.default_rng(seed).integers(1, 100, (2, 12))
-        left = [impurity(zeros[:i], ones[:i]) + impurity(zeros[i:], ones[i:]) for i in range(1, 12)]
-        # With counts this large, a bootstrap sample has the same shares as the whole.
-        (tree,) = grow_trees(_cells(zeros * 10**10, ones * 10**10), (12,), range(1), seed)
-        assert tree["threshold"][0] == np.argmin(left)
-
-
-def test_trees_grow_until_every_cell_is_told_apart():
-    shape = (3, 4, 2, 5)
-    parity = np.indices(shape).sum(axis=0).ravel() % 2
-    cells = _cells(1000 * (1 - parity), 1000 * parity)
-    trees = pa.Table.from_pylist(grow_trees(cells, shape, range(5), seed=0))
-    assert (sum_votes(cells, shape, trees) == 5 * VOTE_UNIT * parity).all()
-
-
-def test_held_out_results_are_those_of_an_mllib_forest(examples, forest):
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    other = RandomForestClassifier(numTrees=40, maxDepth=30, seed=1).fit(vectors.where("id < 1000"))
-    held_out = other.transform(vectors.where("id >= 1000")).select(
-        "label", *FEATURES, vector_to_array("probability")[1].alias("theirs")
-    )
-    found = forest.predict(held_out.checkpoint(), "ours").toPandas()
-
-    ours, theirs = (brute_force.auc(found.label, found[name]) for name in ("ours", "theirs"))
-    assert ours > 0.85 and ours == pytest.approx(theirs, abs=0.015)
-    assert found.ours.corr(found.theirs) > 0.97
+def test_held_out_rows_are_ranked_well_and_the_strong_feature_leads(examples, forest):
+    found = forest.predict(examples.where("id >= 1000")).toPandas()
+    assert len(found) == 1000 and brute_force.auc(found.label, found.probability) > 0.85
     importances = dict(forest.importances().select("feature", "importance").collect())
-    assert importances == pytest.approx(dict(zip(FEATURES, other.featureImportances)), abs=0.04)
+    assert list(importances)[:2] == ["strong", "weak"]
     assert sum(importances.values()) == pytest.approx(1)
+    assert (forest.model.getNumTrees, forest.model.getMaxDepth()) == (40, 30)
+
 
+def test_the_training_draw_is_bounded_and_keeps_the_class_shares(examples, monkeypatch):
+    seen, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: seen.append(given[1]) or fit(*given))
+    _fit(examples.withColumn("label", (F.col("id") < 200).cast("int")), trees=1)
+    assert_same_rows(seen[0].groupBy("label").count(), [(0.0, 720), (1.0, 80)])
 
-def test_the_forest_does_not_depend_on_layout_or_cluster_size(examples, forest, monkeypatch):
-    expected = sorted(rows_of(forest.predict(examples)))
-    monkeypatch.setattr("tillwise.models.forest._grove_count", lambda rows, trees: 3)
-    again = Forest.fit(examples.where("id < 1000").repartition(7), FEATURES, "label", size=40)
-    assert sorted(rows_of(again.predict(examples))) == expected
+
+def test_the_forest_does_not_depend_on_the_layout(examples, forest, like_a_cluster):
+    again = _fit(examples.where("id < 1000").repartition(7))
+    assert sorted(rows_of(again.predict(examples))) == sorted(rows_of(forest.predict(examples)))
 
 
 def test_a_saved_forest_scores_the_same(spark, examples, forest, tmp_path):
+    with pytest.raises(MissingResultError, match="Run the churn stage first"):
+        Forest.load(spark, str(tmp_path))
+    _fit(examples.where("false")).save(str(tmp_path))
+    assert Forest.load(spark, str(tmp_path)).model is None
     forest.save(str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
     assert_same_rows(loaded.predict(examples), forest.predict(examples))
@@ -102,18 +82,22 @@ def test_unseen_values_are_scored_and_missing_ones_are_not(spark, forest):
     ("training", "expected"), [("label = 1", 1.0), ("label = 0", 0.0), ("false", 0.0)]
 )
 def test_a_forest_with_nothing_to_split_predicts_one_class(examples, training, expected):
-    forest = Forest.fit(examples.where(training), FEATURES, "label", size=3)
+    forest = _fit(examples.where(training), trees=3)
     assert_same_rows(forest.predict(examples).select("probability").distinct(), [(expected,)])
     assert forest.importances().agg(F.max("importance")).first()[0] == 0
 
 
-def test_bins_are_even_and_their_cells_are_bounded(examples, monkeypatch):
-    binning = Binning.fit(examples, ["strong"])
-    sizes = dict(binning.with_cell(examples).groupBy("cell").count().collect()).values()
-    assert len(sizes) == 32 and max(sizes) < 1.5 * min(sizes)
+def test_drift_bins_are_even(examples):
+    edges = bin_edges(examples, ["strong"])["strong"]
+    sizes = np.histogram(examples.toPandas().strong, [-np.inf, *edges, np.inf])[0]
+    assert len(sizes) == 10 and max(sizes) < 1.5 * min(sizes)
+
 
-    monkeypatch.setattr("tillwise.models.binning.MAX_CELLS", 5000)
-    assert Binning.fit(examples, FEATURES).shape == (10, 10, 10, 5)
+def test_doubled_recencies_are_flagged_although_their_scores_stay(spark):
+    points = long_tailed_points(1000)
+    before, after = (score_customers(measures(spark, points * [times, 1, 1])) for times in (1, 2))
+    drift = feature_drift(before, after, ["r_score", *DIMENSIONS])
+    assert_same_rows(drift.where("stability_index > 0.25").select("feature"), [("recency",)])
 
 
 def test_drift_equals_the_stability_index_computed_directly(examples):
@@ -121,7 +105,7 @@ def test_drift_equals_the_stability_index_computed_directly(examples):
     shift = {"strong": F.col("strong") + 2, "weak": F.when(F.col("id") % 9 > 0, F.col("weak"))}
     after = examples.where("id >= 1000").withColumns(shift)
     tables, expected = [frame.toPandas().dropna() for frame in (before, after)], []
-    for name, edges in Binning.fit(before, FEATURES).edges.items():
+    for name, edges in bin_edges(before, FEATURES).items():
         counts = [np.histogram(rows[name], [-np.inf, *edges, np.inf])[0] + 0.5 for rows in tables]
         old, new = (count / count.sum() for count in counts)
         index = ((new - old) * np.log(new / old)).sum()

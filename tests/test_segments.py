@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import long_tailed_points, measures
 from tests.compare import assert_same_rows, rows_of
-from tillwise.models import grid, kmeans
+from tillwise.models import kmeans
 from tillwise.models.scaler import Z_SCORES, Scaler
 from tillwise.models.segmentation import SegmentModel, compare_cluster_counts
 from tillwise.models.silhouette import silhouettes
@@ -112,7 +112,7 @@ def test_as_many_clusters_as_distinct_points_are_skipped(spark):
     assert {row.k for row in compare_cluster_counts(customers, range(2, 9)).collect()} == {2}
 
 
-def test_refit_follows_lloyd_step_by_step_and_leaves_an_empty_centre(spark):
+def test_refit_follows_lloyd_step_by_step_and_leaves_an_unused_centre(spark):
     points, scaler = long_tailed_points(400)[1:], FROZEN_SEGMENTS.scaler
     start = (*FROZEN_SEGMENTS.centres, (5000, 1, 1))
     scales = np.array(scaler.scales)
@@ -163,12 +163,19 @@ def test_one_segment_has_no_silhouette(spark):
     assert_same_rows(found, [("all", 2, None), (LOST, 2, None)])
 
 
-def test_a_grid_keeps_to_its_size_and_counts_every_point(spark):
-    points = spark.range(5000).selectExpr("double(id % 71) AS x", "double(id % 67) AS y")
-    summary = grid.summarise(points, ["x", "y"], [F.col("x"), F.col("y")], (0, 100))
-    cells = summary.matrix(["weight", "x"])
-    assert len(cells) <= 100 and cells[:, 0].sum() == 5000
-    assert cells[:, 0] @ cells[:, 1] == pytest.approx(sum(i % 71 for i in range(5000)))
+def test_a_widely_spread_cloud_is_rated_alike_in_any_number_of_blocks(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(2500, 3)) * 10 ** random.uniform(-2, 4, (2500, 3))
+    labels = (points[:, 0] > 1) + 2 * (np.abs(points[:, 1]) > 500)
+    layout = schema(clustering=INT, cluster=INT, x=DOUBLE, y=DOUBLE, z=DOUBLE)
+    cloud = small_frame(spark, [(0, label, *point) for label, point in zip(labels, points)], layout)
+    values = brute_force.silhouette(points, labels)
+    expected = {None: values.mean()} | {label: values[labels == label].mean() for label in range(4)}
+
+    found = rows_of(silhouettes(cloud, ["x", "y", "z"]))
+    assert {row[1]: row[3] for row in found} == pytest.approx(expected, abs=0.005)
+    monkeypatch.setattr("tillwise.models.silhouette._CELLS_PER_BLOCK", 100)
+    assert_same_rows(silhouettes(cloud, ["x", "y", "z"]), found)
 
 
 def test_the_scatter_sample_is_fair_complete_and_repeatable(spark):

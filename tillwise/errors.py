@@ -22,10 +22,10 @@ class MissingColumnsError(UnreadableInputError):
 
 
 class MissingResultError(MissingInputError):
-    """A result table has not been saved yet, or was left half-written."""
+    """A result table or a model has not been saved yet, or was left half-written."""
 
-    def __init__(self, table: str, path: str, stage: str):
-        super().__init__(f"No finished {table} table at {path}. Run the {stage} stage first.")
+    def __init__(self, result: str, path: str, stage: str):
+        super().__init__(f"No finished {result} at {path}. Run the {stage} stage first.")
         self.stage = stage
 
 
@@ -34,7 +34,7 @@ class OutdatedResultError(TillwiseError):
 
 
 class OccupiedFolderError(TillwiseError):
-    """A table's folder is taken by files that cannot, or must not, be set aside."""
+    """A table's folder is taken by files that are not versions of it."""
 
 
 class StageError(TillwiseError):

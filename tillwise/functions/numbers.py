@@ -1,5 +1,9 @@
 """Sums, ratios, rounding and repeatable random draws."""
 
+import math
+from collections.abc import Mapping
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +54,22 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * factor) / factor
 
 
+def log_step(value: Column | str) -> Column:
+    """A whole number that never falls as `value` rises, and rises by one for about every 1%."""
+    number = as_double(value)
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 128)
+
+
+def share_out(sizes: Mapping, places: int) -> dict:
+    """Divide `places` among groups in proportion to their sizes, by largest remainder."""
+    due = {group: Fraction(places * size, sum(sizes.values())) for group, size in sizes.items()}
+    shares = {group: math.floor(share) for group, share in due.items()}
+    by_remainder = sorted(due, key=lambda group: (shares[group] - due[group], group))
+    for group in by_remainder[: places - sum(shares.values())]:
+        shares[group] += 1
+    return shares
+
+
 def uniform_draw(key: Column | str, seed: int) -> Column:
     """A pseudo-random number in [0, 1) that depends on `key` and `seed` alone.
 

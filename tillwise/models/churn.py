@@ -15,8 +15,6 @@ from tillwise.functions.dates import days, timestamp_literal
 from tillwise.functions.numbers import as_double
 from tillwise.models.forest import Forest
 from tillwise.operators import churn, evaluation, rfm
-from tillwise.operators.quintiles import score_customers
-from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import MEASURES
 from tillwise.settings import DEFAULTS, Settings
@@ -29,22 +27,22 @@ class Training(NamedTuple):
     customers: DataFrame
 
     def predictions(self) -> DataFrame:
-        """All customers, those it learned from included, as scored by the forest."""
-        return score(self.forest, self.customers)
+        """All customers, those it learned from included, as scored by the forest and stored."""
+        return checkpoint(score(self.forest, self.customers))
 
 
 def train(
     features: DataFrame, settings: Settings = DEFAULTS, columns: Sequence[str] = churn.FEATURES
 ) -> Training:
-    """Split a labelled feature table, and fit a forest to the `columns` of its train customers."""
-    customers = churn.with_split(checkpoint(features), settings.test_share, settings.seed)
+    """Split a stored feature table, and fit a forest to the `columns` of its train customers."""
+    customers = churn.with_split(features, settings.test_share, settings.seed)
     examples = customers.where(F.col("split") == churn.TRAIN)
-    forest = Forest.fit(examples, columns, "churned", settings.trees, settings.seed)
+    forest = Forest.fit(examples, columns, "churned", "customer_id", settings)
     return Training(forest, customers)
 
 
 def score(forest: Forest, features: DataFrame) -> DataFrame:
-    """Add `churn_prediction` and `churn_probability` to a stored feature table."""
+    """Add `churn_prediction` and `churn_probability` to a feature table."""
     probability = F.col("churn_probability")
     return forest.predict(features, "churn_probability").select(
         *features.columns, (probability > 0.5).cast("int").alias("churn_prediction"), probability
@@ -78,23 +76,15 @@ def train_forecast(
     cutoff = timestamp_literal(rfm.latest_purchase(measures)) - days(settings.churn_days)
     past = transactions.where(F.col("invoice_ts") <= cutoff)
     outcomes = churn.with_label(measures, settings.churn_days).select("customer_id", "churned")
-    known_then = churn.feature_table(past, rfm.rfm_table(past)).drop("churned")
-    return train(known_then.join(outcomes, "customer_id"), settings)
+    known_then = churn.feature_table(past).drop("churned")
+    return train(checkpoint(known_then.join(outcomes, "customer_id")), settings)
 
 
 def forecast_active(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For customers who have not churned: the chance that they will, and the spend at risk."""
-    measures = rfm.measure_customers(transactions)
-
-    def active_customers() -> DataFrame:
-        present = churn.feature_table(transactions, score_customers(measures), settings.churn_days)
-        return checkpoint(present.where(F.col("churned") == 0))
-
-    training, active = together(
-        transactions.sparkSession,
-        lambda: train_forecast(transactions, measures, settings),
-        active_customers,
-    )
+    customers = churn.describe_customers(transactions)
+    training = train_forecast(transactions, customers, settings)
+    active = churn.with_features(customers, settings.churn_days).where(F.col("churned") == 0)
     at_risk = as_double("monetary") * F.col("churn_probability")
     return score(training.forest, active).select(
         *MEASURES.names, "churn_probability", at_risk.alias("spend_at_risk")

@@ -1,23 +1,27 @@
 """Telling when a model's features no longer look like those it learned from."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import as_double, ratio
-from tillwise.models.binning import Binning
+from tillwise.functions.numbers import as_double, log_step, ratio
+
+BINS = 10
 
 
 def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's mean in two stored tables, and its population `stability_index` between them.
 
-    The index compares the tables' shares of the bins that a forest would fit to `before`. By
-    custom, less than 0.1 is no change and more than 0.25 calls for retraining. Rows with a null
-    feature are left out.
+    The index compares the tables' shares of the tenths of `before`. By custom, less than 0.1 is no
+    change and more than 0.25 calls for retraining. Rows with a null feature are left out.
+
+    A score that is ranked afresh in each table cannot drift, so list the measure behind it too.
     """
-    binning = Binning.fit(before.dropna(subset=features), features)
-    earlier, later = _histograms(before, binning, "before"), _histograms(after, binning, "after")
+    edges = bin_edges(before.dropna(subset=features), features)
+    earlier, later = _histograms(before, edges, "before"), _histograms(after, edges, "after")
     bins = earlier.join(later, ["feature", "bin"], "full").fillna(0)
     old, new = _share("rows_before"), _share("rows_after")
     return (
@@ -31,24 +35,47 @@ def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str])
     )
 
 
-def _histograms(rows: DataFrame, binning: Binning, side: str) -> DataFrame:
+def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """For each feature, the lower ends of all but the first of up to `BINS` bins of even size.
+
+    They come from a histogram on a fine log scale, which unlike a quantile sketch does not depend
+    on the order of the rows.
+    """
+    values = rows.unpivot([], [as_double(name).alias(name) for name in features], "name", "x")
+    steps = values.groupBy("name", log_step("x")).agg(F.min("x"), F.count("*"))
+    histograms = defaultdict(list)
+    for name, _, low, count in sorted(steps.collect()):
+        histograms[name].append((low, count))
+    return {name: _quantile_edges(histograms[name]) for name in features}
+
+
+def _quantile_edges(histogram: Sequence[tuple[float, int]]) -> list[float]:
+    """Merge the steps of a histogram, given as (lowest value, count), into `BINS` at most."""
+    lows = [low for low, _ in histogram]
+    if len(lows) <= BINS:
+        return lows[1:]
+    reached = np.cumsum([count for _, count in histogram])
+    starts = 1 + np.unique(np.searchsorted(reached * BINS, reached[-1] * np.arange(1, BINS)))
+    return [lows[start] for start in starts if start < len(lows)]
+
+
+def _histograms(rows: DataFrame, edges: Mapping[str, Sequence[float]], side: str) -> DataFrame:
     """Per feature and bin, the number of complete rows and the sum of their values."""
-    features = list(binning.edges)
     entries = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.col(f"{name}_bin").alias("bin"),
+            sum(((as_double(name) >= low).cast("int") for low in lows), F.lit(0)).alias("bin"),
             as_double(name).alias("value"),
         )
-        for name in features
+        for name, lows in edges.items()
     ]
-    values = binning.with_bins(rows.dropna(subset=features)).select(F.inline(F.array(*entries)))
+    values = rows.dropna(subset=list(edges)).select(F.inline(F.array(*entries)))
     return values.groupBy("feature", "bin").agg(
         F.count("*").alias(f"rows_{side}"), F.sum("value").alias(f"sum_{side}")
     )
 
 
 def _share(count: str) -> Column:
-    """A bin's share of its feature. Half a row is added, so that an empty bin has a logarithm."""
+    """A bin's share of its feature. Half a row is added, so that an unused bin has a logarithm."""
     padded = F.col(count) + 0.5
     return padded / F.sum(padded).over(Window.partitionBy("feature"))

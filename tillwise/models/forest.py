@@ -1,48 +1,37 @@
-"""A random forest of fully grown trees, for two classes and a handful of features.
-
-Like MLlib, it splits on quantile bins of each feature. With few features there is then a fixed
-number of cells (combinations of bins), and the class counts per cell are all that a tree can learn
-from. So the rows are counted in one aggregation, and tasks grow the trees from those counts.
-MLlib instead scans the rows once per tree level and ships the whole forest with each scan, which
-for fully grown trees is slow on small data and does not fit in memory on large data.
-
-The trees stay a DataFrame. Scoring takes one vote per occupied cell and joins it to the rows.
-"""
+"""MLlib's random forest for two classes, fitted so that the same rows give the same forest."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise import files, schemas
-from tillwise.models.binning import Binning
-from tillwise.models.trees import VOTE_UNIT, grow_trees, sum_votes
-from tillwise.operators.evaluation import class_counts
+from tillwise.errors import MissingResultError
+from tillwise.functions.numbers import as_double, share_out
 from tillwise.plans.materialize import checkpoint, small_frame
-from tillwise.settings import DEFAULTS
+from tillwise.settings import DEFAULTS, Settings
+from tillwise.sources.versions import current_version, releasing
+
+# The deepest that MLlib can grow a tree.
+MAX_DEPTH = 30
 
-_TREES = schemas.schema(
-    tree=schemas.INT,
-    feature=T.ArrayType(T.ByteType()),
-    threshold=T.ArrayType(T.ByteType()),
-    left=T.ArrayType(schemas.INT),
-    vote=T.ArrayType(schemas.LONG),
-    importance=T.ArrayType(schemas.DOUBLE),
-)
+_ROWS_PER_TASK = 10_000
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest: its binning, which also lists the features, and one row per tree."""
+    """A fitted forest and its features. It has no `model` if there were no rows to learn from."""
 
-    binning: Binning
-    size: int
-    trees: DataFrame
+    spark: SparkSession
+    features: tuple[str, ...]
+    model: RandomForestClassificationModel | None
 
     @classmethod
     def fit(
@@ -50,80 +39,85 @@ class Forest:
         rows: DataFrame,
         features: Sequence[str],
         label: str,
-        size: int = DEFAULTS.trees,
-        seed: int = DEFAULTS.seed,
+        key: str,
+        settings: Settings = DEFAULTS,
     ) -> "Forest":
-        """Grow `size` bootstrapped Gini trees from stored rows; those with a null are left out.
+        """Grow bootstrapped Gini trees from stored rows; those with a null are left out.
 
-        The same rows give the same forest, however they are partitioned and on any cluster.
+        Fully grown trees are as large as their training set, so that is bound by
+        `settings.max_training_rows`: a draw by the distinct `key` that keeps the classes' shares.
         """
         complete = rows.dropna(subset=[*features, label])
-        binning = Binning.fit(complete, features)
-        cells = binning.with_cell(complete).groupBy("cell").agg(*class_counts(label))
-        shape, groves, layout = binning.shape, _grove_count(rows, size), to_arrow_schema(_TREES)
-
-        def grow(grove: tuple, counted: pa.Table) -> pa.Table:
-            numbers = range(grove[0].as_py(), size, groves)
-            return pa.Table.from_pylist(grow_trees(counted, shape, numbers, seed), layout)
-
-        trees = _copy_to_groves(cells, groves).groupBy("grove").applyInArrow(grow, _TREES)
-        return cls(binning, size, checkpoint(trees))
+        sizes = dict(complete.groupBy(label).count().collect())
+        if not sizes:
+            return cls(rows.sparkSession, tuple(features), None)
+        wanted = min(sum(sizes.values()), settings.max_training_rows)
+        draw = F.xxhash64(key, F.lit(settings.seed))
+        drawn = [
+            complete.where(F.col(label) == value).orderBy(draw, key).limit(places)
+            for value, places in share_out(sizes, wanted).items()
+        ]
+        # MLlib's bootstrap follows the layout of the rows, so that is fixed here.
+        examples = (
+            reduce(DataFrame.union, drawn)
+            .repartition(math.ceil(wanted / _ROWS_PER_TASK), key)
+            .sortWithinPartitions(key)
+            .select(
+                _vector(features).alias("_features"),
+                as_double(label).alias("label", metadata=_TWO_CLASSES),
+            )
+        )
+        learner = RandomForestClassifier(
+            featuresCol="_features",
+            probabilityCol="_votes",
+            numTrees=settings.trees,
+            maxDepth=MAX_DEPTH,
+            seed=settings.seed,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+        )
+        model = learner.fit(checkpoint(examples)).setPredictionCol("").setRawPredictionCol("")
+        return cls(rows.sparkSession, tuple(features), model)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
-        """Read a forest written by `save`."""
-        saved = files.read_json(spark, f"{folder}/trees/_forest.json")
-        trees = spark.read.schema(_TREES).parquet(f"{folder}/trees")
-        return cls(Binning(saved["features"]), saved["size"], trees)
+        """Read the forest that was last saved in full."""
+        version = current_version(spark, folder, "forest")
+        if version is None:
+            raise MissingResultError("forest", folder, "churn")
+        saved = files.read_json(spark, f"{version}/features.json")
+        model = RandomForestClassificationModel.load(f"{version}/trees") if saved["fitted"] else None
+        return cls(spark, tuple(saved["features"]), model)
 
     def save(self, folder: str) -> None:
-        """Write the trees and then, to mark them complete, the features with their bins."""
-        spark = self.trees.sparkSession
-        self.trees.write.parquet(files.make_room(spark, f"{folder}/trees"))
-        description = {"features": self.binning.edges, "size": self.size}
-        files.write_json(spark, f"{folder}/trees/_forest.json", description)
+        """Write the trees and the list of features, in place of any earlier forest."""
+        with releasing(self.spark, folder) as release:
+            version = release.new_version("forest")
+            description = {"features": self.features, "fitted": self.model is not None}
+            files.write_json(self.spark, f"{version}/features.json", description)
+            if self.model:
+                self.model.save(f"{version}/trees")
 
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of class 1 to stored rows; null where a feature is null.
+        """Add the probability of class 1, without a shuffle; null where a feature is null.
 
         A forest that had no rows to learn from gives 0.
         """
-        schemas.require_columns(rows, self.binning.edges, "the rows to score")
-        placed = self.binning.with_cell(rows)
-        shape, groves = self.binning.shape, _grove_count(rows, self.size)
-
-        def vote(cells: pa.Table, trees: pa.Table) -> pa.Table:
-            return pa.table({"cell": cells["cell"], "votes": sum_votes(cells, shape, trees)})
-
-        complete = placed.dropna(subset=list(self.binning.edges))
-        cells = _copy_to_groves(complete.select("cell").distinct(), groves)
-        dealt = self.trees.withColumn("grove", F.col("tree") % groves)
-        trees = dealt.repartitionById(groves, "grove")
-        ballots = cells.groupBy("grove").cogroup(trees.groupBy("grove"))
-        tally = (
-            ballots.applyInArrow(vote, "cell long, votes long")
-            .groupBy("cell")
-            .agg((F.sum("votes") / float(self.size * VOTE_UNIT)).alias(output))
-        )
-        # The tally has one row per cell, so `binning.MAX_CELLS` bounds the broadcast.
-        return placed.join(F.broadcast(tally), "cell", "left").drop("cell")
+        schemas.require_columns(rows, self.features, "the rows to score")
+        is_complete = reduce(and_, map(F.isnotnull, self.features))
+        if self.model is None:
+            return rows.withColumn(output, F.when(is_complete, 0.0))
+        voted = self.model.transform(rows.withColumn("_features", _vector(self.features)))
+        probability = F.when(is_complete, vector_to_array("_votes")[1])
+        return voted.withColumn(output, probability).drop("_features", "_votes")
 
     def importances(self) -> DataFrame:
         """Each feature's share of the decrease in impurity, averaged over the trees that split."""
-        gains = sorted(self.trees.select("tree", "importance").collect())
-        shares = [np.divide(gain, sum(gain)) for _, gain in gains if sum(gain) > 0]
-        means = np.mean(shares, axis=0) if shares else np.zeros(len(self.binning.edges))
-        ranked = sorted(zip(self.binning.edges, means), key=lambda pair: (-pair[1], pair[0]))
+        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(self.features)
+        ranked = sorted(zip(self.features, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, rank) for rank, pair in enumerate(ranked, start=1)]
-        return small_frame(self.trees.sparkSession, rows, schemas.IMPORTANCE)
-
-
-def _grove_count(rows: DataFrame, trees: int) -> int:
-    """A grove is the share of the trees that one task works on."""
-    return min(trees, rows.sparkSession.sparkContext.defaultParallelism)
+        return small_frame(self.spark, rows, schemas.IMPORTANCE)
 
 
-def _copy_to_groves(cells: DataFrame, groves: int) -> DataFrame:
-    """Give each grove's task the cells, of which there are `binning.MAX_CELLS` at most."""
-    grove = F.explode(F.sequence(F.lit(0), F.lit(groves - 1)))
-    return cells.withColumn("grove", grove).repartitionById(groves, "grove")
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*[F.zeroifnull(as_double(name)) for name in features]))

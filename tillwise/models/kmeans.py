@@ -2,10 +2,11 @@
 
 MLlib fits one start at a time and cannot begin from given centres, so ten starts for seven values
 of k cost it thousands of passes. Here a pass is one aggregation that advances every competing
-clustering at once, and starts are seeded from a grid summary, which leaves few passes to run.
+clustering at once, from seeding to the end. Only centres and sums come back from it.
 """
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.models import grid
-from tillwise.models.scaler import Z_SCORES, Point, Scaler, placeable
-from tillwise.models.seeding import seed_centres
+from tillwise.functions.numbers import as_double, uniform_draw
+from tillwise.models.scaler import Point, Scaler, placeable
+from tillwise.plans.materialize import persisted
 from tillwise.schemas import DIMENSIONS
 from tillwise.settings import DEFAULTS
 
@@ -24,8 +25,9 @@ Centres = tuple[Point, ...]
 
 MAX_ITERATIONS = 300
 
-_SEED_CELLS = (256, 20_000)
-_FIT_TOLERANCE = 1e-5
+# Every start is iterated to the first tolerance, and the best of them to the second.
+_START_TOLERANCE, _FINAL_TOLERANCE = 1e-4, 1e-5
+_EXACT = tuple(f"exact_{name}" for name in DIMENSIONS)
 
 
 @dataclass(frozen=True)
@@ -61,26 +63,20 @@ def fit(
 ) -> dict[int, Clustering]:
     """The best clustering of stored customers for each of the `cluster_counts`.
 
-    Every start is measured on all customers, and the best is iterated until it settles. Where
-    there are fewer distinct points than clusters, each point becomes a cluster.
+    Every start is seeded from, and iterated on, all customers. Where there are fewer distinct
+    points than clusters, each point becomes a cluster.
     """
-    points, offsets = placeable(customers), [F.col(name) for name in Z_SCORES]
-    summary = grid.summarise(scaler.transform(points), Z_SCORES, offsets, _SEED_CELLS)
-    cells, weights = summary.matrix(Z_SCORES), summary.collected["weight"].to_numpy()
-    if not len(cells):
-        return {k: Clustering((), (), (), 0.0, 0) for k in cluster_counts}
-
-    seeded = set()
-    for k in cluster_counts:
-        for start in range(starts):
-            seeds = seed_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-            seeded.add((k, tuple(sorted(map(scaler.restore, seeds.tolist())))))
-    counts, candidates = zip(*sorted(seeded))
-
-    best: dict[int, Clustering] = {}
-    for k, trial in zip(counts, _measure(points, scaler, candidates)):
-        best[k] = min(best.get(k, trial), trial, key=lambda one: (0 in one.sizes, one.inertia))
-    return dict(zip(best, _settle(points, scaler, best.values(), _FIT_TOLERANCE)))
+    counts = list(cluster_counts)
+    with persisted(_points(customers)) as points:
+        chains = _seed(points, scaler, max(counts), starts, seed)
+        if not chains:
+            return {k: Clustering((), (), (), 0.0, 0) for k in counts}
+        seeded = sorted({(k, tuple(sorted(chain[:k]))) for k in counts for chain in chains})
+        trials = _measure(points, scaler, [centres for _, centres in seeded])
+        best: dict[int, Clustering] = {}
+        for (k, _), trial in zip(seeded, _settle(points, scaler, trials, _START_TOLERANCE)):
+            best[k] = min(best.get(k, trial), trial, key=lambda one: (0 in one.sizes, _cost(one)))
+        return dict(zip(best, _settle(points, scaler, best.values(), _FINAL_TOLERANCE)))
 
 
 def refit(
@@ -90,8 +86,8 @@ def refit(
 
     They have settled when the squared scaled moves of one iteration sum to `tolerance` or less.
     """
-    points = placeable(customers)
-    return _settle(points, scaler, _measure(points, scaler, [centres]), tolerance)[0]
+    with persisted(_points(customers)) as points:
+        return _settle(points, scaler, _measure(points, scaler, [centres]), tolerance)[0]
 
 
 def assign_each(customers: DataFrame, scaler: Scaler, candidates: Sequence[Centres]) -> DataFrame:
@@ -107,6 +103,53 @@ def assign_each(customers: DataFrame, scaler: Scaler, candidates: Sequence[Centr
     )
 
 
+def _points(customers: DataFrame) -> DataFrame:
+    """The measures as doubles for distances, and as they are for exact sums."""
+    return placeable(customers).select(
+        "customer_id",
+        *[as_double(name).alias(name) for name in DIMENSIONS],
+        *[F.col(name).alias(exact) for name, exact in zip(DIMENSIONS, _EXACT)],
+    )
+
+
+def _cost(clustering: Clustering) -> float:
+    """The inertia without its last digits, which depend on the order of summation."""
+    return float(f"{clustering.inertia:.9e}")
+
+
+def _seed(points: DataFrame, scaler: Scaler, k: int, starts: int, seed: int) -> list[Centres]:
+    """Greedy k-means++ for all starts at once. The first centres of a chain seed any smaller k.
+
+    Each next centre is the best of a few customers, drawn in proportion to their squared distance
+    from the centres so far: every customer gets an exponential waiting time at that rate, from a
+    hash of their id, and the shortest wins.
+    """
+    chains: list[Centres] = [()] * starts
+    for step in range(k):
+        offers = 2 + int(math.log(k)) if step else 1
+        rate = F.array_min("distances") if step else F.lit(1.0)
+        draw = uniform_draw(F.struct("customer_id", "candidate", "offer", F.lit(step)), seed)
+        winners = (
+            assign_each(points, scaler, chains)
+            .withColumns({"rate": rate, "offer": F.explode(F.lit(list(range(offers))))})
+            .withColumn("wait", F.try_divide(-F.log1p(-draw), "rate"))
+            .groupBy("candidate", "offer")
+            .agg(*[F.min_by(name, "wait") for name in DIMENSIONS])
+        )
+        grown = [
+            (start, (*chains[start], tuple(point)))
+            for start, _, *point in sorted(winners.collect())
+            if None not in point
+        ]
+        if not grown:
+            break
+        if step:
+            costs = map(_cost, _measure(points, scaler, [centres for _, centres in grown]))
+            grown = [offer for _, offer in sorted(zip(costs, grown), reverse=True)]
+        chains = [centres for _, centres in sorted(dict(grown).items())]
+    return [chain for chain in chains if chain]
+
+
 def _measure(
     customers: DataFrame, scaler: Scaler, candidates: Sequence[Centres], iterations: int = 0
 ) -> list[Clustering]:
@@ -114,7 +157,7 @@ def _measure(
     clusters = (
         assign_each(customers, scaler, candidates)
         .groupBy("candidate", "cluster")
-        .agg(F.count("*"), F.sum(F.array_min("distances")), *map(F.sum, DIMENSIONS))
+        .agg(F.count("*"), F.sum(F.array_min("distances")), *map(F.sum, _EXACT))
     )
     sizes = [[0] * len(centres) for centres in candidates]
     means = [list(centres) for centres in candidates]

@@ -38,10 +38,6 @@ class Scaler:
         """From original units to z-scores."""
         return tuple((x - mean) / scale for x, mean, scale in zip(point, self.means, self.scales))
 
-    def restore(self, point: Sequence[float]) -> Point:
-        """From z-scores to original units."""
-        return tuple(z * scale + mean for z, mean, scale in zip(point, self.means, self.scales))
-
     def squared_distances(self, centres: Sequence[Sequence[float | str]]) -> Column:
         """The array of squared scaled distances from a customer to each centre.
 

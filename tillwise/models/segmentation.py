@@ -86,7 +86,7 @@ class SegmentModel:
         points = self.scaler.transform(self.assign(placeable(customers)))
         rated = silhouettes(points.withColumn("clustering", F.lit(0)), Z_SCORES)
         scope = F.coalesce(self._name_of(F.col("cluster")), F.lit("all")).alias("scope")
-        # An empty row keeps the overall scope in the result when there are no customers.
+        # A row of no customers keeps the overall scope in the result when there are none at all.
         overall = customers.sparkSession.sql("SELECT 'all', 0L, NULL")
         scopes = rated.select(scope, "customers", "silhouette").union(overall).groupBy("scope")
         size, total = F.sum("customers"), F.sum(F.col("customers") * F.col("silhouette"))

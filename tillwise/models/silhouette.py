@@ -4,24 +4,29 @@ A point's silhouette compares its mean distance to its own cluster with that to
 cluster, which taken literally needs every pair of points. (MLlib avoids the pairs by squaring the
 distances, which is a different measure.) Here each cluster is summarised on a grid scaled to its
 own spread, and cells stand in for their points. All points count, and since a cell is represented
-by its mean, the error is of second order in its width: a few thousandths.
+by its mean, the error is of second order in its width.
+
+Cells widen in proportion to their distance from the cluster's middle, so their number grows only
+with the logarithm of its extent. They stay in Spark and are compared block by block.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import ratio
-from tillwise.models import grid
+from tillwise.functions.numbers import clamped_mean, ratio
 from tillwise.plans.materialize import checkpoint
 
-_MAX_CELLS = 250_000
-_DISTANCES_AT_ONCE = 250_000
+TOLERANCE = 0.005
+
+# Scatter within cells of relative width w changes a mean distance by about w² / 8 of itself.
+_CELL_WIDTH = math.sqrt(8 * TOLERANCE)
+_CELLS_PER_BLOCK = 2000
+_DISTANCES_AT_ONCE = 100_000
 _CLUSTER = ["clustering", "cluster"]
 
 
@@ -29,34 +34,31 @@ def silhouettes(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """The `customers` and mean `silhouette` of each cluster and, with a null cluster, of all.
 
     Args:
-        points: Rows with double `coordinates`, and the whole numbers `clustering` and `cluster`.
+        points: Stored rows with double `coordinates`, and the ints `clustering` and `cluster`.
             Several clusterings are judged in the same passes; each has few clusters.
         coordinates: The columns that span the space.
 
     The silhouette is null where a clustering has only one cluster.
     """
-    summary = _summarise_clusters(checkpoint(points.select(*_CLUSTER, *coordinates)), coordinates)
-    names = [*_CLUSTER, "weight", "variance", *coordinates]
-    context = points.sparkSession.sparkContext
-    # The summary has been checked against `_MAX_CELLS`.
-    all_cells = context.broadcast(summary.matrix(names))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.column_stack([batch[name].to_numpy() for name in names])
-            values = pa.array(_cell_silhouettes(cells, all_cells.value), from_pandas=True)
-            yield batch.select(names[:3]).append_column("value", values)
-
-    rated = summary.stored.repartition(context.defaultParallelism).mapInArrow(
-        rate, "clustering int, cluster int, weight long, value double"
+    cells = checkpoint(_cells(points.select(*_CLUSTER, *coordinates), coordinates))
+    cell, is_own = [*_CLUSTER, "cell", "weight"], F.col("other") == F.col("cluster")
+    mean = ratio("distance", F.col("points") - is_own.cast("long"))
+    means = (
+        _distance_sums(cells, coordinates)
+        .groupBy(*cell, "other")
+        .agg(F.sum("distance").alias("distance"), F.sum("points").alias("points"))
+        .groupBy(cell)
+        .agg(F.min(F.when(is_own, mean)).alias("own"), F.min(F.when(~is_own, mean)).alias("rival"))
     )
-    return rated.groupingSets([_CLUSTER, ["clustering"]], *_CLUSTER).agg(
+    own, rival = F.col("own"), F.col("rival")
+    value = F.when(rival.isNotNull(), F.zeroifnull(ratio(rival - own, F.greatest(own, rival))))
+    return means.groupingSets([_CLUSTER, ["clustering"]], *_CLUSTER).agg(
         F.sum("weight").alias("customers"),
-        ratio(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("silhouette"),
+        ratio(F.sum(value * F.col("weight")), F.sum("weight")).alias("silhouette"),
     )
 
 
-def _summarise_clusters(points: DataFrame, coordinates: Sequence[str]) -> grid.Grid:
+def _cells(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     """Grid each cluster in units of its points' mean distance from their mean.
 
     No place is, on average, nearer to the cluster's points than half that distance, so the cells
@@ -68,43 +70,44 @@ def _summarise_clusters(points: DataFrame, coordinates: Sequence[str]) -> grid.G
     steps = [F.col(name) - F.col(f"mean_{name}") for name in coordinates]
     radius = F.avg(F.sqrt(sum(step * step for step in steps))).alias("radius")
     scaled = centred.join(F.broadcast(centred.groupBy(_CLUSTER).agg(radius)), _CLUSTER)
-    offsets = [F.zeroifnull(ratio(step, "radius")) for step in steps]
-    return grid.summarise(scaled, coordinates, offsets, (0, _MAX_CELLS), _CLUSTER)
-
-
-def _cell_silhouettes(cells: np.ndarray, all_cells: np.ndarray) -> np.ndarray:
-    """Rate `cells`. The columns of both are clustering, cluster, weight, variance and position."""
-    values = np.full(len(cells), np.nan)
-    for clustering in np.unique(cells[:, 0]):
-        others = all_cells[all_cells[:, 0] == clustering]
-        clusters, first_cells = np.unique(others[:, 1], return_index=True)
-        if len(clusters) < 2:
-            continue
-        sizes = np.add.reduceat(others[:, 2], first_cells)
-        rows = np.flatnonzero(cells[:, 0] == clustering)
-        for block in np.array_split(rows, 1 + len(rows) * len(others) // _DISTANCES_AT_ONCE):
-            weighted = _mean_distances(cells[block], others) * others[:, 2]
-            sums = np.add.reduceat(weighted, first_cells, axis=1)
-            is_own = cells[block, 1, None] == clusters
-            peers = is_own @ sizes - 1
-            own = sums[is_own] / np.maximum(peers, 1)
-            rival = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-            widest = np.maximum(own, rival)
-            is_rated = (peers > 0) & (widest > 0)
-            values[block] = np.divide(rival - own, widest, np.zeros(len(block)), where=is_rated)
-    return values
-
-
-def _mean_distances(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The mean distance between the points of two cells.
-
-    Only scatter across the line between the cells lengthens it, which is about half of all.
-    """
-    squared = np.add.outer(cells[:, 3] / 2, others[:, 3] / 2)
-    for here, there in zip(cells[:, 4:].T, others[:, 4:].T):
-        squared += np.subtract.outer(here, there) ** 2
-    return np.sqrt(squared)
+    indices = [F.rint(F.asinh(F.zeroifnull(ratio(step, "radius"))) / _CELL_WIDTH) for step in steps]
+    return scaled.groupBy(*_CLUSTER, F.xxhash64(*indices).alias("cell")).agg(
+        F.count("*").alias("weight"),
+        *[clamped_mean(name).alias(name) for name in coordinates],
+        sum(map(F.var_pop, coordinates)).alias("variance"),
+    )
 
 
-# The helpers above travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _distance_sums(cells: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """For each cell and block: the `points` of each `other` cluster, and their total `distance`."""
+    most = cells.groupBy("clustering").count().agg(F.max("count")).first()[0] or 1
+    blocks = math.ceil(most / _CELLS_PER_BLOCK)
+
+    def compare(rated: pa.Table, others: pa.Table) -> pa.Table:
+        labels = others["cluster"].to_numpy()
+        clusters = np.unique(labels)
+        weights = (labels[:, None] == clusters) * others["weight"].to_numpy()[:, None]
+        here, there = (
+            np.array([side[name].to_numpy() for name in ("variance", *coordinates)])
+            for side in (rated, others)
+        )
+        sums = []
+        for some in np.array_split(here, 1 + len(rated) * len(others) // _DISTANCES_AT_ONCE, axis=1):
+            # Only scatter across the line between two cells lengthens it: about half of all.
+            squared = np.add.outer(some[0] / 2, there[0] / 2)
+            for start, end in zip(some[1:], there[1:]):
+                squared += np.subtract.outer(start, end) ** 2
+            sums.append(np.sqrt(squared) @ weights.astype(float))
+        cell, other = np.indices((len(rated), len(clusters))).reshape(2, -1)
+        found = {name: rated[name].take(cell) for name in (*_CLUSTER, "cell", "weight")}
+        found |= {"other": clusters[other], "points": weights.sum(axis=0)[other]}
+        return pa.table(found | {"distance": np.concatenate(sums).ravel()})
+
+    own, every = F.pmod("cell", F.lit(blocks)).cast("int"), F.explode(F.lit(list(range(blocks))))
+    tile = ["clustering", "row", "column"]
+    rated = cells.withColumns({"row": own, "column": every}).groupBy(tile)
+    others = cells.toDF(*cells.columns).withColumns({"row": every, "column": own}).groupBy(tile)
+    return rated.cogroup(others).applyInArrow(
+        compare,
+        "clustering int, cluster int, cell long, weight long, other int, points long, distance double",
+    )

@@ -14,6 +14,9 @@ class Settings:
         starts: How many k-means starts compete for the best fit.
         lost_rule: Which cluster is named Lost; see `name_clusters`.
         trees: The size of the churn forest.
+        max_training_rows: The forest learns from at most this many of the train customers, drawn
+            by seed with the churn share kept. Fully grown trees grow with it, and so does the time
+            to fit them. Every customer is scored regardless.
         test_share: The share of customers held out to evaluate the forest.
         seed: Fixes every pseudo-random choice.
     """
@@ -24,11 +27,12 @@ class Settings:
     starts: int = 10
     lost_rule: str = "ranks"
     trees: int = 200
+    max_training_rows: int = 2000
     test_share: float = 0.2
     seed: int = 42
 
     def __post_init__(self):
-        for name in ("churn_days", "clusters", "starts", "trees"):
+        for name in ("churn_days", "clusters", "starts", "trees", "max_training_rows"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         if self.lost_rule not in ("ranks", "stale"):
