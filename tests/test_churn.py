@@ -26,7 +26,7 @@ def _scored(spark, rows):
 
 def test_features_of_the_small_shop(spark):
     shop = clean_lines(small_shop(spark))
-    table = churn.feature_table(shop, rfm.rfm_table(shop))
+    table = churn.feature_table(shop)
     found = table.select("customer_id", *churn.FEATURES[3:], "churned")
     # Customers 3 and 4 last bought a minute apart, on either side of the cutoff.
     expected = [(1, 4, 58.75, 3, 0), (2, 2, 30.0, 1, 1), (3, 2, 15.0, 2, 1), (4, 1, 40.0, 1, 0)]
@@ -57,7 +57,7 @@ def test_the_split_is_exact_mixed_and_repeatable(spark, like_a_cluster):
     assert_same_rows(churn.with_split(customers.repartition(7)), split)
     held_out = split.where("split = 'test' AND churned = 0")
     assert held_out.agg(F.avg("customer_id")).first()[0] == pytest.approx(350, abs=50)
-    assert not churn.with_split(customers, seed=1).exceptAll(split).isEmpty()
+    assert churn.with_split(customers, seed=1).exceptAll(split).count() > 0
 
 
 def test_classification_report(spark):

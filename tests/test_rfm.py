@@ -89,6 +89,16 @@ def test_approximate_scores_differ_only_next_to_a_boundary(spark):
         assert bucket.between(quintile(rank - count / 1000), quintile(rank + count / 1000)).all()
 
 
+@pytest.mark.parametrize("far", [10**12, 10**16, 9 * 10**18])
+def test_one_time_buyers_in_a_distant_block_of_ids_are_scored_by_id(spark, far):
+    ids = F.expr(f"if(customer_id < 3000, customer_id - {far}, customer_id + {far})")
+    customers = measures(spark, [(1, 1, 1)] * 5000).withColumn("customer_id", ids)
+    exact = np.clip(np.ceil(5 * np.arange(5000) / 4999), 1, 5)
+    assert (_by_customer(quintiles.score_customers(customers)).f_score == exact).all()
+    rough = _by_customer(quintiles.score_customers_approximately(customers)).f_score
+    assert np.abs(rough.searchsorted(range(1, 6)) - exact.searchsorted(range(1, 6))).max() <= 6
+
+
 def test_edges_equal_interpolated_quantiles(spark, like_a_cluster):
     points = long_tailed_points(48)
     expected = [
@@ -99,7 +109,7 @@ def test_edges_equal_interpolated_quantiles(spark, like_a_cluster):
     assert_same_rows(quintiles.quintile_edges(measures(spark, points)), expected)
 
 
-def test_history_skips_empty_months_and_counts_a_spanning_invoice_once(spark):
+def test_history_skips_idle_months_and_counts_a_spanning_invoice_once(spark):
     rows = [line(1, day(30), "A"), line(1, day(31), "A"), line(2, day(130), "B"), line(2, None)]
     expected = [
         (date(2024, 1, 1), 1, 1, 1, 1),

@@ -8,7 +8,6 @@ from tillwise.jobs.reports import Report, few_rows, one_row
 from tillwise.models import churn as churn_model
 from tillwise.models.forest import Forest
 from tillwise.operators import churn
-from tillwise.operators.rfm import rfm_table
 from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import checkpoint
 from tillwise.settings import DEFAULTS, Settings
@@ -22,10 +21,11 @@ def run(store: ResultStore, settings: Settings = DEFAULTS) -> Report:
     transactions, rfm = store.read(TRANSACTIONS), store.read(RFM)
     if not store.is_current(RFM):
         raise OutdatedResultError("The transactions have changed. Run the rfm stage first.")
-    features = churn.feature_table(transactions, rfm, settings.churn_days)
+    customers = rfm.join(churn.behaviour(transactions), "customer_id", "left")
+    features = checkpoint(churn.with_features(customers, settings.churn_days, ["last_ts"]))
     training = churn_model.train(features, settings)
-    forest, predictions = training.forest, checkpoint(training.predictions())
-    last_date = transactions.agg(F.to_date(F.max("invoice_ts")).alias("last_date"))
+    forest, predictions = training.forest, training.predictions()
+    last_date = features.agg(F.to_date(F.max("last_ts")).alias("last_date"))
     report, quality, *_ = together(
         store.spark,
         lambda: one_row(last_date) | one_row(churn.summarise(rfm, settings.churn_days)),
@@ -53,6 +53,6 @@ def rescore(
 ) -> DataFrame:
     """Score the customers of newer `transactions` with the saved forest, and save the result."""
     forest = Forest.load(store.spark, store.path(MODEL_FOLDER))
-    features = churn.feature_table(transactions, rfm_table(transactions), settings.churn_days)
-    stored = checkpoint(features.select("customer_id", *churn.FEATURES, "churned"))
-    return store.publish("rescored_predictions", churn_model.score(forest, stored))
+    features = churn.feature_table(transactions, settings.churn_days)
+    scored = churn_model.score(forest, features.select("customer_id", *churn.FEATURES, "churned"))
+    return store.publish("rescored_predictions", scored)

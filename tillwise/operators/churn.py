@@ -8,9 +8,13 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import money_per, sum_or_zero, uniform_draw
+from tillwise.functions.numbers import money_per, share_out, sum_or_zero, uniform_draw
 from tillwise.operators.evaluation import roc_auc
+from tillwise.operators.quintiles import score_customers
+from tillwise.operators.rfm import with_recency
+from tillwise.plans.materialize import checkpoint
 from tillwise.plans.ranking import Group, rows_at
+from tillwise.schemas import RFM
 from tillwise.settings import DEFAULTS
 
 FEATURES = ("r_score", "f_score", "m_score", "line_count", "avg_line_value", "unique_products")
@@ -23,31 +27,62 @@ def with_label(customers: DataFrame, churn_days: int = DEFAULTS.churn_days) -> D
 
 
 def behaviour(transactions: DataFrame) -> DataFrame:
-    """Per customer: `all_lines`, the lines on invoices (`line_count`) and distinct products."""
+    """Per customer: `all_lines`, those on invoices (`line_count`), `unique_products`, `last_ts`."""
     return transactions.groupBy("customer_id").agg(
         F.count("*").alias("all_lines"),
         F.count("invoice_id").alias("line_count"),
         F.count_distinct("product_id").alias("unique_products"),
+        F.max("invoice_ts").alias("last_ts"),
     )
 
 
-def feature_table(
-    transactions: DataFrame, rfm: DataFrame, churn_days: int = DEFAULTS.churn_days
+def describe_customers(transactions: DataFrame) -> DataFrame:
+    """Each customer's measures, scores and `behaviour`, stored, from one pass over the lines.
+
+    A line is counted under its invoice and under its product, so that a huge account is spread over
+    many tasks.
+    """
+    by_invoice, by_product = F.col("by_invoice"), ~F.col("by_invoice")
+    part = F.when(by_invoice, F.col("invoice_id")).otherwise(F.col("product_id")).alias("part")
+    parts = (
+        transactions.withColumn("by_invoice", F.explode(F.lit([True, False])))
+        .groupBy("customer_id", "by_invoice", part)
+        .agg(
+            F.count_if(by_invoice).alias("lines"),
+            F.max(F.when(by_invoice, F.col("invoice_ts"))).alias("last_ts"),
+            F.sum(F.when(by_invoice, F.col("line_total"))).alias("monetary"),
+        )
+    )
+    is_named = F.col("part").isNotNull()
+    totals = parts.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.count_if(by_invoice & is_named).alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+        F.sum("lines").alias("all_lines"),
+        sum_or_zero(F.when(is_named, F.col("lines"))).alias("line_count"),
+        F.count_if(by_product & is_named).alias("unique_products"),
+    )
+    return score_customers(with_recency(checkpoint(totals)))
+
+
+def with_features(
+    customers: DataFrame, churn_days: int = DEFAULTS.churn_days, kept: Sequence[str] = ()
 ) -> DataFrame:
-    """The RFM table of `transactions` with each customer's behaviour and label."""
+    """From customers with RFM and `behaviour` to the RFM columns, the `FEATURES` and the label."""
     mean_line = money_per(F.col("monetary"), F.col("all_lines")).alias("avg_line_value")
-    table = rfm.join(behaviour(transactions), "customer_id", "left").select(
-        *rfm.columns, "line_count", mean_line, "unique_products"
-    )
+    table = customers.select(*RFM.names, *kept, "line_count", mean_line, "unique_products")
     return with_label(table, churn_days)
 
 
-def feature_separation(
-    transactions: DataFrame, rfm: DataFrame, churn_days: int = DEFAULTS.churn_days
-) -> DataFrame:
+def feature_table(transactions: DataFrame, churn_days: int = DEFAULTS.churn_days) -> DataFrame:
+    """The stored RFM table of `transactions` with each customer's behaviour and label."""
+    return with_features(describe_customers(transactions), churn_days)
+
+
+def feature_separation(transactions: DataFrame, churn_days: int = DEFAULTS.churn_days) -> DataFrame:
     """The ROC-AUC of a low value of each feature by itself. A value near 1 betrays a leak."""
     # A decimal mean has six places, so means that differ only by noise count as tied.
-    table = rfm.join(behaviour(transactions), "customer_id").withColumn(
+    table = describe_customers(transactions).withColumn(
         "avg_line_value", F.round(F.col("monetary") / F.col("all_lines"), 6)
     )
     areas = roc_auc(with_label(table, churn_days), "churned", {n: -F.col(n) for n in FEATURES})
@@ -81,14 +116,7 @@ def with_split(
 
 def share_test_places(class_sizes: Mapping[Group, int], test_share: float) -> dict[Group, int]:
     """Round the test share up to whole customers, and divide them by largest remainder."""
-    total = sum(class_sizes.values())
-    wanted = math.ceil(Fraction(str(test_share)) * total)
-    due = {label: Fraction(wanted * size, total) for label, size in class_sizes.items()}
-    places = {label: math.floor(share) for label, share in due.items()}
-    by_remainder = sorted(due, key=lambda label: (places[label] - due[label], label))
-    for label in by_remainder[: wanted - sum(places.values())]:
-        places[label] += 1
-    return places
+    return share_out(class_sizes, math.ceil(Fraction(str(test_share)) * sum(class_sizes.values())))
 
 
 def summarise(measures: DataFrame, churn_days: int = DEFAULTS.churn_days) -> DataFrame:

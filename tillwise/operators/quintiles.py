@@ -2,18 +2,19 @@
 
 A customer with rank r among n is in quintile max(1, ceil(5 (r - 1) / (n - 1))). That is the same
 as counting how many of four cut values they exceed, where cut j is the value at position
-floor((n - 1) j / 5) from 0. So only the cuts need a sort, and scoring is a projection.
+floor((n - 1) j / 5) from 0. So once the cuts are found, scoring is a projection.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import as_double
+from tillwise.operators.cuts import stretches_at
 from tillwise.plans.materialize import small_frame
-from tillwise.plans.ranking import Group, rank_rows, rows_at
+from tillwise.plans.ranking import Group, rank_rows
 from tillwise.schemas import DIMENSIONS, schema
 
 QUINTILES = 5
@@ -23,8 +24,10 @@ _STACK_ORDER = (*DIMENSIONS, "customer_id")
 _CUT_COLUMNS = {f"{column}_{edge}": column for column in _STACK_ORDER for edge in _INNER_EDGES}
 
 
-def score_customers(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Add exact scores from 1 (worst) to 5 and the `rfm_code` that strings them together.
+def score_customers(
+    measures: DataFrame, group_by: Sequence[str] = (), tolerance: float = 0
+) -> DataFrame:
+    """Add scores from 1 (worst) to 5 and the `rfm_code` that strings them together.
 
     Equal recencies and equal spends score alike. Equal frequencies, which are very common, are
     told apart by customer id so that the five groups stay even.
@@ -32,38 +35,19 @@ def score_customers(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFr
     Args:
         measures: Stored customers with the three measures.
         group_by: Columns with few values, such as a month, within which customers are compared.
+        tolerance: The share of the customers by which a cut may be off. With 0, scores are exact.
     """
     passed = {name: [f"{name} > {name}_{edge}" for edge in _INNER_EDGES] for name in DIMENSIONS}
     passed["frequency"] = [
         f"if(frequency = frequency_{edge}, customer_id > customer_id_{edge}, {is_higher})"
         for edge, is_higher in zip(_INNER_EDGES, passed["frequency"])
     ]
-    return _with_scores(_with_cuts(measures, group_by), passed).drop(*_CUT_COLUMNS)
+    return _with_scores(_with_cuts(measures, group_by, tolerance), passed).drop(*_CUT_COLUMNS)
 
 
-def score_customers_approximately(measures: DataFrame, accuracy: int = 2500) -> DataFrame:
-    """Like `score_customers`, but with cuts from quantile sketches, so that nothing is sorted.
-
-    A cut is off by one customer in `accuracy` at most.
-    """
-    sizes = measures.agg(
-        *[F.count(name).alias(name) for name in DIMENSIONS],
-        F.percentile_approx("customer_id", 0.5, 100).alias("middle_id"),
-    ).first()
-    # A sketch takes one number, so the id joins the frequency as a fraction within ±0.45. On a
-    # log scale around the middle id, close ids stay apart even if others are far away.
-    distance = f"double(customer_id - {sizes.middle_id or 0}BD)"
-    values = {name: f"double({name})" for name in DIMENSIONS}
-    values["frequency"] += f" + signum({distance}) * log1p(abs({distance})) / 100"
-
-    def sketch(name: str) -> Column:
-        size = max(sizes[name], 1)
-        shares = [(position + 0.5) / size for position in _cut_positions(size)]
-        return F.percentile_approx(F.expr(values[name]), shares, accuracy).alias(name)
-
-    cuts = measures.agg(*map(sketch, DIMENSIONS)).first()
-    passed = {name: [f"{values[name]} > {cut!r}D" for cut in cuts[name] or []] for name in values}
-    return _with_scores(measures, passed)
+def score_customers_approximately(measures: DataFrame) -> DataFrame:
+    """Score with cuts that are off by one customer in a thousand at most, in fewer passes."""
+    return score_customers(measures, tolerance=0.001)
 
 
 def quintile_edges(measures: DataFrame) -> DataFrame:
@@ -78,11 +62,10 @@ def quintile_edges(measures: DataFrame) -> DataFrame:
     return neighbours.groupBy("measure", "edge").agg(value.alias("value"))
 
 
-def _stacked(measures: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def _stacked(measures: DataFrame) -> DataFrame:
     """A row per customer and known `measure`, the other two null, so one sort ranks all three."""
     measure = F.col("measure")
     rows = measures.withColumn("measure", F.explode(F.lit(list(DIMENSIONS)))).select(
-        *group_by,
         measure,
         *[F.when(measure == name, F.col(name)).alias(name) for name in DIMENSIONS],
         "customer_id",
@@ -94,25 +77,21 @@ def _cut_positions(size: int) -> list[int]:
     return [(size - 1) * edge // QUINTILES for edge in _INNER_EDGES]
 
 
-def _cuts(measures: DataFrame, group_by: Sequence[str]) -> dict[Group, dict]:
+def _cuts(measures: DataFrame, group_by: Sequence[str], tolerance: float) -> dict[Group, dict]:
     """Per group, the values of the `_CUT_COLUMNS`. The ids are those at the frequency cuts."""
-    found = rows_at(
-        _stacked(measures, group_by),
-        _STACK_ORDER,
-        [*group_by, "measure"],
-        lambda sizes: {group: _cut_positions(size) for group, size in sizes.items()},
-    )
-    cuts = defaultdict(dict)
-    for (*group, measure), rows in found.items():
-        for column in (measure, "customer_id") if measure == "frequency" else (measure,):
-            for edge, row in zip(_INNER_EDGES, rows):
-                cuts[tuple(group)][f"{column}_{edge}"] = row[column]
+    cuts, found = defaultdict(dict), stretches_at(measures, group_by, _cut_positions, tolerance)
+    for (*group, measure), stretches in found.items():
+        for edge, stretch in zip(_INNER_EDGES, stretches):
+            value = stretch.most_spend if measure == "monetary" else stretch.step
+            cuts[tuple(group)][f"{measure}_{edge}"] = value
+            if measure == "frequency":
+                cuts[tuple(group)][f"customer_id_{edge}"] = stretch.most_id
     return cuts
 
 
-def _with_cuts(measures: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def _with_cuts(measures: DataFrame, group_by: Sequence[str], tolerance: float) -> DataFrame:
     """Add the `_CUT_COLUMNS`: as constants, or from a table with one row per group."""
-    cuts = _cuts(measures, group_by)
+    cuts = _cuts(measures, group_by, tolerance)
     if not group_by:
         return measures.withColumns({name: F.lit(cuts[()].get(name)) for name in _CUT_COLUMNS})
     types = {name: measures.schema[column].dataType for name, column in _CUT_COLUMNS.items()}

@@ -6,22 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import timestamp_literal, whole_days_between
-from tillwise.functions.numbers import mean_money, ratio
+from tillwise.functions.numbers import mean_money, ratio, sum_or_zero
 from tillwise.operators.quintiles import score_customers
 from tillwise.plans.materialize import checkpoint
-from tillwise.schemas import RFM
+from tillwise.schemas import PRICE, RFM
 
 
-def customer_totals(transactions: DataFrame) -> DataFrame:
+def customer_totals(transactions: DataFrame, spend: Column | None = None) -> DataFrame:
     """Per customer: `first_ts`, `last_ts`, distinct invoices (`frequency`) and spend (`monetary`).
 
     Spark adds up by customer and invoice first, so a huge account is spread over many tasks.
+    `spend` is an aggregate to use in place of the sum of `line_total`.
     """
     return transactions.groupBy("customer_id").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
         F.count_distinct("invoice_id").alias("frequency"),
-        F.sum("line_total").alias("monetary"),
+        (F.sum("line_total") if spend is None else spend).alias("monetary"),
     )
 
 
@@ -45,6 +46,18 @@ def measure_customers(transactions: DataFrame) -> DataFrame:
     return with_recency(checkpoint(customer_totals(transactions)))
 
 
+def measure_purchase_events(purchases: DataFrame) -> DataFrame:
+    """Like `measure_customers`, for totals that are doubles of any size.
+
+    Those that are ordinary prices are added up as decimals, so that spends which are equal on paper
+    tie in whatever order they are added. All others are added as they are.
+    """
+    value = F.col("line_total")
+    price = F.when(value.try_cast(PRICE).cast("double") == value, value.try_cast(PRICE))
+    parts = [sum_or_zero(price).cast("double"), sum_or_zero(F.when(price.isNull(), value))]
+    return with_recency(checkpoint(customer_totals(purchases, parts[0] + parts[1])))
+
+
 def measure_recency(transactions: DataFrame) -> DataFrame:
     """Compute and store only `last_ts` and `recency`, which need a much smaller shuffle."""
     return with_recency(checkpoint(customer_totals(transactions).select("customer_id", "last_ts")))

@@ -9,9 +9,9 @@ from tillwise.models import churn as churn_model
 from tillwise.models.drift import feature_drift
 from tillwise.operators import campaigns, churn, churn_rule, evaluation, history, rfm
 from tillwise.plans.concurrency import together
-from tillwise.plans.materialize import checkpoint
 from tillwise.queries import common
 from tillwise.queries.common import query
+from tillwise.schemas import DIMENSIONS
 
 BREAKDOWNS = ("country", "cohort_month", "segment", "f_score", "m_score")
 
@@ -19,7 +19,7 @@ BREAKDOWNS = ("country", "cohort_month", "segment", "f_score", "m_score")
 @query
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model's table: RFM scores, behaviour and the 90-day label of each customer."""
-    return _features(common.transactions(spark, data_dir))
+    return churn.feature_table(common.transactions(spark, data_dir))
 
 
 @query
@@ -71,19 +71,22 @@ def churn_rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed has moved each churn feature, which tells when to retrain the forest."""
+    """How far the feed has moved each churn feature, which tells when to retrain the forest.
+
+    The three scores are ranks and stay even, so the measures behind them are reported too.
+    """
     before, after = together(
         spark,
-        lambda: checkpoint(_features(common.transactions(spark, data_dir))),
-        lambda: checkpoint(_features(common.transactions_with_feed(spark, data_dir))),
+        lambda: churn.feature_table(common.transactions(spark, data_dir)),
+        lambda: churn.feature_table(common.transactions_with_feed(spark, data_dir)),
     )
-    return feature_drift(before, after, churn.FEATURES)
+    return feature_drift(before, after, [*churn.FEATURES, *DIMENSIONS])
 
 
 @query
 def churn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained and tested on features from before the silent days, so that none leaks."""
-    predictions = checkpoint(_forecast_training(spark, data_dir).predictions())
+    predictions = _forecast_training(spark, data_dir).predictions()
     common.new_store(spark).write_report("forecast", churn_stage.evaluate(predictions))
     return predictions.select("customer_id", "r_score", "churned", "split", "churn_probability")
 
@@ -103,8 +106,7 @@ def churn_forecast_active(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone tells churned from retained customers, to expose a leak."""
-    lines = common.transactions(spark, data_dir)
-    return churn.feature_separation(lines, rfm.rfm_table(lines))
+    return churn.feature_separation(common.transactions(spark, data_dir))
 
 
 @query
@@ -143,12 +145,8 @@ def _recencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.measure_recency(common.transactions(spark, data_dir))
 
 
-def _features(transactions: DataFrame) -> DataFrame:
-    return churn.feature_table(transactions, rfm.rfm_table(transactions))
-
-
 def _training(spark: SparkSession, data_dir: str) -> churn_model.Training:
-    return churn_model.train(_features(common.transactions(spark, data_dir)))
+    return churn_model.train(churn.feature_table(common.transactions(spark, data_dir)))
 
 
 def _forecast_training(spark: SparkSession, data_dir: str) -> churn_model.Training:

@@ -26,14 +26,14 @@ def clean(lines: str = "invoice_lines", name: str = "clean", total: str = LINE_T
         QUALIFY country IS NULL OR count(*) OVER (PARTITION BY country) >= 10)"""
 
 
-def measures(lines: str = "clean", within: str = "NULL") -> str:
+def measures(lines: str = "clean", within: str = "NULL", spend: str = "sum(line_total)") -> str:
     """The step `measures`: the customers of `lines`, apart for each value of `within`."""
     return f"""measures AS (
         SELECT {within} AS population, customer_id,
                min(invoice_ts) AS first_ts, max(invoice_ts) AS last_ts,
                (epoch_us(max(max(invoice_ts)) OVER (PARTITION BY {within}))
                 - epoch_us(max(invoice_ts))) // 86400000000 + 1 AS recency,
-               count(DISTINCT invoice_id) AS frequency, sum(line_total) AS monetary
+               count(DISTINCT invoice_id) AS frequency, {spend} AS monetary
         FROM {lines} GROUP BY 1, 2)"""
 
 
@@ -121,7 +121,7 @@ def _whole_number(cell: str) -> str:
 
 
 RECORDS = rf"""records AS (
-    SELECT file_name, is_skipped, f,
+    SELECT record_id, file_name, is_skipped, f,
            f[1] AS invoice_id, f[2] AS product_id, f[3] AS description,
            {_whole_number("f[4]")} AS quantity,
            CASE WHEN regexp_full_match(f[5], ' *\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d *')
@@ -131,7 +131,7 @@ RECORDS = rf"""records AS (
            {_number("f[6]", "trim(f[6])", "DECIMAL(14, 4)")} AS unit_price,
            {_whole_number("f[7]")} AS customer_id, f[8] AS country
     FROM (
-        SELECT file_name,
+        SELECT record_id, file_name,
                coalesce(raw_line = '' OR starts_with(raw_line, 'InvoiceNo,'), true) AS is_skipped,
                CASE WHEN NOT is_skipped AND regexp_full_match(raw_line, '{_FIELD}(,{_FIELD}){{7}}')
                     THEN [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')

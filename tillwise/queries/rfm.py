@@ -7,7 +7,7 @@ from tillwise.operators.order_store import OrderStore, measure_order_store
 from tillwise.plans.materialize import checkpoint
 from tillwise.queries import common
 from tillwise.queries.common import query
-from tillwise.schemas import EVENTS, MEASURES, PRICE, RFM
+from tillwise.schemas import EVENTS, MEASURES, RFM
 from tillwise.sources.tables import purchase_events, read_table
 
 
@@ -28,13 +28,12 @@ def rfm_scores_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from the purchases in a table of shop events, with values taken as money."""
     purchases = purchase_events(read_table(spark, common.table_path(data_dir, "events"), EVENTS))
-    priced = purchases.withColumn("line_total", purchases.line_total.try_cast(PRICE))
-    return rfm.rfm_table(priced.where(priced.line_total > 0))
+    return quintiles.score_customers(rfm.measure_purchase_events(purchases)).select(RFM.names)
 
 
 @query
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores with approximate quintile boundaries, which need no sort."""
+    """RFM scores with approximate quintile boundaries, which take fewer passes to find."""
     measures = common.measures(spark, data_dir)
     return quintiles.score_customers_approximately(measures).select(RFM.names)
 

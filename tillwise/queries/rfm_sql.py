@@ -23,9 +23,11 @@ RFM_SCORES_FROM_ORDERS = sql.statement(
 RFM_SCORES_FROM_EVENTS = sql.statement(
     """purchases AS (
         SELECT user_id AS customer_id, event_id AS invoice_id, ts AS invoice_ts,
-               try_cast(value AS DECIMAL(14, 4)) AS line_total
-        FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND line_total > 0)""",
-    sql.measures("purchases"),
+               value, try_cast(value AS DECIMAL(14, 4)) AS price,
+               coalesce(price::DOUBLE = value, false) AS is_price
+        FROM events
+        WHERE event_type = 'purchase' AND user_id IS NOT NULL AND value > 0 AND isfinite(value))""",
+    sql.measures("purchases", spend="sum(if(is_price, price, 0)) + sum(if(is_price, 0, value))"),
     sql.SCORES,
     _ALL_SCORES,
 )
