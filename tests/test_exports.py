@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import zipfile
 from datetime import datetime
 from decimal import Decimal
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import HEADER, SMALL_SHOP, small_shop
 from tests.compare import assert_same_rows
-from tillwise.errors import MissingInputError, UnreadableInputError
+from tillwise.errors import MissingColumnsError, MissingInputError, UnreadableInputError
 from tillwise.functions import fields
 from tillwise.plans.materialize import small_frame
 from tillwise.schemas import EXPORT_ARCHIVE, EXPORT_LINES, TEXT, schema
 from tillwise.sources import exports
+from tillwise.sources.export_files import read_export_lines, unpack_archive
+from tillwise.sources.headed_exports import read_by_header
 
 GOOD = "I1,A,jug,2,2023-09-04 13:16:00,1.5,7,UK"
 NOT_NUMBERS = ["NaN", "inf", "2,50", "6 pcs", "#N/A", "+1", "1.", ".5", "1e3", "\t1", "１", " "]
@@ -89,7 +92,7 @@ def test_text_written_by_a_csv_writer_reads_back_unchanged(spark, texts):
     assert_same_rows(found, [(text or None,) * 4 for text in texts])
 
 
-def test_the_audit_tells_empty_cells_from_unreadable_ones(spark):
+def test_the_audit_tells_blank_cells_from_unreadable_ones(spark):
     texts = [HEADER, GOOD, "junk", 'I,A,,,"",,,', "I,A,, ,soon,1,1,", "I,A,,1,,NaN,x,"]
     records = _records(spark, texts)
     assert_same_rows(exports.audit_files(records), [("f", 6, 1, 1, 4, 1, 2)])
@@ -102,23 +105,84 @@ def test_a_folder_may_mix_line_ends_byte_order_marks_and_compression(spark, tmp_
     (tmp_path / "desk 1+2%.csv").write_text("\r\n".join([HEADER, *records[:9], ""]), "utf-8-sig")
     (tmp_path / "later" / "b.csv.gz").write_bytes(gzip.compress("\n".join(records[9:]).encode()))
 
-    assert_same_rows(exports.read_exports(spark, str(tmp_path)), small_shop(spark))
-    names = exports.read_export_lines(spark, str(tmp_path)).select("file_name").distinct()
+    assert_same_rows(exports.load_exports(spark, str(tmp_path)).lines, small_shop(spark))
+    names = read_export_lines(spark, str(tmp_path)).select("file_name").distinct()
     assert_same_rows(names, [("desk 1+2%.csv",), ("b.csv.gz",)])
 
 
 def test_an_unpacked_archive_reads_back_with_its_file_names(spark, tmp_path):
     rows = [(1, "a.csv", GOOD), (2, "A.csv", GOOD), (3, "", "x"), (4, "süd/=%2B *.csv", " y ")]
     archive = small_frame(spark, [*rows, (5, "long" * 63, GOOD)], EXPORT_ARCHIVE)
-    exports.unpack_archive(archive, str(tmp_path / "files"))
-    found = exports.read_export_lines(spark, str(tmp_path / "files"))
+    unpack_archive(archive, str(tmp_path / "files"))
+    found = read_export_lines(spark, str(tmp_path / "files"))
     assert_same_rows(found, archive.drop("record_id"))
 
 
-def test_missing_and_unreadable_input_are_different_errors(spark, tmp_path):
+@pytest.mark.parametrize("read", [exports.load_exports, read_by_header])
+def test_missing_and_unreadable_input_are_different_errors(spark, tmp_path, read):
     for folder in (tmp_path / "absent", tmp_path):
         with pytest.raises(MissingInputError):
-            exports.read_exports(spark, str(folder))
+            read(spark, str(folder))
     (tmp_path / "book.xlsx").write_bytes(b"PK\x03\x04\xff\xfe\x80")
     with pytest.raises(UnreadableInputError):
-        exports.read_exports(spark, str(tmp_path))
+        read(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("read", [exports.load_exports, read_by_header])
+@pytest.mark.parametrize("good_lines", [10, 1000])
+@pytest.mark.parametrize("name", ["packed.xlsx", "stored.xlsx", "wide.csv"])
+def test_an_unreadable_file_is_named_whatever_lies_beside_it(spark, tmp_path, read, good_lines, name):
+    (tmp_path / "good.csv").write_text("\n".join([HEADER, *[GOOD] * good_lines]))
+    content = "\n".join([HEADER, *[GOOD] * 100])
+    if name == "wide.csv":
+        (tmp_path / name).write_text(content, "utf-16-le")
+    else:
+        method = zipfile.ZIP_DEFLATED if name == "packed.xlsx" else zipfile.ZIP_STORED
+        with zipfile.ZipFile(tmp_path / name, "w", method) as archive:
+            archive.writestr("sheet", content)
+    with pytest.raises(UnreadableInputError, match=f": {name} is not a CSV file in UTF-8$"):
+        read(spark, str(tmp_path))
+
+
+def test_stray_bad_records_are_set_aside_but_a_reordered_header_is_refused(spark, tmp_path):
+    strays = [GOOD.replace("jug", "pich\xe9"), "\0\0\0", f"{HEADER},x", HEADER[:70]]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, GOOD, *strays, GOOD]), "latin-1")
+    found = exports.load_exports(spark, str(tmp_path))
+    assert (found.lines.count(), found.malformed.count()) == (2, 2)
+
+    swapped = HEADER.replace("Quantity,InvoiceDate,UnitPrice", "UnitPrice,InvoiceDate,Quantity")
+    (tmp_path / "b.csv").write_text(f"{swapped}\n{GOOD}")
+    with pytest.raises(UnreadableInputError, match="b.csv has other columns"):
+        exports.load_exports(spark, str(tmp_path))
+
+
+def test_each_file_is_read_by_its_own_header_in_all_its_splits(spark, tmp_path):
+    header = 'Country,"till, no.",CustomerID,Quantity,InvoiceDate,UnitPrice,StockCode,InvoiceNo'
+    records = ['UK,"4""a",7,20,9/4/2023 13:16,1.5,A,I2'] * 300 + [header, "cut,off", ""]
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD}\n")
+    (tmp_path / "b.csv").write_text("\r\n".join([header, *records]), "utf-8-sig")
+    (tmp_path / "nothing.csv").touch()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found = read_by_header(spark, str(tmp_path))
+        sold = (datetime(2023, 9, 4, 13, 16), Decimal("1.5"), 7, "UK")
+        expected = [("I1", "A", "jug", 2, *sold, None), *[("I2", "A", None, 20, *sold, '4"a')] * 300]
+        assert found.columns[8:] == ["till, no."]
+        assert_same_rows(found, expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    ("first_line", "error", "message"),
+    [
+        (HEADER.replace("Quantity", "Qty"), MissingColumnsError, "b.csv lacks column Quantity$"),
+        (GOOD, MissingColumnsError, "b.csv lacks column InvoiceNo, StockCode"),
+        (f"{HEADER},country", UnreadableInputError, "b.csv has a column country"),
+    ],
+)
+def test_an_unusable_header_names_its_file_and_column(spark, tmp_path, first_line, error, message):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD}")
+    (tmp_path / "b.csv").write_text(f"{first_line}\n{HEADER}\n{GOOD}")
+    with pytest.raises(error, match=message):
+        read_by_header(spark, str(tmp_path))

@@ -32,7 +32,7 @@ def split_record(line: Column) -> Column:
 
 
 def unescape(field: Column) -> Column:
-    """The text in a field of `split_record`; null if it is empty."""
+    """The text in a field of `split_record`; null if it has none."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 

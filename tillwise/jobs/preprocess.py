@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import files
 from tillwise.jobs.reports import Report, one_row
 from tillwise.operators import cleaning
+from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import INVOICE_LINES
 from tillwise.settings import DEFAULTS, Settings
-from tillwise.sources.exports import read_exports
+from tillwise.sources.exports import load_exports
+from tillwise.sources.headed_exports import read_by_header
 from tillwise.sources.results import TRANSACTIONS, ResultStore
 from tillwise.sources.tables import read_table
 
+INPUT_FORMATS = ("csv", "csv-by-header", "parquet")
+
 
 @dataclass(frozen=True)
 class Source:
-    """Where raw lines come from: a folder of `csv` exports, or a typed `parquet` extract."""
+    """Where raw lines come from.
+
+    That is a folder of `csv` exports in the standard layout, one of exports with layouts of their
+    own (`csv-by-header`), or a typed `parquet` extract.
+    """
 
     path: str
     file_format: str = "csv"
@@ -24,17 +32,24 @@ class Source:
     def read(self, spark: SparkSession) -> DataFrame:
         """The typed invoice lines."""
         if self.file_format == "csv":
-            return read_exports(spark, self.path)
+            return load_exports(spark, self.path).lines
+        if self.file_format == "csv-by-header":
+            return checkpoint(read_by_header(spark, self.path))
         if self.file_format == "parquet":
             return read_table(spark, self.path, INVOICE_LINES)
         raise ValueError(f"Unknown input format: {self.file_format}")
 
 
 def run(store: ResultStore, source: Source, settings: Settings = DEFAULTS) -> Report:
-    """Clean the source's lines and save them."""
-    lines = source.read(store.spark)
+    """Clean the source's lines and save them. For `csv`, also report the malformed records."""
+    if source.file_format == "csv":
+        lines, malformed = load_exports(store.spark, source.path)
+        report = {"malformed_records": malformed.count()}
+    else:
+        lines, report = source.read(store.spark), {}
     with files.reading(source.path):
         countries = cleaning.count_countries(lines)
         cleaned = cleaning.clean_lines(lines, settings.min_country_lines, countries)
         saved = store.write(TRANSACTIONS, cleaned, source=source, settings=settings)
-    return store.write_report("preprocess", one_row(cleaning.quality_report(saved, countries)))
+    report |= one_row(cleaning.quality_report(saved, countries))
+    return store.write_report("preprocess", report)

@@ -13,7 +13,7 @@ from tillwise.models.segmentation import SegmentModel
 from tillwise.operators import campaigns, churn, cleaning, quintiles, rfm
 from tillwise.operators.segments import AT_RISK, CHAMPIONS, LOST, PROMISING
 from tillwise.plans.materialize import work_folder
-from tillwise.sources.exports import unpack_archive
+from tillwise.sources.export_files import unpack_archive
 from tillwise.sources.results import ResultStore
 from tillwise.sources.tables import read_table
 
@@ -101,5 +101,5 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession) -> ResultStore:
-    """An empty place for results."""
+    """A new place for results."""
     return ResultStore(spark, work_folder(spark, "results"))

@@ -8,7 +8,7 @@ from tillwise.plans.materialize import work_folder
 from tillwise.queries import common
 from tillwise.queries.common import query
 from tillwise.schemas import EVENTS, INVOICE_FEED
-from tillwise.sources import exports
+from tillwise.sources.export_files import watch_export_lines
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.job import StreamJob
@@ -22,7 +22,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the export files, picked up as they land and appended exactly once."""
     landing = common.export_source(spark, data_dir).path
     file_count = len(spark.read.text(landing, recursiveFileLookup=True).inputFiles())
-    stream = exports.watch_export_lines(spark, landing, math.ceil(file_count / REPLAY_BATCHES))
+    stream = watch_export_lines(spark, landing, math.ceil(file_count / REPLAY_BATCHES))
     return ExportIngest(spark, _new_folder(spark)).catch_up(stream)
 
 

@@ -1,97 +1,74 @@
-"""CSV export files: reading them as lines, and turning the lines into typed invoice lines.
-
-A record never spans lines, so a file can be split among tasks anywhere.
-"""
+"""Turning the lines of CSV exports in the standard layout into typed invoice lines."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillwise import files
-from tillwise.errors import MissingInputError, UnreadableInputError
 from tillwise.functions.fields import split_record, unescape
+from tillwise.plans.materialize import work_folder
 from tillwise.schemas import EXPORT_LINES, INVOICE_LINES, TEXT
-from tillwise.sources.landing import landing_reader
+from tillwise.sources.export_files import binary_evidence, binary_fault, read_export_lines, refuse
 from tillwise.sources.tables import SOURCE_NAMES, parse_text
 
 SKIPPED, MALFORMED, PARSED = "skipped", "malformed", "parsed"
+REQUIRED_NAMES = [name for name in SOURCE_NAMES if name != "Description"]
 
 _HEADER_START = "InvoiceNo,"
-_LEVEL_WIDTH = 240
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below `folder`, as `file_name` and `raw_line`.
+class Exports(NamedTuple):
+    """The stored, typed `lines` of a folder, and its `malformed` records with their file names."""
 
-    Raises:
-        MissingInputError: The folder is absent or has no files.
-        UnreadableInputError: Its content is not text; a workbook, say.
-    """
-    files.require_path(spark, folder)
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    with files.reading(folder):
-        opening = text.select(F.is_valid_utf8("value").alias("is_text")).first()
-    if opening is None and not text.inputFiles():
-        raise MissingInputError(f"No export files in {folder}")
-    if opening is not None and not opening.is_text:
-        raise UnreadableInputError(f"Cannot read {folder}: exports must be CSV files in UTF-8.")
-    return _named_lines(text)
+    lines: DataFrame
+    malformed: DataFrame
 
 
-def watch_export_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of `read_export_lines` as a stream that takes each landing file once."""
-    reader = landing_reader(spark, folder, files_per_batch)
-    return _named_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+def is_record() -> Column:
+    """Whether a `raw_line` is neither blank nor a header."""
+    line = F.col("raw_line")
+    return F.coalesce((line != "") & ~line.startswith(_HEADER_START), F.lit(False))
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write a table of archived export lines back out as CSV files, to process them again.
+def with_fields(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Add the `fields` of each wanted `raw_line`; null if it is not text or a quote is astray."""
+    line = F.col("raw_line")
+    fields = F.when(wanted & F.is_valid_utf8(line), split_record(line))
+    # Catalyst would copy the split into every later filter, but it cannot look into a generator.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
-    Each export becomes a folder of parts, so a huge one is written in parallel and nothing is
-    shuffled. The folder carries the export's name in hexadecimal, which any file system can hold.
-    """
-    longest = archive.agg(F.max(F.octet_length("file_name"))).first()[0]
-    if longest is None:
-        files.touch(archive.sparkSession, f"{folder}/empty.csv")
-        return
-    # A long name is spread over nested folders, as each may have only 255 characters.
-    levels = {
-        f"export{level}": F.concat(F.lit("x"), F.substring(F.hex("file_name"), start, _LEVEL_WIDTH))
-        for level, start in enumerate(range(1, 2 * longest + 2, _LEVEL_WIDTH))
-    }
-    in_order = archive.withColumns(levels).sortWithinPartitions(*levels, "record_id")
-    in_order.select(*levels, "raw_line").write.partitionBy(*levels).text(folder)
-
-
-def parse_records(lines: DataFrame) -> DataFrame:
+
+def parse_cell(cell: Column, data_type: DataType) -> Column:
+    """One of the `fields` as a value of its column's type; null if it cannot be read."""
+    return unescape(cell) if data_type == TEXT else parse_text(cell, data_type)
+
+
+def parse_records(lines: DataFrame, kept: Sequence[str] = tuple(EXPORT_LINES.names)) -> DataFrame:
     """Judge and parse every export line.
 
-    Adds the typed columns of an invoice line, which mean something only for parsed lines, and:
+    Gives the `kept` columns, those of an invoice line, which count only for parsed lines, and:
 
-    * `status`: skipped (a header or an empty line), malformed or parsed;
+    * `status`: skipped (a header or a blank line), malformed or parsed;
     * `bad_date`, `bad_number`: whether a cell of that kind had content that could not be read.
     """
-    line = F.col("raw_line")
-    is_record = F.coalesce((line != "") & ~line.startswith(_HEADER_START), F.lit(False))
-    # Catalyst would copy the split into every later filter, but it cannot look into a generator.
-    split = lines.withColumn("fields", F.explode(F.array(F.when(is_record, split_record(line)))))
+    split = with_fields(lines, is_record())
     is_parsed = F.array_size("fields").eqNullSafe(len(SOURCE_NAMES))
 
     cells = {name: F.get("fields", place) for place, name in enumerate(SOURCE_NAMES.values())}
-    typed = {name: _parse_cell(cell, INVOICE_LINES[name].dataType) for name, cell in cells.items()}
+    typed = {name: parse_cell(cell, INVOICE_LINES[name].dataType) for name, cell in cells.items()}
 
     def any_unreadable(*names: str) -> Column:
         failures = [(cells[name] != "") & typed[name].isNull() for name in names]
         return is_parsed & reduce(or_, failures)
 
     return split.select(
-        *EXPORT_LINES.names,
-        F.when(is_parsed, PARSED).when(is_record, MALFORMED).otherwise(SKIPPED).alias("status"),
+        *kept,
+        F.when(is_parsed, PARSED).when(is_record(), MALFORMED).otherwise(SKIPPED).alias("status"),
         *[value.alias(name) for name, value in typed.items()],
         any_unreadable("invoice_ts").alias("bad_date"),
         any_unreadable("quantity", "unit_price", "customer_id").alias("bad_number"),
@@ -108,9 +85,32 @@ def malformed_lines(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") == MALFORMED).select(EXPORT_LINES.names)
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed invoice lines in a folder of exports. Malformed records are left out."""
-    return parsed_lines(parse_records(read_export_lines(spark, folder))).drop("file_name")
+def load_exports(spark: SparkSession, folder: str) -> Exports:
+    """Parse a folder of exports once, into the shared folder, and check every file on the way.
+
+    Raises:
+        MissingInputError: The folder is absent or has no files.
+        UnreadableInputError: A file is not text (a workbook, say), or has its columns in another
+            order. Stray bad records never cause this.
+    """
+    line, status = F.col("raw_line"), F.col("status")
+    lines = read_export_lines(spark, folder, path=F.col("_metadata.file_path"))
+    checked = parse_records(lines, lines.columns).select(
+        "path",
+        "file_name",
+        status,
+        *INVOICE_LINES.names,
+        binary_evidence().alias("evidence"),
+        _is_reordered_header(line).alias("is_reordered"),
+        F.when(status == MALFORMED, F.make_valid_utf8(line)).alias("raw_line"),
+    )
+    scratch = work_folder(spark, "records")
+    with files.reading(folder):
+        checked.write.parquet(scratch)
+    records = spark.read.schema(checked.schema).parquet(scratch)
+    fault = binary_fault().when(F.bool_or("is_reordered"), "has other columns; read it by header")
+    refuse(records.groupBy("path", "file_name").agg(fault.alias("fault")).dropna(), folder)
+    return Exports(parsed_lines(records).drop("file_name"), malformed_lines(records))
 
 
 def audit_files(records: DataFrame) -> DataFrame:
@@ -123,17 +123,9 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse_cell(cell: Column, data_type: DataType) -> Column:
-    return unescape(cell) if data_type == TEXT else parse_text(cell, data_type)
-
-
-def _named_lines(text: DataFrame) -> DataFrame:
-    """Name each line after its file, or after the export that `unpack_archive` took it from."""
-    levels = F.regexp_extract_all("_metadata.file_path", F.lit(r"/export\d+=x([0-9A-F]*)(?=/)"))
-    unpacked_name = F.unhex(F.array_join(levels, "")).cast("string")
-    # Spark gives file names percent-encoded, with plus signs left as they are.
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.when(F.size(levels) > 0, unpacked_name).otherwise(own_name).alias("file_name"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
-    )
+def _is_reordered_header(line: Column) -> Column:
+    """Whether a line names all required columns, but does not begin with the standard layout."""
+    names = split_record(line)
+    is_header = F.size(F.array_except(F.lit(REQUIRED_NAMES), names)) == 0
+    is_standard = F.slice(names, 1, len(SOURCE_NAMES)) == F.lit(list(SOURCE_NAMES))
+    return F.when(line.contains("UnitPrice"), is_header & ~is_standard)
