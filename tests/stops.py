@@ -7,13 +7,22 @@ import pytest
 from tillwise import files
 
 
-@contextmanager
 def stopping_before_commit(table: str):
     """Expect the enclosed job to die after writing a batch of `table`, but before committing it."""
+    return _stopping_before(f"/{table}/_commits/")
+
+
+def stopping_before_release():
+    """Expect the enclosed job to die after writing result tables, but before publishing them."""
+    return _stopping_before("/_releases/")
+
+
+@contextmanager
+def _stopping_before(marker: str):
     commit = files.touch
 
     def die_or_commit(spark, path):
-        if f"/{table}/_commits/" in path:
+        if marker in path:
             raise RuntimeError("made-up power cut")
         commit(spark, path)
 

@@ -91,8 +91,8 @@ def test_late_and_readmitted_lines_move_customers_to_older_cohorts(spark, ledger
 
     afresh = cohorts.retention(cohorts.active_counts(_afresh(spark, FIRST + SECOND)))
     assert_same_rows(table.read(), afresh)
-    emptied = table.restatement().where("active = 0")
-    assert_same_rows(emptied, [("2024-02", 0, 1, 0, 0, None), ("2024-03", 0, 1, 0, 0, None)])
+    vacated = table.restatement().where("active = 0")
+    assert_same_rows(vacated, [("2024-02", 0, 1, 0, 0, None), ("2024-03", 0, 1, 0, 0, None)])
 
 
 def test_tables_stay_right_when_their_changes_are_folded_into_snapshots(spark, ledger, monkeypatch):

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import measures
 from tests.compare import assert_same_rows
+from tests.stops import stopping_before_release
 from tillwise import schemas
 from tillwise.errors import (
     MissingColumnsError,
@@ -49,13 +51,31 @@ def test_a_write_replaces_its_table_and_deletes_nothing(spark, tmp_path, awkward
     store.write(TRANSACTIONS, awkward)
     store.write(TRANSACTIONS, awkward.where("invoice_id = ''"))
     assert store.read(TRANSACTIONS).count() == 1 and (tmp_path / "notes.txt").exists()
-    assert spark.read.parquet(str(tmp_path / "transactions")).count() == 1
-    (earlier,) = (tmp_path / "_replaced").iterdir()
-    assert_same_rows(spark.read.parquet(str(earlier)), awkward)
+    earlier, later = sorted(map(str, (tmp_path / "transactions").iterdir()))
+    assert store.location(TRANSACTIONS) == later and spark.read.parquet(later).count() == 1
+    assert_same_rows(spark.read.parquet(earlier), awkward)
     with pytest.raises(MissingColumnsError, match="line_total"):
         store.write(TRANSACTIONS, awkward.drop("line_total"))
 
 
+def test_a_failed_rewrite_leaves_the_earlier_table_readable(spark, tmp_path, awkward):
+    store = ResultStore(spark, str(tmp_path))
+    store.write(TRANSACTIONS, awkward, source="a")
+    with pytest.raises(Exception, match="lost"):
+        store.write(TRANSACTIONS, store.read(TRANSACTIONS).where(F.raise_error("lost").isNull()))
+    assert store.is_current(TRANSACTIONS, source="a")
+    assert_same_rows(store.read(TRANSACTIONS), awkward)
+
+
+def test_tables_of_one_release_appear_together(spark, tmp_path, awkward):
+    store = ResultStore(spark, str(tmp_path))
+    with store.all_or_nothing() as draft:
+        draft.write(TRANSACTIONS, awkward)
+        draft.write(RFM, small_frame(spark, [], schemas.RFM))
+        assert draft.is_current(RFM) and not store.is_current(TRANSACTIONS)
+    assert store.is_current(TRANSACTIONS) and store.is_current(RFM)
+
+
 def test_a_folder_of_other_data_is_never_replaced(spark, tmp_path, awkward):
     (tmp_path / "transactions").mkdir()
     (tmp_path / "transactions" / "desk.csv").write_text("keep me")
@@ -66,11 +86,13 @@ def test_a_folder_of_other_data_is_never_replaced(spark, tmp_path, awkward):
 
 def test_a_half_written_result_is_missing_and_a_damaged_one_unreadable(spark, tmp_path, awkward):
     store = ResultStore(spark, str(tmp_path))
-    awkward.write.parquet(store.path(TRANSACTIONS.name))
+    with stopping_before_release():
+        store.write(TRANSACTIONS, awkward)
     with pytest.raises(MissingResultError, match="Run the preprocess stage first"):
         store.read(TRANSACTIONS)
+    store.write(TRANSACTIONS, awkward)
     # A made-up manifest that was cut off.
-    (tmp_path / TRANSACTIONS.name / "_manifest.json").write_text('{"version": ')
+    Path(store.location(TRANSACTIONS), "_manifest.json").write_text('{"version": ')
     assert not store.is_current(TRANSACTIONS)
     with pytest.raises(UnreadableInputError):
         store.read(TRANSACTIONS)
@@ -87,7 +109,7 @@ def test_a_result_is_outdated_once_its_input_or_origin_changes(spark, tmp_path,
 
 def test_a_repeated_batch_replaces_itself_and_a_failed_one_has_no_effect(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), PAIRS)
-    assert table.next_batch() == 0 and table.read().isEmpty()
+    assert table.next_batch() == 0 and table.read().count() == 0
     table.append(small_frame(spark, [("a", 1)], PAIRS), 0)
     for value in (2, 3):
         table.append(small_frame(spark, [("a", value)], PAIRS), 1)
@@ -102,6 +124,19 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_has_no_effect(spark,
     assert_same_rows(table.before(1).read(), [("a", 1)])
 
 
+def test_appended_batches_are_merged_into_a_few_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 1)
+    table = BatchTable(spark, str(tmp_path), PAIRS, partition_by=["key"])
+    rows = [("ab"[batch % 2], batch) for batch in range(13)]
+    for batch in [*range(13), 12]:
+        table.append(small_frame(spark, [rows[batch]], PAIRS), batch)
+
+    assert len(table.folders()) <= 4
+    assert_same_rows(table.history(), [(*row, row[1]) for row in rows])
+    assert_same_rows(table.before(7).read(), rows[:7])
+    assert_same_rows(table.read_batch(3), [rows[3]])
+
+
 def test_upserts_keep_the_latest_row_and_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 2)
     monkeypatch.setattr(batch_table, "BATCHES_PER_SHELF", 2)

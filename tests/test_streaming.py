@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,10 @@ from tests.compare import assert_same_rows, rows_of
 from tests.stops import stopping_before_commit
 from tillwise.plans.materialize import small_frame
 from tillwise.queries.common import FROZEN_SEGMENTS
+from tillwise.queries.rfm import rfm_scores_from_events
+from tillwise.queries.streaming import stream_event_rfm
 from tillwise.schemas import EVENTS, INVOICE_FEED
-from tillwise.sources.exports import watch_export_lines
+from tillwise.sources.export_files import watch_export_lines
 from tillwise.sources.landing import watch_folder
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.copies import thin_out
@@ -133,6 +136,38 @@ def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, folder, two_bat
     assert_same_rows(late, expected)
 
 
+def test_a_small_batch_reads_only_its_bucket_and_the_slot_that_falls_due(spark, folder):
+    past = [line(customer, day(moment)) for customer in range(60) for moment in (0, 200, 400)]
+    job = ChurnAlerts(spark, folder).seed(transactions(spark, past))
+    slots = spark.read.parquet(f"{folder}/alerts/batch=0/attempt=0")
+    own = slots.where("customer_id = 7").first().bucket
+    due = ((day(401 - 90).date() - date(1970, 1, 1)).days) // 90
+    needless = {
+        file: file.read_bytes()
+        for file in Path(folder).rglob("*.parquet")
+        if not {f"bucket={own}", f"slot={due}"} & set(file.parts)
+    }
+    for file in needless:
+        file.write_text("made-up damage that fails any read")
+
+    job.save(transactions(spark, [line(7, day(401)), line(7, day(50))]), 0)
+
+    for file, content in needless.items():
+        file.write_bytes(content)
+    assert len(needless) > 20 and job.read().count() == 120
+    found = job.read().where("customer_id = 7").select("last_purchase_ts")
+    assert_same_rows(found, [(day(50),), (day(200),)])
+
+
+def test_batch_and_stream_count_the_same_purchases_of_any_size(spark, tmp_path):
+    values = [2e10, 0.00004, 5.0, 1e300, 0.0, None]
+    events = small_frame(spark, [(i, day(i), i, "purchase", v) for i, v in enumerate(values)], EVENTS)
+    events.write.parquet(str(tmp_path / "events.parquet"))
+    for query in (rfm_scores_from_events, stream_event_rfm):
+        found = query(spark, str(tmp_path)).select("customer_id", "recency", "monetary")
+        assert_same_rows(found, [(i, 4 - i, values[i]) for i in range(4)])
+
+
 def test_a_repeated_event_adds_spend_but_no_frequency(spark, folder, two_batches):
     first = [(1, day(0), 7, "purchase", 2.0), (2, day(9), 7, "view", 1.0)]
     unusable = [(3, day(9), 7, "purchase", float(value)) for value in ("nan", "inf", "0")]

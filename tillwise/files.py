@@ -4,14 +4,13 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tillwise.errors import MissingInputError, OccupiedFolderError, UnreadableInputError
+from tillwise.errors import MissingInputError, UnreadableInputError
 
 # Spark's error conditions for files that exist but cannot be decoded.
 _READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
@@ -31,6 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def holds_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is, or has below it, a file that Spark's readers would not skip as hidden."""
+    system, location = _locate(spark, path)
+    if system.getFileStatus(location).isFile():
+        return True
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return any(name[0] not in "._" and holds_data_files(spark, f"{path}/{name}") for name in names)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
@@ -38,7 +46,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It has no content to get torn, so it can mark a commit."""
+    """Create a file of no bytes. It has no content to get torn, so it can mark a commit."""
     _write(spark, path, b"")
 
 
@@ -60,29 +68,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def make_room(spark: SparkSession, folder: str) -> str:
-    """Get `folder` ready for a new table, and return it.
-
-    An earlier table is kept, in `_replaced` beside it; when to let it go is the owner's decision.
-
-    Raises:
-        OccupiedFolderError: The folder holds something that this library did not write.
-    """
-    parent, _, name = folder.rpartition("/")
-    claim = f"{parent}/_claims/{name}"
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        touch(spark, claim)
-    elif not exists(spark, claim):
-        raise OccupiedFolderError(f"Will not replace {folder}: tillwise did not write it.")
-    else:
-        moment = f"{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
-        _, kept = _locate(spark, f"{parent}/_replaced/{name}-{moment}")
-        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
-            raise OccupiedFolderError(f"Could not set the earlier table in {folder} aside.")
-    return folder
-
-
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder in `parent` that is removed when the Spark application ends."""
     folder = f"{parent.rstrip('/')}/tillwise-{uuid.uuid4().hex}"

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise import schemas
+from tillwise import files, schemas
 from tillwise.errors import MissingInputError
 from tillwise.operators.cleaning import flag_rare_countries, valid_lines
+from tillwise.plans.joins import join_lookup
 from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import POSTED_TRANSACTIONS
 from tillwise.settings import DEFAULTS
 from tillwise.sources.batch_table import BatchTable
 
 _LINES = schemas.schema(POSTED_TRANSACTIONS, is_held=schemas.BOOLEAN)
-_COUNTRY_COUNTS = schemas.schema(country=schemas.TEXT, valid_lines=schemas.LONG)
+_COUNTRY_COUNTS = schemas.schema(
+    country=schemas.TEXT, valid_lines=schemas.LONG, count=schemas.LONG, counted_in=schemas.LONG
+)
 
 
 class Ledger:
     """Transactions in numbered batches, with the lines of rare countries held back.
 
-    A batch has two partitions: the lines that became transactions with it, and all that are still
-    held after it. Other tables can thus follow the ledger by reading each batch once. Both are
+    A batch has two partitions: the lines that became transactions with it, and those of its own
+    that it held. Other tables can thus follow the ledger by reading each batch once. Both are
     saved in the batch's last write, so a batch that stops before its end has no effect.
     """
 
@@ -28,7 +31,7 @@ class Ledger:
     ):
         self.spark, self.folder, self.min_country_lines = spark, folder, min_country_lines
         self._lines = BatchTable(spark, f"{folder}/transactions", _LINES, partition_by=["is_held"])
-        self._countries = BatchTable(spark, f"{folder}/country_counts", _COUNTRY_COUNTS)
+        self._countries = BatchTable(spark, f"{folder}/countries", _COUNTRY_COUNTS, ["country"])
 
     def next_batch(self) -> int:
         """The number of finished batches."""
@@ -38,13 +41,20 @@ class Ledger:
         """The whole transactions table."""
         return _partition(self._lines.read(), is_held=False)
 
+    def transaction_folders(self) -> list[str]:
+        """The Parquet folders that hold the transactions as of now. They never change."""
+        folders = [f"{folder}/is_held=false" for folder in self._lines.folders()]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
     def added_in(self, batch: int) -> DataFrame:
         """The lines that became transactions with one batch, whenever they had arrived."""
         return _partition(self._lines.read_batch(batch), is_held=False)
 
     def held_after(self, batch: int) -> DataFrame:
         """The valid lines whose country was still rare after one batch."""
-        return _partition(self._lines.read_batch(batch), is_held=True)
+        countries = self._countries.before(batch + 1).read()
+        rare = countries.where(F.col("valid_lines") < self.min_country_lines)
+        return self._ever_held(batch + 1, rare)
 
     def start(self, extract: DataFrame) -> None:
         """Clean the extract as batch 0, unless that has been done. Its lines have no `line_id`."""
@@ -62,23 +72,35 @@ class Ledger:
         known = self._lines.read().where(in_range).select("line_id")
         arrivals = valid_lines(posted).select(POSTED_TRANSACTIONS.names).distinct()
         unseen = checkpoint(arrivals.join(known, "line_id", "left_anti"))
-        if not unseen.isEmpty():
+        if unseen.take(1):
             self.admit(unseen, batch)
 
     def admit(self, lines: DataFrame, batch: int) -> None:
         """Write `batch` from stored lines that are valid and new. Repeating it does no harm."""
-        waiting = lines.to(POSTED_TRANSACTIONS)
-        counts = waiting.select("country", F.lit(1).alias("valid_lines"))
-        if batch > 0:
-            waiting = waiting.unionByName(self.held_after(batch - 1))
-            counts = counts.unionByName(self._countries.read_batch(batch - 1))
-        totals = counts.groupBy("country").agg(F.sum("valid_lines").alias("valid_lines"))
-        self._countries.overwrite(totals, batch)
-
-        countries = self._countries.read_batch(batch).withColumn("count", F.col("valid_lines"))
-        flagged = flag_rare_countries(waiting, countries, self.min_country_lines)
+        lines = lines.to(POSTED_TRANSACTIONS)
+        countries, least = self._count_countries(lines, batch), self.min_country_lines
+        total, before = F.col("valid_lines"), F.col("valid_lines") - F.col("count")
+        freed = countries.where(before.between(1, least - 1) & (total >= least))
+        if batch > 0 and freed.take(1):
+            lines = lines.unionByName(self._ever_held(batch, freed))
+        flagged = flag_rare_countries(lines, countries, least)
         self._lines.append(flagged.withColumnRenamed("is_rare", "is_held"), batch)
 
+    def _count_countries(self, lines: DataFrame, batch: int) -> DataFrame:
+        """For the countries of a batch, save its `count` of lines and their `valid_lines` so far."""
+        added = lines.dropna(subset="country").groupBy("country").count()
+        earlier = self._countries.before(batch).lookup(added.select("country"))
+        totals = added.join(earlier.select("country", "valid_lines"), "country", "left").withColumns(
+            {"valid_lines": F.zeroifnull("valid_lines") + F.col("count"), "counted_in": F.lit(batch)}
+        )
+        self._countries.upsert(totals, batch)
+        return self._countries.read_batch(batch).where(F.col("counted_in") == batch)
+
+    def _ever_held(self, batch: int, countries: DataFrame) -> DataFrame:
+        """The lines of some countries that the batches before `batch` held back."""
+        held = _partition(self._lines.before(batch).read(), is_held=True)
+        return join_lookup(held, countries.select("country"), "country", "left_semi").to(held.schema)
+
 
 def _partition(lines: DataFrame, is_held: bool) -> DataFrame:
     return lines.where(F.col("is_held") == is_held).drop("is_held")

@@ -1,11 +1,14 @@
 """A Parquet table that is written one numbered batch at a time."""
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import reduce
+from itertools import groupby, takewhile
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,10 @@ CHANGES_PER_SNAPSHOT = 16
 BATCHES_PER_SHELF = 256
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BYTES_PER_FILE = 128 * 1024 * 1024
+
+# The folder of each run, by its first batch and the batch after its last.
+_Runs = dict[tuple[int, int], str]
 
 
 class _Commit(NamedTuple):
@@ -30,12 +37,15 @@ class _Commit(NamedTuple):
 class BatchTable:
     """An idempotent sink for `foreachBatch` and for incremental jobs.
 
-    Every attempt at a batch gets a folder of its own, and counts once an empty marker file says
-    so. Only a batch's last finished attempt is read, so a retry neither loses nor doubles rows,
+    Every attempt at a batch gets a folder of its own, and counts once a marker file says so.
+    Only a batch's last finished attempt is read, so a retry neither loses nor doubles rows,
     and no file is ever changed or removed.
 
     A batch is a snapshot of the whole table or a set of changes. Readers start from the latest
-    snapshot; where the table has `keys`, the latest row of each key wins.
+    snapshot; where the table has `keys`, the latest row of each key wins. A table without keys has
+    its older batches merged into a few runs instead.
+
+    Every batch is divided into folders by `partition_by`, and snapshots by `cluster_by` as well.
     """
 
     spark: SparkSession
@@ -43,6 +53,7 @@ class BatchTable:
     schema: StructType
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     horizon: float = math.inf
 
     def before(self, batch: int) -> "BatchTable":
@@ -64,44 +75,83 @@ class BatchTable:
             raise MissingInputError(f"{self.path} has no finished batch {batch}.")
         return self._scan([commit]).drop("batch")
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The current rows that match a row of `wanted` in all its columns, which must be keys.
 
-        The table is narrowed first, so the rows of other keys are not brought up to date.
+        The table is narrowed first, so the rows of other keys are not brought up to date. `within`
+        may rule out folders that cannot hold a match.
         """
-        return self._latest(self.history().join(wanted, wanted.columns, "left_semi"))
+        return self._latest(self.history().where(within).join(wanted, wanted.columns, "left_semi"))
 
     def history(self) -> DataFrame:
         """All rows since the latest snapshot, superseded ones included, with their `batch`."""
-        return self._scan(self._since_snapshot())
+        runs, commits = self._parts()
+        return self._scan(commits, runs)
+
+    def folders(self) -> list[str]:
+        """The folders that `history` reads."""
+        runs, commits = self._parts()
+        return [*runs.values(), *map(self._folder, commits)]
+
+    def note(self) -> Any:
+        """What was noted with the last finished batch; None for a new table."""
+        commit = next(self._commits(), None)
+        return commit and files.read_json(self.spark, f"{self._folder(commit)}/_note.json")
 
-    def overwrite(self, rows: DataFrame, batch: int) -> None:
+    def overwrite(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, batch, _SNAPSHOT)
+        self._write(rows, batch, _SNAPSHOT, note)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add `rows` to the table."""
+        """Add `rows` to a table that is only ever appended to."""
+        self.before(batch)._compact()
         self._write(rows, batch, _CHANGES)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Add or replace rows by key.
 
         Only `rows` are written, except for a snapshot now and then that keeps reading cheap.
         """
         earlier = self.before(batch)
-        if len(earlier._since_snapshot()) <= CHANGES_PER_SNAPSHOT:
-            self.append(rows, batch)
+        _, commits = earlier._parts()
+        if len(commits) <= CHANGES_PER_SNAPSHOT:
+            self._write(rows, batch, _CHANGES if commits else _SNAPSHOT, note)
         else:
             changes = rows.to(self.schema).withColumn("batch", F.lit(batch))
-            self.overwrite(self._latest(earlier.history().unionByName(changes)), batch)
+            self.overwrite(self._latest(earlier.history().unionByName(changes)), batch, note)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, batch: int, kind: str, note: Any = None) -> None:
         attempt = len(files.list_names(self.spark, f"{self.path}/batch={batch}"))
         folder = self._folder(_Commit(batch, attempt, kind))
-        rows.to(self.schema).write.parquet(folder, partitionBy=list(self.partition_by))
+        rows, layout = rows.to(self.schema), list(self.partition_by)
+        if kind == _SNAPSHOT and self.cluster_by:
+            layout += self.cluster_by
+            rows = rows.hint("rebalance", *layout)
+        rows.write.parquet(folder, partitionBy=layout)
+        if note is not None:
+            files.write_json(self.spark, f"{folder}/_note.json", note)
         shelf = batch // BATCHES_PER_SHELF
         files.touch(self.spark, f"{self.path}/_commits/{shelf}/{batch}.{attempt}.{kind}")
 
+    def _compact(self) -> None:
+        """Merge many loose batches into a run, along with the last runs of up to twice the size.
+
+        So there are only logarithmically many runs, and a row is copied as few times.
+        """
+        runs, commits = self._parts()
+        if len(commits) <= CHANGES_PER_SNAPSHOT:
+            return
+        size = sum(files.total_bytes(self.spark, self._folder(commit)) for commit in commits)
+        start, absorbed = max((end for _, end in runs), default=0), {}
+        for span, folder in reversed(runs.items()):
+            if (run_size := files.total_bytes(self.spark, folder)) > 2 * size:
+                break
+            start, size, absorbed[span] = span[0], size + run_size, folder
+        rows = self._scan(commits, absorbed).coalesce(math.ceil((size + 1) / _BYTES_PER_FILE))
+        name = f"{start}.{commits[0].batch + 1}.{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/runs/{name}", partitionBy=list(self.partition_by))
+        files.touch(self.spark, f"{self.path}/_runs/{name}")
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/batch={commit.batch}/attempt={commit.attempt}"
 
@@ -114,20 +164,36 @@ class BatchTable:
             last_attempts = {one.batch: one for one in attempts if one.batch < self.horizon}
             yield from reversed(last_attempts.values())
 
-    def _since_snapshot(self) -> list[_Commit]:
-        commits = []
-        for commit in self._commits():
+    def _parts(self) -> tuple[_Runs, list[_Commit]]:
+        """The fewest runs that cover the older batches, and the commits that count beside them."""
+        longest = {}
+        for name in files.list_names(self.spark, f"{self.path}/_runs"):
+            start, end = map(int, name.split(".")[:2])
+            if longest.get(start, (start,))[0] < end <= self.horizon:
+                longest[start] = (end, name)
+        runs, covered, commits = {}, 0, []
+        while covered in longest:
+            end, name = longest[covered]
+            runs[covered, end], covered = f"{self.path}/runs/{name}", end
+        for commit in takewhile(lambda commit: commit.batch >= covered, self._commits()):
             commits.append(commit)
             if commit.kind == _SNAPSHOT:
                 break
-        return commits
+        return runs, commits
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], runs: _Runs | None = None) -> DataFrame:
+        """Read folders of the same layout together."""
         stored = schemas.schema(self.schema, batch=schemas.LONG)
-        if not commits:
+        groups = [(folder, [folder]) for folder in (runs or {}).values()]
+        for _, alike in groupby(commits, lambda commit: bool(self.cluster_by) and commit.kind):
+            groups.append((self.path, list(map(self._folder, alike))))
+        scans = [
+            self.spark.read.schema(stored).option("basePath", base).parquet(*folders)
+            for base, folders in groups
+        ]
+        if not scans:
             return small_frame(self.spark, [], stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits)).select(stored.names)
+        return reduce(DataFrame.union, [scan.select(stored.names) for scan in scans])
 
     def _latest(self, history: DataFrame) -> DataFrame:
         if not self.keys:

@@ -1,8 +1,9 @@
 """The folder of result tables through which the batch stages hand over."""
 
 import logging
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillwise import files, schemas
 from tillwise.errors import MissingInputError, MissingResultError, UnreadableInputError
 from tillwise.sources.tables import conform
+from tillwise.sources.versions import Release, current_version, releasing
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,7 @@ _READ_OPTIONS = {
     "parquet": {},
     "csv": dict(_CSV, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0"),
 }
+_MANIFEST = "_manifest.json"
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
@@ -59,9 +62,9 @@ ALL_TABLES = (TRANSACTIONS, RFM, SEGMENTS, PREDICTIONS, IMPORTANCE, RETENTION)
 class ResultStore:
     """Result tables, each in its own subfolder of `root`.
 
-    A table is finished once it has a manifest, which is written after its data. The manifest
-    declares the table's format and columns, and names the versions of the tables it was computed
-    from. A restart can thus tell current results from half-written and from outdated ones.
+    A write makes a new version of its table, and the earlier one stays current until that is
+    finished. A version's manifest declares its format and columns, and names the versions of the
+    tables it was computed from. A restart can thus tell current results from outdated ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -70,11 +73,34 @@ class ResultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.file_format = file_format
+        self._release: Release | None = None
 
     def path(self, name: str) -> str:
         """Where the table or model of this name is kept."""
         return f"{self.root}/{name}"
 
+    def location(self, table: ResultTable) -> str:
+        """The folder of the table's current version.
+
+        Raises:
+            MissingResultError: No version has been finished.
+        """
+        pending = self._release.token if self._release else ""
+        if folder := current_version(self.spark, self.root, table.name, pending):
+            return folder
+        raise MissingResultError(f"{table.name} table", self.path(table.name), table.stage)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["ResultStore"]:
+        """A store whose writes it alone can see, until all are published at the end of the block."""
+        if self._release:
+            yield self
+            return
+        with releasing(self.spark, self.root) as release:
+            draft = copy(self)
+            draft._release = release
+            yield draft
+
     def write(self, table: ResultTable, rows: DataFrame, **origin: Any) -> DataFrame:
         """Replace `table` and return its saved rows. Undeclared columns are saved too.
 
@@ -82,17 +108,15 @@ class ResultStore:
         """
         rows = conform(rows, table.schema, f"the {table.name} table")
         file_format = table.fixed_format or self.file_format
-        manifest = {
-            "version": uuid.uuid4().hex,
-            "origin": _describe(origin),
-            "inputs": self._input_versions(table),
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-        }
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.save(files.make_room(self.spark, self.path(table.name)))
-        files.write_json(self.spark, self._manifest_path(table), manifest)
-        return self._scan(table, manifest)
+        with self._new_version(table, file_format, rows.schema, origin) as folder:
+            rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
+        return self._scan(file_format, rows.schema, [folder])
+
+    def link(self, table: ResultTable, folders: Sequence[str], **origin: Any) -> None:
+        """Replace `table` by Parquet folders below the root that never change, without a copy."""
+        parts = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        with self._new_version(table, "parquet", table.schema, origin, parts):
+            log.info("%s now consists of %d folders", table.name, len(parts))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that no stage depends on, such as a quarantine, and return its rows."""
@@ -105,11 +129,14 @@ class ResultStore:
             MissingResultError: The table is absent or half-written.
             UnreadableInputError: Its manifest is damaged or lacks a declared column.
         """
+        folder = self.location(table)
         try:
-            manifest = files.read_json(self.spark, self._manifest_path(table))
+            manifest = files.read_json(self.spark, f"{folder}/{_MANIFEST}")
         except MissingInputError:
-            raise MissingResultError(table.name, self.path(table.name), table.stage) from None
-        return conform(self._scan(table, manifest), table.schema, self.path(table.name))
+            raise UnreadableInputError(f"Cannot read {folder}: its manifest is gone.") from None
+        folders = [folder] if manifest["parts"] is None else list(map(self.path, manifest["parts"]))
+        rows = self._scan(manifest["format"], StructType.fromJson(manifest["schema"]), folders)
+        return conform(rows, table.schema, folder)
 
     def is_current(self, table: ResultTable, **origin: Any) -> bool:
         """Whether `table` is finished, has this `origin`, and stems from the inputs saved now."""
@@ -123,18 +150,37 @@ class ResultStore:
         files.write_json(self.spark, self.path(f"reports/{stage}.json"), report)
         return report
 
-    def _scan(self, table: ResultTable, manifest: Mapping[str, Any]) -> DataFrame:
-        file_format = manifest["format"]
+    @contextmanager
+    def _new_version(
+        self,
+        table: ResultTable,
+        file_format: str,
+        schema: StructType,
+        origin: Mapping[str, Any],
+        parts: Sequence[str] | None = None,
+    ) -> Iterator[str]:
+        """The folder for a new version, which gets its manifest at the end of the block."""
+        with self.all_or_nothing() as draft:
+            folder = draft._release.new_version(table.name)
+            manifest = {
+                "version": folder.rpartition("/")[2],
+                "origin": _describe(origin),
+                "inputs": self._input_versions(table),
+                "format": file_format,
+                "schema": schema.jsonValue(),
+                "parts": parts,
+            }
+            yield folder
+            files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+
+    def _scan(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-        return reader.schema(StructType.fromJson(manifest["schema"])).load(self.path(table.name))
-
-    def _manifest_path(self, table: ResultTable) -> str:
-        return f"{self.path(table.name)}/_manifest.json"
+        return reader.schema(schema).load(folders)
 
     def _manifest(self, table: ResultTable) -> dict[str, Any]:
-        """The table's manifest; empty if a stop came before or while it was written."""
+        """The table's manifest, without entries if it is missing or damaged."""
         try:
-            return files.read_json(self.spark, self._manifest_path(table))
+            return files.read_json(self.spark, f"{self.location(table)}/{_MANIFEST}")
         except (MissingInputError, UnreadableInputError):
             return {}
 

@@ -1,20 +1,25 @@
 """Churn alerts kept current from the invoice feed."""
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days, timestamp_literal
 from tillwise.operators.cleaning import valid_lines
-from tillwise.operators.rfm import latest_purchase
-from tillwise.plans.materialize import checkpoint
+from tillwise.plans.materialize import persisted
 from tillwise.schemas import BOOLEAN, LONG, TIMESTAMP, schema
 from tillwise.settings import DEFAULTS
+from tillwise.sources.batch_table import BatchTable
 from tillwise.streaming.job import StreamJob
 
+BUCKETS = 16
+
 _SLOT = ["customer_id", "slot"]
 _SLOTS = schema(
     customer_id=LONG,
     slot=LONG,
+    bucket=LONG,
     first_ts=TIMESTAMP,
     last_ts=TIMESTAMP,
     returned_ts=TIMESTAMP,
@@ -29,14 +34,18 @@ class ChurnAlerts(StreamJob):
     last purchase per customer and slot are all that is kept, however often they buy. A late line
     can only widen a slot or add one, and redeliveries change nothing.
 
-    The clock is the latest purchase of anyone. A batch reviews the customers in it and those
-    whom the clock has just carried past the cutoff.
+    The clock is the latest purchase of anyone, and is noted with each batch. A batch reviews the
+    customers in it and those whom the clock has just carried past the cutoff. The table is laid out
+    by slot and by a hash bucket of the customer, so it reads only the slots that the cutoff has
+    moved through and the buckets of those customers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, churn_days: int = DEFAULTS.churn_days):
         super().__init__(spark, folder)
         self.churn_days = churn_days
-        self._slots = self._table("alerts", _SLOTS, _SLOT)
+        self._slots = BatchTable(
+            spark, f"{folder}/alerts", _SLOTS, _SLOT, cluster_by=["slot", "bucket"]
+        )
 
     def seed(self, transactions: DataFrame) -> "ChurnAlerts":
         """Start from past transactions, unless the job has started already."""
@@ -59,24 +68,38 @@ class ChurnAlerts(StreamJob):
         )
 
     def _review(self, purchases: DataFrame, batch: int) -> None:
-        saved, arrivals = self._slots.before(batch), checkpoint(self._to_slots(purchases))
-        clock_before = timestamp_literal(latest_purchase(saved.history()))
-        clock = F.greatest(clock_before, timestamp_literal(latest_purchase(arrivals)))
-
-        last, silence = F.col("last_ts"), days(self.churn_days)
-        just_due = saved.history().where(last.between(clock_before - silence, clock - silence))
-        customers = arrivals.select("customer_id").union(just_due.select("customer_id")).distinct()
-        slots = (
-            saved.lookup(customers)
-            .select(arrivals.columns)
-            .union(arrivals)
-            .groupBy(_SLOT)
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        saved = self._slots.before(batch)
+        noted = (saved.note() or {}).get("clock")
+        clock_before = noted and datetime.fromisoformat(noted)
+        with persisted(self._to_slots(purchases)) as arrivals:
+            latest = dict(arrivals.groupBy("bucket").agg(F.max("last_ts")).collect())
+            clock = max(filter(None, [clock_before, *latest.values()]), default=None)
+            customers, buckets = arrivals.select("customer_id"), set(latest)
+            if clock_before and clock > clock_before:
+                due = self._just_due(saved, clock_before, clock)
+                customers = customers.union(due.select("customer_id"))
+                if len(buckets) < BUCKETS:
+                    buckets |= {row.bucket for row in due.select("bucket").distinct().collect()}
+            known = saved.lookup(customers.distinct(), F.col("bucket").isin(buckets))
+            reviewed = self._with_alerts(known.select(arrivals.columns).union(arrivals), clock)
+            self._slots.upsert(reviewed, batch, {"clock": clock})
+
+    def _just_due(self, saved: BatchTable, clock_before: datetime, clock: datetime) -> DataFrame:
+        """The slots whose silence, if it has lasted, reached the cutoff as the clock moved on."""
+        times = [moment - timedelta(self.churn_days) for moment in (clock_before, clock)]
+        slots = [(moment.date() - date(1970, 1, 1)).days // self.churn_days for moment in times]
+        is_due = F.col("last_ts").between(*map(timestamp_literal, times))
+        return saved.history().where(F.col("slot").between(*slots) & is_due)
+
+    def _with_alerts(self, slots: DataFrame, clock: datetime | None) -> DataFrame:
+        """Merge the saved and new slots of some customers, and judge the silence after each."""
+        merged = slots.groupBy(*_SLOT, "bucket").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         )
         returned = F.lead("first_ts").over(Window.partitionBy("customer_id").orderBy("slot"))
-        is_alert = last + silence <= F.coalesce(returned, clock)
-        reviewed = slots.withColumns({"returned_ts": returned, "is_alert": is_alert})
-        self._slots.upsert(reviewed, batch)
+        silent_until = F.coalesce(returned, timestamp_literal(clock))
+        is_alert = F.col("last_ts") + days(self.churn_days) <= silent_until
+        return merged.withColumns({"returned_ts": returned, "is_alert": is_alert})
 
     def _to_slots(self, purchases: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_date(F.to_date("invoice_ts")) / self.churn_days).alias("slot")
@@ -84,4 +107,5 @@ class ChurnAlerts(StreamJob):
             purchases.where(F.col("invoice_ts").isNotNull())
             .groupBy("customer_id", slot)
             .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
+            .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)))
         )

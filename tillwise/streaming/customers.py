@@ -7,7 +7,7 @@ whenever anyone buys, so it is derived on reading, and a batch rewrites only its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise import files
+from tillwise.errors import MissingInputError
 from tillwise.models.segmentation import SegmentModel
 from tillwise.operators.cleaning import valid_lines
 from tillwise.operators.rfm import with_recency
@@ -15,10 +15,12 @@ from tillwise.plans.materialize import checkpoint
 from tillwise.schemas import DOUBLE, LONG, MONEY, TEXT, TIMESTAMP, schema
 from tillwise.sources.landing import watch_folder
 from tillwise.sources.tables import purchase_events
+from tillwise.sources.versions import current_version, releasing
 from tillwise.streaming.copies import drop_copies, first_deliveries
 from tillwise.streaming.job import AggregateJob
 
 _PURCHASES = schema(customer_id=LONG, invoice_id=TEXT, invoice_ts=TIMESTAMP, line_total=MONEY)
+_HISTORY = "past_purchases"
 _COUNTS = schema(customer_id=LONG, last_ts=TIMESTAMP, frequency=LONG)
 
 
@@ -69,24 +71,25 @@ class CustomerSegments(_CustomerMeasures):
     def __init__(self, spark: SparkSession, folder: str, model: SegmentModel):
         super().__init__(spark, folder)
         self.model = model
-        self._history = f"{folder}/past_purchases"
 
     def seed(self, transactions: DataFrame) -> "CustomerSegments":
         """Save past transactions, one row per customer and invoice, unless that has been done.
 
         They are a second source of the stream, so its first batch loads them into the state.
         """
-        if not files.exists(self.spark, f"{self._history}/_seeded"):
+        if current_version(self.spark, self.folder, _HISTORY) is None:
             purchases = transactions.groupBy("customer_id", "invoice_id").agg(
                 F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
             )
-            purchases.to(_PURCHASES).write.parquet(files.make_room(self.spark, self._history))
-            files.touch(self.spark, f"{self._history}/_seeded")
+            with releasing(self.spark, self.folder) as release:
+                purchases.to(_PURCHASES).write.parquet(release.new_version(_HISTORY))
         return self
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        files.require_path(self.spark, f"{self._history}/_seeded")
-        history = watch_folder(self.spark, self._history, _PURCHASES)
+        seeded = current_version(self.spark, self.folder, _HISTORY)
+        if seeded is None:
+            raise MissingInputError(f"No past purchases in {self.folder}. Seed the job first.")
+        history = watch_folder(self.spark, seeded, _PURCHASES)
         purchases = first_deliveries(stream, *_PURCHASES.names).drop("line_id")
         # Seeing an invoice twice does no harm, so this branch needs no state by line.
         sightings = valid_lines(stream).select(_PURCHASES.names)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import schemas
 from tillwise.incremental.ledger import Ledger
 from tillwise.operators.cleaning import valid_lines
-from tillwise.plans.materialize import checkpoint
+from tillwise.plans.materialize import persisted
 from tillwise.settings import DEFAULTS
 from tillwise.sources import exports
 from tillwise.streaming.copies import first_deliveries
@@ -51,7 +51,8 @@ class FeedCleaner(StreamJob):
         return first_deliveries(stream, *schemas.TRANSACTIONS.names)
 
     def save(self, changes: DataFrame, batch: int) -> None:
-        self.ledger.admit(checkpoint(changes), batch)
+        with persisted(changes):
+            self.ledger.admit(changes, batch)
 
     def read(self) -> DataFrame:
         return self.ledger.transactions()
