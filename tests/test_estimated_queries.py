@@ -187,11 +187,27 @@ def test_a_saved_forest_still_ranks_the_sample_shop_well(spark, sample_shop):
 
 
 def test_drift_compares_the_features_before_and_after_the_feed(run, predictions):
-    drift = run("churn_feature_drift").set_index("feature").loc[list(FEATURES)]
-    rescored = run("churn_rescore_saved_model").dropna()
-    assert drift.mean_before.tolist() == pytest.approx(predictions[list(FEATURES)].mean().tolist())
-    assert drift.mean_after.tolist() == pytest.approx(rescored[list(FEATURES)].mean().tolist())
-    assert drift.stability_index.between(0, 0.1).all()
+    drift, names = run("churn_feature_drift").set_index("feature"), [*FEATURES, *MEASURES]
+    rescored = run("churn_rescore_saved_model").dropna()[list(FEATURES)]
+    assert drift.mean_before.to_dict() == pytest.approx(predictions[names].mean().to_dict())
+    assert drift.mean_after[list(FEATURES)].tolist() == pytest.approx(rescored.mean().tolist())
+    assert drift.stability_index.idxmax() == "recency" and drift.stability_index.max() > 0.1
+
+
+def test_updating_gives_what_the_frozen_models_give_on_all_lines(run, sql):
+    updated = run("incremental_refresh_job")
+    columns = ["customer_id", *MEASURES, "rfm_code"]
+    for expected in (
+        sql(incremental_sql.RFM_INCREMENTAL_UPSERT)[columns].astype({"recency": float}),
+        run("churn_rescore_saved_model")[["customer_id", "churned", "churn_probability"]],
+    ):
+        pair = (rows[expected.columns].fillna(-1).itertuples(False) for rows in (updated, expected))
+        assert_same_rows(*pair)
+    sizes = run("segment_model_freeze").set_index("segment").customers_later
+    assert updated.segment.value_counts().to_dict() == sizes[sizes > 0].to_dict()
+    first = sql(incremental_sql.TRANSACTIONS_MERGE).groupby("customer_id").invoice_ts.min().dropna()
+    cohorts = updated.set_index("customer_id").cohort_month.dropna()
+    assert cohorts.to_dict() == first.dt.strftime("%Y-%m").to_dict()
 
 
 def test_the_forecast_holds_up_on_held_out_customers(run):

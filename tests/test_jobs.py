@@ -2,17 +2,31 @@
 
 import json
 import shutil
+from decimal import Decimal
 
 import pytest
 
 from tests.builders import HEADER, SMALL_SHOP, day, feed, posted, small_shop
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+from tests.stops import stopping_before_release
 from tillwise import cli
 from tillwise.errors import UnreadableInputError
-from tillwise.jobs import dashboard, refresh
+from tillwise.jobs import churn, cohort, dashboard, refresh, segmentation, update
 from tillwise.jobs.preprocess import Source
+from tillwise.models.segmentation import SegmentModel
+from tillwise.operators.cleaning import clean_lines, combine_with_feed
+from tillwise.operators.rfm import rfm_table
+from tillwise.plans.materialize import small_frame
 from tillwise.queries.common import FROZEN_SEGMENTS
-from tillwise.sources.results import ALL_TABLES, SEGMENTS, ResultStore
+from tillwise.sources.results import (
+    ALL_TABLES,
+    PREDICTIONS,
+    RETENTION,
+    RFM,
+    SEGMENTS,
+    TRANSACTIONS,
+    ResultStore,
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,18 +58,19 @@ def _report(folder, stage):
 
 def test_each_stage_reports_its_figures(refreshed):
     cleaning, scores = _report(refreshed, "preprocess"), _report(refreshed, "rfm")
-    segments, churn = _report(refreshed, "segmentation"), _report(refreshed, "churn")
+    segments, risk = _report(refreshed, "segmentation"), _report(refreshed, "churn")
     assert [cleaning[f"{kind}_rows"] for kind in ("original", "removed", "final")] == [18, 5, 13]
+    assert cleaning["malformed_records"] == 1
     assert (scores["snapshot_date"], scores["customers"]) == ("2021-07-01", 7)
     assert [row["customer_id"] for row in scores["first_customers"]] == [1, 2, 3, 4, 5]
     assert 0 < segments["silhouette"] < 1 and segments["cluster_names"]["0"] == "Champions"
     assert sum(row["customers"] for row in segments["segments"]) == 7
-    assert (churn["last_date"], churn["churn_rate"]) == ("2021-06-30", 2 / 7)
-    assert len(churn["classification_report"]) == 5 and 0 <= churn["roc_auc"] <= 1
+    assert (risk["last_date"], risk["churn_rate"]) == ("2021-06-30", 2 / 7)
+    assert len(risk["classification_report"]) == 5 and 0 <= risk["roc_auc"] <= 1
 
 
 def test_the_retention_matrix_is_one_csv_file_with_blank_cells(refreshed):
-    (file,) = (refreshed / "retention").glob("*.csv")
+    (file,) = (refreshed / "retention").glob("*/*.csv")
     assert file.read_text().splitlines()[:3] == [
         "cohort_month,m0,m1,m3,m4,m5",
         "2021-01,100.0,33.3,33.3,,33.3",
@@ -94,14 +109,15 @@ def test_a_failed_refresh_names_its_stage(run, tmp_path, capsys):
 
 def test_a_resumed_refresh_rebuilds_only_what_is_unfinished(spark, exports, refreshed, tmp_path):
     folder = _copy(refreshed, tmp_path, ["predictions"])
-    (folder / "segments" / "_manifest.json").unlink()
-    finished = {file: file.stat().st_mtime_ns for file in (folder / "rfm").iterdir()}
+    (version,) = (folder / "segments").iterdir()
+    (folder / "_releases" / version.name.partition("-")[2]).unlink()
+    finished = {file: file.stat().st_mtime_ns for file in (folder / "rfm").rglob("*")}
     store = ResultStore(spark, str(folder))
 
     reports = refresh.run(store, Source(str(exports)), resume=True)
 
     assert list(reports) == ["segmentation", "churn"]
-    assert finished == {file: file.stat().st_mtime_ns for file in (folder / "rfm").iterdir()}
+    assert finished == {file: file.stat().st_mtime_ns for file in (folder / "rfm").rglob("*")}
     for table in ALL_TABLES:
         assert_same_rows(store.read(table), ResultStore(spark, str(refreshed)).read(table))
     reused = refresh.inventory(store, reports).where("reused").select("result_name", "row_count")
@@ -119,9 +135,68 @@ def test_the_dashboard_keeps_the_views_it_has_results_for(spark, refreshed, tmp_
     assert figures["retention", "2021-01/3"] == 33.3 and ("churn", "churn_rate") not in figures
 
 
+def test_the_dashboard_lists_countries_and_ranks_risks(spark, refreshed, tmp_path):
+    store = ResultStore(spark, str(_copy(refreshed, tmp_path)))
+    risks = [(1, 0.5), (2, 0.9004), (3, 0.9001), (4, 0.9004), (5, None), (6, 0.0)]
+    rows = [(customer, 1, 1, Decimal(1), 0, 0, risk) for customer, risk in risks]
+    store.write(PREDICTIONS, small_frame(spark, rows, PREDICTIONS.schema))
+    dashboard.run(store)
+    figures = store.read(dashboard.FIGURES)
+
+    assert_same_rows(figures.where("panel = 'country'"), [("country", "UK", 460.0, None)])
+    expected = [("1", 0.9, 2), ("2", 0.9, 4), ("3", 0.9, 3), ("4", 0.5, 1), ("5", 0.0, 6)]
+    assert_same_rows(figures.where("panel = 'risk'").drop("panel"), expected)
+
+
+def test_updates_equal_starting_afresh_through_a_stop_and_a_repeat(spark, refreshed, tmp_path):
+    store = ResultStore(spark, str(_copy(refreshed, tmp_path)))
+    tables = [table for table in ALL_TABLES if table.name != "importance"]
+    first = [posted(i, customer=9, at=day(-900), invoice="N", country="FR") for i in range(8)]
+    second = [first[0], posted(8, customer=2, at=day(-1200), invoice="I04", product="A", country="FR")]
+    second += [posted(9, customer=10, at=None, invoice=None, product=None)]
+    update.start(store, small_shop(spark))
+    update.run(store, feed(spark, first))
+
+    earlier = [rows_of(store.read(table)) for table in tables]
+    with stopping_before_release():
+        update.run(store, feed(spark, second))
+    for table, rows in zip(tables, earlier):
+        assert_same_rows(store.read(table), rows)
+    assert [update.run(store, feed(spark, second))["published"] for _ in range(2)] == [True, False]
+
+    afresh = ResultStore(spark, str(shutil.copytree(refreshed, tmp_path / "afresh")))
+    everything = combine_with_feed(small_shop(spark), feed(spark, first + second)).drop("line_id")
+    afresh.write(RFM, rfm_table(afresh.write(TRANSACTIONS, clean_lines(everything))))
+    frozen = SegmentModel.load(spark, afresh.path(segmentation.MODEL_FILE))
+    segmentation.run(afresh, frozen=frozen)
+    cohort.run(afresh)
+    for table in (TRANSACTIONS, RFM, SEGMENTS, RETENTION):
+        assert_same_rows(store.read(table), afresh.read(table))
+    risks = ["customer_id", "churned", "churn_probability"]
+    rescored = churn.rescore(afresh, afresh.read(TRANSACTIONS))
+    assert_same_rows(store.read(PREDICTIONS).select(risks), rescored.select(risks))
+    assert store.read(RFM).count() == 10 and store.is_current(RFM)
+
+
+@pytest.mark.parametrize(("without", "needed"), [("segments.json", "segmentation"), ("churn", "churn")])
+def test_an_update_names_the_stage_of_a_missing_model(
+    spark, run, refreshed, tmp_path, capsys, without, needed
+):
+    feed(spark, [posted(1)]).write.parquet(str(tmp_path / "posts"))
+    folder = _copy(refreshed, tmp_path, [without])
+    assert run("update", "--input", tmp_path / "posts", "--output", folder) == 1
+    assert f"Run the {needed} stage first" in capsys.readouterr().err
+
+
+def test_returns_are_matched_and_reported(run, exports, tmp_path):
+    assert run("returns", "--input", exports, "--output", tmp_path) == 0
+    figures = {"sales": 12, "cancelled_sales": 1, "matched_units": 1, "unmatched_units": 0}
+    assert _report(tmp_path, "returns") == figures
+
+
 def test_an_unreadable_result_stops_the_dashboard(spark, refreshed, tmp_path):
     folder = _copy(refreshed, tmp_path, [".*.crc"])
-    for file in (folder / "segments").glob("*.parquet"):
+    for file in (folder / "segments").glob("*/*.parquet"):
         file.write_text("made-up damage in place of a table")
     with pytest.raises(UnreadableInputError):
         dashboard.run(ResultStore(spark, str(folder)))
@@ -137,7 +212,7 @@ def test_saved_models_are_applied_without_a_new_fit(spark, run, refreshed, tmp_p
     segments = ResultStore(spark, str(folder)).read(SEGMENTS)
     assert_same_rows(segments.groupBy("segment").count(), [("Promising", 6), ("Lost", 1)])
     earlier, later = (
-        spark.read.parquet(str(folder / name)).select("customer_id", "churn_probability")
+        spark.read.parquet(f"{folder}/{name}/*").select("customer_id", "churn_probability")
         for name in ("predictions", "rescored_predictions")
     )
     assert_same_rows(later, earlier)
@@ -171,4 +246,4 @@ def test_a_query_is_saved_and_shown(run, data_root, tmp_path, capsys):
     tables = data_root / "sf0.001"
     assert run("query", "top_countries", "--input", tables, "--output", tmp_path) == 0
     assert "revenue_rank" in capsys.readouterr().out
-    assert list((tmp_path / "queries" / "top_countries").glob("*.parquet"))
+    assert list((tmp_path / "queries" / "top_countries").glob("*/*.parquet"))

@@ -13,15 +13,25 @@ from tillwise import schemas
 from tillwise.errors import TillwiseError
 from tillwise.incremental.cohorts import IncrementalCohorts
 from tillwise.incremental.feed import merge_feed
-from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
-from tillwise.jobs import churn, cohort, dashboard, preprocess, refresh, rfm, segmentation
+from tillwise.jobs import (
+    churn,
+    cohort,
+    dashboard,
+    preprocess,
+    refresh,
+    returns,
+    rfm,
+    segmentation,
+    update,
+)
+from tillwise.jobs.preprocess import INPUT_FORMATS
 from tillwise.jobs.reports import Report, render
 from tillwise.models.segmentation import SegmentModel
 from tillwise.queries.catalog import all_queries
 from tillwise.session import build_session
 from tillwise.settings import DEFAULTS, Settings
-from tillwise.sources.exports import watch_export_lines
+from tillwise.sources.export_files import watch_export_lines
 from tillwise.sources.landing import watch_folder
 from tillwise.sources.results import FORMATS, TRANSACTIONS, ResultStore
 from tillwise.sources.tables import read_table
@@ -97,9 +107,22 @@ def _refresh(store: ResultStore, settings: Settings, options: Options) -> None:
         print(render(stage, report))
 
 
+def _update(store: ResultStore, settings: Settings, options: Options) -> Report:
+    """Bring all results up to date from a delivery of posted lines, refitting nothing."""
+    if options.extract:
+        extract = read_table(store.spark, options.extract, schemas.INVOICE_LINES)
+        update.start(store, extract, settings)
+    return update.run(store, read_table(store.spark, options.input, schemas.INVOICE_FEED), settings)
+
+
+def _returns(store: ResultStore, settings: Settings, options: Options) -> Report:
+    """Match returns to the sales that they take back."""
+    return returns.run(store, preprocess.Source(options.input, options.input_format), settings)
+
+
 def _merge(store: ResultStore, settings: Settings, options: Options) -> Report:
     """Merge posted lines into a ledger, and bring its RFM and retention tables up to date."""
-    ledger = Ledger(store.spark, store.path("ledger"), settings.min_country_lines)
+    ledger = update.ledger_of(store, settings)
     if options.extract:
         ledger.start(read_table(store.spark, options.extract, schemas.INVOICE_LINES))
     feed = read_table(store.spark, options.input, schemas.INVOICE_FEED)
@@ -166,22 +189,29 @@ def _parser() -> argparse.ArgumentParser:
 
     raw_lines = "a folder of CSV exports, or a Parquet extract"
     cleaning = command("preprocess", _preprocess, "min_country_lines", reads=raw_lines)
-    cleaning.add_argument("--input-format", choices=FORMATS, default="csv")
+    cleaning.add_argument("--input-format", choices=INPUT_FORMATS, default="csv")
     command("rfm", _rfm)
     clustering = command("segmentation", _segmentation, "clusters", "starts", "lost_rule", "seed")
     clustering.add_argument("--frozen-model", help="a saved model to apply in place of a new fit")
-    command("churn", _churn, "churn_days", "trees", "test_share", "seed")
+    command("churn", _churn, "churn_days", "trees", "max_training_rows", "test_share", "seed")
     command("rescore", _rescore, "churn_days")
     command("cohort", _cohort)
     command("dashboard", _dashboard)
 
     everything = command("refresh", _refresh, *_SETTINGS, reads=raw_lines)
-    everything.add_argument("--input-format", choices=FORMATS, default="csv")
+    everything.add_argument("--input-format", choices=INPUT_FORMATS, default="csv")
     everything.add_argument("--resume", action="store_true", help="keep finished stages")
     everything.add_argument("--overlap", action="store_true", help="run the last three at once")
 
-    merging = command("merge", _merge, "min_country_lines", reads="posted lines, in Parquet")
-    merging.add_argument("--extract", help="the Parquet extract that a new ledger starts from")
+    matching = command("returns", _returns, "min_country_lines", reads=raw_lines)
+    matching.add_argument("--input-format", choices=INPUT_FORMATS, default="csv")
+
+    posted_lines = "posted lines, in Parquet"
+    for following in (
+        command("update", _update, "min_country_lines", "churn_days", reads=posted_lines),
+        command("merge", _merge, "min_country_lines", reads=posted_lines),
+    ):
+        following.add_argument("--extract", help="the Parquet extract that a new ledger starts from")
 
     streaming = command(
         "stream", _stream, "min_country_lines", "churn_days", reads="the folder to watch"

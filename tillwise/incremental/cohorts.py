@@ -55,6 +55,11 @@ class IncrementalCohorts:
         """The saved retention table: one row per cell with buyers."""
         return self._retention.read()
 
+    def members(self) -> DataFrame:
+        """The `cohort_month` of each customer who has a dated line."""
+        cohort = month_label(F.array_min("months")).alias("cohort_month")
+        return self._activity.read().select("customer_id", cohort)
+
     def restatement(self, batch: int = 0) -> DataFrame:
         """The retention table beside `active_before`, each cell's count just after `batch`."""
         then = self._retention.read_batch(batch).selectExpr(*_CELL, "active AS active_before")

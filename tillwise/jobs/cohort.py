@@ -15,12 +15,21 @@ def run(store: ResultStore) -> Report:
 
 
 def save_matrix(store: ResultStore) -> DataFrame:
-    """Write the matrix as one CSV file, and return its cells with the counts behind them.
+    """Write the matrix, and return its cells with the counts behind them."""
+    cells = checkpoint(cohorts.retention(cohorts.active_counts(store.read(TRANSACTIONS))))
+    periods = _periods(cells)
+    store.write(RETENTION, as_one_file(cells, periods))
+    return cohorts.full_grid(cells, periods)
+
+
+def as_one_file(cells: DataFrame, periods: list[int] | None = None) -> DataFrame:
+    """The matrix of stored cells, in order and in one partition.
 
     It has a row per month and a column per observed period, so the calendar bounds its size.
     """
-    cells = checkpoint(cohorts.retention(cohorts.active_counts(store.read(TRANSACTIONS))))
-    periods = sorted(row.period for row in cells.select("period").distinct().collect())
-    matrix = cohorts.to_matrix(cells, periods)
-    store.write(RETENTION, matrix.coalesce(1).sortWithinPartitions("cohort_month"))
-    return cohorts.full_grid(cells, periods)
+    matrix = cohorts.to_matrix(cells, periods or _periods(cells))
+    return matrix.coalesce(1).sortWithinPartitions("cohort_month")
+
+
+def _periods(cells: DataFrame) -> list[int]:
+    return sorted(row.period for row in cells.select("period").distinct().collect())

@@ -1,9 +1,22 @@
 """The batch stages, each run from its raw input through saved tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillwise.jobs import churn, cohort, dashboard, preprocess, refresh, rfm, segmentation
+from pyspark.sql import functions as F
+
+from tillwise.incremental.cohorts import IncrementalCohorts
+from tillwise.jobs import (
+    churn,
+    cohort,
+    dashboard,
+    preprocess,
+    refresh,
+    returns,
+    rfm,
+    segmentation,
+    update,
+)
 from tillwise.operators.rfm import rfm_table
+from tillwise.plans.concurrency import together
 from tillwise.queries import common
 from tillwise.queries.common import query
 from tillwise.schemas import MEASURES
@@ -69,6 +82,36 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select(*MEASURES.names, "rfm_code", "churned", "segment", "churn_probability")
 
 
+@query
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's results after the feed has come in two deliveries, with no model refitted."""
+    store, source = common.new_store(spark), common.extract_source(data_dir)
+    ledger, feed = update.ledger_of(store), common.invoice_feed(spark, data_dir)
+    together(
+        spark,
+        lambda: refresh.run(store, source, overlap=True),
+        lambda: update.start(store, source.read(spark)),
+    )
+    middle = feed.agg(F.percentile_approx("line_id", 0.5)).first()[0] or 0
+    for is_due in (F.col("line_id") <= middle, F.col("line_id") > middle):
+        update.run(store, feed.where(is_due))
+    risks = store.read(PREDICTIONS).select("customer_id", "churned", "churn_probability")
+    return (
+        store.read(SEGMENTS)
+        .join(risks, "customer_id")
+        .join(IncrementalCohorts(ledger).members(), "customer_id", "left")
+        .select(*MEASURES.names, "rfm_code", "cohort_month", "churned", "segment", "churn_probability")
+    )
+
+
+@query
+def returns_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved table of sales with the units that later returns took back, latest sale first."""
+    store = common.new_store(spark)
+    returns.run(store, common.extract_source(data_dir))
+    return store.read(returns.NET_SALES)
+
+
 def _store_with_transactions(spark: SparkSession, data_dir: str) -> ResultStore:
     store = common.new_store(spark)
     store.write(TRANSACTIONS, common.transactions(spark, data_dir))
