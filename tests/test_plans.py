@@ -81,6 +81,10 @@ def test_measured_size_counts_long_strings(spark):
     assert joins.size_in_bytes(spark.range(10).selectExpr("repeat('x', 5000) AS text")) > 50_000
 
 
+def test_measured_size_counts_the_entries_of_arrays(spark):
+    assert joins.size_in_bytes(spark.range(10).selectExpr("sequence(1, 1000) AS many")) > 80_000
+
+
 def test_months_are_filled_up_to_the_last_of_any_group(spark):
     rows = [("a", date(2023, 11, 1), 4), ("a", date(2024, 1, 1), 2), ("b", date(2024, 2, 1), 7)]
     series = small_frame(spark, rows, schema(group=TEXT, month=DATE, sales=LONG))

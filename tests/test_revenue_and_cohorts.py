@@ -33,11 +33,11 @@ def test_reports_on_nothing(spark):
     nothing = transactions(spark, [])
     assert_same_rows(revenue.overview(nothing), [(0, 0, 0, None, None, None)])
     assert_same_rows(revenue.order_value_quantiles(nothing), [("all", 0, None, None, None, None)])
-    assert revenue.monthly_revenue(nothing).isEmpty()
-    assert revenue.active_customers(nothing).isEmpty()
+    assert revenue.monthly_revenue(nothing).count() == 0
+    assert revenue.active_customers(nothing).count() == 0
 
 
-def test_an_empty_month_has_zero_revenue(shop):
+def test_a_month_without_sales_has_zero_revenue(shop):
     expected = [(date(2021, i + 1, 1), amount) for i, amount in enumerate([95, 90, 0, 60, 5, 225])]
     assert_same_rows(revenue.monthly_revenue(shop), expected)
 
@@ -110,7 +110,7 @@ def test_lines_are_tagged_when_customers_are_too_many_to_broadcast(
     assert_same_rows(found, expected)
 
 
-def test_buyers_lapse_in_an_empty_month_and_are_reactivated_after_it(spark):
+def test_buyers_lapse_in_a_month_without_sales_and_are_reactivated_after_it(spark):
     rows = [line(1, day(0)), line(1, day(31)), line(2, day(31)), line(2, day(95), price=5)]
     expected = [
         (date(2024, 1, 1), 1, 1, 0, 0, 0, 1, 0),

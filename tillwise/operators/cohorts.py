@@ -62,7 +62,7 @@ def to_matrix(cells: DataFrame, periods: Iterable[int]) -> DataFrame:
 
 
 def from_matrix(matrix: DataFrame) -> DataFrame:
-    """The non-empty cells of a matrix, as `cohort_month`, `period` and `retention_pct`."""
+    """The filled cells of a matrix, as `cohort_month`, `period` and `retention_pct`."""
     names = [name for name in matrix.columns if name != "cohort_month"]
     row = F.map_from_arrays(F.lit([int(name[1:]) for name in names]), F.array(*names))
     cells = F.explode(row.cast("map<int, double>")).alias("period", "retention_pct")

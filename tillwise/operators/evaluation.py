@@ -57,7 +57,7 @@ def roc_auc(rows: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFr
     """One row: `positives`, `negatives`, and the area under the ROC curve of each named score.
 
     The area is the share of positive-negative pairs in which the positive scores higher, a tie
-    counting half; it is null if a class is empty. No pair is formed and nothing is binned: the
+    counting half; it is null if a class is absent. No pair is formed and nothing is binned: the
     positives with one score beat the running total of negatives below it.
     """
     stacked = rows.where(F.col(label).isNotNull()).unpivot(

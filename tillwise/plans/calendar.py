@@ -13,7 +13,7 @@ def fill_months(
 
     The `figures` of an added row are 0 and its other columns repeat the row before it. `series`
     must be aggregated to months already: its size is then bound by the calendar, not by the data.
-    Each row brings the empty months after it along, so the series is computed only once.
+    Each row brings the missing months after it along, so the series is computed only once.
     """
     following = F.lead("month").over(Window.partitionBy(*group_by).orderBy("month"))
     last = F.max("month").over(Window.partitionBy())

@@ -20,7 +20,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per calendar month, with empty months as zero."""
+    """Revenue per calendar month, with zero for months without sales."""
     return revenue.monthly_revenue(transactions(spark, data_dir))
 
 
