@@ -1,13 +1,13 @@
 """What all streaming jobs share: a folder for their checkpoint and tables, and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.session import configured
 from tillwise.sources.batch_table import BatchTable
 
 # No line is ever too late to count, so state is never evicted and must not live on the heap.
@@ -59,7 +59,8 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.save)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _configured(self.spark, settings):
+        # A stream copies the session's settings when it starts.
+        with configured(self.spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
@@ -83,19 +84,3 @@ class AggregateJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self._table(self.table_name, self.schema, self.keys).read()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream copies the session's settings when it starts."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
