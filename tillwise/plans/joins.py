@@ -7,6 +7,7 @@ from tillwise.plans.materialize import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
+MAX_HOT_BYTES = MAX_BROADCAST_BYTES
 
 _BYTES_PER_VALUE = 16
 
@@ -34,6 +35,7 @@ def join_lookup(
     The lookup is broadcast if its measured size allows. Otherwise only the rows of hot keys are,
     and their facts are not shuffled at all. A key is hot if it has more than one fact in
     `MAX_HOT_KEYS`, so there are fewer hot keys than that. The other facts take a shuffle join.
+    Should even the hot rows be too large, all do, and adaptive execution splits the skewed parts.
 
     Args:
         facts: The large side. It is scanned twice when the lookup is large.
@@ -50,5 +52,7 @@ def join_lookup(
     total = key_counts.agg(F.sum("count")).first()[0] or 0
     hot_keys = key_counts.where(F.col(key).isNotNull() & (F.col("count") > total // MAX_HOT_KEYS))
     is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot_keys.collect()])
+    if size_in_bytes(lookup.where(is_hot)) > MAX_HOT_BYTES:
+        return facts.join(lookup, key, how)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return hot.unionByName(facts.where(~is_hot).join(lookup, key, how))
