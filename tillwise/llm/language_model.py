@@ -36,7 +36,7 @@ from tillwise.llm.word_grid import (
 
 _TOKENS_AT_ONCE = 1 << 20
 # Tokens visit the blocks in so many waves, so that only a part of them is on disk at a time.
-_WAVES = 2
+_WAVES = 3
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 

@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.plans.materialize import work_folder
+from tillwise.session import configured
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a frame is stored. Python holds several copies of a batch, so batches are small.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # A row may hold megabytes of arrays, so Parquet must measure its buffers from the first row on.
 _PARQUET_OPTIONS = {
+    "compression": "zstd",
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
@@ -23,12 +29,8 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "rows")
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with configured(spark, _SETTINGS):
         frame.write.options(**_PARQUET_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
