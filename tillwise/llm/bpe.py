@@ -14,7 +14,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -31,8 +31,9 @@ from tillwise.llm.text import text_portions
 
 # Stands for the end-of-word suffix. It is not in the byte-level alphabet.
 _WORD_END = "\x01"
-_REMEMBERED = 1 << 18
-_BYTES_AT_ONCE = 1 << 21
+_REMEMBERED = 1 << 17
+_REMEMBERED_BYTES = 1 << 24
+_BYTES_AT_ONCE = 1 << 22
 
 
 def encode(documents: DataFrame, tokenizer_path: str, column: str = "text") -> DataFrame:
@@ -77,7 +78,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -
         tokens = pa.array(spellings.value, pa.binary())
         for lists in batches:
             lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in portions(lengths + 1, _BYTES_AT_ONCE // 4):
+            for rows in portions(lengths + 1, _BYTES_AT_ONCE // 8):
                 ids = lists[rows].flatten().fill_null(-1).to_numpy()
                 known = Ragged.from_lengths(ids, lengths[rows]).where((ids >= 0) & (ids < len(tokens)))
                 spelt = Ragged(tokens.take(known.values), known.offsets).to_arrow()
@@ -90,64 +91,69 @@ def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -
 class _Encoder:
     """Encodes texts in one task, remembering a bounded number of words and token pairs."""
 
-    def __init__(self, splitter: str, special: dict, word_end: str, automaton, ranks, parts):
-        self._splitter, self._special = Tokenizer.from_str(splitter), special
+    def __init__(self, splitter: str, special: dict, word_end: str, automaton, lengths, merges):
+        steps = Tokenizer.from_str(splitter)
+        self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
+        self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._special = {text: array("i", [token]).tobytes() for text, token in special.items()}
         spelt_out = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({spelt_out or '(?!)'})")
-        self._word_end, self._automaton = word_end, automaton
-        self._fits = lru_cache(_REMEMBERED)(lambda left, right: _compatible(left, right, ranks, parts))
-        self._drops_space = self._words("a \t\r\n\v\f b") == ["a", "b"]
-        if self._drops_space:
-            self._text_ids = lru_cache(_REMEMBERED)(self._text_ids)
-        else:
-            self._word_ids = lru_cache(_REMEMBERED)(self._word_ids)
+        self._word_end, self._automaton, self._lengths = word_end, automaton, lengths
+        self._fits = lru_cache(_REMEMBERED)(partial(_compatible, *merges))
+        self._word_ids = lru_cache(_REMEMBERED)(self._word_ids)
+        self._drops_space = self._text_ids("a \t\r\n\v\f a") == 2 * self._text_ids("a")
+        self._runs = pa.array([], pa.string())
+        self._run_ids = self._encode_each(self._runs)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. If white space is dropped, what lies between it is encoded once."""
         if not self._drops_space:
             return self._encode_each(texts)
-        runs = pc.ascii_split_whitespace(texts)
-        coded = runs.flatten().dictionary_encode()
-        ids = self._encode_each(coded.dictionary).take(coded.indices.to_numpy())
+        if self._runs.nbytes > _REMEMBERED_BYTES:
+            self._runs, self._run_ids = self._runs[:0], self._encode_each(self._runs[:0])
+        runs, known = pc.ascii_split_whitespace(texts), len(self._runs)
+        coded = pa.concat_arrays([self._runs, runs.flatten().cast(pa.string())]).dictionary_encode()
+        old, new = self._run_ids, self._encode_each(coded.dictionary[known:])
+        self._runs = coded.dictionary
+        self._run_ids = Ragged.from_lengths(
+            np.append(old.values, new.values), np.append(old.lengths, new.lengths)
+        )
+        ids = self._run_ids.take(coded.indices[known:].to_numpy())
         return Ragged(ids.values, ids.offsets[runs.offsets.to_numpy()])
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        packed = list(map(self._text_ids, texts.to_numpy(zero_copy_only=False)))
+        """Encode texts in sorted order, in which neighbours walk the same part of the automaton."""
+        order = pc.sort_indices(pc.utf8_lower(texts)).to_numpy()
+        packed = list(map(self._text_ids, texts.take(order).to_numpy(zero_copy_only=False)))
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Ragged.from_lengths(np.frombuffer(b"".join(packed), np.int32), lengths)
+        ids = Ragged.from_lengths(np.frombuffer(b"".join(packed), np.int32), lengths)
+        return ids.take(order.argsort())
 
     def _text_ids(self, text: str) -> bytes:
-        ids = []
+        packed = []
         for part in self._special_pattern.split(text):
             if part in self._special:
-                ids.append(self._special[part])
+                packed.append(self._special[part])
             else:
-                for word in self._words(part):
-                    ids += self._word_ids(word)
-        return array("i", ids).tobytes()
-
-    def _words(self, text: str) -> list[str]:
-        if normalizer := self._splitter.normalizer:
-            text = normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _word_ids(self, word: str) -> list[int]:
-        word += self._word_end
-        fits, last = self._fits, [None] * len(word)
-        for end, match in self._automaton.iter(word):
-            if last[end] is None:
-                token, length = match
-                if length > end or fits(last[end - length][0], token):
-                    last[end] = match
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
-
-
-def _compatible(left: int, right: int, ranks: dict, parts: dict, until: float = math.inf) -> bool:
+                for word, _ in self._split(self._normalize(part)):
+                    packed.append(self._word_ids(word))
+        return b"".join(packed)
+
+    def _word_ids(self, word: str) -> bytes:
+        """Find the last token of each prefix, then follow them back from the end."""
+        fits, lengths, last, solved = self._fits, self._lengths, [], -1
+        for end, token in self._automaton.iter(word + self._word_end):
+            if end > solved and (lengths[token] > end or fits(last[end - lengths[token]], token)):
+                last.append(token)
+                solved = end
+        ids = array("i")
+        while solved >= 0:
+            ids.append(last[solved])
+            solved -= lengths[last[solved]]
+        return ids[::-1].tobytes()
+
+
+def _compatible(ranks: dict, parts: dict, left: int, right: int, until: float = math.inf) -> bool:
     """Whether no merge of a rank below `until` would reach across the border of two tokens.
 
     The merges that built them are undone from last to first, which shows every pair of tokens that
@@ -193,13 +199,14 @@ def _tables(config: dict) -> dict:
         first, second = merge.split(" ") if isinstance(merge, str) else merge
         left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
         # A merge is of no use if earlier ones never leave its two parts side by side.
-        if left in spellings and right in spellings and _compatible(left, right, ranks, parts):
+        if left in spellings and right in spellings and _compatible(ranks, parts, left, right):
             ranks[left, right], parts[token] = rank, (rank, left, right)
             spellings[token] = spellings[left] + spellings[right]
 
-    automaton = ahocorasick.Automaton()
+    automaton, lengths = ahocorasick.Automaton(), [0] * (max(spellings) + 1)
     for token, spelling in spellings.items():
-        automaton.add_word(spelling, (token, len(spelling)))
+        automaton.add_word(spelling, token)
+        lengths[token] = len(spelling)
     automaton.make_automaton()
     without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
     return {
@@ -207,8 +214,8 @@ def _tables(config: dict) -> dict:
         "special": {token["content"]: token["id"] for token in config["added_tokens"]},
         "word_end": word_end,
         "automaton": automaton,
-        "ranks": ranks,
-        "parts": parts,
+        "lengths": lengths,
+        "merges": (ranks, parts),
     }
 
 
