@@ -6,7 +6,8 @@ path from the body to that node is the threshold for what else belongs to it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +17,11 @@ from tillwise.llm.page_tree import HEADINGS, Node, parse_page
 from tillwise.llm.text import text_portions
 
 # Elements that hold an article's own prose, as opposed to those that lay out a page.
-_PROSE = HEADINGS | {"#text", "blockquote", "dl", "figure", "hgroup", "ol", "p", "pre", "table", "ul"}
+_PROSE = HEADINGS | set("#text blockquote dl figure hgroup ol p pre table ul".split())
 _ARTICLE_TAGS = ("article", "main")
+# The sum of an <article>, or of the element around or right after the title, counts so many times.
+# A short article then still wins against a long thread of comments that nothing marks as such.
+_TITLE_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -56,9 +60,7 @@ def main_text(html: str) -> str:
         return ""
     density = {node: composite_density(node, body) for node in nodes}
 
-    declared = {node for node in nodes if node.tag in _ARTICLE_TAGS and node in titled}
-    candidates = _below(nodes, declared or {body})
-    core = max(candidates, key=lambda node: sum(density.get(child, 0) for child in node.children))
+    core = _core(nodes, density, titled)
     threshold = min(density[node] for node in _ancestors([core]))
     parts = _article_parts(core, density, threshold, titled)
     link_lists = {node for node in nodes if _is_link_list(node) and density[node] <= threshold}
@@ -78,7 +80,7 @@ def composite_density(node: Node, body: Node) -> float:
 def _without_furniture(nodes: list[Node], titled: set[Node]) -> list[Node]:
     """Leave out the elements that say they are not the article, unless they evidently hold it.
 
-    That is a wrapper around the title and most of the prose, or the headings in an article's header.
+    That is a wrapper around the title and most of the prose, or a heading in an article's header.
     """
     prose = {node: node.chars - node.link_chars for node in nodes}
     for node in reversed(nodes[1:]):
@@ -90,33 +92,56 @@ def _without_furniture(nodes: list[Node], titled: set[Node]) -> list[Node]:
         if node.tag == "header" and node in in_article:
             furniture.update(child for child in node.children if child not in headed)
         elif node.is_furniture:
-            wraps = node.tag != "header" and node in titled and 2 * prose[node] > prose[nodes[0]]
-            if not wraps:
+            is_large = node.tag != "header" and 2 * prose[node] > prose[nodes[0]]
+            if not (node in titled and (is_large or node.tag in _ARTICLE_TAGS)):
                 furniture.add(node)
     return _below(nodes, {nodes[0]}, furniture)
 
 
+def _core(nodes: list[Node], density: dict, titled: set[Node]) -> Node:
+    """The node with the largest sum of child densities, within the declared article if any."""
+    declared = {node for node in nodes if node.tag in _ARTICLE_TAGS and node in titled}
+    favoured = {node for node in nodes if node.tag == "article"}
+    for parent in {node.parent for node in nodes if node.tag == "h1"} - {nodes[0]}:
+        children = [child for child in parent.children if child in density]
+        favoured.add(parent)
+        favoured.update(after for before, after in pairwise(children) if before.tag == "h1")
+
+    def density_sum(node: Node) -> float:
+        weight = _TITLE_WEIGHT if node in favoured else 1
+        return weight * sum(density.get(child, 0) for child in node.children)
+
+    return max(_below(nodes, declared or {nodes[0]}), key=density_sum)
+
+
 def _article_parts(core: Node, density: dict, threshold: float, titled: set[Node]) -> set[Node]:
     """The core, and the neighbours along its path that continue it.
 
     An <article> around the core is taken whole. Otherwise these are the prose and the title right
-    beside the core, and dense elements of the same kind as one on the path.
+    beside the core, and elements like one on the path whose density reaches the threshold.
     """
     parts, node, is_adjacent = {core}, core, True
     while node.parent and node.tag not in _ARTICLE_TAGS:
         others = [child for child in node.parent.children if child is not node and child in density]
-        is_enclosed = node.parent.parent is not None or node.tag in _PROSE
+        is_fragment = node.tag in _PROSE or (node not in titled and node.parent.tag != "body")
         for other in others:
-            is_alike = (other.tag, other.style) == (node.tag, node.style) and node.tag != "td"
             is_title = other.tag == "h1" and node not in titled
-            is_prose = other.tag in _PROSE and is_enclosed and (node not in titled or node.tag in _PROSE)
-            if (is_alike and density[other] >= threshold) or (is_adjacent and (is_title or is_prose)):
+            adjoins = is_adjacent and (is_title or (is_fragment and other.tag in _PROSE))
+            if adjoins or (density[other] >= threshold and _is_alike(other, node)):
                 parts.add(other)
         is_adjacent = is_adjacent and parts.issuperset(others)
         node = node.parent
     return {node} if node.tag == "article" else parts
 
 
+def _is_alike(other: Node, node: Node) -> bool:
+    """Whether two elements are of one kind. A box without a class must show it by paragraphs."""
+    is_plain_box = other.tag in ("div", "td", "tr") and not other.style
+    has_paragraphs = sum(child.tag == "p" for child in other.children) > 1
+    is_same = (other.tag, other.style) == (node.tag, node.style)
+    return is_same and (has_paragraphs or not is_plain_box)
+
+
 def _is_link_list(node: Node) -> bool:
     """Whether a node is a box or a list of little but links. A paragraph or heading never is."""
     is_box = node.tag in ("div", "section") or node.links > 1
@@ -124,7 +149,7 @@ def _is_link_list(node: Node) -> bool:
     return is_box and not is_sentence and 3 * node.link_chars > 2 * node.chars
 
 
-def _ancestors(starts: Iterator[Node]) -> set[Node]:
+def _ancestors(starts: Iterable[Node]) -> set[Node]:
     """The given nodes and all above them."""
     found = set()
     for node in starts:
