@@ -64,6 +64,8 @@ def test_each_export_file_is_taken_once_however_old(spark, landing, folder):
     text = f"{HEADER}\nI1,A,,2,,1.5,7,UK\nC1,A,,-2,,1.5,7,UK\nI2,A,cut\n"
     job, stream = ExportIngest(spark, folder), watch_export_lines(spark, str(landing))
     (landing / "a.csv").write_text(text)
+    (landing / "wide.csv").write_text(text, "utf-16")
+    (landing / "shifted.csv").write_text(f"Till,{text}")
     job.catch_up(stream)
     (landing / "b.csv").write_text(text)
     os.utime(landing / "b.csv", (10**9, 10**9))
@@ -74,6 +76,7 @@ def test_each_export_file_is_taken_once_however_old(spark, landing, folder):
 
     assert_same_rows(found, [("a.csv", 3), ("b.csv", 3)])
     assert_same_rows(job.quarantine.read(), [("a.csv", "I2,A,cut"), ("b.csv", "I2,A,cut")])
+    assert_same_rows(job.refused.read().select("file_name"), [("wide.csv",), ("shifted.csv",)])
 
 
 def test_held_lines_survive_a_stop_and_redeliveries_do_not_free_them(spark, folder, two_batches):

@@ -81,8 +81,9 @@ def parsed_lines(records: DataFrame) -> DataFrame:
 
 
 def malformed_lines(records: DataFrame) -> DataFrame:
-    """The malformed records of `parse_records`, unchanged, with their `file_name`."""
-    return records.where(F.col("status") == MALFORMED).select(EXPORT_LINES.names)
+    """The malformed records of `parse_records` with their `file_name`; bad bytes are replaced."""
+    text = F.make_valid_utf8("raw_line").alias("raw_line")
+    return records.where(F.col("status") == MALFORMED).select("file_name", text)
 
 
 def load_exports(spark: SparkSession, folder: str) -> Exports:
@@ -100,19 +101,22 @@ def load_exports(spark: SparkSession, folder: str) -> Exports:
         "file_name",
         status,
         *INVOICE_LINES.names,
-        binary_evidence().alias("evidence"),
-        _is_reordered_header(line).alias("is_reordered"),
-        F.when(status == MALFORMED, F.make_valid_utf8(line)).alias("raw_line"),
+        *_file_checks(),
+        F.when(status == MALFORMED, line).alias("raw_line"),
     )
     scratch = work_folder(spark, "records")
     with files.reading(folder):
         checked.write.parquet(scratch)
     records = spark.read.schema(checked.schema).parquet(scratch)
-    fault = binary_fault().when(F.bool_or("is_reordered"), "has other columns; read it by header")
-    refuse(records.groupBy("path", "file_name").agg(fault.alias("fault")).dropna(), folder)
+    refuse(_faults(records, ["path", "file_name"]), folder)
     return Exports(parsed_lines(records).drop("file_name"), malformed_lines(records))
 
 
+def faulty_files(lines: DataFrame) -> DataFrame:
+    """The `file_name` and `fault` of each file that `load_exports` would refuse."""
+    return _faults(lines.select("file_name", *_file_checks()), ["file_name"])
+
+
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file, how many lines of `parse_records` were skipped, malformed, parsed or damaged."""
     return records.groupBy("file_name").agg(
@@ -123,6 +127,16 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
+def _file_checks() -> list[Column]:
+    is_reordered = _is_reordered_header(F.col("raw_line"))
+    return [binary_evidence().alias("evidence"), is_reordered.alias("is_reordered")]
+
+
+def _faults(checked: DataFrame, file: list[str]) -> DataFrame:
+    fault = binary_fault().when(F.bool_or("is_reordered"), "has other columns; read it by header")
+    return checked.groupBy(file).agg(fault.alias("fault")).dropna()
+
+
 def _is_reordered_header(line: Column) -> Column:
     """Whether a line names all required columns, but does not begin with the standard layout."""
     names = split_record(line)

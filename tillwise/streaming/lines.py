@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import schemas
 from tillwise.incremental.ledger import Ledger
 from tillwise.operators.cleaning import valid_lines
+from tillwise.plans.joins import join_lookup
 from tillwise.plans.materialize import persisted
 from tillwise.settings import DEFAULTS
 from tillwise.sources import exports
@@ -12,21 +13,29 @@ from tillwise.streaming.copies import first_deliveries
 from tillwise.streaming.job import StreamJob
 
 _FILE_LINES = schemas.schema(schemas.schema(file_name=schemas.TEXT), schemas.TRANSACTIONS)
+_REFUSED_FILES = schemas.schema(file_name=schemas.TEXT, fault=schemas.TEXT)
 
 
 class ExportIngest(StreamJob):
-    """Parses landing export files. Valid lines go to one table, malformed records to another."""
+    """Parses landing export files. Valid lines go to one table, malformed records to another.
+
+    A file that is not text, or has its columns in another order, must not stop the stream for good.
+    It is listed in a third table, and none of its lines is taken.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lines = self._table("valid_lines", _FILE_LINES)
         self.quarantine = self._table("malformed_records", schemas.EXPORT_LINES)
+        self.refused = self._table("refused_files", _REFUSED_FILES)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def save(self, changes: DataFrame, batch: int) -> None:
-        records = exports.parse_records(changes)
+        self.refused.append(exports.faulty_files(changes), batch)
+        readable = join_lookup(changes, self.refused.read_batch(batch), "file_name", "left_anti")
+        records = exports.parse_records(readable)
         self.quarantine.append(exports.malformed_lines(records), batch)
         self.lines.append(valid_lines(exports.parsed_lines(records)), batch)
 
