@@ -14,6 +14,7 @@ from tillwise.llm.gibbs import Sampling
 from tillwise.llm.language_model import PitmanYorModel
 from tillwise.llm.seating import Restaurant, log_stirling
 from tillwise.llm.tables import stored
+from tillwise.llm.word_grid import unpacked
 
 
 class Franchise:
@@ -101,7 +102,7 @@ def test_scores_agree_with_reseating_customer_by_customer(spark, model, training
 
 def test_the_predictions_after_each_context_add_up_to_one(model):
     tables = model.block_tables().toArrow()
-    words = np.append(tables["dish_words"].combine_chunks().flatten().unique(), 12345)
+    words = np.append(np.unique(unpacked(tables, "dish_words")), 12345)
     contexts, dishes = words.repeat(len(words)), np.tile(words, len(words))
     blocks, totals = model.grid.block_of(contexts, dishes), Counter()
     for block in np.unique(blocks):

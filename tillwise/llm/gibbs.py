@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import entries
 from tillwise.llm.seating import Restaurant
 from tillwise.llm.tables import stored, total
-from tillwise.llm.word_grid import WordGrid, single_row, stacked, stream_past
+from tillwise.llm.word_grid import WordGrid, single_row, stacked, stream_past, unpacked
 
 _OPENNESS, _PARENT_DISHES, _PAIR_TABLES, _PARENT_OPENNESS, _PARENT_TABLES = range(5)
+_SEATS = "shard long, tables binary, mass binary, parent_customers long, parent_tables long"
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,26 @@ def _first_seats(vocabulary: DataFrame, sampling: Sampling) -> DataFrame:
     Seats are, for each word, the `tables` of its restaurant and its `mass` in the parent: its
     customers there less the discount on their tables.
     """
-    tables = F.transform("counts", lambda count: F.ceil(count**sampling.contexts.discount))
-    mass = F.transform("tables", lambda each: (each - sampling.parent.discount).cast("float"))
-    return vocabulary.withColumn("tables", tables).select(
-        "shard",
-        "tables",
-        mass.alias("mass"),
-        F.aggregate("tables", F.lit(0).cast("long"), lambda a, b: a + b).alias("parent_customers"),
-        F.col("size").alias("parent_tables"),
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, shard in enumerate(batch["shard"].to_pylist()):
+                counts = unpacked(batch[row : row + 1], "counts")
+                tables = np.ceil(counts**sampling.contexts.discount).astype(np.int64)
+                yield _seats(shard, tables, tables, np.ones_like(tables), sampling.parent)
+
+    return vocabulary.select("shard", "counts").mapInArrow(seat, _SEATS)
+
+
+def _seats(
+    shard: int, tables: np.ndarray, customers: np.ndarray, above: np.ndarray, parent: Restaurant
+) -> pa.RecordBatch:
+    return single_row(
+        shard=shard,
+        tables=tables,
+        mass=(customers - parent.discount * above).astype(np.float32),
+        parent_customers=customers.sum(),
+        parent_tables=above.sum(),
     )
 
 
@@ -114,29 +126,28 @@ def _reseat_pairs(
     def reseat(key: tuple, rows: pa.Table) -> pa.Table:
         block = key[0].as_py()
         row, column = divmod(block, grid.side)
-        pairs, customers = entries(rows, "pairs"), entries(rows, "counts")
+        pairs, customers = unpacked(rows, "pairs"), unpacked(rows, "counts")
         context, dish = pairs >> 32, pairs.astype(np.uint32)
         openness = sampling.contexts.draw_openness(
-            entries(rows, "context_tables"), sampling.random(_OPENNESS, sweep, row)
+            unpacked(rows, "context_tables"), sampling.random(_OPENNESS, sweep, row)
         )
-        mass = sampling.random(_PARENT_DISHES, sweep, column).gamma(entries(rows, "dish_mass"))
+        mass = sampling.random(_PARENT_DISHES, sweep, column).gamma(unpacked(rows, "dish_mass"))
         tables = sampling.contexts.draw_tables(
             customers,
             openness[context] * parent.probability(mass[dish]),
             sampling.random(_PAIR_TABLES, sweep, block),
         )
-        result = {"shard": block, "tables": tables}
-        for role, places in (("context", context), ("dish", dish)):
-            joined = np.bincount(places, customers - tables).astype(np.int64)
-            result[f"{role}_places"] = np.flatnonzero(joined).astype(np.int32)
-            result[f"{role}_joined"] = joined[joined > 0]
-        return pa.Table.from_batches([single_row(**result)])
+        reseated = single_row(
+            shard=block,
+            tables=tables,
+            context_joined=np.bincount(context, customers - tables).astype(np.int64),
+            dish_joined=np.bincount(dish, customers - tables).astype(np.int64),
+        )
+        return pa.Table.from_batches([reseated])
 
     rows = stacked(blocks.select("shard", "pairs", "counts"), grid.to_blocks(seats, ["tables"], ["mass"]))
     return rows.groupBy("shard").applyInArrow(
-        reseat,
-        """shard long, tables array<long>, context_places array<int>, context_joined array<long>,
-        dish_places array<int>, dish_joined array<long>""",
+        reseat, "shard long, tables binary, context_joined binary, dish_joined binary"
     )
 
 
@@ -147,27 +158,22 @@ def _reseat_parent(
     openness = parent.prior.draw_openness(parent.tables, sampling.random(_PARENT_OPENNESS, sweep))
 
     def reseat(shard: int, words: pa.Table, batches: Iterator) -> Iterator[pa.RecordBatch]:
-        tables, customers = entries(words, "counts").copy(), entries(words, "counts").copy()
+        tables, customers = unpacked(words, "counts"), unpacked(words, "counts")
         for rows in batches:
-            np.subtract.at(tables, entries(rows, "context_places"), entries(rows, "context_joined"))
-            np.subtract.at(customers, entries(rows, "dish_places"), entries(rows, "dish_joined"))
+            for row in range(len(rows)):
+                for counts, name in ((tables, "context_joined"), (customers, "dish_joined")):
+                    joined = unpacked(rows[row : row + 1], name)
+                    counts[: len(joined)] -= joined
         appeal = np.full(len(customers), openness / parent.dishes)
         above = parent.prior.draw_tables(customers, appeal, sampling.random(_PARENT_TABLES, sweep, shard))
-        yield single_row(
-            shard=shard,
-            tables=tables,
-            mass=(customers - parent.prior.discount * above).astype(np.float32),
-            parent_customers=customers.sum(),
-            parent_tables=above.sum(),
-        )
+        yield _seats(shard, tables, customers, above, parent.prior)
 
     row, column = F.floor(F.col("shard") / grid.side), F.col("shard") % grid.side
     joined = stacked(
-        pairs.select(row.alias("shard"), "context_places", "context_joined"),
-        pairs.select(column.alias("shard"), "dish_places", "dish_joined"),
+        pairs.select(row.alias("shard"), "context_joined"),
+        pairs.select(column.alias("shard"), "dish_joined"),
     )
-    schema = "shard long, tables array<long>, mass array<float>, parent_customers long, parent_tables long"
-    return stream_past(vocabulary.select("shard", "counts"), joined, reseat, schema)
+    return stream_past(vocabulary.select("shard", "counts"), joined, reseat, _SEATS)
 
 
 def _word_predictions(
@@ -176,13 +182,13 @@ def _word_predictions(
     """Turn each word's seats in all samples into the factors of the predictive probability."""
 
     def predict(key: tuple, rows: pa.Table) -> pa.Table:
-        counts, order = entries(rows, "counts"), rows["sample"].drop_null().to_numpy().argsort()
-        tables, masses = (entries(rows, name).reshape(len(parents), -1)[order] for name in ("tables", "mass"))
+        counts, order = unpacked(rows, "counts"), rows["sample"].drop_null().to_numpy().argsort()
+        tables, masses = (unpacked(rows, name).reshape(len(parents), -1)[order] for name in ("tables", "mass"))
         shares = 1 / (prior.strength + counts)
         unigrams = [parent.probability(mass) for parent, mass in zip(parents, masses)]
         row = single_row(
             shard=key[0].as_py(),
-            words=entries(rows, "words"),
+            words=unpacked(rows, "words"),
             counts=counts,
             shares=shares.astype(np.float32),
             backoffs=(prior.parent_mass(tables) * shares).astype(np.float32).T.ravel(),
@@ -196,8 +202,7 @@ def _word_predictions(
     ]
     return stacked(vocabulary, *numbered).groupBy("shard").applyInArrow(
         predict,
-        """shard long, words array<long>, counts array<long>, shares array<float>,
-        backoffs array<float>, unigrams array<float>""",
+        "shard long, words binary, counts binary, shares binary, backoffs binary, unigrams binary",
     )
 
 
@@ -206,9 +211,9 @@ def _pair_weights(blocks: DataFrame, samples: tuple[DataFrame, ...], prior: Rest
     count = len(samples)
 
     def average(key: tuple, rows: pa.Table) -> pa.Table:
-        tables = entries(rows, "tables").reshape(count, -1).mean(axis=0)
-        weights = (entries(rows, "counts") - prior.discount * tables).astype(np.float32)
+        tables = unpacked(rows, "tables").reshape(count, -1).mean(axis=0)
+        weights = (unpacked(rows, "counts") - prior.discount * tables).astype(np.float32)
         return pa.Table.from_batches([single_row(shard=key[0].as_py(), weights=weights)])
 
     rows = stacked(blocks.select("shard", "counts"), *[each.select("shard", "tables") for each in samples])
-    return rows.groupBy("shard").applyInArrow(average, "shard long, weights array<float>")
+    return rows.groupBy("shard").applyInArrow(average, "shard long, weights binary")

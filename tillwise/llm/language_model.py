@@ -31,6 +31,7 @@ from tillwise.llm.word_grid import (
     single_row,
     stacked,
     stream_past,
+    unpacked,
     word_pairs,
 )
 
@@ -121,6 +122,7 @@ class PitmanYorModel:
     def _score_wave(self, texts: DataFrame, lanes: np.ndarray, wave: int) -> DataFrame:
         """Each document's sums over those of its tokens that fall into the blocks of one wave."""
         grid, blocks = self.grid, self.grid.side**2
+        # One number per block, that is, per `TOKENS_PER_BLOCK` tokens learnt from.
         shared_lanes = texts.sparkSession.sparkContext.broadcast(lanes)
         base_mass = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
         constants = (self.unknown, self.single_weight, base_mass)
@@ -164,16 +166,16 @@ class _Block:
     """One block of the model, ready for lookups. Place -1 of each array is for what is unknown."""
 
     def __init__(self, tables: pa.Table, unknown: tuple, single_weight: float, base_mass: float):
-        samples, singles = len(unknown), entries(tables, "singles")
-        self.contexts = pd.Index(entries(tables, "context_words"))
-        self.dishes = pd.Index(entries(tables, "dish_words"))
-        self.pairs = pd.Index(np.concatenate([entries(tables, "pairs"), singles]))
+        samples, singles = len(unknown), unpacked(tables, "singles")
+        self.contexts = pd.Index(unpacked(tables, "context_words"))
+        self.dishes = pd.Index(unpacked(tables, "dish_words"))
+        self.pairs = pd.Index(np.concatenate([unpacked(tables, "pairs"), singles]))
         alone = np.full(len(singles), single_weight, np.float32)
-        self.weights = np.concatenate([entries(tables, "weights"), alone, np.zeros(1, np.float32)])
-        self.shares = np.append(entries(tables, "context_shares"), np.float32(0))
-        self.counts = np.append(entries(tables, "dish_counts"), 0)
-        backoffs = np.append(entries(tables, "context_backoffs"), np.ones(samples, np.float32))
-        unigrams = np.append(entries(tables, "dish_unigrams"), np.float32(unknown))
+        self.weights = np.concatenate([unpacked(tables, "weights"), alone, np.zeros(1, np.float32)])
+        self.shares = np.append(unpacked(tables, "context_shares"), np.float32(0))
+        self.counts = np.append(unpacked(tables, "dish_counts"), 0)
+        backoffs = np.append(unpacked(tables, "context_backoffs"), np.ones(samples, np.float32))
+        unigrams = np.append(unpacked(tables, "dish_unigrams"), np.float32(unknown))
         self.backoffs, self.unigrams = backoffs.reshape(-1, samples), unigrams.reshape(-1, samples)
         self.log_base_mass = math.log10(base_mass)
 
@@ -211,9 +213,9 @@ def _count_words(texts: DataFrame, grid: WordGrid) -> DataFrame:
             shard=key[0].as_py(), words=words, counts=counts, size=len(words), tokens=counts.sum()
         )
 
-    schema = "shard long, words array<long>, counts array<long>"
-    partial = texts.mapInArrow(count, schema)
-    return partial.groupBy("shard").applyInArrow(add_up, f"{schema}, size long, tokens long")
+    partial = texts.mapInArrow(count, "shard long, words array<long>, counts array<long>")
+    schema = "shard long, words binary, counts binary, size long, tokens long"
+    return partial.groupBy("shard").applyInArrow(add_up, schema)
 
 
 def _count_pairs(texts: DataFrame, vocabulary: DataFrame, grid: WordGrid) -> DataFrame:
@@ -229,7 +231,7 @@ def _count_pairs(texts: DataFrame, vocabulary: DataFrame, grid: WordGrid) -> Dat
             yield dealt(blocks, contexts=contexts, dishes=dishes, counts=counts.astype(np.int32))
 
     def add_up(block: int, tables: pa.Table, batches: Iterator) -> Iterator[pa.RecordBatch]:
-        contexts, dishes = (pd.Index(entries(tables, f"{role}_words")) for role in ("context", "dish"))
+        contexts, dishes = (pd.Index(unpacked(tables, f"{role}_words")) for role in ("context", "dish"))
 
         def keyed(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             context = contexts.get_indexer(entries(rows, "contexts"))
@@ -245,5 +247,5 @@ def _count_pairs(texts: DataFrame, vocabulary: DataFrame, grid: WordGrid) -> Dat
     partial = texts.mapInArrow(
         count, "shard long, contexts array<long>, dishes array<long>, counts array<int>"
     )
-    schema = "shard long, tokens long, singles array<long>, pairs array<long>, counts array<long>"
+    schema = "shard long, tokens long, singles binary, pairs binary, counts binary"
     return stream_past(grid.to_blocks(vocabulary, ["words"], ["words"]), partial, add_up, schema)

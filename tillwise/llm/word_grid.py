@@ -22,7 +22,7 @@ from tillwise.llm.text import Words, text_portions
 
 # Ends every text, and is the context of its first word.
 END = 0
-TOKENS_PER_BLOCK = 6_000_000
+TOKENS_PER_BLOCK = 3_000_000
 _BYTES_PER_TOKEN = 6
 
 
@@ -56,13 +56,33 @@ def add_counts(parts: Iterator[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.nd
 
 
 def single_row(**values) -> pa.RecordBatch:
-    """One row of numbers and arrays."""
-    return pa.record_batch(
-        {
-            name: Ragged(value, [0, len(value)]).to_arrow() if np.ndim(value) else pa.array([value])
-            for name, value in values.items()
-        }
-    )
+    """One row of numbers and arrays.
+
+    The arrays have millions of mostly small entries. They are narrowed and compressed into binary
+    cells, which the JVM then moves without holding or converting each entry.
+    """
+
+    def packed(array: np.ndarray) -> bytes:
+        if array.dtype.kind == "i" and array.min(initial=0) >= 0:
+            array = array.astype(np.min_scalar_type(array.max(initial=0)))
+        cell = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(cell, "zstd") as stream:
+            stream.write(array.dtype.str.encode())
+            stream.write(array.tobytes())
+        return cell.getvalue().to_pybytes()
+
+    cells = {name: packed(value) if np.ndim(value) else value for name, value in values.items()}
+    return pa.RecordBatch.from_pylist([cells])
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """All entries of the arrays that `single_row` put into a column, with integers at full width."""
+    arrays = []
+    for cell in rows[column].drop_null():
+        content = pa.CompressedInputStream(pa.BufferReader(cell.as_buffer()), "zstd").read()
+        array = np.frombuffer(content, content[:3].decode(), offset=3)
+        arrays.append(array if array.dtype.kind == "f" else array.astype(np.int64))
+    return np.concatenate(arrays or [np.zeros(0, np.int64)])
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
