@@ -30,8 +30,10 @@ def odd_texts():
 @pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
 def test_ids_and_decoded_texts_equal_the_packages(spark, path):
     texts, tokenizer = odd_texts(), Tokenizer.from_file(path)
-    found = rows_of(bpe.decode(bpe.encode(corpora.documents(spark, texts), path), path))
+    documents = corpora.documents(spark, texts)
+    found = sorted(rows_of(bpe.decode(bpe.encode(documents, path), path)))
     assert len(found) == len(texts)
+    assert found == sorted(rows_of(bpe.encode_and_decode(documents, path).drop("packed_ids")))
     for _, text, ids, decoded in found:
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids
         assert decoded == tokenizer.decode(ids, skip_special_tokens=False)

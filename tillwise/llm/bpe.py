@@ -27,13 +27,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.llm.arrays import Ragged, portions
+from tillwise.llm.tables import spare_name
 from tillwise.llm.text import text_portions
 
 # Stands for the end-of-word suffix. It is not in the byte-level alphabet.
 _WORD_END = "\x01"
 _REMEMBERED = 1 << 17
-_REMEMBERED_BYTES = 1 << 24
-_BYTES_AT_ONCE = 1 << 22
+_REMEMBERED_BYTES = 12 << 20
+_BYTES_AT_ONCE = 1 << 21
 
 
 def encode(documents: DataFrame, tokenizer_path: str, column: str = "text") -> DataFrame:
@@ -67,27 +68,51 @@ def decode(encoded: DataFrame, tokenizer_path: str, column: str = "token_ids") -
     A file that names no decoder has its tokens joined by spaces. Null and unknown ids are skipped,
     and a null array gives a text of no characters. All rows and other columns stay as they are.
     """
-    config = _read(tokenizer_path)
-    decoder = config["decoder"] and config["decoder"]["type"]
-    if decoder not in (None, "ByteLevel"):
-        raise ValueError(f"the {decoder} decoder is not supported")
-    spellings = encoded.sparkSession.sparkContext.broadcast(_spellings(config, bool(decoder)))
+    spellings = encoded.sparkSession.sparkContext.broadcast(_spellings(_read(tokenizer_path)))
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(spellings.value, pa.binary())
         for lists in batches:
             lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in portions(lengths + 1, _BYTES_AT_ONCE // 8):
+            for rows in portions(lengths + 1, _BYTES_AT_ONCE // 4):
                 ids = lists[rows].flatten().fill_null(-1).to_numpy()
-                known = Ragged.from_lengths(ids, lengths[rows]).where((ids >= 0) & (ids < len(tokens)))
-                spelt = Ragged(tokens.take(known.values), known.offsets).to_arrow()
-                texts = pc.binary_join(spelt, b"" if decoder else b" ").to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+                yield _spell_out(Ragged.from_lengths(ids, lengths[rows]), *spellings.value)
 
     return encoded.withColumn("decoded", decoded(column))
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_path: str, column: str = "text") -> DataFrame:
+    """`encode` and `decode` in one Python process per task, where the two steps would take two.
+
+    Also adds `packed_ids`: the ids as little-endian 32-bit integers, as training shards hold them.
+    """
+    config = _read(tokenizer_path)
+    shared = documents.sparkSession.sparkContext.broadcast((_tables(config), _spellings(config)))
+    names = ("token_ids", "packed_ids", "decoded")
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables, spellings = shared.value
+        encoder = _Encoder(**tables)
+        for texts in batches:
+            for _, portion in text_portions(texts, _BYTES_AT_ONCE):
+                ids = encoder.encode(portion)
+                rows = np.split(ids.values.astype("<u4"), ids.offsets[1:-1])
+                packed = pa.array([row.tobytes() for row in rows], pa.binary())
+                fields = [ids.to_arrow(), packed, _spell_out(ids, *spellings)]
+                yield pa.StructArray.from_arrays(fields, names)
+
+    record = spare_name()
+    encoded = documents.withColumn(record, both_ways(column))
+    return encoded.withColumns({name: F.col(record)[name] for name in names}).drop(record)
+
+
+def _spell_out(ids: Ragged, tokens: pa.Array, separator: bytes) -> pa.Array:
+    known = ids.where((ids.values >= 0) & (ids.values < len(tokens)))
+    texts = pc.binary_join(Ragged(tokens.take(known.values), known.offsets).to_arrow(), separator)
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
 class _Encoder:
     """Encodes texts in one task, remembering a bounded number of words and token pairs."""
 
@@ -219,8 +244,11 @@ def _tables(config: dict) -> dict:
     }
 
 
-def _spellings(config: dict, as_bytes: bool) -> list[bytes]:
-    """What each id stands for: its name in the vocabulary, or the bytes behind that name."""
+def _spellings(config: dict) -> tuple[pa.Array, bytes]:
+    """What each id stands for (its name, or the bytes behind that), and what goes between two."""
+    as_bytes = config["decoder"] is not None
+    if as_bytes and config["decoder"]["type"] != "ByteLevel":
+        raise ValueError(f"the {config['decoder']['type']} decoder is not supported")
     # Printable bytes are their own symbols; the others follow from U+0100 on, in their order.
     symbols = sorted(map(ord, ByteLevel.alphabet()))
     unprintable = sorted(set(range(256)) - set(symbols))
@@ -230,4 +258,5 @@ def _spellings(config: dict, as_bytes: bool) -> list[bytes]:
         for name, token in config["model"]["vocab"].items()
     }
     spellings |= {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-    return [spellings.get(token, b"") for token in range(max(spellings) + 1)]
+    tokens = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
+    return pa.array(tokens, pa.binary()), b"" if as_bytes else b" "

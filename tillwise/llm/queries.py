@@ -1,10 +1,7 @@
 """Each operator with its production settings, as a function of a session and a data folder."""
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +39,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    encoded = bpe.encode(read(spark, data_dir, "documents"), tokenizer_path())
-    return bpe.decode(encoded, tokenizer_path()).select(
+    return bpe.encode_and_decode(read(spark, data_dir, "documents"), tokenizer_path()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
