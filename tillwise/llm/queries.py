@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import ConfigurationError
 from tillwise.llm import bpe
+from tillwise.llm.chat import as_reply_chains, format_reply_trees
 from tillwise.llm.decontamination import find_leaks
 from tillwise.llm.embedding_dedup import Lattices, dedup_embeddings
 from tillwise.llm.html_extraction import extract_main_text
@@ -47,6 +48,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one marked-up text, with the spans of the assistant's answers."""
+    return format_reply_trees(as_reply_chains(read(spark, data_dir, "conversations")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, with a quarter of the labels held out to judge the classifier by."""
     documents, held_out = read(spark, data_dir, "documents"), _in_fold(2, of=4)
