@@ -52,7 +52,8 @@ def test_every_partner_is_in_the_home_region_or_its_window(spark, texts, thresho
     rows = [(node, len(each), [hash(item) for item in each]) for node, each in enumerate(sets) if each]
     table = corpora.frame(spark, rows, "node long, size long, shingles array<long>")
     members = table.select(F.lit(0).alias("group"), "node", "size", F.lit(True).alias("home"))
-    parts = join._voronoi_regions(members, table, 1 - float(threshold), 12, 0)
+    members = members.withColumn("slots", F.lit(12))
+    parts = join._voronoi_regions(members, table, 1 - float(threshold), 0)
     placed = rows_of(parts.select("node", "region", "home"))
     homes = {node: region for node, region, is_home in placed if is_home}
     present = {(node, region) for node, region, _ in placed}

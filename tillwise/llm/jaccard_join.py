@@ -5,8 +5,9 @@ copied into the window of every other region that, by the triangle inequality, m
 Regions are cut again until that stops paying, and each home document is then compared exactly with
 its region and window. Every link is found this way.
 
-Unrelated texts are all at distance 1, where pivots cannot tell them apart. So the first regions
-are islands: parts of the corpus that provably have no link between them, found by a prefix filter.
+Unrelated texts are all at distance 1 from each other and from every pivot, so each would fall into
+every window. The corpus is therefore first taken apart into islands, which by a prefix filter have
+no link between them, and a document is measured only against the pivots of its own island.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from tillwise.plans.joins import join_lookup
 
 # A pivot's region ends at this distance. Documents beyond all pivots form the outer region.
 _REACH = 0.5
+# A region is cut again only if that leaves at most this share of its comparisons.
+_WORTH_IT = 0.75
 # Widens the windows by more than the error of a distance in floating point.
 _SLACK = 1e-9
 
@@ -54,8 +57,8 @@ def jaccard_join(
         documents: Stored rows of `doc_id` and `text`.
         width: The words in a shingle.
         threshold: The least Jaccard similarity of a link.
-        pivots: How many pivots are drawn to cut a region. This cannot change the result.
-        region_size: Regions of more sets than this are cut. This cannot change the result.
+        pivots: The most pivots that are drawn to cut a region. This cannot change the result.
+        region_size: Regions of more sets than this are cut again. This cannot change the result.
         count_links: Whether to return `n_links`. Counting compares all near copies of a text with
             each other, in bounded tiles; groups alone are found in about linear time.
 
@@ -197,43 +200,43 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _cut(
     members: DataFrame, sets: DataFrame, radius: float, pivots: int, region_size: int
 ) -> DataFrame:
-    """Cut all large regions at once, level by level, wherever it saves a quarter of the work."""
+    """Cut every island into regions, then all large regions again while that saves enough work."""
     work = (F.count("*") * F.count_if("home").cast("double")).alias("work")
+    slots = F.least(F.floor(F.sqrt(F.count_if("home"))), F.lit(pivots)).alias("slots")
     finished = []
     for level in count():
-        sizes = members.groupBy("group").agg(F.count("*").alias("members"), work)
-        crowded = stored(sizes.where(F.col("members") > region_size))
+        sizes = members.groupBy("group").agg(F.count("*").alias("members"), work, slots)
+        crowded = stored(sizes.where(F.col("members") > region_size) if level else sizes)
         if not has_rows(crowded):
             break
-        inside = join_lookup(members, crowded, "group", "left_semi")
-        parts = stored(_voronoi_regions(inside, sets, radius, pivots, level))
+        inside = members.join(crowded.select("group", "slots"), "group")
+        if level:
+            sets = stored(join_lookup(sets, stored(inside.select("node").distinct()), "node"))
+        parts = stored(_voronoi_regions(inside, sets, radius, level))
         after = parts.groupBy("group", "region").agg(work).where(F.col("work") > 0)
-        gains = stored(
-            after.groupBy("group")
-            .agg(F.sum("work").alias("after"), F.collect_list("region").alias("regions"))
-            .join(crowded, "group")
-            .where(F.col("after") <= 0.75 * F.col("work"))
-            .select("group", F.explode("regions").alias("region"))
+        cuts = after.groupBy("group").agg(
+            F.sum("work").alias("after"), F.collect_list("region").alias("regions")
         )
-        if not has_rows(gains):
+        if level:
+            cuts = cuts.join(crowded, "group").where(F.col("after") <= _WORTH_IT * F.col("work"))
+        cuts = stored(cuts.select("group", F.explode("regions").alias("region")))
+        if not has_rows(cuts):
             break
-        finished.append(join_lookup(members, gains.select("group"), "group", "left_anti"))
-        members = join_lookup(parts, gains.select("region"), "region", "left_semi").select(
-            F.col("region").alias("group"), "node", "size", "home"
-        )
+        if level:
+            finished.append(members.join(cuts, "group", "left_anti"))
+        regions = parts.join(cuts, "region", "left_semi")
+        members = stored(regions.select(F.col("region").alias("group"), "node", "size", "home"))
     return stored(reduce(DataFrame.unionByName, finished, members)) if finished else members
 
 
-def _voronoi_regions(
-    members: DataFrame, sets: DataFrame, radius: float, pivots: int, level: int
-) -> DataFrame:
+def _voronoi_regions(members: DataFrame, sets: DataFrame, radius: float, level: int) -> DataFrame:
     """Give each member its `region`, and copy it into the windows of the regions near it.
 
     If x is at home with pivot p and y lies within `radius` of x, then by the triangle inequality y
     is at most 2 `radius` farther from p than from its own nearest pivot, and at most `radius`
     beyond p's reach. If x is beyond the reach of all pivots, y is at most `radius` short of that.
     """
-    distances = _pivot_distances(members, sets, pivots, level)
+    distances = _pivot_distances(members, sets, level)
     measured = distances.groupBy("group", "node", "size", "home").agg(
         F.array_sort(F.collect_list(F.struct("distance", "pivot"))).alias("pivots")
     )
@@ -252,24 +255,23 @@ def _voronoi_regions(
     )
 
 
-def _pivot_distances(members: DataFrame, sets: DataFrame, pivots: int, level: int) -> DataFrame:
-    """Draw pivots that are out of each other's reach, and measure every member against them."""
+def _pivot_distances(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """Measure every member against up to `slots` pivots that are out of each other's reach."""
     draw = F.xxhash64("node", F.lit(level))
     contents = sets.select("node", "shingles")
     drawn = stored(
         members.where("home")
-        .groupBy("group", F.pmod(draw, F.lit(pivots)))
+        .groupBy("group", F.pmod(draw, "slots"))
         .agg(F.min_by("node", draw).alias("node"))
         .join(contents, "node")
         .select("group", F.col("node").alias("pivot"), F.col("shingles").alias("centre"))
     )
     shared = F.size(F.array_intersect("shingles", "centre")).alias("shared")
     both = (F.col("size") + F.size("centre")).alias("both")
-    distances = stored(
-        join_lookup(members.join(contents, "node"), drawn, "group").select(
-            *members.columns, "pivot", shared, both
-        )
-    ).withColumn("distance", 1 - F.col("shared") / (F.col("both") - F.col("shared")))
+    pairs = members.join(contents, "node").join(drawn, "group")
+    distances = stored(pairs.select(*members.columns, "pivot", shared, both)).withColumn(
+        "distance", 1 - F.col("shared") / (F.col("both") - F.col("shared"))
+    )
     is_shadowed = (F.col("pivot") < F.col("node")) & (F.col("distance") <= _REACH)
     shadowed = distances.where(is_shadowed).select("group", F.col("node").alias("pivot"))
     apart = stored(drawn.select("group", "pivot").join(shadowed, ["group", "pivot"], "left_anti"))
