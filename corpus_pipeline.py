@@ -56,9 +56,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
-    encoded = bpe.encode(docs, tokenizer_path())
+    encoded = bpe.encode_and_decode(docs, tokenizer_path())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return bpe.decode(encoded, tokenizer_path()).select("doc_id", "token_ids", n_tokens, "decoded")
+    return encoded.select("doc_id", "token_ids", n_tokens, "decoded")
 
 
 STAGES = [
