@@ -46,9 +46,12 @@ def test_union_find_leads_to_the_smallest_node(pairs):
 def test_intersections_count_rare_and_common_elements():
     dice = random.Random(1)
     sets = [
-        {*dice.sample(range(2500), 1800), *dice.sample(range(10_000, 12_000), 100)} for _ in range(70)
+        {*dice.sample(range(2500), 1800), *dice.sample(range(10_000, 12_000), 100)}
+        for _ in range(70)
     ]
-    left, right = (Ragged.from_arrow(pa.array(map(sorted, part))) for part in (sets[:25], sets[20:]))
+    left, right = (
+        Ragged.from_arrow(pa.array(map(sorted, part))) for part in (sets[:25], sets[20:])
+    )
     expected = [[len(one & other) for other in sets[20:]] for one in sets[:25]]
     assert intersection_sizes(left, right).tolist() == expected
 
@@ -113,6 +116,23 @@ def test_connecting_near_copies_compares_few_of_their_pairs(one_large_group):
     assert compared.value < 20 * 600
 
 
+def test_a_visitor_is_connected_through_a_member_that_no_scout_is(spark, one_large_group):
+    (members, contents, _), _ = one_large_group
+    friend = members.groupBy().max("node").first()[0]
+
+    def compare(rows, found):
+        nodes = rows["node"].to_numpy()
+        for seeking, offered in found:
+            one, other = nodes[seeking, None], nodes[offered]
+            left, right = (((one != 7) & (other != 7)) | (one ^ other == friend ^ 7)).nonzero()
+            yield seeking[left], offered[right]
+
+    members = members.union(spark.sql("SELECT 1, 7, 5, false"))
+    links = tiles.connect_groups(members, contents.union(spark.sql("SELECT 7, 1")), compare)
+    roots = connected_components(links).groupBy("root").count()
+    assert [count for _, count in rows_of(roots)] == [601]
+
+
 def test_stored_rows_lie_in_the_shared_folder_and_settings_are_restored(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     files = stored(spark.range(5)).inputFiles()

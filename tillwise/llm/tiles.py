@@ -66,8 +66,8 @@ def connect_groups(members: DataFrame, contents: DataFrame, compare: Comparison)
     """Like `link_groups` without `n_links`, but in linear time for a large group of near copies.
 
     In a group of several blocks, a few scouts are compared with everyone first. The members of
-    the largest component that they find need no comparison with each other, and stop being home.
-    Nodes must be evenly spread hashes.
+    the largest component that they find need no comparison with each other, so only all the others
+    then seek links, home or not. Nodes must be evenly spread hashes.
     """
     sizes = members.where("home").groupBy("group").agg(F.sum(_load()).alias("load"))
     crowded = stored(sizes.where(F.col("load") > BLOCK_SIZE))
@@ -82,8 +82,11 @@ def connect_groups(members: DataFrame, contents: DataFrame, compare: Comparison)
     largest = stored(components.groupBy("group").agg(F.max_by("other", "count").alias("largest")))
     connected = join_lookup(found, largest, "group").where(F.col("other") == F.col("largest"))
     done = connected.select("group", "node", F.lit(True).alias("done")).distinct()
-    remaining = members.join(done, ["group", "node"], "left").withColumn(
-        "home", F.col("home") & F.col("done").isNull()
+    seeks = F.when(F.col("load").isNull(), F.col("home")).otherwise(F.col("done").isNull())
+    remaining = (
+        join_lookup(members, crowded, "group", "left")
+        .join(done, ["group", "node"], "left")
+        .withColumn("home", seeks)
     )
     rest = link_groups(stored(remaining.select(members.columns)), contents, compare)
     return found.unionByName(rest).select("node", "other")
