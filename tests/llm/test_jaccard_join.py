@@ -31,7 +31,9 @@ def texts():
     chain = [" ".join(strip[start : start + 100]) for start in sorted(dice.sample(range(600), 150))]
     sharing = [f"{passage} {corpora.prose(dice, dice.randrange(2, 40))}" for _ in range(40)]
     long = corpora.prose(dice, 20_000)
-    odd = [None, "", " \n", "One", "one", "one two", "ONE\ttwo\r\n", "É", "é", "a a a a a a", "a a a a"]
+    odd = [
+        None, "", " \n", "One", "one", "one two", "ONE\ttwo\r\n", "É", "é", "a a a a a a", "a a a a"
+    ]
     everything = families + chain + sharing + odd + [long, corpora.edited(dice, long, 300)]
     everything += [long[:60_000] + corpora.prose(dice, 10_000)]
     return dice.sample(everything, len(everything))
@@ -48,8 +50,12 @@ def test_links_and_groups_are_exact_through_several_levels_of_regions(spark, tex
 
 @pytest.mark.parametrize("threshold", ["0.85", "0.6"])
 def test_every_partner_is_in_the_home_region_or_its_window(spark, texts, threshold):
-    sets = [corpora.shingle_set(corpora.words_of(text), 4) for text in texts if text and len(text) < 999]
-    rows = [(node, len(each), [hash(item) for item in each]) for node, each in enumerate(sets) if each]
+    sets = [
+        corpora.shingle_set(corpora.words_of(text), 4) for text in texts if text and len(text) < 999
+    ]
+    rows = [
+        (node, len(each), [hash(item) for item in each]) for node, each in enumerate(sets) if each
+    ]
     table = corpora.frame(spark, rows, "node long, size long, shingles array<long>")
     members = table.select(F.lit(0).alias("group"), "node", "size", F.lit(True).alias("home"))
     members = members.withColumn("slots", F.lit(12))
@@ -62,7 +68,9 @@ def test_every_partner_is_in_the_home_region_or_its_window(spark, texts, thresho
         assert (one, homes[other]) in present and (other, homes[one]) in present
 
 
-def test_one_document_of_each_group_stays_with_its_columns(spark, texts, monkeypatch, like_a_cluster):
+def test_one_document_of_each_group_stays_with_its_columns(
+    spark, texts, monkeypatch, like_a_cluster
+):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 32)
     monkeypatch.setattr("tillwise.plans.joins.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("tillwise.plans.joins.MAX_HOT_KEYS", 5)
@@ -74,6 +82,21 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, texts, monkeyp
     assert_same_rows(kept, [(row, texts[row], *extra) for row in firsts])
 
 
+def test_a_flood_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, link = [], join.link_groups
+    monkeypatch.setattr(join, "link_groups", lambda *given: tiled.append(given[0]) or link(*given))
+    text = corpora.prose(random.Random(19), 100)
+    found = join.jaccard_join(corpora.documents(spark, [f"{text} {row}" for row in range(5000)]))
+    assert_same_rows(found, [(row, 97, 0, 4999) for row in range(5000)])
+    assert tiled[0].count() == 0
+
+
+@pytest.mark.parametrize("threshold", ["1", "0.6", "0.3"])
+def test_other_thresholds_are_exact_too(spark, texts, threshold):
+    found = join.jaccard_join(corpora.documents(spark, texts), 2, float(threshold), region_size=99)
+    assert_same_rows(found, all_pairs(texts, 2, threshold))
+
+
 def test_a_tie_links_and_null_ids_and_repeated_rows_are_copies(spark):
     words = corpora.prose(random.Random(5), 23).split()
     whole, tie, short = (" ".join(part) for part in (words, words[:20], words[4:]))

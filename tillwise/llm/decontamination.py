@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.containment import find_contained, known_shingles, needle_sets
 from tillwise.llm.overlap import exact_share
-from tillwise.llm.tables import document_key, spare_name, stored
-from tillwise.plans.joins import join_lookup
+from tillwise.llm.tables import stored, without_documents
 
 
 def find_leaks(
@@ -44,11 +43,9 @@ def decontaminate(
     threshold: float = 0.8,
     miss: float = 1e-5,
 ) -> DataFrame:
-    """Keep, with all their columns and repeats, the documents in which `find_leaks` finds nothing."""
-    key = spare_name()
+    """Keep the documents in which `find_leaks` finds nothing, with all columns and repeats."""
     leaks = _leaks(documents, benchmark, width, threshold, miss)
-    unwanted = stored(leaks.select(F.col("container").alias(key)).distinct())
-    return join_lookup(documents.withColumn(key, document_key()), unwanted, key, "left_anti").drop(key)
+    return without_documents(documents, leaks.select("container"))
 
 
 def _leaks(
@@ -56,7 +53,9 @@ def _leaks(
 ) -> DataFrame:
     share, family = exact_share(threshold), F.lit(0).alias("family")
     needle = F.xxhash64("item_id", "text").alias("needle")
-    items = stored(needle_sets(benchmark.select(needle, family, "item_id", "text").distinct(), width))
+    items = stored(
+        needle_sets(benchmark.select(needle, family, "item_id", "text").distinct(), width)
+    )
     containers = stored(
         known_shingles(documents, items, width)
         .groupBy(F.col("document").alias("container"), "doc_id")

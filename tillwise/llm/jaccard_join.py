@@ -3,7 +3,8 @@
 Pivots cut a region into Voronoi regions. A document is at home with its nearest pivot, and is
 copied into the window of every other region that, by the triangle inequality, may hold a partner.
 Regions are cut again until that stops paying, and each home document is then compared exactly with
-its region and window. Every link is found this way.
+its region and window. Only the documents within half a link of a pivot, its core, need not be
+compared with each other: by the same inequality they all link.
 
 Unrelated texts are all at distance 1 from each other and from every pivot, so each would fall into
 every window. The corpus is therefore first taken apart into islands, which by a prefix filter have
@@ -24,9 +25,9 @@ from tillwise.llm.arrays import Ragged
 from tillwise.llm.collisions import shared_keys
 from tillwise.llm.components import connected_components, distinct_nodes, label_rows
 from tillwise.llm.overlap import exact_share, jaccard_comparison
-from tillwise.llm.tables import document_key, has_rows, spare_name, stored, total
+from tillwise.llm.tables import document_key, has_rows, stored, total, without_documents
 from tillwise.llm.text import Words, shingles, text_portions
-from tillwise.llm.tiles import connect_groups, link_groups
+from tillwise.llm.tiles import Tile, connect_groups, link_groups
 from tillwise.plans.joins import join_lookup
 
 # A pivot's region ends at this distance. Documents beyond all pivots form the outer region.
@@ -82,10 +83,8 @@ def drop_near_duplicates(
     Rows that share that id all stay, as do documents without words. A null id counts as largest.
     """
     joined = _join(documents, width, exact_share(threshold), pivots, region_size, count_links=False)
-    key = spare_name()
     copies = joined.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    unwanted = stored(copies.select(F.col("document").alias(key)))
-    return join_lookup(documents.withColumn(key, document_key()), unwanted, key, "left_anti").drop(key)
+    return without_documents(documents, copies.select("document"))
 
 
 def _join(
@@ -107,12 +106,9 @@ def _join(
     sets = _shingle_sets(chosen, width, threshold, with_shingles=True)
     sets = stored(sets.select("node", "copies", "size", "shingles").dropDuplicates(["node"]))
 
-    regions = _cut(_islands(sets, threshold), sets, float(1 - threshold), pivots, region_size)
-    compare = jaccard_comparison(lambda tile: Ragged.from_arrow(tile["shingles"]), threshold)
-    if count_links:
-        links = link_groups(regions, sets, compare)
-    else:
-        links = connect_groups(regions, sets, compare).withColumn("n_links", F.lit(0))
+    links = _metric_join(
+        _islands(sets, threshold), sets, threshold, pivots, region_size, count_links
+    )
     return label_rows(rows, "doc_id", nodes, links).withColumnRenamed("size", "n_shingles")
 
 
@@ -197,38 +193,86 @@ def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _cut(
+def _metric_join(
+    islands: DataFrame,
+    sets: DataFrame,
+    threshold: Fraction,
+    pivots: int,
+    region_size: int,
+    count_links: bool,
+) -> DataFrame:
+    """The links within the islands, in the form that `tiles.link_groups` gives them."""
+    radius = float(1 - threshold)
+    drawing = islands.join(stored(_sizes(islands, pivots).select("group", "slots")), "group")
+    parts = stored(_voronoi_regions(drawing, sets, radius, 0))
+    # Any two sets of a core link, and as pivots are out of each other's reach, none of two cores.
+    in_core = F.col("home") & (F.col("nearest") < min(radius, _REACH - radius) / 2 - _SLACK)
+    cores = stored(parts.where(in_core).join(sets, "node").select("node", "pivot", "copies"))
+    core_sizes = stored(cores.groupBy("pivot").agg(F.sum("copies").alias("all_copies")))
+    core_links = cores.join(core_sizes, "pivot").selectExpr(
+        "node", "pivot AS other", "all_copies - copies AS n_links"
+    )
+
+    parts = parts.withColumn("home", F.col("home") & ~in_core)
+    members = _as_members(parts, stored(parts.where("home").select("region").distinct()))
+    members = _cut_again(members, sets, radius, pivots, region_size)
+    contents = sets.join(cores.select("node", "pivot"), "node", "left")
+    similar = jaccard_comparison(lambda rows: Ragged.from_arrow(rows["shingles"]), threshold)
+
+    def compare(rows: pa.Table, tiles: list[Tile]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A set in a core seeks no links, so it is told of those that others find."""
+        is_told = rows["pivot"].is_valid().to_numpy()
+        for finder, found in similar(rows, tiles):
+            yield finder, found
+            yield found[is_told[found]], finder[is_told[found]]
+
+    links = (link_groups if count_links else connect_groups)(members, contents, compare)
+    return links.unionByName(core_links, allowMissingColumns=True)
+
+
+def _cut_again(
     members: DataFrame, sets: DataFrame, radius: float, pivots: int, region_size: int
 ) -> DataFrame:
-    """Cut every island into regions, then all large regions again while that saves enough work."""
-    work = (F.count("*") * F.count_if("home").cast("double")).alias("work")
-    slots = F.least(F.floor(F.sqrt(F.count_if("home"))), F.lit(pivots)).alias("slots")
+    """Cut all large regions at once, level by level, wherever that saves enough comparisons."""
     finished = []
-    for level in count():
-        sizes = members.groupBy("group").agg(F.count("*").alias("members"), work, slots)
-        crowded = stored(sizes.where(F.col("members") > region_size) if level else sizes)
+    for level in count(1):
+        crowded = stored(_sizes(members, pivots).where(F.col("members") > region_size))
         if not has_rows(crowded):
             break
         inside = members.join(crowded.select("group", "slots"), "group")
-        if level:
-            sets = stored(join_lookup(sets, stored(inside.select("node").distinct()), "node"))
+        sets = stored(join_lookup(sets, stored(inside.select("node").distinct()), "node"))
         parts = stored(_voronoi_regions(inside, sets, radius, level))
-        after = parts.groupBy("group", "region").agg(work).where(F.col("work") > 0)
-        cuts = after.groupBy("group").agg(
-            F.sum("work").alias("after"), F.collect_list("region").alias("regions")
+        cuts = stored(
+            _sizes(parts, pivots, "region")
+            .where(F.col("work") > 0)
+            .groupBy("group")
+            .agg(F.sum("work").alias("after"), F.collect_list("region").alias("regions"))
+            .join(crowded, "group")
+            .where(F.col("after") <= _WORTH_IT * F.col("work"))
+            .select("group", F.explode("regions").alias("region"))
         )
-        if level:
-            cuts = cuts.join(crowded, "group").where(F.col("after") <= _WORTH_IT * F.col("work"))
-        cuts = stored(cuts.select("group", F.explode("regions").alias("region")))
         if not has_rows(cuts):
             break
-        if level:
-            finished.append(members.join(cuts, "group", "left_anti"))
-        regions = parts.join(cuts, "region", "left_semi")
-        members = stored(regions.select(F.col("region").alias("group"), "node", "size", "home"))
+        finished.append(members.join(cuts, "group", "left_anti"))
+        members = _as_members(parts, cuts)
     return stored(reduce(DataFrame.unionByName, finished, members)) if finished else members
 
 
+def _sizes(members: DataFrame, pivots: int, *within: str) -> DataFrame:
+    """Each group's `members`, its comparisons (`work`), and the pivots (`slots`) to cut it with."""
+    return members.groupBy("group", *within).agg(
+        F.count("*").alias("members"),
+        (F.count("*") * F.count_if("home").cast("double")).alias("work"),
+        F.least(F.floor(F.sqrt(F.count_if("home"))), F.lit(pivots)).alias("slots"),
+    )
+
+
+def _as_members(parts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Make the chosen regions the groups of the next level."""
+    chosen = parts.join(regions, "region", "left_semi")
+    return stored(chosen.select(F.col("region").alias("group"), "node", "size", "home"))
+
+
 def _voronoi_regions(members: DataFrame, sets: DataFrame, radius: float, level: int) -> DataFrame:
     """Give each member its `region`, and copy it into the windows of the regions near it.
 
@@ -249,6 +293,8 @@ def _voronoi_regions(members: DataFrame, sets: DataFrame, radius: float, level:
     return measured.withColumn("pivot", F.explode(regions.otherwise(near))).select(
         "group",
         F.xxhash64("group", F.lit(level), "pivot").alias("region"),
+        "pivot",
+        nearest["distance"].alias("nearest"),
         "node",
         "size",
         (F.col("home") & F.col("pivot").eqNullSafe(own)).alias("home"),

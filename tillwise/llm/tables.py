@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.plans.joins import join_lookup
 from tillwise.plans.materialize import work_folder
 from tillwise.session import configured
 
@@ -49,6 +50,13 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose `document_key` is not in the one column of `keys`."""
+    key = spare_name()
+    keyed, unwanted = documents.withColumn(key, document_key()), stored(keys.toDF(key).distinct())
+    return join_lookup(keyed, unwanted, key, "left_anti").drop(key)
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
