@@ -53,11 +53,12 @@ def shingle_set(tokens: Sequence, width: int) -> set[tuple]:
 
 def similar_pairs(sets: Sequence[set], threshold: str) -> list[tuple[int, int]]:
     """All pairs of positions whose sets reach a Jaccard similarity."""
+    share = Fraction(threshold)
     return [
         (one, other)
         for one, left in enumerate(sets)
         for other, right in enumerate(sets[:one])
-        if not left.isdisjoint(right) and len(left & right) >= Fraction(threshold) * len(left | right)
+        if not left.isdisjoint(right) and len(left & right) >= share * len(left | right)
     ]
 
 

@@ -47,9 +47,13 @@ def test_decoding_skips_odd_ids_and_replaces_broken_characters(spark):
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
-    rows = corpora.frame(spark, [(None, "A", "x")] * 2, "doc_id long, text string, token_ids string")
+    rows = corpora.frame(
+        spark, [(None, "A", "x")] * 2, "doc_id long, text string, token_ids string"
+    )
     assert rows_of(bpe.encode(rows, WORD_BPE)) == [(None, "A", [320])] * 2
-    assert rows_of(bpe.decode(bpe.encode(rows.where(F.col("doc_id") > 0), WORD_BPE), WORD_BPE)) == []
+    assert rows_of(
+        bpe.decode(bpe.encode(rows.where(F.col("doc_id") > 0), WORD_BPE), WORD_BPE)
+    ) == []
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
@@ -65,5 +69,7 @@ def test_the_query_digests_what_the_package_gives(spark, data_root):
     for doc_id, text in rows_of(queries.read(spark, tables, "documents").select("doc_id", "text")):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
-        expected.append((doc_id, len(ids), *[hashlib.sha256(each).hexdigest() for each in contents]))
+        expected.append(
+            (doc_id, len(ids), *[hashlib.sha256(each).hexdigest() for each in contents])
+        )
     assert_same_rows(queries.token_digests(spark, tables), expected)

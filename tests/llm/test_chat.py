@@ -19,7 +19,9 @@ TEMPLATE = ChatTemplate()
 
 def read_back(chats, template=TEMPLATE):
     formatted = F.col("formatted")
-    turns, loss = template.read_turns(formatted), template.read_loss_text(formatted, F.col("loss_spans"))
+    turns, loss = template.read_turns(formatted), template.read_loss_text(
+        formatted, F.col("loss_spans")
+    )
     rows = rows_of(chats.select("conv_id", "leaf_id", turns.alias("turns"), loss.alias("loss")))
     return [(*row[:2], [tuple(turn.values()) for turn in row[2]], row[3]) for row in rows]
 
@@ -31,7 +33,9 @@ def walked(messages, branches):
         for message in (each for each in messages if each[0] == tree):
             paths[message[1]] = [*paths[message[2]], message]
         leaves = paths.keys() - {message[2] for message in messages if message[0] == tree}
-        ranked = sorted((-statistics.mean(step[5] for step in paths[leaf]), leaf) for leaf in leaves)
+        ranked = sorted(
+            (-statistics.mean(step[5] for step in paths[leaf]), leaf) for leaf in leaves
+        )
         for _, leaf in ranked[:branches]:
             turns = [step[3:5] for step in paths[leaf]]
             loss = "".join(text for role, text in turns if role == "assistant")
@@ -69,13 +73,21 @@ def test_cycles_orphans_nulls_repeats_and_clashing_columns(spark):
     rows += [(4, 5, 99, None, None, None), (4, 6, 5, "user", "unscored", None)]
     rows += [(4, 7, 5, "assistant", text, -1.0) for text in (long, long, "y")]
     messages = frame(spark, [(*row, 1, 2) for row in rows], f"{MESSAGES}, leaf_id int, height int")
-    assert read_back(format_reply_trees(messages)) == [(4, 7, [("", ""), ("assistant", long)], long)]
+    assert read_back(format_reply_trees(messages)) == [
+        (4, 7, [("", ""), ("assistant", long)], long)
+    ]
 
 
 def test_turns_form_a_chain_with_every_row(spark):
-    rows = [(None, "user", "last"), (7, "user", "b"), (7, "user", "a"), *[(2, "assistant", None)] * 2]
-    turns = frame(spark, [(1, *row) for row in rows], "conv_id long, turn long, role string, text string")
-    expected = [("assistant", ""), ("assistant", ""), ("user", "a"), ("user", "b"), ("user", "last")]
+    rows = [
+        (None, "user", "last"), (7, "user", "b"), (7, "user", "a"), *[(2, "assistant", None)] * 2
+    ]
+    turns = frame(
+        spark, [(1, *row) for row in rows], "conv_id long, turn long, role string, text string"
+    )
+    expected = [
+        ("assistant", ""), ("assistant", ""), ("user", "a"), ("user", "b"), ("user", "last")
+    ]
     assert read_back(format_reply_trees(as_reply_chains(turns))) == [(1, 5, expected, "")]
 
 

@@ -18,7 +18,9 @@ def test_dataframe_only_operators_run_no_python_and_no_cross_join(
 
     plans = capsys.readouterr().out
     assert "FileScan" in plans and spark.read.parquet(output).count() > 0
-    assert not [step for step in ("Python", "Arrow", "Pandas", "Cartesian", "Loop") if step in plans]
+    assert not [
+        step for step in ("Python", "Arrow", "Pandas", "Cartesian", "Loop") if step in plans
+    ]
 
 
 def test_missing_input_is_reported(spark, tmp_path, capsys):

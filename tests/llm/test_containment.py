@@ -30,7 +30,9 @@ def test_leaks_equal_exact_containment(spark, monkeypatch, like_a_cluster, broad
     dice = random.Random(10)
     items = [corpora.prose(dice, words) for words in (2, 4, 5, 9, 14, 14, 30, 31, 60, 200)]
     planted = [corpora.edited(dice, item, edits) for item in items for edits in (0, 1, 2)]
-    planted += [item[:-12] for item in items] + [" ".join(items), items[4].upper().replace(" ", ",\n")]
+    planted += [item[:-12] for item in items] + [
+        " ".join(items), items[4].upper().replace(" ", ",\n")
+    ]
     texts = [f"{corpora.prose(dice, dice.randrange(300))} {passage}" for passage in planted]
     texts += [f"{corpora.prose(dice, 30_000)} {items[3]} end", items[0], None, "", "?!"]
     items += [None, "..."]
@@ -43,7 +45,9 @@ def test_leaks_equal_exact_containment(spark, monkeypatch, like_a_cluster, broad
             if 5 * shared >= 4 * len(wanted):
                 expected.append((doc_id, item_id, shared / len(wanted)))
     assert {0.8, 1.0} < {containment for *_, containment in expected}
-    found = find_leaks(corpora.documents(spark, texts), corpora.frame(spark, enumerate(items), ITEMS))
+    found = find_leaks(
+        corpora.documents(spark, texts), corpora.frame(spark, enumerate(items), ITEMS)
+    )
     assert_same_rows(found, expected)
 
 
@@ -68,7 +72,9 @@ def test_each_notice_is_found_at_any_offset_and_not_taken_for_a_related_one(spar
     dice = random.Random(11)
     cases = [(name, text, dice.randrange(300)) for name, text in TEMPLATES for _ in range(3)]
     cases.append(("MIT", "THE\n * MIT-LICENSE", 30_000))
-    texts = [f"{corpora.prose(dice, start)} {text} {corpora.prose(dice, 9)}" for _, text, start in cases]
+    texts = [
+        f"{corpora.prose(dice, start)} {text} {corpora.prose(dice, 9)}" for _, text, start in cases
+    ]
     expected = [(row, name, 1.0, start) for row, (name, _, start) in enumerate(cases)]
     assert_same_rows(scan_licenses(corpora.documents(spark, texts)), expected)
 
@@ -79,7 +85,9 @@ def test_edited_scattered_and_repeated_notices_and_odd_rows(spark):
     notice, halves = " ".join(words), (" ".join(words[:12]), " ".join(words[10:]))
     texts = [" ".join(words[:18]), " ".join(words[:17]), f" {filler} ".join(halves), None, ""]
     rows = [*enumerate(texts), *[(None, f"a {notice} use freely {filler} {notice}")] * 2]
-    documents = corpora.frame(spark, [(*row, "x") for row in rows], "doc_id long, text string, license string")
+    documents = corpora.frame(
+        spark, [(*row, "x") for row in rows], "doc_id long, text string, license string"
+    )
     wordings = [("Long", notice), ("Long", notice), (None, "Use freely!"), ("Blank", None)]
     templates = corpora.frame(spark, wordings, "license string, text string")
     expected = [(0, "Long", 0.8, 0), (None, "Long", 1.0, 1), (None, None, 1.0, 23)]

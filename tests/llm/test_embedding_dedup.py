@@ -66,7 +66,9 @@ def test_odd_vectors_link_with_nothing(spark):
     alike += [(None, [1.0, 2.0], 1)]
     table = frame(spark, [(*row, "x") for row in rows + alike], f"{SCHEMA}, node string")
     expected = [(row[0], 0, row[0], True) for row in rows]
-    assert_same_rows(dedup_embeddings(table), expected + [(row[0], 3, 30, row[0] == 30) for row in alike])
+    assert_same_rows(
+        dedup_embeddings(table), expected + [(row[0], 3, 30, row[0] == 30) for row in alike]
+    )
 
 
 def test_no_rows(spark):

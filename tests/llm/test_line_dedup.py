@@ -50,7 +50,9 @@ def test_bands_collide_as_often_as_promised():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(2, "a\nb\na"), (2, "a\nb\na"), (None, "b\nc"), (3, "b"), (4, None), (5, ""), (6, "\n\n")]
+    rows = [
+        (2, "a\nb\na"), (2, "a\nb\na"), (None, "b\nc"), (3, "b"), (4, None), (5, ""), (6, "\n\n")
+    ]
     schema = "doc_id long, text string, line string, node string, lines_removed string"
     found = dedup_lines(corpora.frame(spark, [(*row, "x", None, "z") for row in rows], schema))
     texts, removed = ["a\nb", "a\nb", "c", "", None, "", "\n\n"], [1, 1, 1, 1, 0, 0, 0]

@@ -23,7 +23,9 @@ def folder(spark, tmp_path_factory):
     texts |= {200: texts[1], 201: rewrapped, 300: f"{corpora.prose(dice, 200)} {item}"}
     rows = [(row, text, None, "x", len(text)) for row, text in texts.items()]
     tables = {
-        "documents": ([*rows, rows[5], (70, None, None, None, None), (71, "", None, "x", 0)], DOCUMENTS),
+        "documents": (
+            [*rows, rows[5], (70, None, None, None, None), (71, "", None, "x", 0)], DOCUMENTS
+        ),
         "labels": ([(row, int(row < 100)) for row in range(0, 130, 2)], "doc_id long, quality int"),
         "benchmark": ([(1, item)], "item_id long, text string"),
     }
@@ -50,6 +52,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
 
 def test_no_documents_pass_through_all_stages(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded"] and rows_of(result) == []
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded"]
+    assert rows_of(result) == []

@@ -19,7 +19,9 @@ LABELS = "doc_id long, quality int"
 
 def test_held_out_documents_are_told_apart(spark, data_root):
     tables = str(data_root / "sf0.1")
-    scores = queries.quality_scores(spark, tables).join(queries.read(spark, tables, "labels"), "doc_id")
+    scores = queries.quality_scores(spark, tables).join(
+        queries.read(spark, tables, "labels"), "doc_id"
+    )
     labels, predicted = np.array(rows_of(scores.where("held_out").select("quality", "predicted"))).T
     assert predicted[labels == 1].mean() > 0.98 and predicted[labels == 0].mean() < 0.1
 
@@ -59,7 +61,9 @@ def test_descent_over_blocks_reaches_the_least_hinge_loss(spark):
 @pytest.mark.parametrize("known, predicted", [([], 1), ([1] * 30, 1), ([0] * 30, 0)])
 def test_odd_rows_with_no_labels_or_one_class(spark, known, predicted):
     rows = [(row, "some text", "x") for row in range(30)]
-    rows += [(0, "some text", "x"), (None, None, None), (40, "", "x"), (41, " ", "x"), (42, "b", "x")]
+    rows += [
+        (0, "some text", "x"), (None, None, None), (40, "", "x"), (41, " ", "x"), (42, "b", "x")
+    ]
     documents = corpora.frame(spark, rows, "doc_id long, text string, score string")
     ignored = [(None, 0), (40, None), (41, 7), (42, 0), (42, 1), (99, 0)]
     model = QualityModel.fit(documents, corpora.frame(spark, [*enumerate(known), *ignored], LABELS))

@@ -75,12 +75,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = stored(merged_at(merged_at(pointers, "node"), "node", "parent"))
         if not has_rows(state.where(~F.col("settled"))):
             return state.where("owned").select("node", "root")
-        # Two shards saw each link. Only that of its smaller end carries it on, or links would double.
+        # Two shards saw each link. Only that of its smaller end keeps it, or links would double.
         pointers = state.where("needed")
 
 
 def smallest_in_component(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Give every linked `node` the `smallest` value that `column` of `nodes` has in its component."""
+    """Give every linked `node` the `smallest` value of a `column` of `nodes` in its component."""
     members = stored(connected_components(links).join(nodes.select("node", column), "node"))
     smallest = stored(members.groupBy("root").agg(F.min(column).alias("smallest")))
     return members.join(smallest, "root").select("node", "smallest")

@@ -34,7 +34,7 @@ def e8_neighbours() -> np.ndarray:
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
-    """Decode along the last axis. E8 is the integer vectors of even sum, and those plus one half."""
+    """Decode along the last axis. E8 is the integer vectors of even sum, and those plus 1/2."""
 
     def nearest_even(points: np.ndarray) -> np.ndarray:
         whole = np.rint(points)
@@ -124,7 +124,9 @@ def dedup_embeddings(embeddings: DataFrame, lattices: Lattices = Lattices()) ->
     )
     # One bit is left free to say whether a vector is at home in a cell.
     node = F.when(is_usable, F.shiftright(F.xxhash64("label", "embedding"), 1)).alias("node")
-    rows = stored(embeddings.select("vec_id", node, F.xxhash64("label").alias("label"), "embedding"))
+    rows = stored(
+        embeddings.select("vec_id", node, F.xxhash64("label").alias("label"), "embedding")
+    )
     nodes = distinct_nodes(rows, "vec_id", "label", "embedding")
     vectors = nodes.drop("first")
     links = link_groups(_cell_members(vectors, lattices), vectors, _cosine_comparison(lattices))
@@ -164,7 +166,8 @@ def _cosine_comparison(lattices: Lattices) -> Comparison:
         pairs, is_linked = [], np.zeros(len(rows), bool)
         for seeking, offered in tiles:
             cosines = _units(vectors, seeking) @ _units(vectors, offered).T
-            left, right = ((cosines >= lattices.threshold) & (seeking[:, None] != offered)).nonzero()
+            similar = cosines >= lattices.threshold
+            left, right = (similar & (seeking[:, None] != offered)).nonzero()
             if len(left):
                 pairs.append((seeking[left], offered[right]))
                 is_linked[seeking[left]] = is_linked[offered[right]] = True
@@ -190,7 +193,9 @@ def _visits(cells: np.ndarray, guests: np.ndarray, hosts: np.ndarray) -> np.ndar
     return np.logical_or.reduce([probe[guests] == homes for probe in cells.T])
 
 
-def _cells_of(rows: pa.Table | pa.RecordBatch, chosen: np.ndarray, lattices: Lattices) -> np.ndarray:
+def _cells_of(
+    rows: pa.Table | pa.RecordBatch, chosen: np.ndarray, lattices: Lattices
+) -> np.ndarray:
     """The cells of the chosen rows, and zeros for the others."""
     vectors, labels = Ragged.from_arrow(rows["embedding"]), rows["label"].to_numpy()
     cells = np.zeros((len(rows), lattices.tables, lattices.probes + 1), np.int64)

@@ -119,7 +119,12 @@ def _seats(
 
 
 def _reseat_pairs(
-    blocks: DataFrame, seats: DataFrame, parent: _Parent, grid: WordGrid, sampling: Sampling, sweep: int
+    blocks: DataFrame,
+    seats: DataFrame,
+    parent: _Parent,
+    grid: WordGrid,
+    sampling: Sampling,
+    sweep: int,
 ) -> DataFrame:
     """Draw the `tables` of every pair, and count by word the customers who joined another's."""
 
@@ -145,16 +150,23 @@ def _reseat_pairs(
         )
         return pa.Table.from_batches([reseated])
 
-    rows = stacked(blocks.select("shard", "pairs", "counts"), grid.to_blocks(seats, ["tables"], ["mass"]))
+    rows = stacked(
+        blocks.select("shard", "pairs", "counts"), grid.to_blocks(seats, ["tables"], ["mass"])
+    )
     return rows.groupBy("shard").applyInArrow(
         reseat, "shard long, tables binary, context_joined binary, dish_joined binary"
     )
 
 
 def _reseat_parent(
-    vocabulary: DataFrame, pairs: DataFrame, parent: _Parent, grid: WordGrid, sampling: Sampling, sweep: int
+    vocabulary: DataFrame,
+    pairs: DataFrame,
+    parent: _Parent,
+    grid: WordGrid,
+    sampling: Sampling,
+    sweep: int,
 ) -> DataFrame:
-    """Count the tables of each word as a context and as a dish, and seat the latter in the parent."""
+    """Count each word's tables as a context and as a dish, and seat the latter in the parent."""
     openness = parent.prior.draw_openness(parent.tables, sampling.random(_PARENT_OPENNESS, sweep))
 
     def reseat(shard: int, words: pa.Table, batches: Iterator) -> Iterator[pa.RecordBatch]:
@@ -165,7 +177,9 @@ def _reseat_parent(
                     joined = unpacked(rows[row : row + 1], name)
                     counts[: len(joined)] -= joined
         appeal = np.full(len(customers), openness / parent.dishes)
-        above = parent.prior.draw_tables(customers, appeal, sampling.random(_PARENT_TABLES, sweep, shard))
+        above = parent.prior.draw_tables(
+            customers, appeal, sampling.random(_PARENT_TABLES, sweep, shard)
+        )
         yield _seats(shard, tables, customers, above, parent.prior)
 
     row, column = F.floor(F.col("shard") / grid.side), F.col("shard") % grid.side
@@ -177,13 +191,18 @@ def _reseat_parent(
 
 
 def _word_predictions(
-    vocabulary: DataFrame, samples: tuple[DataFrame, ...], parents: tuple[_Parent, ...], prior: Restaurant
+    vocabulary: DataFrame,
+    samples: tuple[DataFrame, ...],
+    parents: tuple[_Parent, ...],
+    prior: Restaurant,
 ) -> DataFrame:
     """Turn each word's seats in all samples into the factors of the predictive probability."""
 
     def predict(key: tuple, rows: pa.Table) -> pa.Table:
         counts, order = unpacked(rows, "counts"), rows["sample"].drop_null().to_numpy().argsort()
-        tables, masses = (unpacked(rows, name).reshape(len(parents), -1)[order] for name in ("tables", "mass"))
+        tables, masses = (
+            unpacked(rows, name).reshape(len(parents), -1)[order] for name in ("tables", "mass")
+        )
         shares = 1 / (prior.strength + counts)
         unigrams = [parent.probability(mass) for parent, mass in zip(parents, masses)]
         row = single_row(
@@ -206,7 +225,9 @@ def _word_predictions(
     )
 
 
-def _pair_weights(blocks: DataFrame, samples: tuple[DataFrame, ...], prior: Restaurant) -> DataFrame:
+def _pair_weights(
+    blocks: DataFrame, samples: tuple[DataFrame, ...], prior: Restaurant
+) -> DataFrame:
     """Each pair's customers less the discount on its mean number of tables."""
     count = len(samples)
 
@@ -215,5 +236,7 @@ def _pair_weights(blocks: DataFrame, samples: tuple[DataFrame, ...], prior: Rest
         weights = (unpacked(rows, "counts") - prior.discount * tables).astype(np.float32)
         return pa.Table.from_batches([single_row(shard=key[0].as_py(), weights=weights)])
 
-    rows = stacked(blocks.select("shard", "counts"), *[each.select("shard", "tables") for each in samples])
+    rows = stacked(
+        blocks.select("shard", "counts"), *[each.select("shard", "tables") for each in samples]
+    )
     return rows.groupBy("shard").applyInArrow(average, "shard long, weights binary")

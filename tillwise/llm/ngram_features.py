@@ -41,7 +41,9 @@ def ngram_features(texts: pa.Array) -> Ragged:
     shapes = Ragged(codes, hashes.offsets)
 
     ngrams = [shingles(hashes, n) for n in (1, 2)] + [shingles(shapes, n) for n in (1, 2, 3)]
-    keys = np.concatenate([each.rows << FEATURE_BITS | each.values & FEATURES - 1 for each in ngrams])
+    keys = np.concatenate(
+        [each.rows << FEATURE_BITS | each.values & FEATURES - 1 for each in ngrams]
+    )
     keys.sort()
     keys = keys[starts_run(keys)]
     offsets = keys.searchsorted(np.arange(len(texts) + 1) << FEATURE_BITS)

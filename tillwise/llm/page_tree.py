@@ -138,5 +138,7 @@ class _Parser(HTMLParser):
 
 
 def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    names = _STATE_CLASS.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+    names = _STATE_CLASS.sub(
+        "", " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    )
     return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))

@@ -94,7 +94,9 @@ class QualityModel:
             .withColumn("calibrates", F.pmod("example", F.lit(_CALIBRATION_ONE_IN)) == 0)
         )
         texts = documents.select("doc_id", "text")
-        ratios = _log_count_ratios(join_lookup(texts, known.where("not calibrates"), "doc_id"), training)
+        ratios = _log_count_ratios(
+            join_lookup(texts, known.where("not calibrates"), "doc_id"), training
+        )
         drawn = stored(known.orderBy("example").limit(training.max_rows))
         examples = _examples(join_lookup(texts, drawn, "doc_id"))
         model = cls(ratios, _descend(examples.where("not calibrates"), ratios, training))
@@ -170,7 +172,9 @@ def _examples(labelled: DataFrame) -> DataFrame:
             for _, portion in text_portions(texts):
                 yield ngram_features(portion).to_arrow()
 
-    rows = stored(labelled.select("example", "sign", "calibrates", features("text").alias("features")))
+    rows = stored(
+        labelled.select("example", "sign", "calibrates", features("text").alias("features"))
+    )
     blocks = max(1, math.ceil(total(rows, F.size("features")) / _FEATURES_PER_BLOCK))
     # Rows that share an id are examples of their own unless their texts are alike too.
     named = rows.withColumn("example", F.xxhash64("example", "features"))
@@ -237,8 +241,13 @@ def _block_steps(
                     weights[slots] += change * sign * vector
                     weights[-1] += change * sign
         slots = np.flatnonzero(weights != start).astype(np.int32)
-        changes = [rows, duals - all_duals[rows], slots, (weights - start)[slots].astype(np.float32)]
-        return pa.record_batch([pa.array([each]) for each in changes], ["rows", "duals", "slots", "weights"])
+        changes = {
+            "rows": rows,
+            "duals": duals - all_duals[rows],
+            "slots": slots,
+            "weights": (weights - start)[slots].astype(np.float32),
+        }
+        return pa.RecordBatch.from_pylist([changes])
 
     schema = "rows array<long>, duals array<double>, slots array<int>, weights array<float>"
     return examples.mapInArrow(lambda blocks: map(descend, blocks), schema).toArrow()

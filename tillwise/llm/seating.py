@@ -44,7 +44,7 @@ class Restaurant:
     def draw_tables(
         self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """Reseat the customers of each dish. `appeal` is openness times the parent's probability."""
+        """Reseat each dish's customers. `appeal` is openness times the parent's probability."""
         log_appeal = np.log(np.maximum(appeal, 1e-300))
         stirling = log_stirling(EXACT_CUSTOMERS, self.discount)
         crowds = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.int16)
@@ -53,9 +53,12 @@ class Restaurant:
         for dishes in np.split(order, np.flatnonzero(starts_run(crowds[order])))[1:]:
             crowd = int(crowds[dishes[0]])
             if crowd > EXACT_CUSTOMERS:
-                tables[dishes] = self._draw_for_crowds(customers[dishes], log_appeal[dishes], random)
+                tables[dishes] = self._draw_for_crowds(
+                    customers[dishes], log_appeal[dishes], random
+                )
             elif crowd > 1:
-                logs = stirling[crowd, 1 : crowd + 1, None] + np.outer(range(crowd), log_appeal[dishes])
+                logs = np.outer(range(crowd), log_appeal[dishes])
+                logs += stirling[crowd, 1 : crowd + 1, None]
                 sums = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
                 tables[dishes] += (sums < random.random(len(dishes)) * sums[-1]).sum(axis=0)
         return tables

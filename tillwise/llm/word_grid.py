@@ -35,12 +35,14 @@ def word_pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     """For all tokens, a portion at a time: the hash of the context, of the token, and its row."""
     for rows, portion in text_portions(texts):
         words = Words.of(portion).hashes()
-        tokens = Ragged.from_lengths(np.insert(words.values, words.offsets[1:], END), words.lengths + 1)
+        tokens = Ragged.from_lengths(
+            np.insert(words.values, words.offsets[1:], END), words.lengths + 1
+        )
         yield np.roll(tokens.values, 1), tokens.values, tokens.rows + rows.start
 
 
 def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    """Name a pair in its block by the places of its words in their shards; negative if one is -1."""
+    """Name a pair by the places of its words in their shards; negative if one of them is -1."""
     return contexts.astype(np.int64) << 32 | dishes
 
 
@@ -76,7 +78,7 @@ def single_row(**values) -> pa.RecordBatch:
 
 
 def unpacked(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
-    """All entries of the arrays that `single_row` put into a column, with integers at full width."""
+    """All entries of the arrays that `single_row` put into a column; integers at full width."""
     arrays = []
     for cell in rows[column].drop_null():
         content = pa.CompressedInputStream(pa.BufferReader(cell.as_buffer()), "zstd").read()
@@ -142,5 +144,8 @@ def stream_past(tables: DataFrame, stream: DataFrame, work: ShardWork, schema: s
                 held.append(rows)
             yield from work(shard, pa.Table.from_batches(held, rows.schema), passing)
 
-    rows = stacked(tables.withColumn("passes", F.lit(False)), stream.withColumn("passes", F.lit(True)))
-    return rows.repartition("shard").sortWithinPartitions("shard", "passes").mapInArrow(each_shard, schema)
+    rows = stacked(
+        tables.withColumn("passes", F.lit(False)), stream.withColumn("passes", F.lit(True))
+    )
+    in_order = rows.repartition("shard").sortWithinPartitions("shard", "passes")
+    return in_order.mapInArrow(each_shard, schema)
