@@ -131,7 +131,9 @@ def test_missing_and_unreadable_input_are_different_errors(spark, tmp_path, read
 @pytest.mark.parametrize("read", [exports.load_exports, read_by_header])
 @pytest.mark.parametrize("good_lines", [10, 1000])
 @pytest.mark.parametrize("name", ["packed.xlsx", "stored.xlsx", "wide.csv"])
-def test_an_unreadable_file_is_named_whatever_lies_beside_it(spark, tmp_path, read, good_lines, name):
+def test_an_unreadable_file_is_named_whatever_lies_beside_it(
+    spark, tmp_path, read, good_lines, name
+):
     (tmp_path / "good.csv").write_text("\n".join([HEADER, *[GOOD] * good_lines]))
     content = "\n".join([HEADER, *[GOOD] * 100])
     if name == "wide.csv":
@@ -166,7 +168,9 @@ def test_each_file_is_read_by_its_own_header_in_all_its_splits(spark, tmp_path):
     try:
         found = read_by_header(spark, str(tmp_path))
         sold = (datetime(2023, 9, 4, 13, 16), Decimal("1.5"), 7, "UK")
-        expected = [("I1", "A", "jug", 2, *sold, None), *[("I2", "A", None, 20, *sold, '4"a')] * 300]
+        expected = [
+            ("I1", "A", "jug", 2, *sold, None), *[("I2", "A", None, 20, *sold, '4"a')] * 300
+        ]
         assert found.columns[8:] == ["till, no."]
         assert_same_rows(found, expected)
     finally:

@@ -49,7 +49,9 @@ def test_held_out_rows_are_ranked_well_and_the_strong_feature_leads(examples, fo
 
 def test_the_training_draw_is_bounded_and_keeps_the_class_shares(examples, monkeypatch):
     seen, fit = [], RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: seen.append(given[1]) or fit(*given))
+    monkeypatch.setattr(
+        RandomForestClassifier, "fit", lambda *given: seen.append(given[1]) or fit(*given)
+    )
     _fit(examples.withColumn("label", (F.col("id") < 200).cast("int")), trees=1)
     assert_same_rows(seen[0].groupBy("label").count(), [(0.0, 720), (1.0, 80)])
 

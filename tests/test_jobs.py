@@ -152,7 +152,9 @@ def test_updates_equal_starting_afresh_through_a_stop_and_a_repeat(spark, refres
     store = ResultStore(spark, str(_copy(refreshed, tmp_path)))
     tables = [table for table in ALL_TABLES if table.name != "importance"]
     first = [posted(i, customer=9, at=day(-900), invoice="N", country="FR") for i in range(8)]
-    second = [first[0], posted(8, customer=2, at=day(-1200), invoice="I04", product="A", country="FR")]
+    second = [
+        first[0], posted(8, customer=2, at=day(-1200), invoice="I04", product="A", country="FR")
+    ]
     second += [posted(9, customer=10, at=None, invoice=None, product=None)]
     update.start(store, small_shop(spark))
     update.run(store, feed(spark, first))
@@ -178,7 +180,9 @@ def test_updates_equal_starting_afresh_through_a_stop_and_a_repeat(spark, refres
     assert store.read(RFM).count() == 10 and store.is_current(RFM)
 
 
-@pytest.mark.parametrize(("without", "needed"), [("segments.json", "segmentation"), ("churn", "churn")])
+@pytest.mark.parametrize(
+    ("without", "needed"), [("segments.json", "segmentation"), ("churn", "churn")]
+)
 def test_an_update_names_the_stage_of_a_missing_model(
     spark, run, refreshed, tmp_path, capsys, without, needed
 ):

@@ -25,7 +25,9 @@ def _unit_by_unit(rows):
                 returned[stack.pop()] += 1
             else:
                 unmatched[customer, product] += 1
-    sales = [(*sale, n, returned[sale], (n - returned[sale]) * sale[4]) for sale, n in (+sold).items()]
+    sales = [
+        (*sale, n, returned[sale], (n - returned[sale]) * sale[4]) for sale, n in (+sold).items()
+    ]
     return sales, [(*account, units) for account, units in unmatched.items()]
 
 

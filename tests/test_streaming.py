@@ -164,7 +164,9 @@ def test_a_small_batch_reads_only_its_bucket_and_the_slot_that_falls_due(spark,
 
 def test_batch_and_stream_count_the_same_purchases_of_any_size(spark, tmp_path):
     values = [2e10, 0.00004, 5.0, 1e300, 0.0, None]
-    events = small_frame(spark, [(i, day(i), i, "purchase", v) for i, v in enumerate(values)], EVENTS)
+    events = small_frame(
+        spark, [(i, day(i), i, "purchase", v) for i, v in enumerate(values)], EVENTS
+    )
     events.write.parquet(str(tmp_path / "events.parquet"))
     for query in (rfm_scores_from_events, stream_event_rfm):
         found = query(spark, str(tmp_path)).select("customer_id", "recency", "monetary")

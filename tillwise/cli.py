@@ -211,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
         command("update", _update, "min_country_lines", "churn_days", reads=posted_lines),
         command("merge", _merge, "min_country_lines", reads=posted_lines),
     ):
-        following.add_argument("--extract", help="the Parquet extract that a new ledger starts from")
+        following.add_argument(
+            "--extract", help="the Parquet extract that a new ledger starts from"
+        )
 
     streaming = command(
         "stream", _stream, "min_country_lines", "churn_days", reads="the folder to watch"

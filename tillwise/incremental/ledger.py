@@ -87,11 +87,13 @@ class Ledger:
         self._lines.append(flagged.withColumnRenamed("is_rare", "is_held"), batch)
 
     def _count_countries(self, lines: DataFrame, batch: int) -> DataFrame:
-        """For the countries of a batch, save its `count` of lines and their `valid_lines` so far."""
+        """Save, for each country of a batch, its `count` there and its `valid_lines` so far."""
         added = lines.dropna(subset="country").groupBy("country").count()
         earlier = self._countries.before(batch).lookup(added.select("country"))
-        totals = added.join(earlier.select("country", "valid_lines"), "country", "left").withColumns(
-            {"valid_lines": F.zeroifnull("valid_lines") + F.col("count"), "counted_in": F.lit(batch)}
+        totals = (
+            added.join(earlier.select("country", "valid_lines"), "country", "left")
+            .withColumn("valid_lines", F.zeroifnull("valid_lines") + F.col("count"))
+            .withColumn("counted_in", F.lit(batch))
         )
         self._countries.upsert(totals, batch)
         return self._countries.read_batch(batch).where(F.col("counted_in") == batch)
@@ -99,7 +101,8 @@ class Ledger:
     def _ever_held(self, batch: int, countries: DataFrame) -> DataFrame:
         """The lines of some countries that the batches before `batch` held back."""
         held = _partition(self._lines.before(batch).read(), is_held=True)
-        return join_lookup(held, countries.select("country"), "country", "left_semi").to(held.schema)
+        found = join_lookup(held, countries.select("country"), "country", "left_semi")
+        return found.select(held.columns)
 
 
 def _partition(lines: DataFrame, is_held: bool) -> DataFrame:

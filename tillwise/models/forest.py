@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from operator import and_
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -86,7 +87,8 @@ class Forest:
         if version is None:
             raise MissingResultError("forest", folder, "churn")
         saved = files.read_json(spark, f"{version}/features.json")
-        model = RandomForestClassificationModel.load(f"{version}/trees") if saved["fitted"] else None
+        trees = f"{version}/trees"
+        model = RandomForestClassificationModel.load(trees) if saved["fitted"] else None
         return cls(spark, tuple(saved["features"]), model)
 
     def save(self, folder: str) -> None:
@@ -113,7 +115,7 @@ class Forest:
 
     def importances(self) -> DataFrame:
         """Each feature's share of the decrease in impurity, averaged over the trees that split."""
-        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(self.features)
+        shares = self.model.featureImportances.toArray() if self.model else repeat(0.0)
         ranked = sorted(zip(self.features, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, rank) for rank, pair in enumerate(ranked, start=1)]
         return small_frame(self.spark, rows, schemas.IMPORTANCE)

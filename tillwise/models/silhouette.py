@@ -91,8 +91,8 @@ def _distance_sums(cells: DataFrame, coordinates: Sequence[str]) -> DataFrame:
             np.array([side[name].to_numpy() for name in ("variance", *coordinates)])
             for side in (rated, others)
         )
-        sums = []
-        for some in np.array_split(here, 1 + len(rated) * len(others) // _DISTANCES_AT_ONCE, axis=1):
+        sums, portions = [], 1 + len(rated) * len(others) // _DISTANCES_AT_ONCE
+        for some in np.array_split(here, portions, axis=1):
             # Only scatter across the line between two cells lengthens it: about half of all.
             squared = np.add.outer(some[0] / 2, there[0] / 2)
             for start, end in zip(some[1:], there[1:]):
@@ -109,5 +109,6 @@ def _distance_sums(cells: DataFrame, coordinates: Sequence[str]) -> DataFrame:
     others = cells.toDF(*cells.columns).withColumns({"row": every, "column": own}).groupBy(tile)
     return rated.cogroup(others).applyInArrow(
         compare,
-        "clustering int, cluster int, cell long, weight long, other int, points long, distance double",
+        "clustering int, cluster int, cell long, weight long, "
+        "other int, points long, distance double",
     )

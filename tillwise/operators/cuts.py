@@ -53,7 +53,8 @@ def stretches_at(
     found, slack = {}, {}
     for key, stretches in _histograms(rows, keys, F.col("step")).items():
         size = sum(stretch.customers for stretch in stretches)
-        found[key], slack[key] = [_locate(stretches, at) for at in positions(size)], tolerance * size
+        found[key] = [_locate(stretches, at) for at in positions(size)]
+        slack[key] = tolerance * size
 
     while unsettled := list(
         {
@@ -105,7 +106,9 @@ def _split(
     layout = schema(rows.select(*keys, "step").schema, **bounds, number=INT)
     listed = [(*key, *stretch[:-1], number) for number, (key, stretch) in enumerate(stretches)]
     inside = rows.join(F.broadcast(small_frame(rows.sparkSession, listed, layout)), [*keys, "step"])
-    inside = inside.where("spend BETWEEN least_spend AND most_spend OR id BETWEEN least_id AND most_id")
+    inside = inside.where(
+        "spend BETWEEN least_spend AND most_spend OR id BETWEEN least_id AND most_id"
+    )
     # Ids are subtracted as decimals, which neither overflow nor lose digits.
     least_id, least_spend = F.col("least_id").cast("decimal(20)"), F.col("least_spend")
     along = F.coalesce(

@@ -30,7 +30,9 @@ class Matching(NamedTuple):
     unmatched: DataFrame
 
 
-def match_returns(lines: DataFrame, min_country_lines: int = DEFAULTS.min_country_lines) -> Matching:
+def match_returns(
+    lines: DataFrame, min_country_lines: int = DEFAULTS.min_country_lines
+) -> Matching:
     """Take each return's units back from the customer's earlier sales of the product.
 
     A sale is all clean lines equal in customer, product, time, invoice and price. A return is any
@@ -42,7 +44,9 @@ def match_returns(lines: DataFrame, min_country_lines: int = DEFAULTS.min_countr
     backwards = [F.desc("invoice_ts"), "is_sale", F.desc("invoice_id"), F.desc("unit_price")]
     # Ranges are even in size, so the movements of a huge account are spread over several pieces.
     ranged = checkpoint(
-        movements.repartitionByRange(*_ACCOUNT, *backwards).withColumn("range", F.spark_partition_id())
+        movements.repartitionByRange(*_ACCOUNT, *backwards).withColumn(
+            "range", F.spark_partition_id()
+        )
     )
     piece = [*_ACCOUNT, "range"]
     can_match = F.col("product_id").isNotNull() & F.col("invoice_ts").isNotNull()
@@ -83,7 +87,7 @@ def _movements(lines: DataFrame, min_country_lines: int) -> DataFrame:
 
 
 def _pieces(walked: DataFrame, piece: list[str]) -> DataFrame:
-    """Each piece's totals, its `peak` within the whole account, and the demand `carried` into it."""
+    """Each piece's totals, its `peak` within the account, and the demand `carried` into it."""
     totals = walked.groupBy(piece).agg(
         F.sum("moved").alias("moved"),
         F.greatest(F.max("after"), F.sum("moved")).alias("peak"),

@@ -47,7 +47,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for a block. It leaves no files, and lost parts are recomputed."""
+    """Keep `frame` on the executors for a block. It leaves no files; lost parts are recomputed."""
     frame.persist()
     try:
         yield frame

@@ -100,7 +100,9 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         store.read(SEGMENTS)
         .join(risks, "customer_id")
         .join(IncrementalCohorts(ledger).members(), "customer_id", "left")
-        .select(*MEASURES.names, "rfm_code", "cohort_month", "churned", "segment", "churn_probability")
+        .select(
+            *MEASURES.names, "rfm_code", "cohort_month", "churned", "segment", "churn_probability"
+        )
     )
 
 

@@ -34,7 +34,9 @@ def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     refuse(headers.dropna(subset="fault"), folder)
     missing = F.array_except(F.lit(REQUIRED_NAMES), "names")
     lack = F.concat(F.lit("lacks column "), F.array_join(missing, ", "))
-    refuse(headers.where(F.size(missing) > 0).withColumn("fault", lack), folder, MissingColumnsError)
+    refuse(
+        headers.where(F.size(missing) > 0).withColumn("fault", lack), folder, MissingColumnsError
+    )
 
     further = _further_names(headers, folder)
     places = [F.array_position("names", name).cast("int") - 1 for name in [*SOURCE_NAMES, *further]]
@@ -45,7 +47,10 @@ def read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     records = with_fields(placed, F.col("raw_line") != F.col("header"))
     cells = [F.get("fields", F.col("places")[index]) for index in range(len(places))]
     return records.where(F.size("fields") == F.col("width")).select(
-        *[parse_cell(cell, field.dataType).alias(field.name) for cell, field in zip(cells, INVOICE_LINES)],
+        *[
+            parse_cell(cell, field.dataType).alias(field.name)
+            for cell, field in zip(cells, INVOICE_LINES)
+        ],
         *[unescape(cell).alias(name) for cell, name in zip(cells[len(SOURCE_NAMES) :], further)],
     )
 
@@ -54,13 +59,13 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line that is not blank (`header`), the `names` in it, and any `fault`."""
     line = F.col("raw_line")
     # Only lines that mention a column are kept apart, which leaves a few rows for each file.
-    candidate = F.when(line.rlike("|".join(SOURCE_NAMES)), line).alias("header")
+    candidate = F.when(line.rlike("|".join(SOURCE_NAMES)), line)
     number = F.when((F.col("start") == 0) & (line != ""), F.monotonically_increasing_id())
     names = F.transform(split_record(F.col("header")), unescape)
     return (
-        lines.select("path", "file_name", candidate, number.alias("number"), binary_evidence().alias("e"))
+        lines.withColumns({"header": candidate, "number": number, "evidence": binary_evidence()})
         .groupBy("path", "file_name", "header")
-        .agg(F.min("number").alias("number"), F.sum("e").alias("evidence"))
+        .agg(F.min("number").alias("number"), F.sum("evidence").alias("evidence"))
         .groupBy("path", "file_name")
         .agg(
             F.min_by("header", "number").alias("header"),
@@ -74,8 +79,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _further_names(headers: DataFrame, folder: str) -> list[str]:
     named = headers.select("file_name", F.explode("names").alias("name"))
-    unknown = named.where(~F.col("name").isin(*SOURCE_NAMES)).groupBy("name").agg(F.min("file_name"))
-    further, taken = dict(sorted(unknown.collect())), set(INVOICE_LINES.names)
+    unknown = named.where(~F.col("name").isin(*SOURCE_NAMES))
+    further = dict(sorted(unknown.groupBy("name").agg(F.min("file_name")).collect()))
+    taken = set(INVOICE_LINES.names)
     for name, file_name in further.items():
         if name.lower() in taken:
             raise UnreadableInputError(

@@ -92,7 +92,7 @@ class ResultStore:
 
     @contextmanager
     def all_or_nothing(self) -> Iterator["ResultStore"]:
-        """A store whose writes it alone can see, until all are published at the end of the block."""
+        """A store whose writes it alone can see, until the end of the block publishes them."""
         if self._release:
             yield self
             return
