@@ -7,10 +7,12 @@ shuffled, except for the texts of the few lines that share a band with a differe
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import Ragged, mix
@@ -91,7 +93,7 @@ def dedup_lines(
     lines = (
         documents.select(document_key().alias("document"), "doc_id", "text")
         .select("document", "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_MARGIN)))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("node", F.xxhash64("line"))
     )
@@ -108,6 +110,12 @@ def dedup_lines(
     return _without_lines(marked, numbers, count_column).drop(key, numbers)
 
 
+def _trimmed(line: Column) -> Column:
+    """A line without white space at its ends. Trimming walks the whole line, so it is avoided."""
+    has_margin = reduce(or_, [line.startswith(space) | line.endswith(space) for space in _MARGIN])
+    return F.when(has_margin, F.btrim(line, F.lit(_MARGIN))).otherwise(line)
+
+
 def _similar_lines(lines: DataFrame, line_count: int, matching: LineMatching) -> DataFrame:
     """Links that connect the different lines that are similar."""
 

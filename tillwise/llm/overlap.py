@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import cache
+from itertools import product
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,8 @@ import pyarrow as pa
 from tillwise.llm.arrays import Ragged, portions, ranges
 from tillwise.llm.tiles import Comparison, Tile
 
+# Most tiles have so few pairs that it is quicker to take them one by one.
+_FEW_PAIRS = 16
 # An element that more sets hold is counted by matrix product and not pair by pair.
 _FEW_HOLDERS = 24
 _PAIRS_AT_ONCE = 1 << 20
@@ -27,14 +32,27 @@ def jaccard_comparison(sets_of: Callable[[pa.Table], Ragged], threshold: Fractio
 
     def compare(rows: pa.Table, tiles: list[Tile]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         sets = sets_of(rows)
-        sizes = sets.lengths
+        sizes, members = sets.lengths, np.split(sets.values, sets.offsets[1:-1])
+
+        def is_similar(shared: np.ndarray, both: np.ndarray) -> np.ndarray:
+            return shared * threshold.denominator >= (both - shared) * threshold.numerator
+
+        few = []
         for seeking, offered in tiles:
+            if len(seeking) * len(offered) <= _FEW_PAIRS:
+                few += [pair for pair in product(seeking.tolist(), offered.tolist()) if ne(*pair)]
+                continue
             shared = intersection_sizes(sets.take(seeking), sets.take(offered))
-            united = sizes[seeking, None] + sizes[offered] - shared
-            similar = shared * threshold.denominator >= united * threshold.numerator
+            similar = is_similar(shared, sizes[seeking, None] + sizes[offered])
             left, right = (similar & (seeking[:, None] != offered)).nonzero()
             yield seeking[left], offered[right]
 
+        overlap = cache(lambda one, other: len(np.intersect1d(members[one], members[other], True)))
+        shared = np.array([overlap(*sorted(pair)) for pair in few], np.int64)
+        left, right = np.array(few, np.int64).reshape(-1, 2).T
+        similar = is_similar(shared, sizes[left] + sizes[right])
+        yield left[similar], right[similar]
+
     return compare
 
 
