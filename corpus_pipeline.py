@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table, keeping each result as Parquet on shared storage."""
+    """Apply all stages to the `documents` table, keeping each result as shared Parquet."""
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
