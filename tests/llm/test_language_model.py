@@ -86,7 +86,9 @@ def test_table_counts_follow_their_exact_distribution(customers, appeal):
 def test_scores_agree_with_reseating_customer_by_customer(spark, model, training_texts):
     customers = [pair for text in training_texts for pair in pairs_of(text)]
     franchise = Franchise(len({dish for _, dish in customers}) + 1)
-    texts = [*(chatter(random.Random(seed), 300) for seed in range(4)), " ".join(training_texts[:9])]
+    texts = [
+        *(chatter(random.Random(seed), 300) for seed in range(4)), " ".join(training_texts[:9])
+    ]
     sums = [np.zeros(len(pairs_of(text))) for text in texts]
     for sweep in range(30):
         for pair in customers:
@@ -106,9 +108,11 @@ def test_the_predictions_after_each_context_add_up_to_one(model):
     contexts, dishes = words.repeat(len(words)), np.tile(words, len(words))
     blocks, totals = model.grid.block_of(contexts, dishes), Counter()
     for block in np.unique(blocks):
-        own, due = tables.filter(tables["shard"].to_numpy() == block), np.flatnonzero(blocks == block)
+        own, due = tables.filter(
+            tables["shard"].to_numpy() == block
+        ), np.flatnonzero(blocks == block)
         lookup = language_model._Block(own, model.unknown, model.single_weight, 1)
-        scores = lookup.sums(contexts[due], dishes[due], due)["score"].to_numpy()
+        *_, scores = lookup.sums(contexts[due], dishes[due], due)
         for context, score in zip(contexts[due], scores):
             totals[context] += 10**score
     assert list(totals.values()) == pytest.approx([1] * len(words), abs=1e-5)
@@ -116,7 +120,9 @@ def test_the_predictions_after_each_context_add_up_to_one(model):
 
 def test_odd_rows_score_alike_when_hot_blocks_are_split(spark, model, monkeypatch, like_a_cluster):
     rows = [(1, None), (2, ""), (3, "W1\tw2"), (3, "W1\tw2"), (None, "w2 w1"), (4, "new " * 50_000)]
-    documents = corpora.frame(spark, [(*row, "x") for row in rows], "doc_id long, text string, score string")
+    documents = corpora.frame(
+        spark, [(*row, "x") for row in rows], "doc_id long, text string, score string"
+    )
     whole = model.score(documents).orderBy("doc_id").collect()
     assert [(row.n_tokens, row.n_known) for row in whole] == [
         (3, 3), (1, 1), (1, 1), (3, 3), (3, 3), (50_001, 1)

@@ -36,9 +36,12 @@ from tillwise.llm.word_grid import (
 )
 
 _TOKENS_AT_ONCE = 1 << 20
+_LOOKUPS_AT_ONCE = 1 << 17
 # Tokens visit the blocks in so many waves, so that only a part of them is on disk at a time.
 _WAVES = 3
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_POSTING = {"contexts": "long", "dishes": "long", "documents": "long"}
+_PARTIAL = {"document": "long", "ends": "long", **_SUMS}
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class PitmanYorModel:
     def fit(cls, documents: DataFrame, sampling: Sampling = Sampling()) -> "PitmanYorModel":
         """Learn from the whole `text` of all stored rows, repeats included.
 
-        A null text is one without words. With no rows, every token is unknown and has probability 1.
+        A null text is one without words. With no rows, all tokens are the one unknown word.
         """
         texts = documents.select("text")
         grid = WordGrid.for_tokens(estimate_tokens(texts))
@@ -97,9 +100,13 @@ class PitmanYorModel:
         lanes = self._lanes(estimate_tokens(texts))
         parts = stacked(*[stored(self._score_wave(texts, lanes, wave)) for wave in range(_WAVES)])
         # Repeated rows share a key, and the number of their ends says how many they are.
-        sums = [(F.sum(name) / F.sum("ends")).cast(kind).alias(name) for name, kind in _SUMS.items()]
+        sums = [
+            (F.sum(name) / F.sum("ends")).cast(kind).alias(name) for name, kind in _SUMS.items()
+        ]
         key, record = spare_name(), spare_name()
-        scores = stored(parts.groupBy(F.col("document").alias(key)).agg(F.struct(*sums).alias(record)))
+        scores = stored(
+            parts.groupBy(F.col("document").alias(key)).agg(F.struct(*sums).alias(record))
+        )
         scored = documents.withColumn(key, document_key()).join(scores, key)
         return (
             scored.withColumns({name: F.col(record)[name] for name in _SUMS})
@@ -108,20 +115,22 @@ class PitmanYorModel:
         )
 
     def block_tables(self) -> DataFrame:
-        """All that is needed to score the pairs of each block (`shard`), in a few rows per block."""
+        """All that is needed to score the pairs of each block (`shard`), in a few rows each."""
         context, dish = ["words", "shares", "backoffs"], ["words", "counts", "unigrams"]
         return stacked(self.grid.to_blocks(self.words, context, dish), self.pairs.drop("tokens"))
 
     def _lanes(self, tokens: int) -> np.ndarray:
         """Into how many tasks each block is split, so that a frequent pair swamps none."""
         loads = self.pairs.select("shard", "tokens").dropna().toArrow()
-        shares = np.bincount(loads["shard"].to_numpy(), loads["tokens"].to_numpy(), self.grid.side**2)
+        shares = np.bincount(
+            loads["shard"].to_numpy(), loads["tokens"].to_numpy(), self.grid.side**2
+        )
         expected = tokens * (shares + 1) / (shares + 1).sum()
         return np.ceil(expected / (2 * TOKENS_PER_BLOCK)).astype(np.int64).clip(1)
 
     def _score_wave(self, texts: DataFrame, lanes: np.ndarray, wave: int) -> DataFrame:
         """Each document's sums over those of its tokens that fall into the blocks of one wave."""
-        grid, blocks = self.grid, self.grid.side**2
+        grid, blocks, collectors = self.grid, self.grid.side**2, int(2 * lanes.sum())
         # One number per block, that is, per `TOKENS_PER_BLOCK` tokens learnt from.
         shared_lanes = texts.sparkSession.sparkContext.broadcast(lanes)
         base_mass = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
@@ -142,24 +151,37 @@ class PitmanYorModel:
 
         @F.arrow_udf("long")
         def last_lane(shards: pa.Array) -> pa.Array:
-            return pa.array(shards.to_numpy() + blocks * (shared_lanes.value[shards.to_numpy()] - 1))
+            block = shards.to_numpy()
+            return pa.array(block + blocks * (shared_lanes.value[block] - 1))
 
         def look_up(_: int, tables: pa.Table, batches: Iterator) -> Iterator[pa.RecordBatch]:
             block = _Block(tables, *constants)
-            names = ("contexts", "dishes", "documents")
-            for batch in batches:
-                for rows in portions(batch["dishes"].value_lengths().to_numpy(), _TOKENS_AT_ONCE // 8):
-                    yield block.sums(*[entries(batch[rows], name) for name in names])
+            parts = (
+                block.sums(*[entries(batch[rows], name) for name in _POSTING])
+                for batch in batches
+                for rows in portions(batch["dishes"].value_lengths().to_numpy(), _LOOKUPS_AT_ONCE)
+            )
+            for part in gathered(parts, _TOKENS_AT_ONCE // 2):
+                yield dealt(part[0] % collectors, **dict(zip(_PARTIAL, part)))
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            key, *names = _PARTIAL
+            parts = pa.table({name: entries(rows, name) for name in _PARTIAL})
+            sums = parts.group_by(key, use_threads=False).aggregate([(n, "sum") for n in names])
+            return sums.rename_columns({f"{name}_sum": name for name in names})
 
         tables = self.block_tables().where(F.col("shard") % _WAVES == wave)
         if lanes.max() > 1:
             copies = F.sequence("shard", last_lane("shard"), F.lit(blocks).cast("long"))
             tables = tables.withColumn("shard", F.explode(copies))
-        postings = texts.mapInArrow(
-            post, "shard long, contexts array<long>, dishes array<long>, documents array<long>"
-        )
-        schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
-        return stream_past(tables, postings, look_up, f"document long, ends long, {schema}")
+        postings = texts.mapInArrow(post, _dealt_schema(_POSTING))
+        partial = stream_past(tables, postings, look_up, _dealt_schema(_PARTIAL))
+        schema = ", ".join(f"{name} {kind}" for name, kind in _PARTIAL.items())
+        return partial.groupBy("shard").applyInArrow(add_up, schema)
+
+
+def _dealt_schema(columns: dict[str, str]) -> str:
+    return ", ".join(["shard long", *(f"{name} array<{kind}>" for name, kind in columns.items())])
 
 
 class _Block:
@@ -179,10 +201,11 @@ class _Block:
         self.backoffs, self.unigrams = backoffs.reshape(-1, samples), unigrams.reshape(-1, samples)
         self.log_base_mass = math.log10(base_mass)
 
-    def sums(self, contexts: np.ndarray, dishes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
-        """Score tokens, and add up the runs of them that belong to one document."""
+    def sums(self, contexts: np.ndarray, dishes: np.ndarray, documents: np.ndarray) -> tuple:
+        """Score tokens, and give the `_PARTIAL` columns for each run of one document's tokens."""
         context, dish = self.contexts.get_indexer(contexts), self.dishes.get_indexer(dishes)
-        seated = self.weights[self.pairs.get_indexer(pair_keys(context, dish))] * self.shares[context]
+        pair = self.pairs.get_indexer(pair_keys(context, dish))
+        seated = self.weights[pair] * self.shares[context]
         backoffs, unigrams = self.backoffs.take(context, 0), self.unigrams.take(dish, 0)
         inherited = np.einsum("ts,ts->t", backoffs, unigrams, dtype=np.float64) / backoffs.shape[1]
         counts = self.counts[dish]
@@ -194,8 +217,7 @@ class _Block:
             "score": np.log10(seated + inherited),
         }
         starts = np.flatnonzero(starts_run(documents))
-        sums = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
-        return pa.record_batch({"document": documents[starts], **sums})
+        return documents[starts], *(np.add.reduceat(each, starts) for each in terms.values())
 
 
 def _count_words(texts: DataFrame, grid: WordGrid) -> DataFrame:
@@ -207,8 +229,12 @@ def _count_words(texts: DataFrame, grid: WordGrid) -> DataFrame:
             words, counts = np.unique(part, return_counts=True)
             yield dealt(words % grid.side, words=words, counts=counts)
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = add_counts((entries(rows, "words"), entries(rows, "counts")) for rows in batches)
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        words, counts = add_counts(
+            (entries(rows, "words"), entries(rows, "counts")) for rows in batches
+        )
         yield single_row(
             shard=key[0].as_py(), words=words, counts=counts, size=len(words), tokens=counts.sum()
         )
@@ -231,7 +257,9 @@ def _count_pairs(texts: DataFrame, vocabulary: DataFrame, grid: WordGrid) -> Dat
             yield dealt(blocks, contexts=contexts, dishes=dishes, counts=counts.astype(np.int32))
 
     def add_up(block: int, tables: pa.Table, batches: Iterator) -> Iterator[pa.RecordBatch]:
-        contexts, dishes = (pd.Index(unpacked(tables, f"{role}_words")) for role in ("context", "dish"))
+        contexts, dishes = (
+            pd.Index(unpacked(tables, f"{role}_words")) for role in ("context", "dish")
+        )
 
         def keyed(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             context = contexts.get_indexer(entries(rows, "contexts"))
@@ -241,7 +269,11 @@ def _count_pairs(texts: DataFrame, vocabulary: DataFrame, grid: WordGrid) -> Dat
         keys, counts = add_counts(gathered(map(keyed, batches), _TOKENS_AT_ONCE))
         once = counts == 1
         yield single_row(
-            shard=block, tokens=counts.sum(), singles=keys[once], pairs=keys[~once], counts=counts[~once]
+            shard=block,
+            tokens=counts.sum(),
+            singles=keys[once],
+            pairs=keys[~once],
+            counts=counts[~once],
         )
 
     partial = texts.mapInArrow(
