@@ -27,7 +27,7 @@ _TITLE_WEIGHT = 4
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the article in the whole `html`, and `n_chars`, its number of code points.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are
+    Entities such as &amp; are decoded, white space in a block becomes one space, and blocks are
     joined in page order by "\\n". A line break ends a block. A null page, or one without an
     article, has a text of no characters. Of subtrees with equal sums the first wins. Pages of any
     length and depth are read to the end. All rows, repeated or not, and all other columns stay as

@@ -37,6 +37,7 @@ _FURNITURE_WORDS = set(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
+_ENDLESS_ENTITY = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -59,9 +60,10 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page in page order, parents before their children, the body first."""
     parser = _Parser()
-    # The standard parser rejects unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
+    # The standard parser fails on unknown marked sections and on endless numeric entities.
+    html = _ENDLESS_ENTITY.sub("\ufffd", html.replace("<![", "<! ["))
+    # The break flushes the last text. A tag or comment that never ends is dropped, as in browsers.
+    parser.feed(html + "<br>")
     parser.end_run()
     return parser.nodes
 
@@ -93,11 +95,10 @@ class _Parser(HTMLParser):
         is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self.open.append((tag, self.block, self.is_muted))
         self.depths[tag] += 1
-        if tag in _UNREAD or is_hidden:
-            self.is_muted = True
-        elif self.is_muted:
+        if self.is_muted:
             return
-        elif tag in _BLOCKS:
+        self.is_muted = is_hidden or tag in _UNREAD
+        if tag in _BLOCKS:
             self.end_run()
             self.block = self._add(Node(tag, self.block, values.get("class", ""), is_furniture))
         elif is_furniture and not (self.depths["pre"] or self.depths["code"]):
