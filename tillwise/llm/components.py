@@ -6,6 +6,8 @@ there to the smallest of all. So even a component of most of the nodes is spread
 and its root has only one link to each of the others.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,16 +31,21 @@ def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave each node one link per batch, to a smaller node, so that a hub swamps no shard."""
+    for batch in batches:
+        nodes, places = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        roots = nodes[union_find(len(nodes), *np.split(places, 2))]
+        yield pa.record_batch({"node": nodes, "parent": roots}).filter(nodes != roots)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links between the longs `node` and `other` into `node` and its component's `root`.
 
     The root is the smallest node. Nodes with no link to another node are left out.
     """
-    pointers = stored(
-        links.where(F.col("node") != F.col("other")).select(
-            F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
-        )
-    )
+    pairs = links.select("node", "other").where(F.col("node") != F.col("other"))
+    pointers = stored(pairs.mapInArrow(_contract, "node long, parent long"))
     slots = links.sparkSession.sparkContext.defaultParallelism
     shards = max(slots, pointers.count() // LINKS_PER_SHARD)
 

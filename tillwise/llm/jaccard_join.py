@@ -203,7 +203,9 @@ def _metric_join(
 ) -> DataFrame:
     """The links within the islands, in the form that `tiles.link_groups` gives them."""
     radius = float(1 - threshold)
-    drawing = islands.join(stored(_sizes(islands, pivots).select("group", "slots")), "group")
+    drawing = join_lookup(
+        islands, stored(_sizes(islands, pivots).select("group", "slots")), "group"
+    )
     parts = stored(_voronoi_regions(drawing, sets, radius, 0))
     # Any two sets of a core link, and as pivots are out of each other's reach, none of two cores.
     in_core = F.col("home") & (F.col("nearest") < min(radius, _REACH - radius) / 2 - _SLACK)
@@ -239,7 +241,7 @@ def _cut_again(
         crowded = stored(_sizes(members, pivots).where(F.col("members") > region_size))
         if not has_rows(crowded):
             break
-        inside = members.join(crowded.select("group", "slots"), "group")
+        inside = join_lookup(members, crowded.select("group", "slots"), "group")
         sets = stored(join_lookup(sets, stored(inside.select("node").distinct()), "node"))
         parts = stored(_voronoi_regions(inside, sets, radius, level))
         cuts = stored(
