@@ -61,7 +61,10 @@ class LineMatching:
         multipliers = mix(np.arange(self.bands * self.rows)).astype(np.uint32) | np.uint32(1)
         permuted = np.zeros_like(values)
         signatures = np.array(
-            [np.minimum.reduceat(np.multiply(values, by, out=permuted), starts) for by in multipliers]
+            [
+                np.minimum.reduceat(np.multiply(values, by, out=permuted), starts)
+                for by in multipliers
+            ]
         )
         keys = mix(np.arange(self.bands))[:, None]
         for minima in signatures.reshape(self.rows, self.bands, len(lines)):
@@ -164,12 +167,16 @@ def _repeats(occurrences: DataFrame, links: DataFrame) -> DataFrame:
 
 def _without_lines(documents: DataFrame, numbers: str, count_column: str) -> DataFrame:
     """Take the lines that the column `numbers` lists out of `text`."""
-    lines, is_touched = spare_name(), F.col(numbers).isNotNull()
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    joined = F.array_join(F.transform(remaining, lambda number: F.col(lines)[number]), "\n")
-    changes = {
-        "text": F.when(is_touched, joined).otherwise(F.col("text")),
-        count_column: F.zeroifnull(F.array_size(numbers)).cast("long"),
-    }
-    split = documents.withColumn(lines, F.when(is_touched, F.split("text", "\n")))
-    return split.withColumns(changes).drop(lines)
+
+    def rejoined(lines: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+
+    # As the variable of a lambda, the lines cannot be inlined and split again for each number.
+    shortened = F.transform(F.array(F.split("text", "\n")), rejoined)[0]
+    return documents.withColumns(
+        {
+            "text": F.when(F.col(numbers).isNotNull(), shortened).otherwise(F.col("text")),
+            count_column: F.zeroifnull(F.array_size(numbers)).cast("long"),
+        }
+    )
