@@ -13,7 +13,7 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -32,7 +32,7 @@ from tillwise.llm.text import text_portions
 
 # Stands for the end-of-word suffix. It is not in the byte-level alphabet.
 _WORD_END = "\x01"
-_REMEMBERED = 1 << 17
+_REMEMBERED_PAIRS, _REMEMBERED_WORDS = 1 << 17, 1 << 16
 _REMEMBERED_BYTES = 12 << 20
 _BYTES_AT_ONCE = 1 << 21
 
@@ -116,16 +116,14 @@ def _spell_out(ids: Ragged, tokens: pa.Array, separator: bytes) -> pa.Array:
 class _Encoder:
     """Encodes texts in one task, remembering a bounded number of words and token pairs."""
 
-    def __init__(self, splitter: str, special: dict, word_end: str, automaton, lengths, merges):
+    def __init__(self, splitter: str, special: dict, model: tuple):
         steps = Tokenizer.from_str(splitter)
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._special = {text: array("i", [token]).tobytes() for text, token in special.items()}
         spelt_out = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({spelt_out or '(?!)'})")
-        self._word_end, self._automaton, self._lengths = word_end, automaton, lengths
-        self._fits = lru_cache(_REMEMBERED)(partial(_compatible, *merges))
-        self._word_ids = lru_cache(_REMEMBERED)(self._word_ids)
+        self._word_ids = _word_encoder(*model)
         self._drops_space = self._text_ids("a \t\r\n\v\f a") == 2 * self._text_ids("a")
         self._runs = pa.array([], pa.string())
         self._run_ids = self._encode_each(self._runs)
@@ -164,10 +162,17 @@ class _Encoder:
                     packed.append(self._word_ids(word))
         return b"".join(packed)
 
-    def _word_ids(self, word: str) -> bytes:
+
+def _word_encoder(
+    word_end: str, automaton: ahocorasick.Automaton, lengths: list[int], ranks: dict, parts: dict
+) -> Callable[[str], bytes]:
+    fits = lru_cache(_REMEMBERED_PAIRS)(partial(_compatible, ranks, parts))
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def word_ids(word: str) -> bytes:
         """Find the last token of each prefix, then follow them back from the end."""
-        fits, lengths, last, solved = self._fits, self._lengths, [], -1
-        for end, token in self._automaton.iter(word + self._word_end):
+        last, solved = [], -1
+        for end, token in automaton.iter(word + word_end):
             if end > solved and (lengths[token] > end or fits(last[end - lengths[token]], token)):
                 last.append(token)
                 solved = end
@@ -177,6 +182,8 @@ class _Encoder:
             solved -= lengths[last[solved]]
         return ids[::-1].tobytes()
 
+    return word_ids
+
 
 def _compatible(ranks: dict, parts: dict, left: int, right: int, until: float = math.inf) -> bool:
     """Whether no merge of a rank below `until` would reach across the border of two tokens.
@@ -237,10 +244,7 @@ def _tables(config: dict) -> dict:
     return {
         "splitter": json.dumps(config | without_model),
         "special": {token["content"]: token["id"] for token in config["added_tokens"]},
-        "word_end": word_end,
-        "automaton": automaton,
-        "lengths": lengths,
-        "merges": (ranks, parts),
+        "model": (word_end, automaton, lengths, ranks, parts),
     }
 
 
