@@ -67,7 +67,7 @@ def fit(
     points than clusters, each point becomes a cluster.
     """
     counts = list(cluster_counts)
-    with persisted(_points(customers)) as points:
+    with persisted(_on_every_slot(_points(customers))) as points:
         chains = _seed(points, scaler, max(counts), starts, seed)
         if not chains:
             return {k: Clustering((), (), (), 0.0, 0) for k in counts}
@@ -112,6 +112,12 @@ def _points(customers: DataFrame) -> DataFrame:
     )
 
 
+def _on_every_slot(points: DataFrame) -> DataFrame:
+    """Spread points that fill few partitions, as each is measured against many centres."""
+    slots = points.sparkSession.sparkContext.defaultParallelism
+    return points if points.rdd.getNumPartitions() >= slots else points.repartition(slots)
+
+
 def _cost(clustering: Clustering) -> float:
     """The inertia without its last digits, which depend on the order of summation."""
     return float(f"{clustering.inertia:.9e}")
