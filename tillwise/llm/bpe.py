@@ -40,9 +40,9 @@ _BYTES_AT_ONCE = 1 << 21
 def encode(documents: DataFrame, tokenizer_path: str, column: str = "text") -> DataFrame:
     """Add `token_ids`, as the `tokenizers` package gives them with no tokens added.
 
-    Special tokens that a text spells out become their ids. Nothing is truncated or padded. A null
-    text, like one of no characters, has no tokens. All rows, repeated or not, and all other columns
-    stay as they are.
+    Special tokens that a text spells out become their ids. Nothing is truncated or padded, however
+    long. A null text, like one of no characters, has no tokens. Of equal merges the leftmost wins.
+    All rows, repeated or not, and all other columns stay as they are; no rows give no rows.
 
     Args:
         documents: Any rows with a column of texts.

@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined in page order by "\\n". A line break ends a block. A null page, or one without an
     article, has a text of no characters. Of subtrees with equal sums the first wins. Pages of any
     length and depth are read to the end. All rows, repeated or not, and all other columns stay as
-    they are.
+    they are; no rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -89,7 +89,7 @@ class PitmanYorModel:
         """Add the scores of each whole `text` to stored rows that also have a `doc_id`.
 
         A null text, like one without words, is the end alone. Ids may be null. All rows, repeated
-        or not, and all other columns stay as they are.
+        or not, and all other columns stay as they are; no rows give no rows.
 
         Returns:
             The rows with `n_tokens`, `n_known` (tokens seen in training), `score` (the log10 of

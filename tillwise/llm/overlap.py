@@ -82,6 +82,8 @@ def intersection_sizes(left: Ragged, right: Ragged) -> np.ndarray:
         has_left = np.zeros((len(left), width), np.float32)
         has_right = np.zeros((width, len(right)), np.float32)
         has_left[askers[asked], columns[asked] - low] = 1
-        has_right[np.arange(width).repeat(counts[run]), holders[ranges(starts[run], counts[run])]] = 1
+        has_right[
+            np.arange(width).repeat(counts[run]), holders[ranges(starts[run], counts[run])]
+        ] = 1
         sizes += (has_left @ has_right).astype(np.int64)
     return sizes

@@ -106,7 +106,7 @@ class QualityModel:
         """Add `score`, the probability that `text` is good, and `predicted`: 1 from `threshold` on.
 
         Nothing but the text counts, and all of it does. A null text scores like one without words.
-        All rows, repeated or not, and all other columns stay as they are.
+        All rows, repeated or not, and all other columns stay as they are; no rows give no rows.
         """
         scored = documents.withColumn("score", self._probability(documents.sparkSession))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
