@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 also holds the `labels` and `benchmark` tables.
+
+In every stage, texts of any length count in full, any column may be null, and no rows give no rows.
+All stages but the last pass further columns through untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +22,8 @@ from tillwise.llm.tables import spare_name, stored
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all that score below 0.7.
 
-    A null text scores like one without words. If no document has a label, all stay.
+    A null text scores like one without words. A score of just 0.7 stays, and repeated rows stay or
+    go together. If no document has a label, all stay.
     """
     return QualityModel.fit(docs, read(spark, sf_dir, "labels")).keep_good(docs, threshold=0.7)
 
@@ -27,7 +31,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and bring `n_chars` up to date.
 
-    A document that loses all but blank lines goes. One that was blank or null before stays.
+    A document that loses all but blank lines goes. One that was blank or null before stays. A null
+    id counts as the largest, and repeated rows are one document whose rows all get its result.
     """
     removed = spare_name()
     remaining = dedup_lines(docs, count_column=removed)
@@ -41,20 +46,24 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group with 80% Jaccard similarity of five-word shingles.
 
-    Documents without words are in no group and stay.
+    Documents without words are in no group and stay. A similarity of just 80% links, a null id
+    counts as the largest, and rows that share the smallest id all stay.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of a test item's five-word shingles. Null texts hold none."""
+    """Drop documents that hold 80% of a test item's five-word shingles, or more.
+
+    Null and blank texts hold none, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read(spark, sf_dir, "benchmark"), width=5, threshold=0.8)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's `doc_id`, `token_ids`, `n_tokens` and `decoded` text.
 
-    A null text has no tokens.
+    A null or blank text has no tokens. Repeated rows stay repeated, and other columns are left out.
     """
     encoded = bpe.encode_and_decode(docs, tokenizer_path())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
