@@ -7,7 +7,7 @@ path from the body to that node is the threshold for what else belongs to it.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +29,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Entities such as &amp; are decoded, white space in a block becomes one space, and blocks are
     joined in page order by "\\n". A line break ends a block. A null page, or one without an
-    article, has a text of no characters. Of subtrees with equal sums the first wins. Pages of any
-    length and depth are read to the end. All rows, repeated or not, and all other columns stay as
-    they are; no rows give no rows.
+    article (such as a bare list of links), has a text of no characters. Of subtrees with equal sums
+    the first wins. Pages of any length and depth are read to the end. All rows, repeated or not,
+    and all other columns stay as they are; no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -47,8 +47,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse_page(html)
-    titled = _ancestors(node for node in nodes if node.tag in ("h1", "main"))
-    nodes = _without_furniture(nodes, titled)
+    titles = _titles(nodes)
+    titled = _ancestors([*titles, *(node for node in nodes if node.tag == "main")])
+    # A site's name comes before its first link, and an article's title after the menu.
+    past_menu = set(dropwhile(lambda node: not node.links, nodes))
+    nodes = _without_furniture(nodes, titled, past_menu)
     body = nodes[0]
     for node in reversed(nodes[1:]):
         node.parent.chars += node.chars
@@ -60,9 +63,12 @@ def main_text(html: str) -> str:
         return ""
     density = {node: composite_density(node, body) for node in nodes}
 
-    core = _core(nodes, density, titled)
+    titles = {_title_box(title, past_menu) for title in titles if title in density}
+    core = _core(nodes, density, titles, titled)
+    if _is_link_list(core) and core not in titled and core.tag != "article":
+        return ""
     threshold = min(density[node] for node in _ancestors([core]))
-    parts = _article_parts(core, density, threshold, titled)
+    parts = _article_parts(core, density, threshold, titles, titled)
     link_lists = {node for node in nodes if _is_link_list(node) and density[node] <= threshold}
     return "\n".join(node.text for node in _below(nodes, parts, link_lists) if node.text)
 
@@ -77,35 +83,82 @@ def composite_density(node: Node, body: Node) -> float:
     return chars / tags * math.log(link_rarity, base)
 
 
-def _without_furniture(nodes: list[Node], titled: set[Node]) -> list[Node]:
-    """Leave out the elements that say they are not the article, unless they evidently hold it.
+def _titles(nodes: list[Node]) -> list[Node]:
+    """Every <h1> and, if none lies outside the furniture, the <h2> that heads the most prose."""
+    titles = [node for node in nodes if node.tag == "h1"]
+    if not any(node.tag == "h2" for node in nodes):
+        return titles
+    body, outside = nodes[0], _outside_sure_furniture(nodes)
+    prose, large = _prose(outside), _holders_of_most_prose(outside) - {body}
+    kept = _below(outside, {body}, {node for node in outside if node.is_furniture} - large)
+    if any(node.tag == "h1" for node in kept):
+        return titles
+    headings = [node for node in kept if node.tag == "h2"]
+    boxes = large | set(filter(_has_paragraphs, {node.parent for node in headings} - {body}))
+    headings = [node for node in headings if node.parent in boxes]
+    return titles + sorted(headings, key=lambda node: -prose[node.parent])[:1]
 
-    That is a wrapper around the title and most of the prose, or a heading in an article's header.
-    """
+
+def _outside_sure_furniture(nodes: list[Node]) -> list[Node]:
+    """The nodes that may be part of the article. A form with links may wrap the whole page."""
+    linked = _ancestors(node for node in nodes if node.links)
+    sure = {node for node in nodes if node.is_furniture and not node.is_doubtful}
+    return _below(nodes, {nodes[0]}, sure - {node for node in linked if node.tag == "form"})
+
+
+def _prose(nodes: list[Node]) -> dict[Node, int]:
+    """The characters outside links at and below each node, from the nodes' own counts."""
     prose = {node: node.chars - node.link_chars for node in nodes}
     for node in reversed(nodes[1:]):
         prose[node.parent] += prose[node]
+    return prose
+
+
+def _holders_of_most_prose(nodes: list[Node]) -> set[Node]:
+    prose = _prose(nodes)
+    return {node for node in nodes if node.tag != "header" and 2 * prose[node] > prose[nodes[0]]}
+
+
+def _title_box(title: Node, past_menu: set[Node]) -> Node:
+    """The outermost box, short of the body's own children, that holds nothing but the title."""
+    while (box := title.parent) in past_menu and box.chars == title.chars:
+        if box.tag in HEADINGS or box.parent.tag == "body":
+            break
+        title = box
+    return title
+
+
+def _without_furniture(nodes: list[Node], titled: set[Node], past_menu: set[Node]) -> list[Node]:
+    """Leave out the elements that say they are not the article, unless they evidently hold it.
+
+    That is a wrapper around the title and most of the prose, or a heading in an article's header.
+    """
+    wrappers = {node for node in titled if node.is_furniture}
+    if wrappers:
+        outside = _outside_sure_furniture(nodes)
+        large = _holders_of_most_prose(nodes) | _holders_of_most_prose(outside)
+        wrappers = {node for node in wrappers if node in large or node.tag in _ARTICLE_TAGS}
     in_article = set(_below(nodes, {node for node in nodes if node.tag in _ARTICLE_TAGS}))
     headed = _ancestors(node for node in nodes if node.tag in HEADINGS)
+    linked = _ancestors(node for node in nodes if node.links)
+    title_boxes = {node for node in (titled & past_menu) - linked if node.parent.parent}
     furniture = set()
     for node in nodes:
-        if node.tag == "header" and node in in_article:
+        if node.tag == "header" and (node in in_article or node in title_boxes):
             furniture.update(child for child in node.children if child not in headed)
-        elif node.is_furniture:
-            is_large = node.tag != "header" and 2 * prose[node] > prose[nodes[0]]
-            if not (node in titled and (is_large or node.tag in _ARTICLE_TAGS)):
-                furniture.add(node)
+        elif node.is_furniture and node not in wrappers:
+            furniture.add(node)
     return _below(nodes, {nodes[0]}, furniture)
 
 
-def _core(nodes: list[Node], density: dict, titled: set[Node]) -> Node:
+def _core(nodes: list[Node], density: dict, titles: set[Node], titled: set[Node]) -> Node:
     """The node with the largest sum of child densities, within the declared article if any."""
     declared = {node for node in nodes if node.tag in _ARTICLE_TAGS and node in titled}
     favoured = {node for node in nodes if node.tag == "article"}
-    for parent in {node.parent for node in nodes if node.tag == "h1"} - {nodes[0]}:
+    for parent in {title.parent for title in titles} - {nodes[0]}:
         children = [child for child in parent.children if child in density]
         favoured.add(parent)
-        favoured.update(after for before, after in pairwise(children) if before.tag == "h1")
+        favoured.update(after for before, after in pairwise(children) if before in titles)
 
     def density_sum(node: Node) -> float:
         weight = _TITLE_WEIGHT if node in favoured else 1
@@ -114,7 +167,9 @@ def _core(nodes: list[Node], density: dict, titled: set[Node]) -> Node:
     return max(_below(nodes, declared or {nodes[0]}), key=density_sum)
 
 
-def _article_parts(core: Node, density: dict, threshold: float, titled: set[Node]) -> set[Node]:
+def _article_parts(
+    core: Node, density: dict, threshold: float, titles: set[Node], titled: set[Node]
+) -> set[Node]:
     """The core, and the neighbours along its path that continue it.
 
     An <article> around the core is taken whole. Otherwise these are the prose and the title right
@@ -125,7 +180,7 @@ def _article_parts(core: Node, density: dict, threshold: float, titled: set[Node
         others = [child for child in node.parent.children if child is not node and child in density]
         is_fragment = node.tag in _PROSE or (node not in titled and node.parent.tag != "body")
         for other in others:
-            is_title = other.tag == "h1" and node not in titled
+            is_title = other in titles and node not in titled
             adjoins = is_adjacent and (is_title or (is_fragment and other.tag in _PROSE))
             if adjoins or (density[other] >= threshold and _is_alike(other, node)):
                 parts.add(other)
@@ -137,9 +192,12 @@ def _article_parts(core: Node, density: dict, threshold: float, titled: set[Node
 def _is_alike(other: Node, node: Node) -> bool:
     """Whether two elements are of one kind. A box without a class must show it by paragraphs."""
     is_plain_box = other.tag in ("div", "td", "tr") and not other.style
-    has_paragraphs = sum(child.tag == "p" for child in other.children) > 1
     is_same = (other.tag, other.style) == (node.tag, node.style)
-    return is_same and (has_paragraphs or not is_plain_box)
+    return is_same and (_has_paragraphs(other) or not is_plain_box)
+
+
+def _has_paragraphs(node: Node) -> bool:
+    return sum(child.tag == "p" for child in node.children) > 1
 
 
 def _is_link_list(node: Node) -> bool:

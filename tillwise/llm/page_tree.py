@@ -35,6 +35,12 @@ _FURNITURE_WORDS = set(
     promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Headings that open a box of reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user |leave a |add a )?"
+    r"(comments?|reply|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S*")
 _ENDLESS_ENTITY = re.compile("&#[0-9]{100,};?")
@@ -43,12 +49,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a run of text (tag "#text"). The counts start as the node's own."""
+    """A block element, or a run of text (tag "#text"). The counts start as the node's own.
+
+    Furniture says that it is not the article. That `is_doubtful` if only a further class says so,
+    which may as well describe the element: class="post comments-open".
+    """
 
     tag: str
     parent: "Node | None" = None
     style: str = ""
     is_furniture: bool = False
+    is_doubtful: bool = False
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     chars: int = 0
@@ -91,7 +102,7 @@ class _Parser(HTMLParser):
             self.handle_endtag("a")
 
         values = {name: value or "" for name, value in attributes}
-        is_furniture = tag in _FURNITURE_TAGS or (bool(values) and _is_named_furniture(values))
+        is_furniture = _is_furniture(tag, values)
         is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self.open.append((tag, self.block, self.is_muted))
         self.depths[tag] += 1
@@ -101,6 +112,7 @@ class _Parser(HTMLParser):
         if tag in _BLOCKS:
             self.end_run()
             self.block = self._add(Node(tag, self.block, values.get("class", ""), is_furniture))
+            self.block.is_doubtful = is_furniture and not _is_furniture(tag, _main_names(values))
         elif is_furniture and not (self.depths["pre"] or self.depths["code"]):
             self.is_muted = True
         elif tag == "a":
@@ -130,6 +142,8 @@ class _Parser(HTMLParser):
             run = self._add(Node("#text", self.block, text=text, chars=len(text)))
             run.link_chars = min(self.link_chars, len(text))
             run.links = run.tags = max(self.links, self.link_chars > 0)
+            if _opens_comments(self.block, text):
+                self.block.parent.is_furniture, self.block.parent.is_doubtful = True, False
         self.pieces, self.link_chars, self.links = [], 0, 0
 
     def _add(self, node: Node) -> Node:
@@ -138,8 +152,26 @@ class _Parser(HTMLParser):
         return node
 
 
-def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    names = _STATE_CLASS.sub(
-        "", " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    )
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in _FURNITURE_TAGS or attributes.get("aria-hidden") == "true":
+        return True
+    if not attributes:
+        return False
+    # The id of a heading is an anchor made from its words, and says nothing about its part.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _STATE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
     return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+
+
+def _main_names(attributes: dict[str, str]) -> dict[str, str]:
+    """The attributes without the hyphenated classes that follow the first class."""
+    classes = attributes.get("class", "").split()
+    plain = [name for name in classes[1:] if "-" not in name]
+    return attributes | {"class": " ".join(classes[:1] + plain)}
+
+
+def _opens_comments(block: Node, text: str) -> bool:
+    """Whether a block is the heading at the top of a box of reader comments."""
+    if block.tag not in HEADINGS or block.tag == "h1" or block.parent.tag not in ("div", "section"):
+        return False
+    return block.parent.children[0] is block and bool(_COMMENTS_HEADING.fullmatch(text))
