@@ -37,6 +37,24 @@ def test_word_order_is_learnt_from_a_bounded_sample_and_whole_texts_count(spark)
     assert_same_rows(unlabelled, [(row, row % 2) for row in range(500, 602)])
 
 
+def test_the_sample_stays_bounded_when_most_texts_share_an_id(spark, monkeypatch):
+    dice, sizes = random.Random(15), []
+    rows = [(row % 4, f"{corpora.prose(dice, 8)} {['bad', 'good'][row % 2]}") for row in range(400)]
+    documents = corpora.frame(spark, rows, "doc_id long, text string")
+    labels = corpora.frame(spark, [(row, row % 2) for row in range(4)], LABELS)
+    draw = quality._examples
+
+    def measured_draw(*arguments):
+        examples = draw(*arguments)
+        sizes.append(examples.count())
+        return examples
+
+    monkeypatch.setattr(quality, "_examples", measured_draw)
+    model = QualityModel.fit(documents, labels, Training(max_rows=60))
+    assert sizes == [60]
+    assert_same_rows(model.keep_good(documents), rows[1::2])
+
+
 def test_descent_over_blocks_reaches_the_least_hinge_loss(spark):
     random = np.random.default_rng(14)
     present, ratios = random.random((240, 12)) < 0.4, np.zeros(FEATURES, np.float32)

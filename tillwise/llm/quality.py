@@ -36,7 +36,7 @@ class Training:
 
     Attributes:
         max_rows: The linear model and its calibration see at most this many labelled texts, drawn
-            by a hash of their ids. The n-gram counts are not bound by it.
+            by a hash, however many share an id. The n-gram counts are not bound by it.
         cost: The weight of the hinge loss against the squared norm of the model.
         smoothing: Is added to the count of every n-gram in either class.
         max_passes: The most passes of coordinate descent over the examples.
@@ -98,7 +98,7 @@ class QualityModel:
             join_lookup(texts, known.where("not calibrates"), "doc_id"), training
         )
         drawn = stored(known.orderBy("example").limit(training.max_rows))
-        examples = _examples(join_lookup(texts, drawn, "doc_id"))
+        examples = _examples(join_lookup(texts, drawn, "doc_id"), training.max_rows)
         model = cls(ratios, _descend(examples.where("not calibrates"), ratios, training))
         return replace(model, calibration=_calibrate(model, examples.where("calibrates")))
 
@@ -163,8 +163,8 @@ def _log_count_ratios(labelled: DataFrame, training: Training) -> np.ndarray:
     return np.where(counts.sum(axis=1) > 1, good - bad, 0).astype(np.float32)
 
 
-def _examples(labelled: DataFrame) -> DataFrame:
-    """The features of the drawn texts, stored in blocks of about equal size."""
+def _examples(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """The features of at most `max_rows` drawn texts, stored in blocks of about equal size."""
 
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,9 +175,13 @@ def _examples(labelled: DataFrame) -> DataFrame:
     rows = stored(
         labelled.select("example", "sign", "calibrates", features("text").alias("features"))
     )
-    blocks = max(1, math.ceil(total(rows, F.size("features")) / _FEATURES_PER_BLOCK))
-    # Rows that share an id are examples of their own unless their texts are alike too.
+    # Rows that share an id are examples of their own unless their texts are alike too, so a
+    # bounded draw of ids may still bring any number of them.
     named = rows.withColumn("example", F.xxhash64("example", "features"))
+    if rows.count() > max_rows:
+        drawn = stored(named.select("example").distinct().orderBy("example").limit(max_rows))
+        named = stored(join_lookup(named, drawn, "example").dropDuplicates(["example"]))
+    blocks = max(1, math.ceil(total(named, F.size("features")) / _FEATURES_PER_BLOCK))
     distinct = named.repartition(blocks, "example").dropDuplicates(["example"])
     return stored(distinct.sortWithinPartitions("example"))
 
