@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm import corpora
+from tillwise.errors import MissingInputError
 from tillwise.llm import language_model, queries, queries_sql
 from tillwise.llm.gibbs import Sampling
 from tillwise.llm.language_model import PitmanYorModel
@@ -134,6 +135,16 @@ def test_odd_rows_score_alike_when_hot_blocks_are_split(spark, model, monkeypatc
     assert rows_of(model.score(corpora.documents(spark, []))) == []
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    folder = str(tmp_path / "model")
+    with pytest.raises(MissingInputError):
+        PitmanYorModel.load(spark, folder)
+    model.save(folder)
+    documents = corpora.documents(spark, [None, "w1 w2 w3", "w2 new w1"])
+    loaded = PitmanYorModel.load(spark, folder)
+    assert_same_rows(loaded.score(documents), rows_of(model.score(documents)))
+
+
 @pytest.mark.parametrize("texts, known", [([], 0), ([None], 1)])
 def test_learning_from_next_to_nothing(spark, texts, known):
     model = PitmanYorModel.fit(corpora.documents(spark, texts), Sampling(burn_in=0, samples=1))

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -91,6 +92,19 @@ def test_odd_rows_with_no_labels_or_one_class(spark, known, predicted):
     assert_same_rows(model.keep_good(documents), rows * predicted)
 
 
+@pytest.mark.parametrize("known", [0, FEATURES // 4])
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path, known):
+    ratios, weights = np.zeros(FEATURES, np.float32), np.full(FEATURES + 1, 0.25)
+    ratios[:known], weights[:known] = np.random.default_rng(16).normal(size=(2, known))
+    model, folder = QualityModel(ratios, weights, (2.0, -0.5)), str(tmp_path / "model")
+    model.save(spark, folder)
+    documents = corpora.documents(spark, [None, corpora.prose(random.Random(16), 50)])
+    loaded = QualityModel.load(spark, folder)
+    assert sorted(rows_of(loaded.score(documents))) == sorted(rows_of(model.score(documents)))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(spark, folder)
+
+
 def test_no_rows(spark):
     documents = corpora.documents(spark, [])
     model = QualityModel.fit(documents, corpora.frame(spark, [(1, 1)], LABELS))

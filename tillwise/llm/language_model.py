@@ -15,12 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.llm.arrays import dealt, entries, gathered, portions, starts_run
 from tillwise.llm.gibbs import Sampling, sample_predictions
-from tillwise.llm.tables import document_key, spare_name, stored, total
+from tillwise.llm.tables import document_key, spare_name, stored, total, write_rows
 from tillwise.llm.word_grid import (
     END,
     TOKENS_PER_BLOCK,
@@ -85,6 +86,29 @@ class PitmanYorModel:
         pairs = stacked(blocks.drop("counts"), weights)
         return cls(grid, words, pairs, unknown, 1 - sampling.contexts.discount, tokens, size)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PitmanYorModel":
+        """Open a model written by `save`. Its tables are read from `folder` whenever it scores."""
+        saved = files.read_json(spark, f"{folder}/model.json")
+        words, pairs = (spark.read.parquet(f"{folder}/{name}") for name in ("words", "pairs"))
+        return cls(WordGrid(saved.pop("side")), words, pairs, tuple(saved.pop("unknown")), **saved)
+
+    def save(self, folder: str) -> None:
+        """Keep the model in a new folder, beyond the application that fitted it.
+
+        The constants are written last, so a save that was cut short cannot be loaded.
+        """
+        write_rows(self.words, f"{folder}/words")
+        write_rows(self.pairs, f"{folder}/pairs")
+        constants = {
+            "side": self.grid.side,
+            "unknown": list(map(float, self.unknown)),
+            "single_weight": self.single_weight,
+            "train_tokens": self.train_tokens,
+            "vocabulary_size": self.vocabulary_size,
+        }
+        files.write_json(self.words.sparkSession, f"{folder}/model.json", constants)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the scores of each whole `text` to stored rows that also have a `doc_id`.
 

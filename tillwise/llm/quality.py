@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise import files
 from tillwise.llm.arrays import Ragged, dealt, entries, portions
 from tillwise.llm.ngram_features import FEATURES, ngram_features
-from tillwise.llm.tables import stored, total
+from tillwise.llm.tables import stored, total, write_rows
 from tillwise.llm.text import text_portions
 from tillwise.plans.joins import join_lookup
 
@@ -102,6 +103,27 @@ class QualityModel:
         model = cls(ratios, _descend(examples.where("not calibrates"), ratios, training))
         return replace(model, calibration=_calibrate(model, examples.where("calibrates")))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Read a model written by `save`."""
+        saved = files.read_json(spark, f"{folder}/model.json")
+        features = spark.read.parquet(f"{folder}/features").toArrow()
+        slots = features["slot"].to_numpy()
+        ratios, weights = np.zeros(FEATURES, np.float32), np.zeros(FEATURES)
+        ratios[slots], weights[slots] = features["ratio"].to_numpy(), features["weight"].to_numpy()
+        return cls(ratios, np.append(weights, saved["bias"]), tuple(saved["calibration"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder, so that later texts can be held to the same standard.
+
+        The constants are written last, so a save that was cut short cannot be loaded.
+        """
+        slots = np.flatnonzero(self.ratios)
+        features = {"slot": slots, "ratio": self.ratios[slots], "weight": self.weights[slots]}
+        write_rows(spark.createDataFrame(pa.table(features)), f"{folder}/features")
+        constants = {"bias": float(self.weights[-1]), "calibration": self.calibration}
+        files.write_json(spark, f"{folder}/model.json", constants)
+
     def score(self, documents: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add `score`, the probability that `text` is good, and `predicted`: 1 from `threshold` on.
 

@@ -30,11 +30,16 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "rows")
-    with configured(spark, _SETTINGS):
-        frame.write.options(**_PARQUET_OPTIONS).parquet(folder)
+    write_rows(frame, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def write_rows(frame: DataFrame, folder: str) -> None:
+    """Write rows of any size as Parquet. A folder that exists already is an error."""
+    with configured(frame.sparkSession, _SETTINGS):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(folder)
+
+
 def has_rows(frame: DataFrame) -> bool:
     """Whether a stored frame has any row."""
     return frame.select(F.lit(1)).first() is not None
