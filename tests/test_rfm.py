@@ -136,6 +136,6 @@ def test_background_breaks_ties_by_text_and_takes_undated_lines_as_oldest(spark)
         line(2, None, product=None),
     ]
     cleaned = clean_lines(lines(spark, rows), min_country_lines=1)
-    profiles = campaigns.with_background(rfm.measure_customers(cleaned), cleaned)
+    profiles = campaigns.measure_with_background(cleaned)
     found = profiles.select("customer_id", "cohort_month", "country", "top_product")
     assert_same_rows(found, [(1, "2024-01", "B", "Z"), (2, None, None, None)])

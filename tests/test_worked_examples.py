@@ -10,6 +10,7 @@ from tests.builders import day, feed, line, lines, posted
 from tests.compare import assert_same_rows
 from tillwise.operators.segments import AT_RISK, PROMISING
 from tillwise.queries.catalog import all_queries
+from tillwise.sources.results import ResultStore
 
 JAN, FEB, APR, MAY = (date(2024, month, 1) for month in (1, 2, 4, 5))
 
@@ -186,7 +187,8 @@ def test_an_order_store_counts_only_lines_that_find_all_their_rows(spark, tmp_pa
     assert_same_rows(_run(spark, "rfm_scores_from_orders", tmp_path, **tables), expected)
 
 
-def test_the_churn_features_take_two_scans_of_the_lines(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", ["churn_features", "customer_profile"])
+def test_a_table_of_customers_takes_two_scans_of_the_lines(spark, tmp_path, monkeypatch, name):
     frame_class, scanning = type(spark.range(0)), []
     store = frame_class.checkpoint
 
@@ -195,5 +197,6 @@ def test_the_churn_features_take_two_scans_of_the_lines(spark, tmp_path, monkeyp
         scanning.append(plan.count("FileScan"))
 
     monkeypatch.setattr(frame_class, "checkpoint", lambda frame: note_scans(frame) or store(frame))
-    note_scans(_run(spark, "churn_features", tmp_path, invoice_lines=lines(spark, EXTRACT)))
+    monkeypatch.setattr(ResultStore, "publish", lambda _store, _table, frame: frame)
+    note_scans(_run(spark, name, tmp_path, invoice_lines=lines(spark, EXTRACT)))
     assert scanning == [1, 1, 0]

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, since_epoch
 from tillwise.functions.numbers import ratio, round_half_even
 from tillwise.operators.quintiles import QUINTILES
+from tillwise.operators.rfm import with_recency
 from tillwise.operators.segments import AT_RISK
+from tillwise.plans.materialize import checkpoint
 from tillwise.plans.ranking import rank_rows, top_rows
 from tillwise.schemas import MEASURES
 from tillwise.settings import DEFAULTS
@@ -44,34 +46,42 @@ def top_churn_risks(predictions: DataFrame, count: int = 20) -> DataFrame:
     return riskiest.withColumn("churn_probability", round_half_even(probability, 3))
 
 
-def with_background(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add each measured customer's `cohort_month`, latest `country` and `top_product` by spend."""
-    return (
-        customers.withColumn("cohort_month", month_label("first_ts"))
-        .join(_latest_country(transactions), "customer_id", "left")
-        .join(_top_product(transactions), "customer_id", "left")
+def measure_with_background(transactions: DataFrame, top_product: bool = True) -> DataFrame:
+    """Like `measure_customers`, with `cohort_month`, latest `country` and `top_product` by spend.
+
+    One scan adds up each customer's lines by invoice, by country and by product, so a huge account
+    is spread over many tasks and nothing is joined. Most of the shuffle is for `top_product`, which
+    can be left out.
+    """
+    facets = ["invoice_id", "country"]
+    background = [_best_value("country", since_epoch(F.col("last_ts"))).alias("country")]
+    if top_product:
+        facets.append("product_id")
+        background.append(_best_value("product_id", F.col("spend")).alias("top_product"))
+    groupings = [["customer_id", facet] for facet in facets]
+    parts = transactions.groupingSets(groupings, "customer_id", *facets).agg(
+        (F.grouping("invoice_id") == 0).alias("by_invoice"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.sum("line_total").alias("spend"),
     )
+    totals = parts.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count("invoice_id").alias("frequency"),
+        F.sum(F.when(F.col("by_invoice"), F.col("spend"))).alias("monetary"),
+        *background,
+    )
+    return with_recency(checkpoint(totals)).withColumn("cohort_month", month_label("first_ts"))
 
 
 def _by_spend() -> list[Column]:
     return [F.desc("monetary"), F.asc("customer_id")]
 
 
-def _latest_country(transactions: DataFrame) -> DataFrame:
-    return _best_value(transactions, "country", since_epoch(F.max("invoice_ts")))
-
-
-def _top_product(transactions: DataFrame) -> DataFrame:
-    products = _best_value(transactions, "product_id", F.sum("line_total"))
-    return products.withColumnRenamed("product_id", "top_product")
-
-
-def _best_value(transactions: DataFrame, name: str, merit: Column) -> DataFrame:
-    """Per customer, the non-null value of a column with the highest aggregate `merit`.
+def _best_value(name: str, merit: Column) -> Column:
+    """The aggregate that picks the non-null value of a column with the highest `merit`.
 
     A null merit comes last, and a tie goes to the lowest value.
     """
-    known = transactions.where(F.col(name).isNotNull())
-    candidates = known.groupBy("customer_id", name).agg(merit.alias("merit"))
-    best = F.min(F.struct(F.col("merit").isNull(), -F.col("merit"), name))
-    return candidates.groupBy("customer_id").agg(best[name].alias(name))
+    return F.min(F.when(F.col(name).isNotNull(), F.struct(merit.isNull(), -merit, name)))[name]

@@ -131,7 +131,7 @@ def reorder_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def churn_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate and lost spend by country, cohort, segment and score."""
-    return churn.breakdown(common.customer_profiles(spark, data_dir), BREAKDOWNS)
+    return churn.breakdown(common.customer_profiles(spark, data_dir, top_product=False), BREAKDOWNS)
 
 
 @query

@@ -93,11 +93,10 @@ def frozen_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return FROZEN_SEGMENTS.assign(measures(spark, data_dir).select(schemas.MEASURES.names))
 
 
-def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profiles(spark: SparkSession, data_dir: str, top_product: bool = True) -> DataFrame:
     """All that is known about the extract's customers without fitting a model."""
-    lines = transactions(spark, data_dir)
-    customers = churn.with_label(quintiles.score_customers(rfm.measure_customers(lines)))
-    return campaigns.with_background(FROZEN_SEGMENTS.assign(customers), lines)
+    customers = campaigns.measure_with_background(transactions(spark, data_dir), top_product)
+    return FROZEN_SEGMENTS.assign(churn.with_label(quintiles.score_customers(customers)))
 
 
 def new_store(spark: SparkSession) -> ResultStore:
