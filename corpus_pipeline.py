@@ -53,11 +53,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% of a test item's five-word shingles, or more.
+    """Drop documents with 80% of a test item's five-word shingles, or 13 of its words in a row.
 
-    Null and blank texts hold none, and repeated rows stay or go together.
+    The second rule finds passages, such as those left of an item that has lost its repeated lines.
+    Just 80% is enough, null and blank texts hold nothing, and repeated rows stay or go together.
     """
-    return decontaminate(docs, read(spark, sf_dir, "benchmark"), width=5, threshold=0.8)
+    return decontaminate(docs, read(spark, sf_dir, "benchmark"), width=5, threshold=0.8, passage=13)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

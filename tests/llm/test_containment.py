@@ -63,6 +63,20 @@ def test_decontamination_with_null_ids_repeats_and_clashing_columns(spark):
     assert rows_of(find_leaks(corpora.documents(spark, []), benchmark)) == []
 
 
+def test_any_thirteen_words_in_a_row_of_an_item_drop_a_document(spark):
+    dice = random.Random(13)
+    words, short = corpora.prose(dice, 40).split(), corpora.prose(dice, 8)
+
+    def quoting(length):
+        runs = [words[start : start + length] for start in range(len(words) - length + 1)]
+        return [corpora.prose(dice, 5) + " " + ",\n".join(run).upper() for run in runs]
+
+    clean = [*quoting(12), " ".join([*words[:9], "and", *words[5:13]])]
+    documents = corpora.documents(spark, [*clean, *quoting(13), short])
+    benchmark = corpora.frame(spark, enumerate([" ".join(words), short, None]), ITEMS)
+    assert_same_rows(decontaminate(documents, benchmark), enumerate(clean))
+
+
 def test_the_leak_query_matches_sql(spark, data_root):
     tables = str(data_root / "sf0.01")
     assert_matches_sql(queries.benchmark_leaks(spark, tables), queries_sql.BENCHMARK_LEAKS, tables)

@@ -50,6 +50,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert len(encoded) == 63 and {row[0] for row in encoded if not row[1]} == {70, 71}
 
 
+def test_passages_that_line_dedup_leaves_of_an_item_are_dropped(spark, tmp_path):
+    dice = random.Random(19)
+    lines = [corpora.prose(dice, words) for words in (15, 25, 6)]
+    item = "\n".join(lines)
+    texts = [f"{corpora.prose(dice, 60)} {item} {corpora.prose(dice, 60)}" for _ in range(3)]
+    benchmark = corpora.frame(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpora.documents(spark, [*texts, corpora.prose(dice, 60)])
+
+    docs = stored(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    cut = {row for row, text in rows_of(docs) if lines[0] in text and lines[1] not in text}
+    assert cut == {1, 2}
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert rows_of(kept.select("doc_id")) == [(3,)]
+
+
 def test_no_documents_pass_through_all_stages(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = spark.read.parquet(f"{folder}/{name}.parquet")

@@ -42,10 +42,21 @@ def decontaminate(
     width: int = 5,
     threshold: float = 0.8,
     miss: float = 1e-5,
+    passage: int = 13,
 ) -> DataFrame:
-    """Keep the documents in which `find_leaks` finds nothing, with all columns and repeats."""
-    leaks = _leaks(documents, benchmark, width, threshold, miss)
-    return without_documents(documents, leaks.select("container"))
+    """Keep the documents that hold neither an item nor a passage of one, with columns and repeats.
+
+    Items are those that `find_leaks` finds. A passage is any run of `passage` words of an item,
+    however small a share of it that is. All such runs are looked up, so none is overlooked.
+    """
+    leaks = _leaks(documents, benchmark, width, threshold, miss).select("container")
+    return without_documents(documents, leaks.union(_quoting(documents, benchmark, passage)))
+
+
+def _quoting(documents: DataFrame, benchmark: DataFrame, passage: int) -> DataFrame:
+    """The key of a `document` for each run of `passage` words that it shares with an item."""
+    items = needle_sets(benchmark.select("text"), passage).where(F.col("n_words") >= passage)
+    return known_shingles(documents, stored(items), passage).select("document")
 
 
 def _leaks(
