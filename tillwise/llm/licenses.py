@@ -1,9 +1,12 @@
 """Finding licence notices in documents, in DataFrame functions alone.
 
 Documents are cut into overlapping windows of words. The MinHash bands of a window retrieve the
-templates that it may hold, and exact shingle containment decides.
+templates that it may hold, and exact shingle containment decides. Each match is then split into the
+occurrences of its template, and only occurrences that share words compete.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,7 @@ from tillwise.llm.containment import find_contained, known_shingles, needle_sets
 from tillwise.llm.license_templates import TEMPLATES
 from tillwise.llm.overlap import exact_share
 from tillwise.llm.tables import stored
+from tillwise.plans.joins import join_lookup
 from tillwise.plans.materialize import small_frame
 
 _SHORTEST_STRIDE = 16
@@ -19,6 +23,7 @@ _SHORTEST_STRIDE = 16
 _STRETCH = 1.25
 # A match gives way to a better one that covers this share of its shingles in the text.
 _SAME_PASSAGE = 0.5
+_MATCH = ("document", "doc_id", "needle", "license", "needle_size")
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -62,9 +67,12 @@ def scan_licenses(
     needles = stored(needle_sets(named.distinct(), width).withColumn("family", stride))
 
     windows = stored(_windows(known_shingles(documents, needles, width), needles, threshold))
-    matched = F.filter("hits", lambda hit: F.array_contains("shared", hit["shingle"]))["position"]
-    matches = find_contained(windows, needles, share, miss).withColumn("positions", matched)
-    return _best_matches(matches)
+    matched = F.filter("hits", lambda hit: F.array_contains("shared", hit["shingle"]))
+    matches = find_contained(windows, needles, share, miss).withColumn("hits", matched)
+    matches = stored(join_lookup(matches, _wordings(named, needles, width), "needle"))
+    compact = stored(_compact_occurrences(matches, share))
+    occurrences = stored(compact.union(_scattered_occurrences(matches, compact, share)))
+    return _best_matches(_unbeaten(occurrences))
 
 
 def _windows(hits: DataFrame, needles: DataFrame, threshold: float) -> DataFrame:
@@ -95,27 +103,98 @@ def _windows(hits: DataFrame, needles: DataFrame, threshold: float) -> DataFrame
     )
 
 
-def _best_matches(matches: DataFrame) -> DataFrame:
-    """Reduce the matches of windows to the best one of each licence in each document."""
-    merit = F.struct("containment", "needle_size", "license").alias("merit")
-    match = F.struct(merit, (-F.array_min("positions")).alias("earliness"), "positions")
+def _wordings(templates: DataFrame, needles: DataFrame, width: int) -> DataFrame:
+    """The `wording` of each `needle`: its shingles with every position that they have in it."""
+    texts = templates.select(F.col("needle").alias("doc_id"), "text")
+    return stored(
+        known_shingles(texts, needles, width)
+        .groupBy(F.col("doc_id").alias("needle"))
+        .agg(F.collect_set(F.struct("position", "shingle")).alias("wording"))
+    )
+
+
+def _compact_occurrences(matches: DataFrame, share: Fraction) -> DataFrame:
+    """Split the hits of each match into those that agree on where the template starts.
+
+    They may disagree by as many words as a notice may be longer than its template.
+    """
+
+    def placings(hit: Column) -> Column:
+        def placing(own: Column) -> Column:
+            return F.struct(hit.alias("hit"), (hit["position"] - own["position"]).alias("start"))
+
+        same = F.filter("wording", lambda own: own["shingle"] == hit["shingle"])
+        return F.transform(same, placing)
+
+    def agrees(placing: Column) -> Column:
+        return (placing["start"] - F.col("start")).between(0, F.col("n_words") * (_STRETCH - 1))
+
+    groups = (
+        matches.withColumn("placings", F.flatten(F.transform("hits", placings)))
+        .withColumn("start", F.explode(F.array_distinct("placings.start")))
+        .withColumn("hits", F.filter("placings", agrees)["hit"])
+    )
+    return _occurrences(groups, share)
+
+
+def _scattered_occurrences(matches: DataFrame, compact: DataFrame, share: Fraction) -> DataFrame:
+    """Interrupted or reordered notices, from the hits of a window that no compact notice has.
 
-    def is_beaten(own: Column) -> Column:
-        def beats(other: Column) -> Column:
-            common = F.size(F.array_intersect(own["positions"], other["positions"]))
-            covers = common > _SAME_PASSAGE * F.size(own["positions"])
-            return (other["merit"] > own["merit"]) & covers
+    A far shorter notice takes no hits away, as it may be a part of the longer one.
+    """
+    taken = compact.select(
+        "document", F.explode("positions").alias("position"), F.col("needle_size").alias("taker")
+    )
+    groups = (
+        matches.select(*_MATCH, "container", F.inline("hits"))
+        .join(
+            taken.groupBy("document", "position").agg(F.max("taker").alias("taker")),
+            ["document", "position"],
+            "left",
+        )
+        .where(F.zeroifnull("taker") <= _SAME_PASSAGE * F.col("needle_size"))
+        .groupBy(*_MATCH, "container")
+        .agg(F.collect_list(F.struct("position", "shingle")).alias("hits"))
+    )
+    return _occurrences(groups, share)
+
+
+def _occurrences(groups: DataFrame, share: Fraction) -> DataFrame:
+    """The `merit` and `positions` of each distinct group of `hits` with enough of its template."""
+    shared, size = F.size(F.array_distinct("hits.shingle")).cast("long"), F.col("needle_size")
+    merit = F.struct((shared / size).alias("containment"), "needle_size", "license")
+    positions = F.sort_array(F.array_distinct("hits.position"))
+    return (
+        groups.where(shared * share.denominator >= size * share.numerator)
+        .select(*_MATCH, merit.alias("merit"), positions.alias("positions"))
+        .distinct()
+        .withColumn("occurrence", F.xxhash64("document", "needle", "positions", "merit"))
+    )
+
+
+def _unbeaten(occurrences: DataFrame) -> DataFrame:
+    """Leave out the occurrences that a better one covers. Only those with a common word meet."""
+    places = occurrences.select(
+        "document",
+        F.explode("positions").alias("position"),
+        F.struct("occurrence", "merit", F.size("positions").alias("length")).alias("own"),
+    )
+    beaten = (
+        places.join(places.withColumnRenamed("own", "other"), ["document", "position"])
+        .where(F.col("other.merit") > F.col("own.merit"))
+        .groupBy("own", "other")
+        .count()
+        .where(F.col("count") > _SAME_PASSAGE * F.col("own.length"))
+    )
+    return occurrences.join(beaten.select("own.occurrence"), "occurrence", "left_anti")
 
-        return F.exists("matches", beats)
 
+def _best_matches(occurrences: DataFrame) -> DataFrame:
+    """Reduce occurrences to the best, and then earliest, of each licence in each document."""
+    match = F.struct("merit", (-F.array_min("positions")).alias("earliness"))
     return (
-        matches.groupBy("document", "doc_id", "needle")
+        occurrences.groupBy("document", "doc_id", "license")
         .agg(F.max(match).alias("match"))
-        .groupBy("document", "doc_id")
-        .agg(F.collect_list("match").alias("matches"))
-        .withColumn("match", F.explode(F.filter("matches", lambda own: ~is_beaten(own))))
-        .groupBy("document", "doc_id", F.col("match.merit.license").alias("license"))
-        .agg(F.max("match").alias("match"))
         .select(
             "doc_id",
             "license",
