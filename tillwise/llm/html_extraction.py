@@ -18,9 +18,12 @@ from tillwise.llm.text import text_portions
 
 # Elements that hold an article's own prose, as opposed to those that lay out a page.
 _PROSE = HEADINGS | set("#text blockquote dl figure hgroup ol p pre table ul".split())
+# Prose that has few characters per tag by nature.
+_STRUCTURED = _PROSE - {"#text", "p"}
 _ARTICLE_TAGS = ("article", "main")
 # The sum of an <article>, or of the element around or right after the title, counts so many times.
 # A short article then still wins against a long thread of comments that nothing marks as such.
+# Inside an <article>, a box's density has the same weight against the threshold.
 _TITLE_WEIGHT = 4
 
 
@@ -64,11 +67,12 @@ def main_text(html: str) -> str:
     density = {node: composite_density(node, body) for node in nodes}
 
     titles = {_title_box(title, past_menu) for title in titles if title in density}
-    core = _core(nodes, density, titles, titled)
+    core = _core(nodes, density, titles)
     if _is_link_list(core) and core not in titled and core.tag != "article":
         return ""
     threshold = min(density[node] for node in _ancestors([core]))
     parts = _article_parts(core, density, threshold, titles, titled)
+    parts |= _further_parts(core, density, threshold)
     link_lists = {node for node in nodes if _is_link_list(node) and density[node] <= threshold}
     return "\n".join(node.text for node in _below(nodes, parts, link_lists) if node.text)
 
@@ -151,9 +155,8 @@ def _without_furniture(nodes: list[Node], titled: set[Node], past_menu: set[Node
     return _below(nodes, {nodes[0]}, furniture)
 
 
-def _core(nodes: list[Node], density: dict, titles: set[Node], titled: set[Node]) -> Node:
-    """The node with the largest sum of child densities, within the declared article if any."""
-    declared = {node for node in nodes if node.tag in _ARTICLE_TAGS and node in titled}
+def _core(nodes: list[Node], density: dict, titles: set[Node]) -> Node:
+    """The node of the whole page with the largest weighted sum of child densities."""
     favoured = {node for node in nodes if node.tag == "article"}
     for parent in {title.parent for title in titles} - {nodes[0]}:
         children = [child for child in parent.children if child in density]
@@ -164,7 +167,7 @@ def _core(nodes: list[Node], density: dict, titles: set[Node], titled: set[Node]
         weight = _TITLE_WEIGHT if node in favoured else 1
         return weight * sum(density.get(child, 0) for child in node.children)
 
-    return max(_below(nodes, declared or {nodes[0]}), key=density_sum)
+    return max(nodes, key=density_sum)
 
 
 def _article_parts(
@@ -172,8 +175,8 @@ def _article_parts(
 ) -> set[Node]:
     """The core, and the neighbours along its path that continue it.
 
-    An <article> around the core is taken whole. Otherwise these are the prose and the title right
-    beside the core, and elements like one on the path whose density reaches the threshold.
+    These are the prose and the title right beside the core, and elements like one on the path whose
+    density reaches the threshold.
     """
     parts, node, is_adjacent = {core}, core, True
     while node.parent and node.tag not in _ARTICLE_TAGS:
@@ -186,7 +189,29 @@ def _article_parts(
                 parts.add(other)
         is_adjacent = is_adjacent and parts.issuperset(others)
         node = node.parent
-    return {node} if node.tag == "article" else parts
+    return parts
+
+
+def _further_parts(core: Node, density: dict, threshold: float) -> set[Node]:
+    """In an <article> around the core, the boxes whose weighted density reaches the threshold.
+
+    Sparser ones stay if they are prose, hold headings, lists or tables, or are like a neighbour on
+    the core's path.
+    """
+    path = [core]
+    while path[-1].parent and path[-1].tag not in _ARTICLE_TAGS:
+        path.append(path[-1].parent)
+    if path.pop().tag != "article" or not path:
+        return set()
+    structured = _ancestors(node for node in density if node.tag in _STRUCTURED)
+    parts = set()
+    for node in path:
+        for other in node.parent.children:
+            if other is not node and other in density:
+                is_prose = other.tag in _PROSE or other in structured or _is_alike(other, node)
+                if is_prose or _TITLE_WEIGHT * density[other] >= threshold:
+                    parts.add(other)
+    return parts
 
 
 def _is_alike(other: Node, node: Node) -> bool:
