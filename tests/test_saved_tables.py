@@ -124,7 +124,7 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_has_no_effect(spark,
     assert_same_rows(table.before(1).read(), [("a", 1)])
 
 
-def test_appended_batches_are_merged_into_a_few_runs(spark, tmp_path, monkeypatch):
+def test_appended_batches_are_merged_into_a_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 1)
     table = BatchTable(spark, str(tmp_path), PAIRS, partition_by=["key"])
     rows = [("ab"[batch % 2], batch) for batch in range(13)]
@@ -137,6 +137,19 @@ def test_appended_batches_are_merged_into_a_few_runs(spark, tmp_path, monkeypatc
     assert_same_rows(table.read_batch(3), [rows[3]])
 
 
+def test_appends_are_folded_into_a_snapshot_that_can_be_retried(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 1)
+    table = BatchTable(spark, str(tmp_path), PAIRS)
+    for batch, value in [(0, 1), (1, 1), (2, 2), (2, 3)]:
+        table.append(small_frame(spark, [("a", value)], PAIRS), batch)
+
+    assert table.folders() == [f"{tmp_path}/batch=2/attempt=1"]
+    assert {path.name.split("=")[0] for path in tmp_path.iterdir()} == {"_commits", "batch"}
+    assert_same_rows(table.history(), [("a", 1, 0), ("a", 1, 1), ("a", 3, 2)])
+    assert_same_rows(table.read_batch(2), [("a", 3)])
+    assert_same_rows(table.before(2).read(), [("a", 1), ("a", 1)])
+
+
 def test_upserts_keep_the_latest_row_and_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "CHANGES_PER_SNAPSHOT", 2)
     monkeypatch.setattr(batch_table, "BATCHES_PER_SHELF", 2)

@@ -1,11 +1,10 @@
 """A Parquet table that is written one numbered batch at a time."""
 
 import math
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby, takewhile
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,10 +20,8 @@ CHANGES_PER_SNAPSHOT = 16
 BATCHES_PER_SHELF = 256
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_BYTES_PER_FILE = 128 * 1024 * 1024
-
-# The folder of each run, by its first batch and the batch after its last.
-_Runs = dict[tuple[int, int], str]
+# In a snapshot of appended rows, the column with the batch that added each.
+_ORIGIN = "_appended_in"
 
 
 class _Commit(NamedTuple):
@@ -42,8 +39,8 @@ class BatchTable:
     and no file is ever changed or removed.
 
     A batch is a snapshot of the whole table or a set of changes. Readers start from the latest
-    snapshot; where the table has `keys`, the latest row of each key wins. A table without keys has
-    its older batches merged into a few runs instead.
+    snapshot; where the table has `keys`, the latest row of each key wins. Appended rows keep the
+    number of their own batch in a snapshot.
 
     Every batch is divided into folders by `partition_by`, and snapshots by `cluster_by` as well.
     """
@@ -69,11 +66,11 @@ class BatchTable:
         return self._latest(self.history())
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote, which are all rows if it is a snapshot."""
+        """The rows that one batch appended, or else wrote, which are all rows for a snapshot."""
         commit = next(self.before(batch + 1)._commits(), None)
         if commit is None or commit.batch != batch:
             raise MissingInputError(f"{self.path} has no finished batch {batch}.")
-        return self._scan([commit]).drop("batch")
+        return self._scan([commit]).where(F.col("batch") == batch).drop("batch")
 
     def lookup(self, wanted: DataFrame, within: Column | str = "true") -> DataFrame:
         """The current rows that match a row of `wanted` in all its columns, which must be keys.
@@ -85,13 +82,11 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """All rows since the latest snapshot, superseded ones included, with their `batch`."""
-        runs, commits = self._parts()
-        return self._scan(commits, runs)
+        return self._scan(self._live_commits())
 
     def folders(self) -> list[str]:
         """The folders that `history` reads."""
-        runs, commits = self._parts()
-        return [*runs.values(), *map(self._folder, commits)]
+        return list(map(self._folder, self._live_commits()))
 
     def note(self) -> Any:
         """What was noted with the last finished batch; None for a new table."""
@@ -103,9 +98,18 @@ class BatchTable:
         self._write(rows, batch, _SNAPSHOT, note)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add `rows` to a table that is only ever appended to."""
-        self.before(batch)._compact()
-        self._write(rows, batch, _CHANGES)
+        """Add `rows` to a table that is only ever appended to.
+
+        Only `rows` are written, except for a snapshot now and then that keeps reading cheap.
+        """
+        earlier = self.before(batch)
+        if len(earlier._live_commits()) <= CHANGES_PER_SNAPSHOT:
+            self._write(rows, batch, _CHANGES)
+        else:
+            changes = rows.to(self.schema).withColumn("batch", F.lit(batch))
+            whole = earlier.history().unionByName(changes).withColumnRenamed("batch", _ORIGIN)
+            with_origin = schemas.schema(self.schema, **{_ORIGIN: schemas.LONG})
+            replace(self, schema=with_origin).overwrite(whole, batch)
 
     def upsert(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Add or replace rows by key.
@@ -113,7 +117,7 @@ class BatchTable:
         Only `rows` are written, except for a snapshot now and then that keeps reading cheap.
         """
         earlier = self.before(batch)
-        _, commits = earlier._parts()
+        commits = earlier._live_commits()
         if len(commits) <= CHANGES_PER_SNAPSHOT:
             self._write(rows, batch, _CHANGES if commits else _SNAPSHOT, note)
         else:
@@ -133,25 +137,6 @@ class BatchTable:
         shelf = batch // BATCHES_PER_SHELF
         files.touch(self.spark, f"{self.path}/_commits/{shelf}/{batch}.{attempt}.{kind}")
 
-    def _compact(self) -> None:
-        """Merge many loose batches into a run, along with the last runs of up to twice the size.
-
-        So there are only logarithmically many runs, and a row is copied as few times.
-        """
-        runs, commits = self._parts()
-        if len(commits) <= CHANGES_PER_SNAPSHOT:
-            return
-        size = sum(files.total_bytes(self.spark, self._folder(commit)) for commit in commits)
-        start, absorbed = max((end for _, end in runs), default=0), {}
-        for span, folder in reversed(runs.items()):
-            if (run_size := files.total_bytes(self.spark, folder)) > 2 * size:
-                break
-            start, size, absorbed[span] = span[0], size + run_size, folder
-        rows = self._scan(commits, absorbed).coalesce(math.ceil((size + 1) / _BYTES_PER_FILE))
-        name = f"{start}.{commits[0].batch + 1}.{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/runs/{name}", partitionBy=list(self.partition_by))
-        files.touch(self.spark, f"{self.path}/_runs/{name}")
-
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/batch={commit.batch}/attempt={commit.attempt}"
 
@@ -164,36 +149,28 @@ class BatchTable:
             last_attempts = {one.batch: one for one in attempts if one.batch < self.horizon}
             yield from reversed(last_attempts.values())
 
-    def _parts(self) -> tuple[_Runs, list[_Commit]]:
-        """The fewest runs that cover the older batches, and the commits that count beside them."""
-        longest = {}
-        for name in files.list_names(self.spark, f"{self.path}/_runs"):
-            start, end = map(int, name.split(".")[:2])
-            if longest.get(start, (start,))[0] < end <= self.horizon:
-                longest[start] = (end, name)
-        runs, covered, commits = {}, 0, []
-        while covered in longest:
-            end, name = longest[covered]
-            runs[covered, end], covered = f"{self.path}/runs/{name}", end
-        for commit in takewhile(lambda commit: commit.batch >= covered, self._commits()):
+    def _live_commits(self) -> list[_Commit]:
+        """The commits back to the latest snapshot, newest first."""
+        commits = []
+        for commit in self._commits():
             commits.append(commit)
             if commit.kind == _SNAPSHOT:
                 break
-        return runs, commits
+        return commits
 
-    def _scan(self, commits: Sequence[_Commit], runs: _Runs | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         """Read folders of the same layout together."""
-        stored = schemas.schema(self.schema, batch=schemas.LONG)
-        groups = [(folder, [folder]) for folder in (runs or {}).values()]
-        for _, alike in groupby(commits, lambda commit: bool(self.cluster_by) and commit.kind):
-            groups.append((self.path, list(map(self._folder, alike))))
+        numbered = schemas.schema(self.schema, batch=schemas.LONG)
+        if not commits:
+            return small_frame(self.spark, [], numbered)
+        stored = schemas.schema(numbered, **{_ORIGIN: schemas.LONG})
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        batch = F.coalesce(_ORIGIN, "batch").alias("batch")
         scans = [
-            self.spark.read.schema(stored).option("basePath", base).parquet(*folders)
-            for base, folders in groups
+            reader.parquet(*map(self._folder, alike)).select(*self.schema.names, batch)
+            for _, alike in groupby(commits, lambda commit: bool(self.cluster_by) and commit.kind)
         ]
-        if not scans:
-            return small_frame(self.spark, [], stored)
-        return reduce(DataFrame.union, [scan.select(stored.names) for scan in scans])
+        return reduce(DataFrame.union, scans)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         if not self.keys:
