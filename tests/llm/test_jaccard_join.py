@@ -91,6 +91,45 @@ def test_a_flood_of_close_copies_is_counted_without_comparing_its_pairs(spark, m
     assert tiled[0].count() == 0
 
 
+def test_stray_shingles_do_not_tie_unrelated_texts_into_one_island(spark, monkeypatch):
+    islands, search = [], join._metric_join
+    monkeypatch.setattr(
+        join, "_metric_join", lambda *given: islands.append(given[0]) or search(*given)
+    )
+    # Made-up pairs of near copies. Each pair has one shingle in common with the next.
+    bodies = [" ".join(f"w{pair}-{word}" for word in range(100)) for pair in range(60)]
+    texts = [
+        body + f" stray{pair + side}" * 4 for pair, body in enumerate(bodies) for side in (0, 1)
+    ]
+    found = join.jaccard_join(corpora.documents(spark, texts), 4, 0.85)
+    assert_same_rows(found, all_pairs(texts, 4, "0.85"))
+    assert rows_of(islands[0].groupBy("group").count().select("count")) == [(2,)] * 60
+
+
+def test_the_copies_of_a_large_region_are_not_shuffled_all_at_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(tiles, "WAVE_SIZE", 2000)
+    rows = [(0, node, 1, True) for node in range(320)]
+    members = stored(corpora.frame(spark, rows, "group long, node long, size long, home boolean"))
+    copies, waves = spark.sparkContext.accumulator(0), []
+
+    def everything_links(table, blocks):
+        copies.add(len(table))
+        for seeking, offered in blocks:
+            left, right = (seeking[:, None] != offered).nonzero()
+            yield seeking[left], offered[right]
+
+    def store_and_count(frame):
+        before, saved = copies.value, stored(frame)
+        waves.append(copies.value - before)
+        return saved
+
+    monkeypatch.setattr(tiles, "stored", store_and_count)
+    links = tiles.link_groups(members, members.selectExpr("node", "1L AS copies"), everything_links)
+    assert_same_rows(links.groupBy("node").sum("n_links"), [(node, 319) for node in range(320)])
+    assert sum(waves) == 320 * 19 and max(waves) < 2500
+
+
 @pytest.mark.parametrize("threshold", ["1", "0.6", "0.3"])
 def test_other_thresholds_are_exact_too(spark, texts, threshold):
     found = join.jaccard_join(corpora.documents(spark, texts), 2, float(threshold), region_size=99)

@@ -169,24 +169,28 @@ def _suffices(shared: Column, threshold: Fraction) -> Column:
 def _islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Group the sets so that no link leads from one group to another.
 
-    With shingles ordered from rare to common, the rarest one that two linked sets share is
-    followed, in both, by all that they share. So each set is tied to the first holder (`anchor`) of
-    every shingle that has enough others behind it, and linked sets have an anchor in common.
+    Shingles that exactly the same sets hold form a `passage`. In any fixed order of passages, the
+    first one that two linked sets share is followed, in both, by all that they share. So each set
+    is tied to every passage that has enough shingles behind it, and linked sets have one in common.
+
+    Long passages with few holders come first. Stock phrases, and the stray shingles that unrelated
+    texts share ever more often as a corpus grows, thus come too late to tie islands together.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("node").alias("anchor")
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("passage")
     )
-    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "anchor")
+    backwards = Window.partitionBy("node").orderBy(F.col("count") / F.col("holders"), "passage")
     ties = stored(
         postings.join(stored(holders.where(F.col("holders") > 1)), "shingle")
-        .groupBy("node", "size", "holders", "anchor")
+        .groupBy("node", "size", "holders", "passage")
         .count()
-        .withColumn("behind", F.sum("count").over(common_first))
+        .withColumn("behind", F.sum("count").over(backwards))
         .where(_suffices(F.col("behind"), threshold))
-        .select("node", "size", F.col("anchor").alias("other"))
-        .distinct()
+        .select("node", "size", F.col("passage").alias("other"))
     )
+    mutual = stored(ties.groupBy("other").count().where(F.col("count") > 1).select("other"))
+    ties = stored(ties.join(mutual, "other", "left_semi"))
     members = connected_components(ties).join(ties.select("node", "size").distinct(), "node")
     return stored(
         members.select(F.col("root").alias("group"), "node", "size", F.lit(True).alias("home"))

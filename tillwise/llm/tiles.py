@@ -2,10 +2,12 @@
 
 A member is a row of `group`, `node`, `size` and `home`. Each home member is compared with all other
 members of its group. A large group is cut into blocks, and each pair of blocks is a tile of its
-own. Pairs never leave a task: a tile reports one row per linked member.
+own. Pairs never leave a task: a tile reports one row per linked member. The copies that tiles need
+grow with the square of a group, so they are shuffled in waves, each freed before the next begins.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import portions, starts_run
 from tillwise.llm.components import union_find
-from tillwise.llm.tables import has_rows, stored
+from tillwise.llm.tables import has_rows, stored, total
 from tillwise.plans.joins import join_lookup
 
 # A block holds about this many members, and fewer if their sizes add up to more than BLOCK_SIZE.
 BLOCK_MEMBERS = 1024
 BLOCK_SIZE = 1 << 20
+# The sizes of the copies in one wave add up to about this, or to those of all members if more.
+WAVE_SIZE = 1 << 26
 
 # The rows that seek links in one tile, and the rows that they are compared with.
 Tile = tuple[np.ndarray, np.ndarray]
@@ -53,13 +57,19 @@ def link_groups(members: DataFrame, contents: DataFrame, compare: Comparison) ->
             found = {"group": groups, "node": nodes, "other": nodes[roots], "n_links": counts}
             yield pa.record_batch(found).filter((counts > 0) | (nodes[roots] != nodes))
 
-    return stored(
-        _tiled(members)
-        .join(contents, "node")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(link, "group long, node long, other long, n_links long")
-    )
+    grids = _grids(members)
+    tiled, waves = _tiled(members, grids), _count_waves(members, grids)
+    found = [
+        stored(
+            tiled.where(F.pmod("tile", F.lit(waves)) == wave)
+            .join(contents, "node")
+            .repartition("tile")
+            .sortWithinPartitions("tile", "node")
+            .mapInArrow(link, "group long, node long, other long, n_links long")
+        )
+        for wave in range(waves)
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def connect_groups(members: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
@@ -97,19 +107,33 @@ def _load() -> Column:
     return F.least(F.greatest("size", F.lit(BLOCK_SIZE // BLOCK_MEMBERS)), F.lit(BLOCK_SIZE))
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Copy a member to a column of its group's tiles and, if it is home, to a row of them."""
+def _grids(members: DataFrame) -> DataFrame:
+    """Per group of several tiles: their `height` and `width`, and the size that is `copied`."""
+    is_home = F.col("home")
     grids = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("home"), _load())) / BLOCK_SIZE).alias("height"),
+        F.ceil(F.sum(F.when(is_home, _load())) / BLOCK_SIZE).alias("height"),
         F.ceil(F.sum(_load()) / BLOCK_SIZE).alias("width"),
+        F.sum("size").alias("size"),
+        F.sum(F.when(is_home, F.col("size"))).alias("home_size"),
     )
+    copied = F.col("size") * F.col("height") + F.col("home_size") * (F.col("width") - 1)
+    return stored(grids.where(F.col("width") > 1).withColumn("copied", copied))
+
+
+def _count_waves(members: DataFrame, grids: DataFrame) -> int:
+    copied = total(grids, "copied")
+    return 1 if copied <= WAVE_SIZE else 1 + copied // max(WAVE_SIZE, total(members, "size"))
+
+
+def _tiled(members: DataFrame, grids: DataFrame) -> DataFrame:
+    """Copy a member to a column of its group's tiles and, if it is home, to a row of them."""
     height, width = F.coalesce("height", F.lit(1)), F.coalesce("width", F.lit(1))
     row, column = F.pmod("node", height), F.pmod("node", width)
     down = F.transform(F.sequence(F.lit(0), height - 1), lambda each: each * width + column)
     across = F.transform(F.sequence(F.lit(0), width - 1), lambda each: row * width + each)
     cells = F.when(F.col("home"), F.array_union(down, across)).otherwise(down)
     return (
-        join_lookup(members, stored(grids.where(F.col("width") > 1)), "group", "left")
+        join_lookup(members, grids.select("group", "height", "width"), "group", "left")
         .withColumn("cell", F.explode(cells))
         .select(
             F.xxhash64("group", "cell").alias("tile"),
