@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tillwise.session import local_session
+from tillwise.session import configured, local_session
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,11 @@ def like_a_cluster(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """Make a few thousand lines as large, beside one task, as a big shop's are."""
+    monkeypatch.setattr("tillwise.plans.sizing.BYTES_PER_TASK", 16 * 1024)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield

@@ -1,6 +1,7 @@
 """The building blocks give exact results when the data is spread out and skewed."""
 
 import random
+from contextlib import ExitStack
 from datetime import date
 from itertools import accumulate
 from types import SimpleNamespace
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.tasks import saved_lines
 from tillwise.errors import ConfigurationError
 from tillwise.plans import joins
 from tillwise.plans.calendar import fill_months
 from tillwise.plans.concurrency import together
 from tillwise.plans.materialize import shared_folder, small_frame
 from tillwise.plans.ranking import rank_rows, rows_at, top_rows
+from tillwise.plans.sizing import small_tasks
 from tillwise.schemas import DATE, LONG, TEXT, schema
 
 _RANDOM = random.Random(1)
@@ -111,3 +114,18 @@ def test_the_shared_folder_is_the_one_the_session_names():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(_session_on("yarn", {}))
+
+
+def test_task_sizes_hold_until_the_last_overlapping_block_ends(spark, tmp_path, tiny_tasks):
+    def settings():
+        names = ("files.maxPartitionBytes", "shuffle.partitions")
+        return [spark.conf.get(f"spark.sql.{name}") for name in names]
+
+    saved, before = saved_lines(spark, tmp_path / "lines"), settings()
+    with ExitStack() as first:
+        first.enter_context(small_tasks(saved))
+        with small_tasks(spark.range(1)):
+            first.close()
+            split, partitions = map(int, settings())
+            assert split == 16 * 1024 and partitions > 24
+    assert settings() == before

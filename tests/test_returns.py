@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from tests.builders import day, line, lines
 from tests.compare import assert_same_rows
+from tests.tasks import recorded_tasks, saved_lines
 from tillwise.operators.returns import match_returns
 
 
@@ -60,5 +61,16 @@ def test_a_huge_account_is_matched_across_ranges(spark, like_a_cluster):
         assert_same_rows(found, wanted)
 
 
+def test_the_lines_of_ordinary_accounts_are_shuffled_once(spark, tmp_path):
+    taken_back = lines(spark, [line(7, day(1), quantity=-3, product="57")])
+    history = saved_lines(spark, tmp_path / "lines").union(taken_back)
+    with recorded_tasks(spark) as tasks:
+        matching = match_returns(history)
+        sales = matching.net_sales.groupBy("returned_quantity").count()
+        assert_same_rows(sales, [(0, 23_999), (2, 1)])
+        assert_same_rows(matching.unmatched, [(7, "57", 1)])
+    assert sum(task.rows_shuffled for task in tasks) < 1.2 * 24_000
+
+
 def test_no_lines_give_no_rows(spark):
     assert [table.count() for table in match_returns(lines(spark, []))] == [0, 0]

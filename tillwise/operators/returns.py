@@ -7,11 +7,12 @@ movements after it, less their sum, so windows can find it and nothing is matche
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import count_countries, flag_rare_countries
-from tillwise.plans.materialize import checkpoint
+from tillwise.plans.materialize import checkpoint, compact_checkpoint
+from tillwise.plans.sizing import small_tasks
 from tillwise.settings import DEFAULTS
 
 _ACCOUNT = ["customer_id", "product_id"]
@@ -40,58 +41,101 @@ def match_returns(
     before it: the latest first, then the highest invoice (null lowest), then the highest price.
     Lines without a product or a time match nothing.
     """
-    movements = _movements(lines, min_country_lines)
-    backwards = [F.desc("invoice_ts"), "is_sale", F.desc("invoice_id"), F.desc("unit_price")]
-    # Ranges are even in size, so the movements of a huge account are spread over several pieces.
-    ranged = checkpoint(
-        movements.repartitionByRange(*_ACCOUNT, *backwards).withColumn(
-            "range", F.spark_partition_id()
-        )
-    )
-    piece = [*_ACCOUNT, "range"]
-    can_match = F.col("product_id").isNotNull() & F.col("invoice_ts").isNotNull()
-    later = Window.partitionBy(piece).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
-    walked = (
-        ranged.withColumn("moved", F.when(can_match, F.col("units")).otherwise(0))
-        .withColumn("after", F.zeroifnull(F.sum("moved").over(later)))
-        .withColumn("peak", F.greatest("after", F.max("after").over(later)))
-    )
-    pieces = _pieces(walked, piece)
-
-    # Only the last account of a range goes on in the next, so there is one row per range at most.
-    carried = F.broadcast(pieces.where(F.col("carried") > 0).select(*piece, "carried"))
-    returned = F.least("moved", F.greatest("peak", "carried") - F.col("after")).cast("long")
-    quantity = F.col("units").cast("long")
-    net_sales = walked.join(carried, piece, "left").where("is_sale").select(
+    with small_tasks(lines):
+        counted = _sales_and_returns(lines, min_country_lines)
+        huge = _huge_accounts(counted)
+        is_huge = F.xxhash64(*_ACCOUNT).isin(huge)
+        settled = _settle_whole(counted.where(~is_huge))
+        if huge:
+            settled = settled.union(_settle_in_pieces(counted.where(is_huge)))
+        settled = compact_checkpoint(settled)
+
+    quantity, returned = F.col("units").cast("long"), F.col("returned")
+    net_sales = settled.where("is_sale").select(
         *_SALE,
         quantity.alias("quantity"),
         returned.alias("returned_quantity"),
         ((quantity - returned) * F.col("unit_price")).alias("net_total"),
     )
-    left_over = (F.max("peak") - F.sum("moved") + F.sum("unplaced")).cast("long")
-    unmatched = pieces.groupBy(_ACCOUNT).agg(left_over.alias("unmatched_quantity"))
+    owed = -F.when(F.col("is_sale"), returned).otherwise(F.col("units"))
+    left_over = F.sum(owed).cast("long").alias("unmatched_quantity")
+    unmatched = settled.where(owed != 0).groupBy(_ACCOUNT).agg(left_over)
     return Matching(net_sales, unmatched.where(F.col("unmatched_quantity") > 0))
 
 
-def _movements(lines: DataFrame, min_country_lines: int) -> DataFrame:
-    """The `units` of each sale and, negative, of all returns of one account and time."""
+def _sales_and_returns(lines: DataFrame, min_country_lines: int) -> DataFrame:
+    """The lines that count. Returns lose their invoice and price, which play no part."""
     priced = lines.where(F.col("customer_id").isNotNull() & (F.col("unit_price") > 0))
     flagged = flag_rare_countries(priced, count_countries(lines), min_country_lines)
     is_sale = F.col("quantity") > 0
     return (
         flagged.where((is_sale & ~F.col("is_rare")) | (F.col("quantity") < 0))
         .withColumns({name: F.when(is_sale, F.col(name)) for name in ("invoice_id", "unit_price")})
-        .groupBy(*_SALE, is_sale.alias("is_sale"))
-        .agg(F.sum(F.col("quantity").cast("decimal(20)")).alias("units"))
+        .select(*_SALE, "quantity")
+    )
+
+
+def _huge_accounts(lines: DataFrame) -> list[int]:
+    """The hashes of the accounts that would fill over half a shuffle partition, and so are few."""
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # There are nearly as many accounts as lines, so only those of huge customers are counted.
+    customers = checkpoint(lines.groupBy("customer_id").count())
+    is_huge = F.col("count") > (customers.agg(F.sum("count")).first()[0] or 0) / (2 * partitions)
+    owners = [row.customer_id for row in customers.where(is_huge).collect()]
+    theirs = lines.where(F.col("customer_id").isin(owners))
+    accounts = theirs.groupBy(F.xxhash64(*_ACCOUNT).alias("account")).count()
+    return [row.account for row in accounts.where(is_huge).collect()]
+
+
+def _settle_whole(lines: DataFrame) -> DataFrame:
+    """Match accounts that fit into a task. One shuffle serves to add up and to walk them."""
+    return _settled(_walk(_movements(lines.repartition(*_ACCOUNT)), _ACCOUNT), F.col("peak"))
+
+
+def _settle_in_pieces(lines: DataFrame) -> DataFrame:
+    """Match accounts of any size. Ranges are even in size, so a huge one is spread over several."""
+    ranged = _movements(lines).repartitionByRange(*_ACCOUNT, *_backwards())
+    piece = [*_ACCOUNT, "range"]
+    walked = _walk(compact_checkpoint(ranged.withColumn("range", F.spark_partition_id())), piece)
+    # Only the last account of a range goes on in the next, so there is one row per range at most.
+    carried = _pieces(walked, piece).where(F.col("carried") > 0).select(*piece, "carried")
+    return _settled(walked.join(F.broadcast(carried), piece, "left"), F.greatest("peak", "carried"))
+
+
+def _movements(lines: DataFrame) -> DataFrame:
+    """The `units` of each sale and, negative, of all returns of one account and time."""
+    return lines.groupBy(*_SALE, (F.col("quantity") > 0).alias("is_sale")).agg(
+        F.sum(F.col("quantity").cast("decimal(20)")).alias("units")
+    )
+
+
+def _backwards() -> list[Column]:
+    return [F.desc("invoice_ts"), F.asc("is_sale"), F.desc("invoice_id"), F.desc("unit_price")]
+
+
+def _walk(movements: DataFrame, piece: list[str]) -> DataFrame:
+    """Add the units `moved`, their sum `after` each movement of a piece, and that sum's `peak`."""
+    can_match = F.col("product_id").isNotNull() & F.col("invoice_ts").isNotNull()
+    in_order = Window.partitionBy(piece).orderBy(*_backwards())
+    later = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        movements.withColumn("moved", F.when(can_match, F.col("units")).otherwise(0))
+        .withColumn("after", F.zeroifnull(F.sum("moved").over(later)))
+        .withColumn("peak", F.greatest("after", F.max("after").over(later)))
     )
 
 
+def _settled(walked: DataFrame, peak: Column) -> DataFrame:
+    """The movements with the units `returned` of each sale."""
+    returned = F.when(F.col("is_sale"), F.least("moved", peak - F.col("after")).cast("long"))
+    return walked.select(*_SALE, "is_sale", "units", returned.alias("returned"))
+
+
 def _pieces(walked: DataFrame, piece: list[str]) -> DataFrame:
     """Each piece's totals, its `peak` within the account, and the demand `carried` into it."""
     totals = walked.groupBy(piece).agg(
         F.sum("moved").alias("moved"),
         F.greatest(F.max("after"), F.sum("moved")).alias("peak"),
-        F.sum(F.greatest(F.col("moved") - F.col("units"), F.lit(0))).alias("unplaced"),
     )
     later = Window.partitionBy(_ACCOUNT).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     return checkpoint(
