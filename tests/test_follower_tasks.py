@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from tests.tasks import recorded_tasks, saved_lines
 from tillwise.incremental.cohorts import IncrementalCohorts
 from tillwise.incremental.ledger import Ledger
+from tillwise.incremental.rfm import IncrementalRfm
 
 
 @pytest.fixture
@@ -25,3 +26,10 @@ def test_cohorts_are_counted_in_small_tasks(spark, ledger):
     table = IncrementalCohorts(ledger)
     assert _most_rows_in_a_task(spark, table) <= 2000
     assert_same_rows(table.read(), [("2024-01", 0, 50, 50, 100.0)])
+
+
+def test_invoices_are_counted_in_small_tasks(spark, ledger):
+    table = IncrementalRfm(ledger)
+    assert _most_rows_in_a_task(spark, table) <= 2000
+    table.catch_up()
+    assert_same_rows(table.read().select("frequency", "monetary"), [(480, 2880)] * 50)
