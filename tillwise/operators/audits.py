@@ -7,6 +7,7 @@ from tillwise.functions.numbers import ratio, sum_or_zero
 from tillwise.operators.cleaning import count_countries, flag_rare_countries, line_total
 from tillwise.plans.joins import join_lookup
 from tillwise.plans.materialize import checkpoint
+from tillwise.plans.sizing import small_tasks
 from tillwise.schemas import INVOICE_LINES
 from tillwise.settings import DEFAULTS
 
@@ -21,7 +22,8 @@ def repeated_lines(transactions: DataFrame) -> DataFrame:
         F.sum(F.when(copies > 1, (copies - 1) * line_total())).alias("extra_spend"),
         F.sum(copies * line_total()).alias("monetary"),
     )
-    return customers.where(F.col("extra_lines") > 0)
+    with small_tasks(transactions):
+        return checkpoint(customers.where(F.col("extra_lines") > 0))
 
 
 def returns_against_spend(
