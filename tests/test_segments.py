@@ -188,3 +188,17 @@ def test_the_scatter_sample_is_fair_complete_and_repeatable(spark):
     assert sorted(large.point) == list(range(1, 501)) and set(large.weight) == {18.0}
     assert sorted(small.point) == list(range(1, 41)) and set(small.weight) == {1.0}
     assert np.abs(np.sort(large.customer_id) / 9000 - np.arange(500) / 500).max() < 0.08
+
+
+def test_the_silhouette_labels_each_point_once(spark):
+    labelled = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            labelled.add(len(batch))
+            yield batch
+
+    points = spark.range(40).selectExpr("0 clustering", "int(id % 2) cluster", "double(id % 2) x")
+    rated = silhouettes(points.mapInArrow(count_rows, points.schema), ["x"])
+    assert_same_rows(rated.select("customers", "silhouette"), [(20, 1.0), (20, 1.0), (40, 1.0)])
+    assert labelled.value == 40
