@@ -15,13 +15,14 @@ from tillwise.queries.common import FROZEN_SEGMENTS
 from tillwise.queries.rfm import rfm_scores_from_events
 from tillwise.queries.streaming import stream_event_rfm
 from tillwise.schemas import EVENTS, INVOICE_FEED
+from tillwise.session import configured
 from tillwise.sources.export_files import watch_export_lines
 from tillwise.sources.landing import watch_folder
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.copies import thin_out
 from tillwise.streaming.customers import CustomerSegments, EventMeasures
 from tillwise.streaming.lines import ExportIngest, FeedCleaner
-from tillwise.streaming.replay import replay
+from tillwise.streaming.replay import _state_partitions, replay
 from tillwise.streaming.totals import FeedQuality, MonthlyRevenue, OrderValues
 
 
@@ -193,3 +194,9 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert_same_rows(orders, [("I1", 5, 5, day(0), day(0))])
     assert len(list((tmp_path / "job" / "order_values").glob("batch=*"))) == 2
     assert spark.conf.getAll == settings
+
+
+def test_the_reports_of_state_partitions_grow_no_faster_than_the_input(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "100000"}):
+        few, many = (_state_partitions(spark, megabytes << 20) for megabytes in (100, 10_000))
+    assert few < many and many**2 <= 100 * few**2

@@ -35,7 +35,12 @@ def replay(
 
 
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
-    """Adaptive execution cannot merge state partitions, so a small replay asks for fewer."""
-    needed = input_bytes // _BYTES_PER_STATE_PARTITION
+    """Adaptive execution cannot merge state partitions, so a replay asks for no more than it needs.
+
+    Each stateful task reports a metric for every partition to the driver. Their number therefore
+    follows the root of the input, which keeps those reports in proportion to it.
+    """
+    shares = input_bytes // _BYTES_PER_STATE_PARTITION
+    needed = min(shares, 2 * math.isqrt(shares))
     useful = max(needed, spark.sparkContext.defaultParallelism // 2, 2)
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
