@@ -3,6 +3,7 @@
 from tests.compare import assert_same_rows
 from tests.tasks import recorded_tasks, saved_lines
 from tillwise.operators.audits import repeated_lines
+from tillwise.operators.campaigns import measure_with_background
 from tillwise.operators.cleaning import valid_lines
 
 
@@ -12,3 +13,11 @@ def test_repeats_are_found_in_small_tasks(spark, tmp_path, tiny_tasks):
         found = repeated_lines(saved.union(saved.where("product_id = '57'")))
         assert_same_rows(found, [(7, 1, 1, 6, 2886)])
     assert max(task.rows_read for task in tasks) <= 2000
+
+
+def test_profiles_are_measured_in_small_tasks(spark, tmp_path, tiny_tasks):
+    saved = valid_lines(saved_lines(spark, tmp_path / "lines"))
+    with recorded_tasks(spark) as tasks:
+        found = measure_with_background(saved).where("customer_id = 7")
+        assert_same_rows(found.select("frequency", "top_product"), [(480, "10007")])
+    assert max(task.rows_read for task in tasks) <= 2000

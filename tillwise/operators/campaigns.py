@@ -10,6 +10,7 @@ from tillwise.operators.rfm import with_recency
 from tillwise.operators.segments import AT_RISK
 from tillwise.plans.materialize import checkpoint
 from tillwise.plans.ranking import rank_rows, top_rows
+from tillwise.plans.sizing import small_tasks
 from tillwise.schemas import MEASURES
 from tillwise.settings import DEFAULTS
 
@@ -72,7 +73,9 @@ def measure_with_background(transactions: DataFrame, top_product: bool = True) -
         F.sum(F.when(F.col("by_invoice"), F.col("spend"))).alias("monetary"),
         *background,
     )
-    return with_recency(checkpoint(totals)).withColumn("cohort_month", month_label("first_ts"))
+    with small_tasks(transactions):
+        totals = checkpoint(totals)
+    return with_recency(totals).withColumn("cohort_month", month_label("first_ts"))
 
 
 def _by_spend() -> list[Column]:
