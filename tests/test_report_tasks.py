@@ -2,9 +2,12 @@
 
 from tests.compare import assert_same_rows
 from tests.tasks import recorded_tasks, saved_lines
+from tillwise.jobs import rfm
 from tillwise.operators.audits import repeated_lines
 from tillwise.operators.campaigns import measure_with_background
 from tillwise.operators.cleaning import valid_lines
+from tillwise.session import configured
+from tillwise.sources.results import RFM, TRANSACTIONS, ResultStore
 
 
 def test_repeats_are_found_in_small_tasks(spark, tmp_path, tiny_tasks):
@@ -21,3 +24,13 @@ def test_profiles_are_measured_in_small_tasks(spark, tmp_path, tiny_tasks):
         found = measure_with_background(saved).where("customer_id = 7")
         assert_same_rows(found.select("frequency", "top_product"), [(480, "10007")])
     assert max(task.rows_read for task in tasks) <= 2000
+
+
+def test_the_rfm_stage_reads_the_transactions_in_small_tasks(spark, tmp_path, tiny_tasks):
+    store = ResultStore(spark, str(tmp_path / "results"))
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        store.write(TRANSACTIONS, valid_lines(saved_lines(spark, tmp_path / "lines")))
+    with recorded_tasks(spark) as tasks:
+        rfm.run(store)
+    assert_same_rows(store.read(RFM).select("frequency", "monetary"), [(480, 2880)] * 50)
+    assert max(task.rows_read for task in tasks) <= 2000
