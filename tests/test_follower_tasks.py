@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.tasks import recorded_tasks, saved_lines
+from tillwise.incremental.behaviour import IncrementalBehaviour
 from tillwise.incremental.cohorts import IncrementalCohorts
 from tillwise.incremental.ledger import Ledger
 from tillwise.incremental.rfm import IncrementalRfm
@@ -33,3 +34,9 @@ def test_invoices_are_counted_in_small_tasks(spark, ledger):
     assert _most_rows_in_a_task(spark, table) <= 2000
     table.catch_up()
     assert_same_rows(table.read().select("frequency", "monetary"), [(480, 2880)] * 50)
+
+
+def test_products_are_counted_in_small_tasks(spark, ledger):
+    table = IncrementalBehaviour(ledger)
+    assert _most_rows_in_a_task(spark, table) <= 2000
+    assert_same_rows(table.read(), [(customer, 480, 480, 480) for customer in range(50)])
